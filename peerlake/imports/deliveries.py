@@ -20,8 +20,6 @@ from peerlake.imports.records import KEY, checked_records, key_uses, stored_keys
 from peerlake.operators.joins import flag_members
 from peerlake.schema import TABLES
 from peerlake.school import School
-from peerlake.sources import files
-from peerlake.sources.csv_lines import read_delivery, read_lines
 from peerlake.sources.scratch import materialize, materialize_with, temporary_tables
 from peerlake.sources.store import Append, Change, Snapshot, Store
 
@@ -67,35 +65,6 @@ def import_table_files(store: Store, lines: DataFrame, table: str) -> Snapshot:
     return import_deliveries(store, own_lines, [table])
 
 
-def import_folder(
-    store: Store, folder: str, sep: str = ",", load: LoadRule = load_as_delivered
-) -> DataFrame:
-    """Import a folder of the ten `<table>.csv` files as one delivery, and return its log rows."""
-    delivery_id = _next_delivery_id(store.snapshot())
-    with temporary_tables(store.spark):
-        lines = read_delivery(store.spark, folder, sep, delivery_id)
-        return _log_of(import_deliveries(store, lines, load=load), delivery_id)
-
-
-def import_file(store: Store, table: str, path: str, sep: str = ",") -> DataFrame:
-    """Import one CSV file into one table, and return its log row."""
-    delivery_id = _next_delivery_id(store.snapshot())
-    with temporary_tables(store.spark):
-        paths = {table: files.current_edition(store.spark, path)}
-        lines = read_lines(store.spark, paths, sep, delivery_id)
-        return _log_of(import_table_files(store, lines, table), delivery_id)
-
-
-def _next_delivery_id(current: Snapshot) -> int:
-    if IMPORT_LOG not in current.tables:
-        return 1
-    return current.table(IMPORT_LOG).agg(F.zeroifnull(F.max("delivery_id"))).first()[0] + 1
-
-
-def _log_of(current: Snapshot, delivery_id: int) -> DataFrame:
-    return current.table(IMPORT_LOG).where(F.col("delivery_id") == delivery_id)
-
-
 def _not_yet_judged(current: Snapshot, lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     if IMPORT_LOG not in current.tables:
         return lines

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.csv_fields import check_delimiter
 from peerlake.schema import TABLES
 from peerlake.sources import files
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import materialize_counted
 
 
 def read_delivery(spark: SparkSession, folder: str, sep: str, delivery_id: int) -> DataFrame:
@@ -44,9 +44,11 @@ def read_lines(
         )
         for name, path in paths.items()
     ]
-    lines = materialize(
+    lines, line_count = materialize_counted(
         reduce(DataFrame.union, scans).withColumn("delivery_id", F.lit(delivery_id).cast("bigint"))
     )
+    if not line_count:
+        raise ValueError(f"there is not even a header in {', '.join(paths.values())}")
 
     block = ["file_path", "file_block_start"]
 

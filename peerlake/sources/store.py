@@ -89,6 +89,14 @@ class Store:
             store.snapshot().publish(_initial_tables(spark, source))
         return store
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Store:
+        """The store at `root`. Raises `FileNotFoundError` if there is none."""
+        store = cls(spark, root)
+        if not store.log.latest_version():
+            raise FileNotFoundError(f"{root} is not a store")
+        return store
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current state, or an earlier one. It doesn't change with later commits."""
         version = self.log.latest_version() if version is None else version
@@ -128,6 +136,8 @@ class Snapshot:
         return self.table(name) if name in self.tables else like.limit(0)
 
     def table(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise ValueError(f"no table {name} among {', '.join(self.tables)}")
         table = self.tables[name]
         if not table.key or len(table.parts) < 2:
             return self._scan(table.parts, table.ddl)
