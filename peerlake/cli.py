@@ -18,6 +18,7 @@ from peerlake.reports.standard import ReportParameters
 from peerlake.schema import TABLES, ddl_of
 from peerlake.session import build_session
 from peerlake.sources import files
+from peerlake.sources.scratch import temporary_tables
 from peerlake.sources.store import Store, open_school
 from peerlake.streaming import ingest, views
 from peerlake.streaming.inbox import read_inbox
@@ -201,7 +202,9 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_tables(spark):
+            args.action(spark, args)
     except (FileNotFoundError, ValueError, files.ConcurrentWriteError) as error:
         raise SystemExit(f"peerlake: {error}") from error

@@ -5,6 +5,8 @@ from datetime import date, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TIME_OF_DAY = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
 
 def seconds_since_midnight(moment: time) -> int:
     return moment.hour * 3600 + moment.minute * 60 + moment.second
@@ -17,11 +19,11 @@ def format_time(seconds: Column) -> Column:
     return F.concat(hours, F.lit(":"), minutes, F.lit(":"), rest)
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """Seconds since midnight for exactly HH:mm:ss within one day, else null."""
-    hours, minutes, seconds = (text.substr(start, 2).cast("int") for start in (1, 4, 7))
-    valid = text.rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
-    return F.when(valid, hours * 3600 + minutes * 60 + seconds)
+    hours, minutes, seconds = (f"int(substring({text}, {start}, 2))" for start in (1, 4, 7))
+    total = f"{hours} * 3600 + {minutes} * 60 + {seconds}"
+    return F.expr(f"IF({text} RLIKE r'{_TIME_OF_DAY}', {total}, NULL)")
 
 
 def day_or_today(day: date | None) -> Column:

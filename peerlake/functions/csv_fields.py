@@ -26,34 +26,35 @@ def check_delimiter(sep: str) -> str:
     return sep
 
 
-def split_line(line: Column, sep: Column) -> Column:
-    """The line's fields, or null if its quoting is bad. A bare empty field is null."""
+def split_line(line: str, sep: str) -> Column:
+    """The line's fields with their quotes still on, or null if its quoting is bad."""
     led = F.concat(sep, line)
-    raw = F.when(~line.contains('"'), F.split(line, F.concat(F.lit("\\"), sep))).when(
+    return F.when(F.instr(line, '"') == 0, F.split(line, F.concat(F.lit("\\"), sep))).when(
         led.rlike(_WELL_QUOTED_LINE), F.regexp_extract_all(led, F.lit(_NEXT_FIELD), 2)
     )
-    return F.transform(raw, _unquote)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def field_text(fields: str, position: int) -> Column:
+    """The text of one field of `split_line`. A bare empty field is null, as is one too many."""
+    field = f"get({fields}, {position})"
+    return F.expr(
+        f"""CASE WHEN startswith({field}, '"')
+                 THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+                 WHEN {field} != '' THEN {field} END"""
+    )
 
 
-def canonical_value(kind: Column, text: Column) -> Column:
+def canonical_value(kind: str, text: str) -> Column:
     """The one spelling of a field's value, or null if the text isn't of that kind.
 
     Integers lose leading zeros and times become seconds. So values compare as text, and a plain
     cast gives the stored type.
     """
-
-    def checked(pattern: str, sql_type: str) -> Column:
-        return F.when(text.rlike(pattern), text.try_cast(sql_type).cast("string"))
-
-    return (
-        F.when(kind == "string", text)
-        .when(kind == "bigint", checked(_INTEGER, "bigint"))
-        .when(kind == "int", checked(_INTEGER, "int"))
-        .when(kind == "date", checked(_DATE, "date"))
-        .when(kind == "time", parse_time(text).cast("string"))
-    )
+    if kind == "string":
+        return F.col(text)
+    if kind == "time":
+        return parse_time(text).cast("string")
+    value = f"try_cast({text} AS {kind})"
+    if kind == "date":
+        return F.expr(f"IF({text} RLIKE r'{_DATE}' AND {value} IS NOT NULL, {text}, NULL)")
+    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', string({value}), NULL)")

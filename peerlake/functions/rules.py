@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peerlake.schema import Domain
+
 
 def first_that_holds(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that holds."""
@@ -15,3 +17,10 @@ def each_that_holds(rules: Mapping[str, Column]) -> Column:
     """One row for the name of every condition that holds."""
     names = F.array(*[F.when(holds, name) for name, holds in rules.items()])
     return F.explode(F.array_compact(names))
+
+
+def broken_domain(domain: Domain, value: str) -> Column:
+    """The domain's rule if the value lies outside it, else null. Null breaks no domain."""
+    if domain.choices:
+        return F.when(~F.col(value).cast("string").isin(*domain.choices), domain.rule)
+    return F.when(F.length(value) > domain.max_length, domain.rule)

@@ -49,10 +49,8 @@ def import_deliveries(
     current = store.snapshot()
     with temporary_tables(store.spark):
         lines = _not_yet_judged(current, lines, tables)
-        records = materialize(
-            checked_records(lines, tables).select("line_id", "delivery_id", *KEY, "values", "fault"),
-            partition_by="table_name",
-        )
+        records = checked_records(lines, tables).drop("line_text")
+        records = materialize(records, partition_by="table_name")
         deliveries = _judge_in_order(current.school, _judge_alone(lines, records, tables), records)
         loaded = _of_loaded(records, deliveries)
         changes = load(current, {name: table_rows(loaded, name) for name in tables})

@@ -72,10 +72,14 @@ def _stored_keys_in_use(school: School, records: DataFrame) -> DataFrame:
 
 
 def _mark_duplicates(records: DataFrame, stored: DataFrame) -> DataFrame:
-    claims = _good(records).groupBy(KEY).agg(F.min("line_id").alias("owner"), F.count("*").alias("n"))
+    claims = (
+        _good(records)
+        .groupBy(KEY)
+        .agg(F.min("line_id").alias("owner"), F.count("*").alias("lines"))
+    )
     disputed = (
         flag_members(claims, stored, "is_stored")
-        .where("is_stored OR n > 1")
+        .where("is_stored OR lines > 1")
         .select(*KEY, "owner", "is_stored")
     )
     is_duplicate = F.expr("is_stored OR line_id != owner")
@@ -106,9 +110,8 @@ def _sound_tasks(tasks: DataFrame, stored: DataFrame) -> DataFrame:
     """The new tasks with no missing parent anywhere above them. A closed cycle is sound."""
     links = flag_members(foreign_keys(tasks), stored.union(tasks.select(KEY)), "has_parent")
     # Tasks whose own parent is missing become roots, so everything that leads to a root is lost.
-    lost = root_distances(
-        materialize(links.selectExpr("child_key AS node", "IF(has_parent, row_key, NULL) AS parent"))
-    )
+    links = links.selectExpr("child_key AS node", "IF(has_parent, row_key, NULL) AS parent")
+    lost = root_distances(materialize(links))
     return tasks.join(lost.selectExpr("node AS row_key"), "row_key", "left_anti")
 
 

@@ -1,130 +1,157 @@
 """Delivered lines as records of their tables.
 
-Lines of all ten tables are read in one pass. A record keeps its values as an array of canonical
-text, and each rule looks the line's declared fields up by its table name.
+Lines of all ten tables are read in one pass. A record holds its values as canonical text, in one
+column per position, and each rule picks what to do with a position by the line's table.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import asdict
 from functools import reduce
-from json import dumps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.csv_fields import canonical_value, split_line
-from peerlake.functions.rules import first_that_holds
-from peerlake.schema import TABLES
+from peerlake.functions.csv_fields import canonical_value, field_text, split_line
+from peerlake.functions.rules import broken_domain, first_that_holds
+from peerlake.schema import NUMBERED_TABLES, TABLES
 from peerlake.school import School
 
 KEY = ["table_name", "row_key"]
 
-_FIELD_TYPE = """struct<
-    position: int, name: string, kind: string, required: boolean, parent: string,
-    domain: struct<rule: string, max_length: int, choices: array<string>>
->"""
+_ORIGIN = ["line_id", "delivery_id", "line_no", "line_text", "table_name"]
+_WIDEST = max(len(table.fields) for table in TABLES.values())
+VALUES = ["row_key", *(f"value_{position}" for position in range(1, _WIDEST))]
 
 
-def _declared_fields() -> Column:
-    """The fields of the line's table."""
-    declared = {
-        name: [{"position": i, **asdict(field)} for i, field in enumerate(table.fields)]
-        for name, table in TABLES.items()
-    }
-    by_table = F.from_json(F.lit(dumps(declared)), f"map<string, array<{_FIELD_TYPE}>>")
-    return by_table[F.col("table_name")]
+def _by_position(trait: str, rule: Callable[[Any, str], Column]) -> dict[int, Column]:
+    """Per position, `rule(trait of the table's field there, value column)`.
+
+    Tables that agree share one branch. Fields without the trait give null.
+    """
+    tables = defaultdict(list)
+    for table in TABLES.values():
+        for position, field in enumerate(table.fields):
+            if getattr(field, trait):
+                tables[position, getattr(field, trait)].append(table.name)
+    branches = defaultdict(list)
+    for (position, shared), names in tables.items():
+        applies = F.expr(f"table_name IN ({', '.join(map(repr, names))})")
+        branches[position].append(F.when(applies, rule(shared, VALUES[position])))
+    return {position: F.coalesce(*branches[position]) for position in sorted(branches)}
 
 
-def fields_where(test: Callable[[Column, Column], Column]) -> Column:
-    """The declared fields for which `test(field, value)` holds on a record."""
-    return F.filter(_declared_fields(), lambda field, at: test(field, F.get("values", at)))
+def _declared_columns() -> Column:
+    names = (f"WHEN '{name}' THEN array{tuple(table.columns)}" for name, table in TABLES.items())
+    return F.expr(f"CASE table_name {' '.join(names)} END")
 
 
-def is_missing(field: Column, value: Column) -> Column:
-    return field["required"] & value.isNull()
+def missing_values() -> dict[int, Column]:
+    """Per position, "null_value" if a required value is missing there."""
+    return _by_position("required", lambda _, value: F.when(F.isnull(value), "null_value"))
 
 
-def is_outside_domain(field: Column, value: Column) -> Column:
-    domain = field["domain"]
-    return (F.length(value) > domain["max_length"]) | ~F.array_contains(domain["choices"], value)
+def broken_domains() -> dict[int, Column]:
+    """Per position, the rule of the domain that the value there breaks."""
+    return _by_position("domain", broken_domain)
 
 
-def is_foreign_key(field: Column, value: Column) -> Column:
-    return field["parent"].isNotNull() & value.isNotNull()
+def findings(records: DataFrame, per_position: dict[int, Column]) -> DataFrame:
+    """One row per record and non-null `finding`, with its `column_name` and `value`."""
+    cells = [
+        part
+        for position, finding in per_position.items()
+        for part in (F.lit(position), F.col(VALUES[position]), finding)
+    ]
+    cell = F.stack(F.lit(len(per_position)), *cells).alias("at", "value", "finding")
+    return (
+        records.select("*", cell)
+        .where("finding IS NOT NULL")
+        .withColumn("column_name", F.get(_declared_columns(), "at"))
+    )
 
 
 def parse_lines(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
     """One record per data line of the given tables' files. Line 1 is a header and isn't read.
 
-    A well-formed line has `values`. A malformed one has a `reason`, and for a value of the wrong
-    type the first `bad_column`.
+    A malformed line has a `reason`, and for a value of the wrong type the first `bad_column`. The
+    `VALUES` mean something only on the other, well-formed lines.
     """
-    fields = _declared_fields()
-    file_names = [TABLES[name].file_name for name in tables]
-    texts = split_line(F.col("line_text"), F.col("sep"))
-    values = F.zip_with(fields, "texts", lambda field, text: canonical_value(field["kind"], text))
-    unreadable = fields_where(
-        lambda field, value: value.isNull() & F.get("texts", field["position"]).isNotNull()
+    converted = _by_position("kind", lambda kind, value: canonical_value(kind, f"{value}_text"))
+    unreadable = " ".join(
+        f"WHEN {value} IS NULL AND {value}_text IS NOT NULL THEN {position}"
+        for position, value in enumerate(VALUES)
     )
-    reason = first_that_holds(
-        {
-            "bad_quoting": F.isnull("texts"),
-            "field_count": F.size("texts") != F.size(fields),
-            "bad_type": F.isnotnull("bad_column"),
-        }
+    faults = {
+        "bad_quoting": F.isnull("field_count"),
+        "field_count": F.expr("field_count != size(declared)"),
+        "bad_type": F.isnotnull("unreadable"),
+    }
+    typed = (
+        _split_data_lines(lines, tables)
+        .withColumns({VALUES[position]: value for position, value in converted.items()})
+        .withColumn("unreadable", F.expr(f"CASE {unreadable} END"))
+        .withColumn("declared", _declared_columns())
+        .withColumn("reason", first_that_holds(faults))
+        .withColumn("bad_column", F.expr("IF(reason = 'bad_type', declared[unreadable], NULL)"))
     )
-    # Filters stop at a generator. Pushed further down, they would parse each line many times over.
-    verdict = """inline(array(struct(
-        IF(reason IS NULL, `values`, NULL) AS `values`,
-        reason,
-        IF(reason = 'bad_type', bad_column, NULL) AS bad_column
-    )))"""
-    return (
+    return _computed_once(typed, ["reason", "bad_column", *VALUES])
+
+
+def _split_data_lines(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
+    file_names = [TABLES[name].file_name for name in tables]
+    texts = {f"{value}_text": field_text("fields", at) for at, value in enumerate(VALUES)}
+    split = (
         lines.where((F.col("line_no") > 1) & F.col("file_name").isin(file_names))
-        .withColumns({"table_name": F.substring_index("file_name", ".", 1), "texts": texts})
-        .withColumn("values", values)
-        .withColumn("bad_column", F.get(unreadable, 0)["name"])
-        .withColumn("reason", reason)
-        .selectExpr("line_id", "delivery_id", "line_no", "line_text", "table_name", verdict)
-        .withColumn("row_key", F.get("values", 0))
+        .withColumn("table_name", F.substring_index("file_name", ".", 1))
+        .withColumn("fields", split_line("line_text", "sep"))
+        .withColumns({"field_count": F.array_size("fields"), **texts})
     )
+    return _computed_once(split, ["field_count", *texts])
+
+
+def _computed_once(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Each line's origin and the given columns, passed through a generator of one row.
+
+    Filters stop at a generator. Pushed further down, they would parse each line many times over.
+    It also starts a new method in the generated code, and the JVM doesn't compile very long ones.
+    """
+    names = ", ".join(columns)
+    return lines.selectExpr(*_ORIGIN, f"stack(1, {names}) AS ({names})")
 
 
 def checked_records(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
     """`parse_lines` with the first `fault` that a line shows on its own, or null."""
-    faults = {
-        "malformed": F.isnotnull("reason"),
-        "null_value": F.size(fields_where(is_missing)) > 0,
-        "bad_domain": F.size(fields_where(is_outside_domain)) > 0,
-    }
-    return parse_lines(lines, tables).withColumn("fault", first_that_holds(faults))
+    fault = F.coalesce(
+        F.when(F.isnotnull("reason"), "malformed"),
+        *missing_values().values(),
+        F.when(F.coalesce(*broken_domains().values()).isNotNull(), "bad_domain"),
+    )
+    return parse_lines(lines, tables).withColumn("fault", fault)
+
+
+def _parents() -> dict[int, Column]:
+    return _by_position("parent", lambda parent, value: F.when(F.isnotnull(value), parent))
 
 
 def foreign_keys(records: DataFrame) -> DataFrame:
     """One row per non-null foreign key, with the (table_name, row_key) that it points at."""
-    return records.withColumn("field", F.explode(fields_where(is_foreign_key))).selectExpr(
+    return findings(records, _parents()).selectExpr(
         "line_id",
         "delivery_id",
         "table_name AS child_table",
         "row_key AS child_key",
-        "field.name AS column_name",
-        "field.parent AS table_name",
-        "`values`[field.position] AS row_key",
+        "column_name",
+        "finding AS table_name",
+        "value AS row_key",
     )
 
 
 def key_uses(records: DataFrame) -> DataFrame:
     """One row per key that a record has (`is_own`) or points at."""
-    own = F.struct("table_name", "row_key", F.lit(True).alias("is_own"))
-    pointed_at = F.transform(
-        fields_where(is_foreign_key),
-        lambda field: F.struct(
-            field["parent"].alias("table_name"),
-            F.get("values", field["position"]).alias("row_key"),
-            F.lit(False).alias("is_own"),
-        ),
+    return findings(records, {0: F.col("table_name"), **_parents()}).selectExpr(
+        "delivery_id", "finding AS table_name", "value AS row_key", "at = 0 AS is_own"
     )
-    return records.select("delivery_id", F.inline(F.concat(F.array(own), pointed_at)))
 
 
 def stored_keys(school: School, wanted: DataFrame) -> DataFrame:
@@ -133,24 +160,24 @@ def stored_keys(school: School, wanted: DataFrame) -> DataFrame:
     Only the tables asked for are scanned, and only over the range of ids asked for, so checking
     new ids skips nearly all stored data.
     """
-    number = F.col("row_key").try_cast("bigint")
-    is_numbered = F.col("table_name").isin([t.name for t in TABLES.values() if t.key == "id"])
-    ranges = wanted.groupBy("table_name").agg(
-        F.min(F.when(is_numbered, number)), F.max(F.when(is_numbered, number))
-    )
-    scans = [wanted.select(KEY).limit(0)]
+    number = F.when(F.col("table_name").isin(NUMBERED_TABLES), F.col("row_key").cast("bigint"))
+    ranges = wanted.groupBy("table_name").agg(F.min(number), F.max(number))
+    found = [wanted.select(KEY).limit(0)]
     for name, lowest, highest in ranges.collect():
-        rows = school.table(name)
-        if lowest is not None:
-            rows = rows.where(F.col("id").between(lowest, highest))
-        scans.append(rows.selectExpr(f"'{name}'", f"string({TABLES[name].key})"))
-    return reduce(DataFrame.union, scans).join(wanted, KEY, "left_semi")
+        rows, key = school.table(name), F.col("row_key")
+        if name in NUMBERED_TABLES:
+            rows, key = rows.where(F.col("id").between(lowest, highest)), number
+        column = TABLES[name].key
+        keys = wanted.where(F.col("table_name") == name).select(key.alias(column))
+        matches = rows.join(keys, column, "left_semi")
+        found.append(matches.selectExpr(f"'{name}'", f"string({column})"))
+    return reduce(DataFrame.union, found)
 
 
 def table_rows(records: DataFrame, name: str) -> DataFrame:
     """One table's well-formed records as typed rows, with the delivery and line they came from."""
     typed = [
-        f"CAST(`values`[{position}] AS {field.sql_type}) AS {field.name}"
-        for position, field in enumerate(TABLES[name].fields)
+        f"CAST({value} AS {field.sql_type}) AS {field.name}"
+        for value, field in zip(VALUES, TABLES[name].fields)
     ]
     return records.where(F.col("table_name") == name).selectExpr(*typed, "delivery_id", "line_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start
 from peerlake.imports.deliveries import IMPORT_LOG
-from peerlake.operators.timeline import has_hot_group
+from peerlake.operators.timeline import in_hot_group
 from peerlake.parallel import in_parallel
 from peerlake.reports.outcomes import checks_by_id
 from peerlake.schema import TABLES
@@ -88,7 +88,7 @@ def _guarded_awards(school: School, delivered: dict[str, DataFrame]) -> dict[str
             History.of(school, check_ids),
             school.tasks,
             events,
-            split=has_hot_group(check_ids.union(events.select("check_id")), ["check_id"]),
+            split=in_hot_group(check_ids.union(events.select("check_id")), ["check_id"]),
         )
     )
     columns = delivered["xp"].columns

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.quality.constraints import audit_constraints
-from peerlake.schema import TABLES, Table
+from peerlake.schema import NUMBERED_TABLES, TABLES, Table
 from peerlake.sources import files
 from peerlake.sources.csv_tables import read_csv
 from peerlake.sources.store import Replace, Snapshot, Store
@@ -43,7 +43,7 @@ def restore(spark: SparkSession, folder: str, root: str, sep: str = ",") -> Snap
 
 def table_profile(current: Snapshot) -> DataFrame:
     """Per table, its rows, nulls, characters of text and next id: a restore's control totals."""
-    highest_ids = current.highest_ids([t.name for t in TABLES.values() if t.key == "id"])
+    highest_ids = current.highest_ids(NUMBERED_TABLES)
 
     def profile(table: Table) -> DataFrame:
         nulls = [f"count_if({field.name} IS NULL)" for field in table.fields]

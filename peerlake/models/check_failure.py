@@ -56,7 +56,9 @@ def _with_track_record(
     A training check is left out of its own record, which would otherwise give its outcome away.
     """
     excess = F.col("known_failure") - base_rate
-    records = checks.groupBy(party).agg(F.sum(excess).alias("excess"), F.count(excess).alias("seen"))
+    records = checks.groupBy(party).agg(
+        F.sum(excess).alias("excess"), F.count(excess).alias("seen")
+    )
     other_excess = F.col("excess") - F.zeroifnull(excess)
     other_checks = F.col("seen") - excess.isNotNull().cast("int")
     return (

@@ -10,25 +10,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.states import is_entry
 from peerlake.models.logistic import fit_probability
-from peerlake.reports.outcomes import check_outcomes
+from peerlake.reports.overview import activity
 from peerlake.school import School
 from peerlake.sources.scratch import materialize
 
 # Aggregates over a peer's active days before a cut-off. `days_ago` is 1 for the day just before.
+# Silence says more about a regular than about a rare visitor, so it is also counted in the visits
+# that the peer would usually have made. Outcomes of checks added nothing in back-tests.
 _FEATURES = {
     "days_silent": "min(days_ago)",
-    "log_days_silent": "ln(min(days_ago))",
-    "log_days_enrolled": "ln(max(days_ago))",
-    "log_active_days": "ln(count(days_ago))",
-    "log_active_last_week": "log1p(count_if(days_ago <= 7))",
-    "log_active_last_month": "log1p(count_if(days_ago <= 30))",
-    "log_visits_missed": (
-        "log1p(min(days_ago) * count(days_ago) / (max(days_ago) - min(days_ago) + 7))"
+    "visits_missed": (
+        "least(min(days_ago) * count(days_ago) / (max(days_ago) - min(days_ago) + 7), 10)"
     ),
-    "failure_share": "count_if(days_ago > 0 AND failed) / (count_if(days_ago > 0 AND checked) + 2)",
-    "log_failures_last_month": "log1p(count_if(days_ago <= 30 AND failed))",
+    "log_active_days": "ln(count(days_ago))",
 }
 
 
@@ -40,7 +35,8 @@ def predict_dropout(school: School, cutoff: date, horizon_days: int = 60) -> Dat
     # Each active day is seen from the real cut-off, and from the earlier one used for training.
     age = F.datediff(F.lit(cutoff), "day") - F.col("is_training").cast("int") * horizon_days
     peers = materialize(
-        _active_days(school)
+        activity(school)
+        .distinct()
         .withColumn("is_training", F.explode(F.lit([False, True])))
         .withColumns({"age": age, "days_ago": F.when(age > 0, age)})
         .groupBy("peer", "is_training")
@@ -54,13 +50,3 @@ def predict_dropout(school: School, cutoff: date, horizon_days: int = 60) -> Dat
     return peers.where("NOT is_training").select(
         "peer", "dropped_out", probability.alias("dropout_probability")
     )
-
-
-def _active_days(school: School) -> DataFrame:
-    checks = check_outcomes(school).selectExpr("peer", "check_date AS day", "failed")
-    entries = school.time_tracking.where(is_entry()).selectExpr("peer", "visit_date", "NULL")
-    return (
-        checks.union(entries)
-        .groupBy("peer", "day")
-        .agg((F.count("failed") > 0).alias("checked"), F.bool_or("failed").alias("failed"))
-    )

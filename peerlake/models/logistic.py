@@ -24,9 +24,9 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         )
         if positives in (0, total):
             return F.lit((positives + 1) / (total + 2))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(
-            vectors.select("features", F.col(label).cast("double").alias("label"))
+            assembler.transform(examples).withColumn("label", F.col(label).cast("double"))
         )
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -46,9 +46,8 @@ def forecast_campus_visitors(school: School, first_day: date, days: int = 14) ->
     return (
         calendar.where("week >= 0")
         .join(profiles, "weekday", "left")
-        .select(
-            "visit_date", "visitors", F.greatest(F.col("level") * trend, F.lit(0.0)).alias("forecast")
-        )
+        .withColumn("forecast", F.greatest(F.col("level") * trend, F.lit(0.0)))
+        .select("visit_date", "visitors", "forecast")
         .orderBy("visit_date")
     )
 

@@ -1,60 +1,57 @@
-"""Walking parent links of any depth, in a logarithmic number of joins.
+"""Walking parent links of any depth, in a logarithmic number of passes.
 
 Inputs have one row per `node`, with its `parent` or null for a root. They may hold cycles and
-parents that aren't nodes. Every pass doubles the distance that a node's pointer spans.
+parents that aren't nodes. Each pass follows every pointer several times and makes the result the
+new pointer, so the distance that one pointer spans grows geometrically.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.joins import lookup
-from peerlake.sources.scratch import materialize_with
+from peerlake.sources.scratch import materialize, materialize_counted, materialize_with
+
+HOPS_PER_PASS = 8
 
 
 def root_distances(links: DataFrame) -> DataFrame:
     """(node, distance) for the nodes that lead to a root."""
-    pointers = links.select("node", "parent", F.isnotnull("parent").cast("int").alias("distance"))
-    rooted = None
+    pointers, span = links.selectExpr("node", "parent", "int(parent IS NOT NULL) AS distance"), 1
     while True:
         onward = pointers.toDF("parent", "next_parent", "next_distance")
-        jumped = (
-            lookup(pointers, onward, "parent")
-            .where("parent IS NULL OR next_distance IS NOT NULL")
-            .select(
+        for _ in range(HOPS_PER_PASS - 1):
+            # A parent that isn't a node makes the distance null, for good.
+            pointers = lookup(pointers, onward, "parent").selectExpr(
                 "node",
-                F.col("next_parent").alias("parent"),
-                (F.col("distance") + F.zeroifnull("next_distance")).alias("distance"),
+                "next_parent AS parent",
+                "distance + IF(parent IS NULL, 0, next_distance) AS distance",
             )
-        )
-        progress = F.array(F.count_if(F.isnull("parent")), F.count("parent"))
-        pointers, (now_rooted, climbing) = materialize_with(jumped, progress)
-        # A pass that roots no further node leaves only the nodes on or below a cycle.
-        if not climbing or now_rooted == rooted:
-            return pointers.where("parent IS NULL").select("node", "distance")
-        rooted = now_rooted
+        rooted_distance = F.when(F.isnull("parent"), F.col("distance"))
+        pointers, deepest = materialize_with(pointers, F.max(rooted_distance))
+        span *= HOPS_PER_PASS
+        # Unless a root was reached by the very last hop, only cycles are still being followed.
+        if deepest != span - 1:
+            return pointers.where("parent IS NULL AND distance IS NOT NULL").drop("parent")
 
 
 def ancestry(links: DataFrame, start: str) -> DataFrame:
     """(node, distance) for `start` and every node above it, each once."""
-    pointers = links.select("node", "parent", F.when(F.col("node") == start, 0).alias("distance"))
-    span = 1
+    found, span = links.where(F.col("node") == start).selectExpr("node", "0 AS distance"), 1
     while True:
-        onward = pointers.select("node", "parent").toDF("parent", "next_parent")
-        reached = (
-            pointers.where("distance IS NOT NULL")
-            .groupBy(F.col("parent").alias("node"))
-            .agg((F.min("distance") + span).alias("reached_at"))
-        )
-        jumped = (
-            lookup(pointers, onward, "parent")
-            .join(reached, "node", "left")
-            .select(
-                "node",
-                F.col("next_parent").alias("parent"),
-                F.coalesce("distance", "reached_at").alias("distance"),
+        trails = links.selectExpr("node", "parent", "array(node) AS trail")
+        onward = links.selectExpr("node AS parent", "parent AS next_parent")
+        for _ in range(HOPS_PER_PASS - 1):
+            trails = lookup(trails, onward, "parent").selectExpr(
+                "node", "next_parent AS parent", "concat(trail, array(parent)) AS trail"
             )
+        found, count = materialize_counted(
+            found.join(trails, "node")
+            .selectExpr("distance", "posexplode(trail) AS (hops, node)")
+            .join(links, "node", "left_semi")
+            .groupBy("node")
+            .agg(F.min(F.col("distance") + F.col("hops") * span).alias("distance"))
         )
-        pointers, found = materialize_with(jumped, F.count("distance"))
-        span *= 2
-        if found < span:
-            return pointers.where("distance IS NOT NULL").select("node", "distance")
+        span *= HOPS_PER_PASS
+        if count < span:
+            return found
+        links = materialize(trails.drop("trail"))

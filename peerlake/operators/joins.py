@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.titles import contains_pattern
 
-_KEY_HASH = "_key_hash"
+MATCHES_PER_SHARD = 1_000
+
+_KEY_BIT = "_key_bit"
 _ANCHOR_LENGTH = 3
 
 
@@ -18,15 +20,15 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. That rules out most joins next to an
-    aggregate on the same key. Adding the key's hash as a join column gives the join a partitioning
-    of its own, so it can always be split. A side that Spark finds small is still broadcast.
+    aggregate on the same key. Joining on one bit of the key's hash as well gives the join a
+    partitioning of its own, so it can be split. A side that Spark finds small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
+    key_bit = F.xxhash64(*keys) > 0
     return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(details.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-        .drop(_KEY_HASH)
+        rows.withColumn(_KEY_BIT, key_bit)
+        .join(details.withColumn(_KEY_BIT, key_bit), [*keys, _KEY_BIT], how)
+        .drop(_KEY_BIT)
     )
 
 
@@ -36,6 +38,23 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
+def join_many(rows: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join for keys that may have many rows on both sides.
+
+    Adaptive execution sizes tasks by their input, but here it is the output that is large. So each
+    key's distinct `matches` are dealt into shards, which different tasks join.
+    """
+    shards = matches.groupBy(*on).agg(F.ceil(F.count("*") / MATCHES_PER_SHARD).alias("_shards"))
+    dealt = lookup(matches, shards, on, "inner").withColumn(
+        "_shard", F.pmod(F.xxhash64(*matches.columns), "_shards")
+    )
+    copies = lookup(rows, shards, on, "inner").withColumn(
+        "_shard", F.expr("explode(sequence(0L, _shards - 1))")
+    )
+    # Spark's size estimate ignores the copying, so it must not choose to broadcast.
+    return lookup(copies, dealt.hint("merge"), [*on, "_shard"], "inner").drop("_shard", "_shards")
+
+
 def join_on_pattern(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Pair each text with the wildcard patterns that occur in it, without trying every pair.
 

@@ -1,6 +1,6 @@
 """Running aggregates over ordered rows, for groups of any size.
 
-A plain window sends each group to one task. When a group is too large for that, the rows are cut
+A plain window sends each group to one task. Groups that are too large for that are cut
 into equal ranges of (keys, order) instead. Each slice runs its own window and then takes over what
 its first group had accumulated in the slices before it.
 """
@@ -19,6 +19,10 @@ DEFAULT_TASK_ROWS = 100_000
 
 _BUCKETS_PER_PARTITION = 16
 
+# Which groups to cut into slices: all, none, or those whose rows pass a test. Leave out only groups
+# that were measured, by `in_hot_group` or `fits_one_task`.
+Split = bool | Column
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -65,17 +69,19 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str | Column]) -> bool:
-    """Whether some group may hold more than a shuffle partition's fair share of `rows`.
+def in_hot_group(rows: DataFrame, keys: Sequence[str | Column]) -> Split:
+    """A test that covers every group with more than a shuffle partition's fair share of `rows`.
 
-    Rows are counted per hash bucket of the keys. That bounds every group's size from above, and
-    shuffles almost nothing however many groups there are.
+    It is False if there is no such group. Rows are counted per hash bucket of the keys, which
+    bounds each group's size from above and shuffles almost nothing however many groups there are.
     """
     spark = rows.sparkSession
     partitions = _shuffle_partitions(spark)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    largest, row_count = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
-    return bool(largest) and not fits_one_task(spark, largest) and largest * partitions > row_count
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) / partitions
+    hot = [n for n, size in sizes.items() if size > fair_share and not fits_one_task(spark, size)]
+    return bucket.isin(hot) if hot else False
 
 
 def look_back(
@@ -83,27 +89,22 @@ def look_back(
     keys: Sequence[str],
     order: Sequence[str],
     folds: Mapping[str, Fold],
-    split: bool = True,
+    split: Split = True,
 ) -> DataFrame:
     """Give each row the folds of the rows before it in its group, as new columns.
 
-    `order` is ascending and must tell a group's rows apart. Pass `split=False` only for groups
-    that were measured, by `has_hot_group` or `fits_one_task`. The result is the same either way.
+    `order` is ascending and must tell a group's rows apart. The result doesn't depend on `split`.
     """
-    values = rows.withColumns({name: fold.value for name, fold in folds.items()})
+    if isinstance(split, Column):
+        cold = look_back(rows.where(~split), keys, order, folds, split=False)
+        return cold.union(look_back(rows.where(split), keys, order, folds, split=True))
     if split:
-        return _look_back_in_slices(values, keys, order, folds)
-    before = _rows_before(keys, order)
-    return values.withColumns(
-        {
-            name: fold.merge(F.lit(None), fold.running(F.col(name)).over(before))
-            for name, fold in folds.items()
-        }
-    )
+        return _look_back_in_slices(rows, keys, order, folds)
+    return _fold_over(rows, _rows_before(keys, order), folds, lambda _: F.lit(None))
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, split: bool = True
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, split: Split = True
 ) -> DataFrame:
     """Add each row's position in its group, from 1."""
     counted = look_back(rows, keys, order, {name: total(F.lit(1))}, split)
@@ -114,30 +115,35 @@ def _rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _fold_over(
+    rows: DataFrame, before: WindowSpec, folds: Mapping[str, Fold], carried: Callable[[str], Column]
+) -> DataFrame:
+    return rows.withColumns(
+        {
+            name: fold.merge(carried(name), fold.running(fold.value).over(before))
+            for name, fold in folds.items()
+        }
+    )
+
+
 def _look_back_in_slices(
-    values: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    slice_count = _shuffle_partitions(values.sparkSession)
+    slice_count = _shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(slice_count, *keys, *order)
     # Range bounds differ from run to run, so the slices are written before they are read twice.
-    sliced = materialize(
-        values.repartitionByRange(slice_count, *keys, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
-        )
-    )
-    before = _rows_before(["_slice", "_group"], order)
-    within_slices = sliced.repartitionById(slice_count, "_slice").withColumns(
-        {name: fold.running(F.col(name)).over(before) for name, fold in folds.items()}
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    # Comparing structs matches null keys too. The first field makes one group of no keys at all.
+    group = F.struct(F.isnotnull("_slice").alias("_any"), *keys)
+    carried = _carried_into_slices(sliced.withColumn("_group", group), order, folds)
+    seeded = (
+        sliced.repartitionById(slice_count, "_slice")
+        .withColumn("_group", group)
+        .join(F.broadcast(carried), ["_slice", "_group"], "left")
     )
-    carried = _carried_into_slices(sliced, order, folds)
-    return (
-        within_slices.join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .withColumns(
-            {
-                name: fold.merge(F.col("_carried")[name], F.col(name))
-                for name, fold in folds.items()
-            }
-        )
-        .select(values.columns)
+    before = _rows_before([*keys, "_slice"], order)
+    return _fold_over(seeded, before, folds, F.col("_carried").getField).select(
+        *rows.columns, *folds
     )
 
 
@@ -154,7 +160,7 @@ def _carried_into_slices(
     summaries = (
         sliced.join(F.broadcast(ends), ["_slice", "_group"], "left_semi")
         .groupBy("_slice", "_group")
-        .agg(*[fold.per_slice(F.col(name), position).alias(name) for name, fold in folds.items()])
+        .agg(*[fold.per_slice(fold.value, position).alias(name) for name, fold in folds.items()])
     )
     before = _rows_before(["_group"], ["_slice"])
     carried = [fold.running(F.col(name)).over(before).alias(name) for name, fold in folds.items()]

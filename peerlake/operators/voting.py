@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.operators.joins import lookup
+from peerlake.operators.joins import join_many, lookup
 from peerlake.operators.ranking import top_places, top_ties
+from peerlake.sources.scratch import materialize
+
+# A voter with more ballots than this is a hub. Without hubs, a plain join is linear in the links.
+HUB_BALLOTS = 50
 
 
 def most_voted(links: DataFrame, ballots: DataFrame) -> DataFrame:
@@ -13,32 +17,41 @@ def most_voted(links: DataFrame, ballots: DataFrame) -> DataFrame:
     `links` are distinct (collector, voter, trust) and `ballots` distinct (voter, candidate,
     weight). A collector receives `trust * weight`, both positive, for every ballot of every linked
     voter, except for ballots that name the collector.
-
-    A voter with many links and many ballots would give their product in rows. So the longest list
-    of ballots that each collector receives, that of its main voter, is never spelled out.
-    Candidates named by other voters look their weight up in it. Of the rest, only its heaviest can
-    win, and they compete as a single row that is expanded only if it does. The result is exact.
     """
-    main = _main_voters(links, ballots)
-    named = _votes_of_named_candidates(links, ballots, main)
-    unnamed = main.where("best_weight IS NOT NULL").select(
-        "collector",
-        "main_voter",
-        "best_weight",
-        (F.col("main_trust") * F.col("best_weight")).alias("votes"),
-    )
-    winners = top_ties(named.unionByName(unnamed, allowMissingColumns=True), ["collector"], "votes")
-    tiers = ballots.select("voter", "weight", "candidate").toDF("main_voter", "best_weight", "tied")
+    if ballots.groupBy("voter").count().agg(F.count_if(F.col("count") > HUB_BALLOTS)).first()[0]:
+        return _most_voted_around_hubs(materialize(links), materialize(ballots))
+    return top_ties(_tally(lookup(links, ballots, "voter", "inner")), ["collector"], "votes")
+
+
+def _tally(received: DataFrame, *kept: str) -> DataFrame:
     return (
-        lookup(winners, tiers, ["main_voter", "best_weight"])
-        .select("collector", F.coalesce("candidate", "tied").alias("candidate"), "votes")
-        .where("candidate != collector")
+        received.where("candidate != collector")
+        .groupBy("collector", "candidate", *kept)
+        .agg(F.expr("sum(trust * weight) AS votes"))
     )
 
 
+def _most_voted_around_hubs(links: DataFrame, ballots: DataFrame) -> DataFrame:
+    """The exact winners, without the product of a hub's links and ballots.
+
+    The longest list of ballots that a collector receives, that of its main voter, is never spelled
+    out. Candidates named by other voters look their weight up in it. Of the rest only the heaviest
+    can win, and they compete as a single row that is expanded only if it does.
+    """
+    main = materialize(_main_voters(links, ballots))
+    unnamed = main.where("weight IS NOT NULL").withColumn("votes", F.expr("trust * weight"))
+    named = _named_by_others(links, ballots, main)
+    contenders = named.unionByName(unnamed, allowMissingColumns=True)
+    winners = materialize(top_ties(contenders, ["collector"], "votes"))
+
+    result = ["collector", "candidate", "votes"]
+    expanded = join_many(winners.drop("candidate"), ballots, ["voter", "weight"])
+    return winners.select(result).union(expanded.select(result)).where("candidate != collector")
+
+
 def _main_voters(links: DataFrame, ballots: DataFrame) -> DataFrame:
-    """Each collector's voter with the most ballots, and their best weight for somebody else."""
-    favourites = (
+    """Each collector's link with the most ballots, and its best `weight` for somebody else."""
+    voters = (
         top_places(ballots, ["voter"], [F.desc("weight"), "candidate"], places=2)
         .groupBy("voter")
         .agg(
@@ -46,33 +59,23 @@ def _main_voters(links: DataFrame, ballots: DataFrame) -> DataFrame:
             F.max("weight").alias("first_weight"),
             F.max(F.when(F.col("place") == 2, F.col("weight"))).alias("second_weight"),
         )
+        .join(ballots.groupBy("voter").count(), "voter")
     )
-    voters = ballots.groupBy("voter").count().join(favourites, "voter")
-    choice = F.struct(
-        "count",
-        F.col("voter").alias("main_voter"),
-        F.col("trust").alias("main_trust"),
-        F.expr("IF(favourite = collector, second_weight, first_weight)").alias("best_weight"),
-    )
+    best_weight = F.expr("IF(favourite = collector, second_weight, first_weight) AS weight")
     return (
         lookup(links, voters, "voter", "inner")
         .groupBy("collector")
-        .agg(F.max(choice).alias("choice"))
-        .select("collector", "choice.main_voter", "choice.main_trust", "choice.best_weight")
+        .agg(F.max(F.struct("count", "voter", "trust", best_weight)).alias("link"))
+        .select("collector", "link.*")
     )
 
 
-def _votes_of_named_candidates(links: DataFrame, ballots: DataFrame, main: DataFrame) -> DataFrame:
+def _named_by_others(links: DataFrame, ballots: DataFrame, main: DataFrame) -> DataFrame:
     """The full votes of every candidate named by a voter other than the collector's main one."""
+    main = main.selectExpr("collector", "voter AS main_voter", "trust AS main_trust")
     others = lookup(links, main, "collector", "inner").where("voter != main_voter")
-    partial = (
-        lookup(others, ballots, "voter", "inner")
-        .where("candidate != collector")
-        .groupBy("collector", "candidate", "main_voter", "main_trust")
-        .agg(F.sum(F.col("trust") * F.col("weight")).alias("votes"))
-    )
+    partial = _tally(join_many(others, ballots, ["voter"]), "main_voter", "main_trust")
     main_ballots = ballots.withColumnRenamed("voter", "main_voter")
-    votes = F.col("votes") + F.col("main_trust") * F.zeroifnull("weight")
-    return lookup(partial, main_ballots, ["main_voter", "candidate"]).select(
-        "collector", "candidate", votes.alias("votes")
+    return lookup(partial, main_ballots, ["main_voter", "candidate"]).selectExpr(
+        "collector", "candidate", "votes + main_trust * zeroifnull(weight) AS votes"
     )

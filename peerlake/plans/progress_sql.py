@@ -90,7 +90,7 @@ WITH {OUTCOMES_CTE}, judged AS (
     SELECT o.id, o.check_date,
            (SELECT min(time_s) FROM p2p WHERE check_id = o.id AND state = 'Start') AS started,
            succeeded AND NOT failed AND EXISTS (
-               SELECT 1 FROM xp x JOIN checks c ON c.id = x.check_id JOIN tasks t ON t.title = c.task
+               FROM xp x JOIN checks c ON c.id = x.check_id JOIN tasks t ON t.title = c.task
                WHERE c.id = o.id AND t.max_xp > 0 AND 5 * xp_amount::BIGINT >= 4 * t.max_xp::BIGINT
            ) AS good
     FROM outcomes o WHERE succeeded OR failed

@@ -9,8 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.functions.rules import broken_domain
+from peerlake.parallel import in_parallel
 from peerlake.schema import PARENT_TABLES, TABLES, Field, Table
 from peerlake.school import School
+from peerlake.sources.scratch import materialize_counted
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,13 +25,8 @@ def _origin(table: Table) -> list[str]:
 
 
 def _broken_rule(field: Field) -> Column:
-    value, domain = F.col(field.name), field.domain
-    rule = F.when(value.isNull(), "null_value" if field.required else None)
-    if domain and domain.choices:
-        rule = rule.when(~value.cast("string").isin(*domain.choices), domain.rule)
-    elif domain:
-        rule = rule.when(F.length(value) > domain.max_length, domain.rule)
-    return rule
+    rule = F.when(F.isnull(field.name), "null_value" if field.required else None)
+    return rule.otherwise(broken_domain(field.domain, field.name)) if field.domain else rule
 
 
 def bad_values(school: School, table: Table) -> DataFrame:
@@ -54,7 +52,10 @@ def repeated_keys(school: School, table: Table) -> DataFrame:
 
 
 def orphans(school: School, parent: Table) -> DataFrame:
-    """The foreign keys, of any table, that point at no row of `parent`."""
+    """The foreign keys, of any table, that point at no row of `parent`.
+
+    Only distinct keys are shuffled. The rows are read again only if some key is missing.
+    """
     pointers = _union(
         school.table(table.name).selectExpr(
             *_origin(table), f"'{field.name}' AS column_name", f"{field.name} AS parent_key"
@@ -64,16 +65,15 @@ def orphans(school: School, parent: Table) -> DataFrame:
         if field.parent == parent.name
     )
     keys = school.table(parent.name).selectExpr(f"{parent.key} AS parent_key")
-    return (
-        pointers.where("parent_key IS NOT NULL")
-        .join(keys, "parent_key", "left_anti")
-        .selectExpr("table_name", "row_key", "column_name", "'orphan' AS rule")
-    )
+    used = pointers.select("parent_key").dropna().distinct()
+    missing, count = materialize_counted(used.join(keys, "parent_key", "left_anti"))
+    found = pointers.join(missing, "parent_key", "left_semi") if count else pointers.limit(0)
+    return found.selectExpr("table_name", "row_key", "column_name", "'orphan' AS rule")
 
 
 def audit_constraints(school: School) -> DataFrame:
     """Every breach of a required value, domain, primary key or foreign key in the ten tables."""
     return _union(
         [check(school, table) for table in TABLES.values() for check in (bad_values, repeated_keys)]
-        + [orphans(school, TABLES[name]) for name in PARENT_TABLES]
+        + in_parallel(school.spark, lambda name: orphans(school, TABLES[name]), PARENT_TABLES)
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from peerlake.imports.records import (
     KEY,
-    fields_where,
+    broken_domains,
+    findings,
     foreign_keys,
-    is_missing,
-    is_outside_domain,
     key_uses,
+    missing_values,
     parse_lines,
     stored_keys,
 )
@@ -34,26 +34,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def null_violations(lines: DataFrame) -> DataFrame:
     """Every required value that is missing from a well-formed line."""
-    return (
-        _well_formed(lines)
-        .withColumn("field", F.explode(fields_where(is_missing)))
-        .selectExpr("line_id", "table_name", "field.name AS column_name")
-    )
+    found = findings(_well_formed(lines), missing_values())
+    return found.select("line_id", "table_name", "column_name")
 
 
 def domain_violations(lines: DataFrame) -> DataFrame:
     """Every unknown state and over-long name or title on a well-formed line."""
-    return (
-        _well_formed(lines)
-        .withColumn("field", F.explode(fields_where(is_outside_domain)))
-        .selectExpr("line_id", "table_name", "field.name AS column_name", "field.domain.rule")
-    )
+    found = findings(_well_formed(lines), broken_domains())
+    return found.selectExpr("line_id", "table_name", "column_name", "finding AS rule")
 
 
 def duplicate_keys(school: School, lines: DataFrame) -> DataFrame:
     """The keys that well-formed lines repeat among themselves or share with stored rows."""
     keys = materialize(
-        parse_lines(lines)
+        _well_formed(lines)
         .where("row_key IS NOT NULL")
         .groupBy(KEY)
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
@@ -67,7 +61,7 @@ def duplicate_keys(school: School, lines: DataFrame) -> DataFrame:
 
 def orphan_references(school: School, lines: DataFrame) -> DataFrame:
     """The foreign keys of well-formed lines that are neither stored nor in their own delivery."""
-    records = materialize(_well_formed(lines).select("line_id", "delivery_id", *KEY, "values"))
+    records = materialize(_well_formed(lines).drop("line_text"))
     undelivered = materialize(
         key_uses(records)
         .where(F.col("table_name").isin(PARENT_TABLES))

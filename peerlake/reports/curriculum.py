@@ -8,7 +8,7 @@ from peerlake.operators.joins import lookup
 from peerlake.reports.outcomes import check_outcomes, checks_by_id, first_passes
 from peerlake.reports.roster import roster
 from peerlake.school import School
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import materialize, materialize_with
 
 
 def _tasks(school: School) -> DataFrame:
@@ -29,14 +29,17 @@ def path_to_task(school: School, goal: str) -> DataFrame:
 
     `next_task` is the unpassed task farthest from the goal. An unknown goal gives no rows.
     """
-    chain = ancestry(_links(school), goal).toDF("task", "distance").join(_tasks(school), "task")
-    chain_length, chain_xp = chain.agg(F.count("*"), F.zeroifnull(F.sum("max_xp"))).first()
+    chain, (chain_length, chain_xp) = materialize_with(
+        ancestry(_links(school), goal).toDF("task", "distance").join(_tasks(school), "task"),
+        F.array(F.count("*"), F.zeroifnull(F.sum("max_xp"))),
+    )
     chain = chain.select("task", "max_xp", (chain_length - F.col("distance")).alias("step"))
 
     # A peer has at most one row per step here, so the chain bounds the window.
     in_order = Window.partitionBy("peer").orderBy("step")
+    on_chain = school.with_tables(checks=school.checks.join(chain, "task", "left_semi"))
     progress = (
-        first_passes(school)
+        first_passes(on_chain)
         .join(chain, "task")
         .withColumn("unbroken", F.col("step") == F.row_number().over(in_order))
         .groupBy("peer")
@@ -66,7 +69,7 @@ def unlocked_tasks(school: School) -> DataFrame:
 
     A task is unlocked if its direct prerequisite is passed and the task itself isn't.
     """
-    tried = (
+    tried = materialize(
         check_outcomes(school)
         .groupBy("peer", "task")
         .agg(

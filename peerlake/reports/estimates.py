@@ -9,8 +9,10 @@ from peerlake.reports.outcomes import checks_by_id
 from peerlake.school import School
 from peerlake.sources.scratch import materialize
 
-# A sketch keeps 2 ** 15 hashes. It is exact up to there and has a standard error of 0.55% beyond.
-SKETCH_LOG_SIZE = 15
+# A sketch of log size n is exact up to 2 ** n peers. Beyond that, its relative standard error is
+# 2 ** (-n / 2): 0.8% for visitors, and 0.55% for blocks, whose intersections are noisier.
+VISITOR_LOG_SIZE = 14
+BLOCK_LOG_SIZE = 15
 
 # A percentile's position is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1_000
@@ -19,9 +21,9 @@ VISITOR_WINDOW_DAYS = (1, 7, 30)
 DURATION_PERCENTILES = (50, 90, 99)
 
 
-def _sketch_of_peers() -> Column:
+def _sketch_of_peers(log_size: int) -> Column:
     """Names are hashed first, because a sketch would skip the empty one."""
-    return F.theta_sketch_agg(F.xxhash64("peer"), SKETCH_LOG_SIZE).alias("sketch")
+    return F.theta_sketch_agg(F.xxhash64("peer"), log_size).alias("sketch")
 
 
 def approx_campus_visitors(school: School) -> DataFrame:
@@ -29,12 +31,12 @@ def approx_campus_visitors(school: School) -> DataFrame:
     daily = (
         school.time_tracking.where(is_entry())
         .groupBy("visit_date")
-        .agg(F.count("*").alias("entries"), _sketch_of_peers())
+        .agg(F.count("*").alias("entries"), _sketch_of_peers(VISITOR_LOG_SIZE))
     )
     age = F.col("age")
 
     def visitors(days: int) -> Column:
-        merged = F.theta_union_agg(F.when(age < days, F.col("sketch")), SKETCH_LOG_SIZE)
+        merged = F.theta_union_agg(F.when(age < days, F.col("sketch")), VISITOR_LOG_SIZE)
         return F.theta_sketch_estimate(merged).alias(f"visitors_{days}d")
 
     return (
@@ -72,13 +74,13 @@ def approx_block_overlap(school: School) -> DataFrame:
     """
     sketches = (
         school.checks.groupBy("task")
-        .agg(_sketch_of_peers())
+        .agg(_sketch_of_peers(BLOCK_LOG_SIZE))
         .groupBy(block_of("task").alias("block"))
-        .agg(F.theta_union_agg("sketch", SKETCH_LOG_SIZE).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", BLOCK_LOG_SIZE).alias("sketch"))
     )
     sketches = materialize(sketches)
     blocks = sketches.agg(F.collect_list("block")).scalar()
-    either = F.theta_union("sketch1", "sketch2", SKETCH_LOG_SIZE)
+    either = F.theta_union("sketch1", "sketch2", BLOCK_LOG_SIZE)
     both = F.theta_intersection("sketch1", "sketch2")
     return (
         sketches.toDF("block1", "sketch1")

@@ -7,9 +7,10 @@ from peerlake.functions.numbers import reaches_percent
 from peerlake.functions.states import is_start
 from peerlake.functions.titles import task_code
 from peerlake.operators.joins import join_on_pattern, lookup
-from peerlake.operators.timeline import has_hot_group, look_back, total
+from peerlake.operators.timeline import in_hot_group, look_back, total
 from peerlake.reports.outcomes import check_outcomes, checks_by_id, outcomes_with_xp
 from peerlake.school import School
+from peerlake.sources.scratch import materialize
 
 # An award is good if it is worth at least this percentage of the task's cap.
 GOOD_AWARD_PERCENT = 80
@@ -81,12 +82,13 @@ def lucky_day_streaks(school: School, min_run: int) -> DataFrame:
     checks = decided.join(school.tasks.withColumnRenamed("title", "task"), "task", "left").select(
         "check_date", "time_s", "check_id", is_good.alias("is_good")
     )
+    on_hot_day = in_hot_group(school.checks, ["check_date"])
     runs = look_back(
-        checks,
+        checks if on_hot_day is False else materialize(checks),
         keys=["check_date"],
         order=["time_s", "check_id"],
         folds={"run": total(~F.col("is_good"))},
-        split=has_hot_group(school.checks, ["check_date"]),
+        split=on_hot_day,
     )
     return (
         runs.groupBy("check_date", "run")

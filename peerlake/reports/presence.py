@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_entry, is_entry_or_exit, is_exit, is_start
-from peerlake.operators.timeline import has_hot_group, latest, look_back
+from peerlake.operators.timeline import in_hot_group, latest, look_back
 from peerlake.reports.outcomes import checks_by_id
-from peerlake.schema import SECONDS_PER_DAY
+from peerlake.schema import ENTRY, SECONDS_PER_DAY
 from peerlake.school import School
 from peerlake.sources.scratch import materialize
 
@@ -38,23 +38,19 @@ def campus_presence(swipes: DataFrame) -> DataFrame:
 def campus_stays(school: School) -> DataFrame:
     """Every entry whose very next swipe is an exit less than a day later, also over midnight."""
     swipes = school.time_tracking.where(is_entry_or_exit())
-    swipe = F.struct("id", "visit_date", "time_s", is_entry().alias("is_entry"))
-    paired = look_back(
-        swipes,
-        keys=["peer"],
-        order=["visit_date", "time_s", "id"],
-        folds={"previous": latest(swipe)},
-        split=has_hot_group(swipes, ["peer"]),
-    )
-    nights = F.datediff("visit_date", "previous.visit_date").cast("bigint")
-    seconds = nights * SECONDS_PER_DAY + F.col("time_s") - F.col("previous.time_s")
-    ends_stay = is_exit() & F.col("previous.is_entry") & (nights <= 1) & (seconds < SECONDS_PER_DAY)
-    return paired.where(ends_stay).select(
-        F.col("previous.id").alias("entry_id"),
+    order = ["visit_date", "time_s", "id"]
+    previous = {f"previous_{name}": latest(F.col(name)) for name in (*order, "state")}
+    paired = look_back(swipes, ["peer"], order, previous, in_hot_group(swipes, ["peer"]))
+
+    nights = F.datediff("visit_date", "previous_visit_date").cast("bigint")
+    seconds = nights * SECONDS_PER_DAY + F.col("time_s") - F.col("previous_time_s")
+    follows_entry = is_exit() & (F.col("previous_state") == ENTRY)
+    return paired.where(follows_entry & (seconds < SECONDS_PER_DAY)).select(
+        F.col("previous_id").alias("entry_id"),
         F.col("id").alias("exit_id"),
         "peer",
-        "previous.visit_date",
-        "previous.time_s",
+        F.col("previous_visit_date").alias("visit_date"),
+        F.col("previous_time_s").alias("time_s"),
         seconds.cast("int").alias("stay_seconds"),
     )
 
@@ -71,7 +67,7 @@ def campus_peak_occupancy(school: School) -> DataFrame:
         keys=_VISIT,
         order=["time_s", "id"],
         folds={"was_inside": latest(inside)},
-        split=has_hot_group(swipes, _VISIT),
+        split=in_hot_group(swipes, _VISIT),
     )
     # A day has one row per second here, so the clock bounds the window.
     so_far = Window.partitionBy("visit_date").orderBy("time_s")
@@ -99,14 +95,14 @@ def reviews_off_campus(school: School) -> DataFrame:
     events = starts.unionByName(
         school.time_tracking.where(is_entry_or_exit()), allowMissingColumns=True
     ).withColumn("is_review", F.isnotnull("check_id"))
-    swipe = F.when(is_entry_or_exit(), F.struct("time_s", is_entry().alias("is_entry")))
+    exit_time = F.when(is_exit(), F.col("time_s"))
     timeline = look_back(
         events,
         keys=_VISIT,
         order=["time_s", "is_review", "id"],
-        folds={"last_swipe": latest(swipe)},
-        split=has_hot_group(events, _VISIT),
+        folds={"is_inside": latest(is_entry()), "last_exit_time_s": latest(exit_time)},
+        split=in_hot_group(events, _VISIT),
     )
-    return timeline.where("is_review AND last_swipe.is_entry IS NOT TRUE").selectExpr(
-        "id AS p2p_id", "check_id", "peer", "last_swipe.time_s AS last_exit_time_s"
+    return timeline.where("is_review AND is_inside IS NOT TRUE").selectExpr(
+        "id AS p2p_id", "check_id", "peer", "last_exit_time_s"
     )

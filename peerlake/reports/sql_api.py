@@ -101,7 +101,8 @@ _PARAMETERISED_REPORTS = {
 def register(school: School) -> None:
     """Define the tables as temporary views and the reports as temporary table functions.
 
-    The definitions last for the session and keep reading this state of the school.
+    The definitions last for the session and keep reading this state of the school. Two reports do
+    some work at once, on `tasks` and `recommendations`. The others run when they are called.
     """
     spark = school.spark
     in_parallel(spark, lambda name: school.table(name).createOrReplaceTempView(name), TABLES)

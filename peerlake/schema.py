@@ -119,6 +119,9 @@ _FIELDS = {
 
 TABLES = {name: Table(name, fields) for name, fields in _FIELDS.items()}
 
+# The tables whose key is an id that rises in order of arrival.
+NUMBERED_TABLES = [name for name, table in TABLES.items() if table.key == "id"]
+
 # The tables that foreign keys point at. Each depends only on itself and those before it.
 PARENT_TABLES = ["peers", "tasks", "checks"]
 

@@ -11,6 +11,8 @@ from peerlake.schema import TABLES
 from peerlake.sources import files
 from peerlake.sources.scratch import materialize_counted
 
+_BLOCK = ["file_path", "file_block_start"]
+
 
 def read_delivery(spark: SparkSession, folder: str, sep: str, delivery_id: int) -> DataFrame:
     """The lines of those of the ten `<table>.csv` files that `folder` holds."""
@@ -49,27 +51,29 @@ def read_lines(
     )
     if not line_count:
         raise ValueError(f"there is not even a header in {', '.join(paths.values())}")
+    return lines.join(_block_offsets(lines), _BLOCK).select(
+        (F.col("row") + F.col("in_delivery")).alias("line_id"),
+        "delivery_id",
+        "file_name",
+        F.lit(sep).alias("sep"),
+        (F.col("row") + F.col("in_file")).alias("line_no"),
+        "line_text",
+    )
 
-    block = ["file_path", "file_block_start"]
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """What to add to each block's consecutive `row`s. The windows see one row per block."""
 
     def offset_within(scope: str) -> Column:
-        up_to_here = F.sum("lines").over(Window.partitionBy(scope).orderBy(*block))
+        up_to_here = F.sum("lines").over(Window.partitionBy(scope).orderBy(_BLOCK))
         return up_to_here - F.col("lines") - F.col("first_row") + 1
 
-    offsets = (
-        lines.groupBy("delivery_id", *block)
+    return (
+        lines.groupBy("delivery_id", *_BLOCK)
         .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
         .select(
-            *block,
+            *_BLOCK,
             offset_within("delivery_id").alias("in_delivery"),
             offset_within("file_path").alias("in_file"),
         )
     )
-    return lines.join(offsets, block).select(
-        (F.col("row") + F.col("in_delivery")).alias("line_id"),
-        "delivery_id",
-        "file_name",
-        F.lit(sep).alias("sep"),
-        (F.col("row") + F.col("in_file")).alias("line_no"),
-        "line_text",
-    )

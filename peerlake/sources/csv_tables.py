@@ -47,9 +47,9 @@ def write_csv(rows: DataFrame, table: Table, path: str, sep: str) -> int:
 def read_csv(spark: SparkSession, table: Table, path: str, sep: str) -> DataFrame:
     """Read CSV with the table's schema, binding by position. A malformed record fails the job."""
 
-    def checked_time(text: Column) -> Column:
+    def checked_time(text: str) -> Column:
         complaint = F.raise_error(F.concat(F.lit(f"bad time in {table.file_name}: "), text))
-        return F.when(text.isNotNull(), F.coalesce(parse_time(text), complaint))
+        return F.when(F.isnotnull(text), F.coalesce(parse_time(text), complaint))
 
     times = _time_columns(table)
     ddl = ", ".join(f"{f.name} {'string' if f.name in times else f.kind}" for f in table.fields)
@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, table: Table, path: str, sep: str) -> DataFram
         # With a null mark that occurs nowhere, "" stays empty text and only a bare field is null.
         .options(**_dialect(sep), nullValue=files.unique_name("null"))
         .csv(path, multiLine=True, mode="FAILFAST")
-        .withColumns({name: checked_time(F.col(name)) for name in times})
+        .withColumns({name: checked_time(name) for name in times})
     )
 
 
@@ -73,14 +73,14 @@ def read_raw_records(spark: SparkSession, table: Table, path: str, sep: str) ->
 
 def _join_quoted_line_breaks(lines: DataFrame, quotes: Column) -> DataFrame:
     """A line starts a record if the quotes before it in its size-bounded file are balanced."""
-    so_far = Window.partitionBy("file").orderBy("position")
+    so_far = Window.partitionBy("file_path").orderBy("position")
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     pieces = F.sort_array(F.collect_list(F.struct("position", "value")))
     return (
-        lines.select(F.col("_metadata.file_path").alias("file"), position.alias("position"), "value")
+        lines.select("_metadata.file_path", position.alias("position"), "value")
         .withColumn("starts_record", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
         .withColumn("record", F.count_if("starts_record").over(so_far))
-        .groupBy("file", "record")
+        .groupBy("file_path", "record")
         .agg(F.array_join(pieces["value"], "\n").alias("value"))
         .select("value")
     )

@@ -55,17 +55,22 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 def materialize(
     rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None
 ) -> DataFrame:
-    """Compute `rows` once, and read them back through `spark` or else their own session."""
+    """Compute `rows` once, and read them back through `spark` or else their own session.
+
+    Micro-batches need the former, because a stream's own session may have adaptive execution off.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
+def materialize_with(
+    rows: DataFrame, metric: Column, spark: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
     """`materialize`, with one aggregate over the rows taken while they are written."""
     observation = Observation()
-    written = materialize(rows.observe(observation, metric.alias("metric")))
+    written = materialize(rows.observe(observation, metric.alias("metric")), spark=spark)
     return written, observation.get["metric"]
 
 

@@ -15,7 +15,6 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.operators.ranking import top_ties
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES
 from peerlake.school import School
@@ -141,13 +140,14 @@ class Snapshot:
         table = self.tables[name]
         if not table.key or len(table.parts) < 2:
             return self._scan(table.parts, table.ddl)
-        changes = self._scan(table.parts[1:], f"{table.ddl}, {_VERSION} int")
-        untouched = self._scan(table.parts[:1], table.ddl)
-        return (
-            untouched.join(changes, table.key, "left_anti")
-            .unionByName(top_ties(changes, table.key, _VERSION).drop(_VERSION))
-            .select(untouched.columns)
-        )
+        versioned = f"{table.ddl}, {_VERSION} int"
+        rows = self._scan(table.parts, versioned).alias("rows")
+        # The first and usually largest part supersedes nothing, so its keys aren't gathered.
+        newest = self._scan(table.parts[1:], versioned).where(F.isnotnull(_VERSION))
+        newest = newest.groupBy(table.key).agg(F.max(_VERSION).alias(_VERSION)).alias("newest")
+        superseded = [f"rows.{column} = newest.{column}" for column in table.key]
+        superseded.append(f"zeroifnull(rows.{_VERSION}) < newest.{_VERSION}")
+        return rows.join(newest, F.expr(" AND ".join(superseded)), "left_anti").drop(_VERSION)
 
     def highest_ids(self, names: Sequence[str]) -> dict[str, int | None]:
         """The highest id of each table, or None if it is empty.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.rules import first_that_holds
 from peerlake.functions.states import is_success
 from peerlake.operators.joins import lookup
-from peerlake.operators.timeline import highest, look_back
+from peerlake.operators.timeline import Split, highest, look_back
 from peerlake.writes.batch import ACCEPTED, INVALID
 from peerlake.writes.history import History
 
@@ -31,7 +31,7 @@ def guard_awards(
     history: History,
     tasks: DataFrame,
     added_events: DataFrame | None = None,
-    split: bool = True,
+    split: Split = True,
 ) -> DataFrame:
     """`awards` (check_id, xp_amount, ...) with their `outcome` and their check's `check_peer`.
 
@@ -62,7 +62,7 @@ def guard_awards(
     )
 
 
-def _with_added_facts(awards: DataFrame, added_events: DataFrame, split: bool) -> DataFrame:
+def _with_added_facts(awards: DataFrame, added_events: DataFrame, split: Split) -> DataFrame:
     facts = _facts_of_event()
     events = added_events.select("seq", "check_id", *[f.alias(name) for name, f in facts.items()])
     timeline = awards.withColumn("is_award", F.lit(True)).unionByName(

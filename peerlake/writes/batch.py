@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start, is_verdict
-from peerlake.operators.timeline import Fold, fits_one_task, has_hot_group, look_back, total
+from peerlake.operators.timeline import Fold, fits_one_task, in_hot_group, look_back, total
 from peerlake.schema import SECONDS_PER_DAY
 from peerlake.sources.scratch import materialize_with
 
@@ -44,17 +44,17 @@ class RequestBatch:
     has_hot_subject: bool
 
     @classmethod
-    def of(cls, requests: DataFrame) -> RequestBatch:
+    def of(cls, spark: SparkSession, distinct_requests: DataFrame) -> RequestBatch:
         kind = F.col("kind")
         counts = F.array(F.count("*"), *[F.count_if(kind == known) for known in TARGET_TABLES])
-        rows, (size, *per_kind) = materialize_with(requests.distinct(), counts)
-        subject = F.when(kind == AWARD, F.xxhash64("check_id")).otherwise(F.xxhash64("peer", "task"))
-        is_large = not fits_one_task(rows.sparkSession, size)
+        rows, (size, *per_kind) = materialize_with(distinct_requests, counts, spark)
+        subject = F.expr(f"IF(kind = '{AWARD}', xxhash64(check_id), xxhash64(peer, task))")
+        is_large = not fits_one_task(spark, size)
         return cls(
             rows,
             kinds=frozenset(known for known, count in zip(TARGET_TABLES, per_kind) if count),
             is_large=is_large,
-            has_hot_subject=is_large and has_hot_group(rows, [subject]),
+            has_hot_subject=is_large and in_hot_group(rows, [subject]) is not False,
         )
 
     def of_kind(self, kind: str) -> DataFrame:

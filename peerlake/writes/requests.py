@@ -38,7 +38,8 @@ REJECTED_REQUESTS = "rejected_requests"
 # so that outcomes don't depend on where batches are cut.
 STRAY_EVENTS = "stray_events"
 
-_NUMBERED_TABLES = {
+# The tables in which each kind of request needs new ids.
+_GROWING_TABLES = {
     REVIEW: ["checks", "p2p", "transferred_points"],
     GRADING: ["verter"],
     AWARD: ["xp"],
@@ -73,9 +74,9 @@ def request_changes(
     current: Snapshot, requests: DataFrame, target: GradingTarget = GradingTarget.LAST_REVIEWED
 ) -> dict[str, Change]:
     """What the requests that `current` hasn't logged yet change in it."""
-    batch = RequestBatch.of(_not_yet_logged(current, requests))
-    numbered = [name for kind in batch.kinds for name in _NUMBERED_TABLES[kind]]
-    highest_ids = {name: top or 0 for name, top in current.highest_ids(numbered).items()}
+    batch = RequestBatch.of(current.store.spark, _not_yet_logged(current, requests.distinct()))
+    growing = [name for kind in batch.kinds for name in _GROWING_TABLES[kind]]
+    highest_ids = {name: top or 0 for name, top in current.highest_ids(growing).items()}
     judged = _judge(batch, current, highest_ids, target)
 
     changes: dict[str, Change] = {}

@@ -194,7 +194,7 @@ def _delivered_rows(dice, edition, basis, check_ids):
         "transferred_points": [(base, "hub", peer, -1)],
         "friends": [(base, old_peer, peer)],
         "recommendations": [],
-        "time_tracking": [(base + i, "ann ", day, noon, state) for i, state in enumerate([1, None])],
+        "time_tracking": [(base, "ann ", day, noon, 1), (base + 1, "ann ", day, noon, None)],
     }
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from peerlake.schema import NUMBERED_TABLES
 from tests.support.tables import ROW
 
 STATES = ("Start", "Success", "Failure")
@@ -16,6 +17,10 @@ class Desk:
         self.peers = {peer.nickname for peer in tables["peers"]}
         self.caps = {task.title: task.max_xp for task in tables["tasks"]}
         self.checks = {check.id: check for check in tables["checks"]}
+        self.highest = {name: max(tables[name], default=[0])[0] for name in NUMBERED_TABLES}
+        self.ledger_places = defaultdict(list)
+        for place, row in enumerate(tables["transferred_points"]):
+            self.ledger_places[row.checking_peer, row.checked_peer].append(place)
         self.checks_of = defaultdict(list)
         for check in tables["checks"]:
             self.checks_of[check.peer, check.task].append(check.id)
@@ -49,14 +54,16 @@ class Desk:
 
     def pay(self, reviewer, peer):
         ledger = self.tables["transferred_points"]
-        places = [place for place, row in enumerate(ledger) if row[1:3] == (reviewer, peer)]
+        places = self.ledger_places[reviewer, peer]
         for place in places:
             ledger[place] = ledger[place]._replace(points_amount=ledger[place].points_amount + 1)
         if not places:
+            places.append(len(ledger))
             self._add("transferred_points", reviewer, peer, 1)
 
     def _add(self, name, *values):
-        row = ROW[name](max(self.tables[name], default=[0])[0] + 1, *values)
+        self.highest[name] += 1
+        row = ROW[name](self.highest[name], *values)
         self.tables[name].append(row)
         if name in self.events:
             self.events[name][row.check_id].append(row)

@@ -55,8 +55,8 @@ def test_check_failure_ignores_the_verdicts_of_scored_checks(spark, folders):
     school = School.read(spark, folders["sample"])
     scored = school.checks.where(F.col("check_date") >= TRAINING_CUTOFF)
     failures = scored.selectExpr("-id", "id", "'Failure'", "0")
-    all_failed = school.with_tables(verter=school.verter.union(failures))
-    before, after = (scores(predict_check_failure(s, TRAINING_CUTOFF)) for s in (school, all_failed))
+    altered = school.with_tables(verter=school.verter.union(failures))
+    before, after = (scores(predict_check_failure(s, TRAINING_CUTOFF)) for s in (school, altered))
     assert {check_id: after[check_id] for check_id in before} == pytest.approx(before)
 
 

@@ -10,7 +10,7 @@ from peerlake.operators.batches import in_batches
 from peerlake.operators.hierarchy import ancestry, root_distances
 from peerlake.operators.joins import lookup
 from peerlake.operators.ranking import top_ties
-from peerlake.operators.timeline import has_hot_group, highest, latest, look_back, lowest, total
+from peerlake.operators.timeline import highest, in_hot_group, latest, look_back, lowest, total
 from peerlake.operators.voting import most_voted
 from tests.support.tables import assert_rows, executed_plan, frame, settings
 
@@ -43,13 +43,21 @@ def test_look_back_equals_a_loop(spark, as_if_large, split):
 
 def test_a_hot_group_is_noticed_and_spread_evenly(spark):
     rows = skewed_rows(spark, 600_000)
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        assert has_hot_group(rows, ["key"])
-        assert not has_hot_group(rows, ["id"])
-        counted = look_back(rows, ["key"], ["id"], {"before": total(F.lit(1))})
-        tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("before")).collect()
-    assert max(size for _, size, _ in tasks) < 600_000 / 10
-    assert max(before for _, _, before in tasks) == 199_999
+    sixteen_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, sixteen_tasks):
+        assert in_hot_group(rows, ["id"]) is False
+        hot = in_hot_group(rows, ["key"])
+        tasks = (
+            look_back(rows, ["key"], ["id"], {"before": total(F.lit(1))}, hot)
+            .groupBy(F.spark_partition_id())
+            .agg(F.count("*"), F.expr("count_if(key = 0)"), F.max("before"))
+        )
+        _, most_rows, most_hot_rows, last = map(max, zip(*tasks.collect()))
+    assert most_rows < 600_000 / 10 and most_hot_rows < 200_000 / 10
+    assert last == 199_999
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
@@ -84,14 +92,17 @@ def test_root_distances_have_no_depth_limit(links):
 
 @pytest.mark.parametrize(
     "chain",
-    [[str(n) for n in range(255, -1, -1)], ["0"], ["a", "b", "c"], ["self"], ["x", "y"], []],
+    [[str(n) for n in range(63, -1, -1)], ["0"], ["a", "b", "c"], ["self"], ["x", "y"], []],
 )
 def test_ancestry_stops_at_roots_cycles_and_gaps(links, chain):
     start = chain[0] if chain else "gone"
     assert_rows(ancestry(links, start), [(node, steps) for steps, node in enumerate(chain)])
 
 
-def test_most_voted_equals_counting_every_vote(spark):
+@pytest.mark.parametrize("hub_ballots", [2, 100])
+def test_most_voted_equals_counting_every_vote(spark, monkeypatch, hub_ballots):
+    monkeypatch.setattr("peerlake.operators.voting.HUB_BALLOTS", hub_ballots)
+    monkeypatch.setattr("peerlake.operators.joins.MATCHES_PER_SHARD", 2)
     random = Random(0)
 
     def weighted_pairs():

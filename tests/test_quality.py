@@ -1,5 +1,6 @@
 """Findings about delivered lines and about the constraints of stored tables."""
 
+import re
 from collections import defaultdict
 from datetime import date
 from itertools import product
@@ -7,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from peerlake.functions.csv_fields import split_line
+from peerlake.functions.csv_fields import field_text, split_line
 from peerlake.plans import quality
 from peerlake.quality.constraints import audit_constraints
 from tests.support.line_by_line import keys_of, read_records, split_fields
@@ -64,11 +65,22 @@ def test_every_short_line_and_some_very_long_ones_split_like_a_state_machine(spa
     texts = ["".join(chars) for size in range(7) for chars in product('a",|', repeat=size)]
     texts += ["a" * 50_000 + ',"b"', '"' + 'a""' * 20_000 + '"', '"a",' * 20_000 + '"', '"\n",\n']
     lines = frame(spark, list(product(texts, ",|")), "text string, sep string")
-    split = lines.withColumn("fields", split_line(F.col("text"), F.col("sep")))
-    for text, sep, fields in split.collect():
+    split = lines.withColumn("fields", split_line("text", "sep"))
+    unquoted = F.array(*[field_text("fields", position) for position in range(7)])
+    parsed = split.withColumn("fields", F.slice(unquoted, 1, F.array_size("fields")))
+    for text, sep, fields in parsed.collect():
         assert fields == split_fields(text, sep), (text, sep)
 
 
+def test_lines_are_parsed_once_and_by_code_that_the_jvm_compiles(spark, folders, capsys):
+    largest_compiled_method = 8_000
+    quality.domain_violations(spark, folders["messy"]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert len(sizes) == 1 and int(sizes[0]) < largest_compiled_method
+    quality.domain_violations(spark, folders["messy"]).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_each_broken_constraint_is_reported_once(spark):
     day, long_name = date(2024, 1, 1), "n" * 31
     school = school_of(

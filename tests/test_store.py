@@ -56,7 +56,8 @@ def test_a_writer_with_an_old_snapshot_is_turned_away(spark, tmp_path):
 def test_highest_ids_are_remembered(spark, tmp_path):
     store = store_of(spark, tmp_path, friends=[(-7, "a", "b")], xp=[(2**40, 1, 1)])
     current = store.snapshot()
-    assert current.highest_ids(["friends", "xp", "p2p"]) == {"friends": -7, "xp": 2**40, "p2p": None}
+    expected = {"friends": -7, "xp": 2**40, "p2p": None}
+    assert current.highest_ids(list(expected)) == expected
     current.commit({"friends": Append(friends(spark, (9, "a", "c")))})
     assert [part.highest_id for part in store.snapshot().tables["friends"].parts] == [-7, 9]
 

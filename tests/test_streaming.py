@@ -107,9 +107,11 @@ def test_a_late_swipe_counts_but_does_not_move_the_peer(spark, tmp_path, feed):
 def test_a_grader_start_withdraws_a_success(spark, tmp_path, feed):
     store, job = Store.create(spark, tmp_path / "store"), views.stream_check_outcomes
     feed(job, store, p2p=[(1, 1, "bob", "Success", 0)], verter=[(1, 2, "Success", 0)])
-    assert_rows(store.table(views.CHECK_OUTCOMES), [(1, 1, 0, True, False), (2, 0, 1, False, False)])
+    first_passed = [(1, 1, 0, True, False), (2, 0, 1, False, False)]
+    assert_rows(store.table(views.CHECK_OUTCOMES), first_passed)
     feed(job, store, p2p=[(2, 2, "bob", "Success", 0)], verter=[(2, 1, "Start", 0)])
-    assert_rows(store.table(views.CHECK_OUTCOMES), [(1, 1, 1, False, False), (2, 1, 1, True, False)])
+    second_passed = [(1, 1, 1, False, False), (2, 1, 1, True, False)]
+    assert_rows(store.table(views.CHECK_OUTCOMES), second_passed)
 
 
 def test_an_overtaken_task_leaves_the_leaders(spark, tmp_path, feed):
