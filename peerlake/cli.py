@@ -7,6 +7,7 @@ from dataclasses import asdict
 from datetime import date, time
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.imports import deliveries, folders, write_rules
@@ -206,5 +207,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_tables(spark):
             args.action(spark, args)
-    except (FileNotFoundError, ValueError, files.ConcurrentWriteError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, files.ConcurrentWriteError) as error:
         raise SystemExit(f"peerlake: {error}") from error
