@@ -81,7 +81,7 @@ class Store:
 
         The tables start empty, or as a copy of `source`: a folder of Parquet tables or another
         store. The copy is shallow. It links to the source's files, which it never changes, until
-        `compact` writes them into the store.
+        `compact` writes them into the store. Logs and derived tables aren't copied.
         """
         store = cls(spark, root)
         if not store.log.latest_version():
@@ -224,9 +224,11 @@ class Snapshot:
 def _initial_tables(spark: SparkSession, source: str | None) -> dict[str, TableFiles]:
     if source is None:
         return {name: TableFiles(table.ddl) for name, table in TABLES.items()}
-    origin = Store(spark, source)
-    return origin.snapshot().tables or {
-        name: TableFiles(table.ddl, [Part(table_path(origin.root, name))])
+    origin = Store(spark, source).snapshot()
+    if origin.version:
+        return {name: origin.tables[name] for name in TABLES}
+    return {
+        name: TableFiles(table.ddl, [Part(table_path(origin.store.root, name))])
         for name, table in TABLES.items()
     }
 

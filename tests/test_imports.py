@@ -57,11 +57,11 @@ def test_a_growing_feed_adds_no_row_twice(spark, tmp_path):
     assert_school(imported.school, with_rows(tables, loaded_records(judged)))
 
 
-@pytest.mark.parametrize("school", ["sample", "messy"])
+@pytest.mark.parametrize("school", ["sample", "messy", "empty"])
 def test_badge_files_load_whole_or_not_at_all(spark, folders, school):
     loaded = loaded_records(judge_deliveries(read_folder(folders[school]), ["time_tracking"]))
     expected = [(record.row.id, record.line.delivery_id, *record.row[1:]) for record in loaded]
-    assert expected
+    assert expected or school == "empty"
     assert_rows(transfers.import_badge_files(spark, folders[school]), expected)
 
 
@@ -83,7 +83,7 @@ def test_every_line_is_loaded_or_quarantined(spark, folders, tmp_path, school):
     )
 
 
-@pytest.mark.parametrize("school", ["sample", "messy"])
+@pytest.mark.parametrize("school", ["sample", "messy", "empty"])
 def test_write_rules_pay_points_and_guard_awards(spark, folders, tmp_path, school):
     tables = read_folder(folders[school])
     summary, starts, refused = [], [], []
@@ -100,7 +100,7 @@ def test_write_rules_pay_points_and_guard_awards(spark, folders, tmp_path, schoo
     for start in starts:
         desk.pay(start.checking_peer, desk.checks[start.check_id].peer)
 
-    assert starts and (refused or school == "sample")
+    assert (starts or school == "empty") and (refused or school != "messy")
     assert_rows(transfers.import_with_write_rules(spark, folders[school], store=tmp_path), summary)
     imported = Store(spark, tmp_path).snapshot()
     assert_school(imported.school, desk.tables)

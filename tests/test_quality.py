@@ -49,7 +49,7 @@ def orphan_references(records, stored):
     ]
 
 
-@pytest.mark.parametrize("school", ["sample", "messy"])
+@pytest.mark.parametrize("school", ["sample", "messy", "empty"])
 @pytest.mark.parametrize(
     "model",
     [malformed_lines, null_violations, domain_violations, duplicate_keys, orphan_references],
@@ -57,7 +57,7 @@ def orphan_references(records, stored):
 def test_findings_equal_reading_line_by_line(spark, folders, school, model):
     tables = read_folder(folders[school])
     expected = model(read_records(tables["import_lines"]), keys_of(tables))
-    assert expected
+    assert expected or school == "empty"
     assert_rows(getattr(quality, model.__name__)(spark, folders[school]), expected)
 
 

@@ -35,6 +35,15 @@ def test_appends_upserts_and_compaction_keep_the_newest_rows(spark, tmp_path):
     assert open_school(spark, tmp_path / "source").friends.count() == 2
 
 
+def test_a_copy_of_a_store_has_the_ten_tables_and_nothing_else(spark, tmp_path):
+    rows = Append(friends(spark, (1, "a", "b")))
+    origin = Store.create(spark, tmp_path / "origin")
+    origin.snapshot().commit({"friends": rows, "derived": rows}, {"done": True})
+    copy = Store.create(spark, tmp_path / "copy", origin.root).snapshot()
+    assert_rows(copy.school.friends, [(1, "a", "b")])
+    assert len(copy.tables) == 10 and not copy.marks
+
+
 def test_a_failed_write_hides_the_whole_commit(spark, tmp_path):
     store = Store.create(spark, tmp_path)
     rows = friends(spark, (1, "a", "b"))

@@ -70,6 +70,11 @@ def test_backfilled_badge_lines_equal_line_by_line(spark, folders):
     assert_rows(incremental.stream_badge_files(spark, folders["messy"]), expected)
 
 
+@pytest.mark.parametrize("query", [incremental.stream_requests, incremental.stream_badge_files])
+def test_an_empty_feed_gives_an_empty_result(spark, folders, query):
+    assert query(spark, folders["empty"]).isEmpty()
+
+
 def test_a_quarantined_badge_line_leaves_its_id_free(spark, tmp_path, feed):
     store = store_of(spark, tmp_path, peers=[("ann", MONDAY)])
     texts = [f"5,{peer},2024-01-01,00:00:0{n},1" for n, peer in enumerate(["nobody", "ann", "ann"])]
