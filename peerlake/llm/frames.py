@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 # The most rows of fixed-width keys that are ever broadcast.
 BROADCAST_ROWS_SETTING = "spark.peerlake.broadcastRows"
@@ -46,6 +47,14 @@ def unwrap(rows: DataFrame, record: str, **added: Column) -> DataFrame:
     return rows.select(*fields, *[value.alias(name) for name, value in added.items()])
 
 
+def cogroup(
+    left: DataFrame, left_keys: list[str], right: DataFrame, right_keys: list[str]
+) -> PandasCogroupedOps:
+    """Pair up the groups of two tables, which may be derived from the same one."""
+    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
+    return left.groupBy(left_keys).cogroup(right.groupBy(right_keys))
+
+
 def fingerprint(text: Column) -> Column:
     """32 bytes that stand for a text when copies are looked for. Null counts as empty."""
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.llm.frames import column, parts_for, short_lived_shuffles
+from peerlake.llm.frames import cogroup, column, parts_for, short_lived_shuffles
 from peerlake.llm.ngram_blocks import (
     BLOCKS,
     COUNTED,
@@ -221,6 +221,5 @@ def _beside(
     parcels: DataFrame, part: str, table: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
     """Bring parcels to the part of a table that their column `part` names."""
-    stored = table.select(F.col("source").alias("part"), F.col("data").alias("data"))
-    together = parcels.groupBy(part).cogroup(stored.groupBy("part"))
+    together = cogroup(parcels, [part], table, ["source"])
     return together.applyInArrow(lambda key, left, right: work(key[0].as_py(), left, right), PARCELS)

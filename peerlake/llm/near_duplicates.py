@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from peerlake.llm.frames import (
     broadcast_if_few,
+    cogroup,
     column,
     fingerprint,
     parts_for,
@@ -248,7 +249,7 @@ def _join_across_tiles(
         "node", "tile", "pmod(xxhash64(node), lanes) AS lane"
     )
     visitors = lookup(queued, texts.select(*shown, "probes"), "node", "inner")
-    together = residents.groupBy("tile", "lane").cogroup(visitors.groupBy("tile", "lane"))
+    together = cogroup(residents, ["tile", "lane"], visitors, ["tile", "lane"])
     return together.applyInArrow(lambda own, guests: join_visitors(own, guests, similarity), LINKS)
 
 
