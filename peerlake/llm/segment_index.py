@@ -101,7 +101,8 @@ def _entries(texts: pa.Table, similarity: Similarity) -> _Entries:
     sets = hashed_shingles(texts["text"], similarity.words)
     segments = segments_of(sets, similarity)
     homes = owners_of(segments.sizes)
-    # Deleting a lone shingle gives the empty subset, which never gets a second unit to find it.
+    # Deleting a lone shingle gives the empty subset, which is everywhere. So segments of fewer
+    # than two have no deletions, and never get a second unit.
     deletable = segments.sizes[homes] > 1
     homes = homes[deletable]
     signatures = [
@@ -161,7 +162,7 @@ def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) ->
     has_partners = largest >= np.maximum(similarity.smallest_partner(sizes), segments.floors)
     units = np.where(has_partners, similarity.most_differences(sizes, largest) + 1, 0)
     subsets = len(segments.sums)
-    neighbours = np.where(segments.sizes > 0, sums_by(segment_of, twin_lengths, subsets), _NEVER)
+    neighbours = np.where(segments.sizes > 1, sums_by(segment_of, twin_lengths, subsets), _NEVER)
     spent = allocate((lengths[:subsets] - 1).clip(min=0), neighbours, segments.counts, units)
 
     text_of = np.repeat(segments.sets, segments.counts)[segment_of]
