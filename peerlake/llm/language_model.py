@@ -192,7 +192,8 @@ def _weights(counts: DataFrame, layout: Layout, below: Layout) -> DataFrame:
 
 def _given_up(summary: Row, layout: Layout) -> float:
     """The occurrences that all n-grams of one order give up together."""
-    histogram = [0, *summary.count_of_counts, summary.size - sum(summary.count_of_counts)]
+    rare = summary.count_of_counts[:MOST_DISCOUNTED]
+    histogram = [0, *rare, summary.size - sum(rare)]
     return sum(ngrams * discount for ngrams, discount in zip(histogram, layout.discounts))
 
 
