@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from peerlake.llm.arrays import bounds_of, sorted_with_order, starts_run
+from peerlake.llm.arrays import bounds_of, scramble, sorted_with_order, starts_run
 
 # A rule takes the room of about three symbols, so rarer pairs aren't worth one.
 MIN_PAIR_COUNT = 4
@@ -96,7 +96,9 @@ def _replacements(
     firsts = np.flatnonzero(starts_run(keys))
     counts = np.diff(firsts, append=len(keys))
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    frequent = frequent[sorted_with_order(counts[frequent])[1]]
+    # Ties go by hash, so that a long repeat loses a share of its pairs in every pass.
+    tie_breaks = scramble(keys[firsts[frequent]]) & 0xFF
+    frequent = frequent[sorted_with_order(counts[frequent] << 8 | tie_breaks)[1]]
     # A pair's rank grows with its count. It is 0 for rare pairs and across documents.
     pair_ranks = np.zeros(len(counts), np.int32)
     pair_ranks[frequent] = np.arange(2, 2 * len(frequent) + 2, 2)
