@@ -34,6 +34,7 @@ _ARTICLE_NAMES = re.compile(r"(?:article|entry|main|post|story)(?:[-_]*(?:body|c
 # Classes such as "has-sidebar" describe a layout, not the element.
 _LAYOUT_NAMES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Elements whose end tag may be left out, and the start tags that imply it.
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -69,7 +70,8 @@ def read_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     # Browsers read marked sections as comments, while some versions of the parser refuse them.
     reader.feed(html.replace("<![", "<!_["))
-    reader.close()
+    if not _CUT_OFF_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 
