@@ -45,8 +45,8 @@ def find_contamination(
     - `item_ids`: the items that occur, as sorted distinct strings;
     - `contaminated`: whether any words, and at least `percent` of all, are hit.
 
-    Null and empty texts have no words. An item with a null id marks words but isn't listed. Repeated
-    items count once, repeated documents stay, and an empty benchmark marks nothing.
+    Null and empty texts have no words. An item with a null id marks words but isn't listed.
+    Repeated items count once, repeated documents stay, and an empty benchmark marks nothing.
 
     Documents are never shuffled. A benchmark of more than `part_bytes` is searched for part by
     part, with one pass over the documents for each.

@@ -45,7 +45,8 @@ DETECTORS = (
     Detector("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}{_NUMBER_END}"),
     Detector(
         "ipv6",
-        rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\p{{XDigit}}{{4}})(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|(?=\p{{XDigit}}{{4}})(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
     ),
     Detector("national_id", r"\d{3}-\d{2}-\d{4}"),
     Detector("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+1[ .-]?)?"),

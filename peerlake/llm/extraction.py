@@ -3,8 +3,8 @@
 The token streams of a host's pages are laid end to end, and a suffix array finds the long runs that
 distinct pages share. Blocks that such runs cover are the host's template. The rest is kept.
 
-Repetition alone would keep rotating adverts and cut out quoted passages. So markup has a say as
-well: declared furniture never counts, and a declared article loses only what nearly all pages share.
+Repetition alone would keep rotating adverts and cut out quoted passages. So markup has a say too:
+declared furniture never counts, and a declared article loses only what nearly all pages share.
 """
 
 import math
@@ -44,6 +44,7 @@ class Evidence(NamedTuple):
 OUTSIDE_ARTICLE = Evidence(pages=3, share=0.3, coverage=0.6)
 INSIDE_ARTICLE = Evidence(pages=8, share=0.9, coverage=1.0)
 
+_HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_END = " \0"
 
 
@@ -61,12 +62,12 @@ def extract_main_text(
     are compared with each other. Repeated rows stay, no rows give no rows, and other columns are
     ignored.
     """
-    host = F.lower(F.regexp_extract(column("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    host = F.lower(F.regexp_extract(column("url"), _HOST, 1))
     hosted = pages.select(*map(column, ("page_id", "url", "html")), F.xxhash64(host).alias("host"))
+    size = F.octet_length(F.concat_ws(" ", "page_id", "url", "html"))
     large_hosts, count = materialize_counted(
         hosted.groupBy("host")
-        .agg(F.ceil(F.sum(F.octet_length(F.concat_ws(" ", "page_id", "url", "html"))) / shard_bytes))
-        .toDF("host", "shards")
+        .agg(F.ceil(F.sum(size) / shard_bytes).alias("shards"))
         .where("shards > 1")
     )
     parsed = lookup(hosted, broadcast_if_few(large_hosts, count), "host").select(

@@ -30,7 +30,7 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # Whole classes or ids that mark the main text.
-_ARTICLE_NAMES = re.compile(r"(?:article|entry|main|post|story)(?:[-_]*(?:body|content|text))?|content")
+_ARTICLE_NAMES = re.compile(r"(article|entry|main|post|story)([-_]*(body|content|text))?|content")
 # Classes such as "has-sidebar" describe a layout, not the element.
 _LAYOUT_NAMES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -80,7 +80,8 @@ class KatzModel:
         layouts, *totals = json.loads(files.Folder(spark, folder).read_text(_SUMMARY))
 
         def tables(name: str, orders: int) -> list[DataFrame]:
-            return [spark.read.parquet(files.join(folder, f"{name}-{n + 1}")) for n in range(orders)]
+            paths = [files.join(folder, f"{name}-{order + 1}") for order in range(orders)]
+            return [spark.read.parquet(path) for path in paths]
 
         counts, weights = tables("counts", len(layouts)), tables("weights", len(layouts) - 1)
         return cls(counts, weights, [Layout(*layout) for layout in layouts], *totals)
@@ -113,9 +114,9 @@ def train_and_score(
     """Train on the rows that pass `learn_from`, and score all rows in the same passes.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end token. Words
-    are told apart by a 64-bit hash. Each row of scores has the `doc_id`, its `n_tokens`, how many of
-    them were seen in training (`n_known`), the model's log10 probability of the text (`score`) and,
-    for comparison, that of a unigram model with add-one smoothing (`add_one_score`).
+    are told apart by a 64-bit hash. Each row of scores has the `doc_id`, its `n_tokens`, how many
+    of them were seen in training (`n_known`), the model's log10 probability of the text (`score`)
+    and, for comparison, that of a unigram model with add-one smoothing (`add_one_score`).
 
     A null or empty text is just the end token, and a null `learn_from` is false. Null and repeated
     ids are scored like any others, and repeated rows count twice in training. Without training rows
@@ -153,8 +154,9 @@ def _blocks(
         F.coalesce(learn, F.lit(False)).alias("learn"),
     )
     blocks = texts.mapInArrow(lambda batches: make_blocks(batches, block_bytes), BLOCKS)
-    sizes = [F.zeroifnull(F.sum(f"n_{name}")).alias(name) for name in ("tokens", "words", "learned")]
-    return materialize_with(blocks.withColumn("block", F.monotonically_increasing_id()), F.struct(*sizes))
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    sizes = [F.zeroifnull(F.sum(f"n_{of}")).alias(of) for of in ("tokens", "words", "learned")]
+    return materialize_with(numbered, F.struct(*sizes))
 
 
 def _questions(
@@ -219,8 +221,11 @@ def _per_block(
 
 
 def _beside(
-    parcels: DataFrame, part: str, table: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table]
+    parcels: DataFrame,
+    part: str,
+    table: DataFrame,
+    work: Callable[[int, pa.Table, pa.Table], pa.Table],
 ) -> DataFrame:
     """Bring parcels to the part of a table that their column `part` names."""
     together = cogroup(parcels, [part], table, ["source"])
-    return together.applyInArrow(lambda key, left, right: work(key[0].as_py(), left, right), PARCELS)
+    return together.applyInArrow(lambda key, sent, own: work(key[0].as_py(), sent, own), PARCELS)

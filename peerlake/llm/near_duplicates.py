@@ -76,8 +76,8 @@ def find_near_duplicates(
 
     Words lie between ASCII white space and are compared with A-Z in lower case. A text of fewer
     words than a shingle is one shingle. A text without words, also a null one, has none and is
-    linked with nothing. A pair exactly on the threshold is linked. Repeated rows stay, and a null id
-    never names a component that has another. No rows give no rows. Other columns are ignored.
+    linked with nothing. A pair exactly on the threshold is linked. Repeated rows stay, and a null
+    id never names a component that has another. No rows give no rows. Other columns are ignored.
     """
     members = _classify(docs, doc_id, text, similarity, tile_bytes)
     lowest = members.groupBy("class").agg(F.min("doc_id").alias("lowest"))
@@ -103,7 +103,8 @@ def drop_near_duplicates(
         return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), key.alias("key"))
 
     members = _classify(docs, doc_id, text, similarity, TILE_BYTES).where("n_shingles > 0")
-    rows = members.groupBy("class", identity(F.col("doc_id"), F.col("key")).alias("identity")).count()
+    identified = members.withColumn("identity", identity(F.col("doc_id"), F.col("key")))
+    rows = identified.groupBy("class", "identity").count()
     winners = rows.groupBy("class").agg(F.min("identity").alias("winner"))
     surplus, counts = materialize_with(
         lookup(rows, winners, "class")
@@ -147,7 +148,8 @@ def _classify(
         tiling = _Tiling(parts_for(suspect_bytes, tile_bytes), tile_bytes)
         indexed = _index(suspects, similarity, tiling.tiles)
         labelled = _join_within_tiles(indexed, similarity, tiling)
-        labelled = _merge_labels(labelled, _join_across_tiles(indexed, labelled, similarity, tiling))
+        links = _join_across_tiles(indexed, labelled, similarity, tiling)
+        labelled = _merge_labels(labelled, links)
         by_text = suspects.join(labelled, "node").select("fingerprint", "label")
         its_class = F.coalesce(F.col("label").cast("string").cast("binary"), "fingerprint")
         classified = lookup(members, by_text, "fingerprint").withColumn("class", its_class)
@@ -180,17 +182,21 @@ def _screen(texts: DataFrame, similarity: Similarity, parts: int) -> tuple[DataF
 
 
 def _index(suspects: DataFrame, similarity: Similarity, parts: int) -> DataFrame:
+    """The texts that still may have a partner, with their index lists and probes."""
+
+    def post(key: tuple[pa.Scalar], texts: pa.Table) -> pa.Table:
+        return post_entries(key[0].as_py(), texts, similarity, parts)
+
+    def measure(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        return measure_lists(key[0].as_py(), parcels)
+
+    def choose(texts: pa.Table, parcels: pa.Table) -> pa.Table:
+        return choose_probes(texts, parcels, similarity)
+
     block = F.pmod(F.xxhash64("node"), F.lit(parts)).alias("block")
     blocks = suspects.select(block, "node", "text").groupBy("block")
-    measured = (
-        blocks.applyInArrow(lambda key, texts: post_entries(key[0].as_py(), texts, similarity, parts), PARCELS)
-        .groupBy("target")
-        .applyInArrow(lambda key, parcels: measure_lists(key[0].as_py(), parcels), PARCELS)
-    )
-    together = blocks.cogroup(measured.groupBy("target"))
-    return materialize(
-        together.applyInArrow(lambda texts, parcels: choose_probes(texts, parcels, similarity), INDEXED)
-    )
+    measured = blocks.applyInArrow(post, PARCELS).groupBy("target").applyInArrow(measure, PARCELS)
+    return materialize(blocks.cogroup(measured.groupBy("target")).applyInArrow(choose, INDEXED))
 
 
 def _join_within_tiles(indexed: DataFrame, similarity: Similarity, tiling: _Tiling) -> DataFrame:
@@ -238,7 +244,8 @@ def _join_across_tiles(
     """
     families = lookup(labelled, labelled.selectExpr("node AS head", "label AS head_label"), "head")
     family = F.xxhash64("head", F.col("label") == F.col("head_label"))
-    texts = materialize(indexed.join(tiling.place(families.withColumn("family", family), "family"), "node"))
+    placed = tiling.place(families.withColumn("family", family), "family")
+    texts = materialize(indexed.join(placed, "node"))
     visits = materialize(_visits(texts))
     lanes = visits.groupBy("tile").agg(F.ceil(F.sum("bytes") / tiling.tile_bytes).alias("lanes"))
     shown = ["node", "text", "size", "reach", "label"]
@@ -269,7 +276,9 @@ def _visits(texts: DataFrame) -> DataFrame:
         "AND least_size <= least(size, reach) AND size <= most_reach"
     )
     postings = texts.withColumn("list", F.explode("lists"))
-    probes = texts.select("node", "label", "home", "size", "reach", "bytes", F.explode("probes").alias("list"))
+    probes = texts.selectExpr(
+        "node", "label", "home", "size", "reach", "bytes", "explode(probes) AS list"
+    )
     for known, sought in ((["list"], "family"), (["list", "family"], "tile")):
         places = postings.groupBy(*known, sought).agg(*[v.alias(k) for k, v in extremes.items()])
         probes = lookup(probes, places, known, "inner").where(may_hold_partner).drop(*extremes)
@@ -285,5 +294,5 @@ def _merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
     components = materialize(connected_components(ends, links))
     lowest = components.groupBy("component").agg(F.min("node").alias("merged"))
     merged = lookup(components, lowest, "component").selectExpr("node AS label", "merged")
-    relabelled = lookup(labelled, merged, "label").withColumn("label", F.coalesce("merged", "label"))
-    return relabelled.drop("merged")
+    label = F.coalesce("merged", "label")
+    return lookup(labelled, merged, "label").withColumn("label", label).drop("merged")

@@ -41,6 +41,8 @@ MOST_DISCOUNTED = 5
 # Even those give up this much of one occurrence, so that every context leaves mass to back off on.
 RESERVE = 0.01
 
+# The most of a table part that the n-grams of one suffix fill before they are spread further.
+_SUFFIX_SHARE = 1 / 8
 _END_HASH = np.iinfo(np.int64).min
 _NGRAM_FIELDS = 5
 _ANSWER_FIELDS = 3
@@ -118,7 +120,9 @@ def make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
 class Block:
     """One block, with the answers that it has had so far from the tables of each order."""
 
-    def __init__(self, row: pa.Table, answers: pa.Table | None, layouts: Sequence[Layout], total: int):
+    def __init__(
+        self, row: pa.Table, answers: pa.Table | None, layouts: Sequence[Layout], total: int
+    ):
         self._row, self._layouts, self._total = row, layouts, total
         self._lengths, self._learn = records_in(row, 2, "texts")
         self._codes = records_in(row, 1, "codes")[0]
@@ -205,12 +209,14 @@ class Block:
         """
         below = self._seen[-1]
         context = self._context_at(len(self._seen) + 1)
-        known = take_or(below.counts > 0, context, False) & take_or(below.counts > 0, below.at, False)
+        was_seen = below.counts > 0
+        known = take_or(was_seen, context, False) & take_or(was_seen, below.at, False)
         context, suffix = context[known], below.at[known]
         first, ranks = distinct(suffix * len(below.ids) + context)
         context, suffix = context[first], suffix[first]
         hashes = scramble(below.ids)
-        spans = np.minimum(1 + (below.counts * (8 * parts / max(self._total, 1))).astype(int), parts)
+        parts_filled = below.counts * (parts / max(self._total, 1))
+        spans = np.minimum(1 + (parts_filled / _SUFFIX_SHARE).astype(np.int64), parts)
         targets = (scale(hashes, parts)[suffix] + scale(hashes[context], spans[suffix])) % parts
         targets, by_part = sorted_with_order(targets)
         places = np.empty_like(by_part)
@@ -281,7 +287,7 @@ def context_sums(table: pa.Table, layout: Layout, below: Layout) -> pa.Table:
 
 
 def weigh_part(part: int, sums: pa.Table, layout: Layout) -> pa.Table:
-    """The backoff weights of one part's n-grams, with which each context's probabilities sum to 1."""
+    """The weights with which the probabilities after each context of one part sum to 1."""
     context, counts, given_up, lower = records_in(sums.sort_by("source"), 4)
     places = context // layout.parts - 1
     counts, given_up, lower = (

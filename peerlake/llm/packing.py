@@ -74,7 +74,8 @@ def plan_sequences(
     pieces, count = materialize_counted(
         lengths.where("length > 0")
         .selectExpr("*", f"explode(sequence(0L, length - 1, {longest}L)) AS token_start")
-        .selectExpr("doc_id", "token_start", f"int(least(length - token_start, {longest})) AS n_tokens")
+        .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {longest}))"))
+        .drop("length")
     )
 
     def pack_pool(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
@@ -89,8 +90,8 @@ def plan_sequences(
         )
 
     # Pieces without an id may be alike in every column, so they are told apart by their place.
-    identity = F.coalesce("doc_id", F.monotonically_increasing_id())
-    pool = F.pmod(F.xxhash64(identity, "token_start", "n_tokens"), F.lit(parts_for(count, pool_size)))
+    identity = F.coalesce("doc_id", F.monotonically_increasing_id()), "token_start", "n_tokens"
+    pool = F.pmod(F.xxhash64(*identity), F.lit(parts_for(count, pool_size)))
     return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _PLAN)
 
 

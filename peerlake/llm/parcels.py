@@ -59,5 +59,5 @@ def deal(source: int, targets: np.ndarray, records: np.ndarray) -> pa.Table:
     """One row for each target that records go to. They keep their order within it."""
     targets, order = sorted_with_order(targets)
     starts = np.flatnonzero(starts_run(targets))
-    groups = (records.take(order[start:stop], axis=1) for start, stop in pairwise([*starts, len(order)]))
+    groups = (records.take(own, axis=1) for own in np.split(order, starts)[1:])
     return parcel_rows(source, targets[starts], groups)

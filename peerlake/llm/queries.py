@@ -52,7 +52,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         sized, SHARDS, size=F.col("size"), group=F.col("fingerprint"), order=F.col("doc_id")
     )
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -63,7 +63,7 @@ def announce_segments(
             is_lower = sizes > segments.tops
             partners = np.where(is_lower, segments.tops, similarity.largest_partner(sizes, sizes))
             spare = segments.counts - similarity.most_differences(sizes, partners) - 1
-            owners = [np.repeat(v, segments.counts) for v in (keys[segments.sets], 2 * spare + is_lower)]
+            owners = np.repeat([keys[segments.sets], 2 * spare + is_lower], segments.counts, axis=1)
 
             # Signatures are cut short, since a false match only sends a text on to the index.
             hashes = scramble(segments.sums)
@@ -139,7 +139,8 @@ def measure_lists(part: int, parcels: pa.Table) -> pa.Table:
     twins[paired], twins[paired + 1] = paired + 1, paired
     telling = np.flatnonzero(((lengths > 1) | (twins >= 0))[ranks])
     own, twin = ranks[telling], twins[ranks[telling]]
-    answers = [keys[own], lengths[own], names[own], take_or(lengths, twin, 0), take_or(names, twin, 0)]
+    answers = [keys[own], lengths[own], names[own]]
+    answers += [take_or(lengths, twin, 0), take_or(names, twin, 0)]
     blocks = np.repeat(parcels["source"].to_numpy(), np.diff(bounds))
     return deal(part, blocks[telling], np.stack(answers))
 
@@ -153,7 +154,8 @@ def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) ->
     sets, segments, signatures, segment_of = _entries(texts, similarity)
     answers = records_in(parcels.sort_by("source"), 5)
     found = find(answers[0], signatures)
-    reach = similarity.largest_partner(sets.sizes, list_sums(found[len(segment_of) :] >= 0, sets.bounds))
+    shared_shingles = list_sums(found[len(segment_of) :] >= 0, sets.bounds)
+    reach = similarity.largest_partner(sets.sizes, shared_shingles)
     found = found[: len(segment_of)]
     lengths, names, twin_lengths, twin_names = (take_or(field, found, 0) for field in answers[1:])
 

@@ -126,7 +126,9 @@ def segments_of(sets: Sets, similarity: Similarity) -> Segments:
     return Segments(placed, tops[bands - 1] + 1, top, counts, sums, segment_sizes, shingles)
 
 
-def allocate(first: np.ndarray, second: np.ndarray, counts: np.ndarray, units: np.ndarray) -> np.ndarray:
+def allocate(
+    first: np.ndarray, second: np.ndarray, counts: np.ndarray, units: np.ndarray
+) -> np.ndarray:
     """The 0, 1 or 2 units of each segment, when every placement spends its `units` most cheaply.
 
     `first` and `second` are the costs of a segment's two units: the lengths of the index lists that

@@ -5,9 +5,9 @@ binary search finds the smallest capacity at which a greedy walk along that axis
 the wanted number of shards.
 
 The walk only ever asks which group covers a position, once per shard. So the groups stay in a
-table, and only the cells of the axis in which a cut may fall are fetched. Elsewhere the walk assumes
-that it can cut anywhere, which never makes a feasible capacity look infeasible. Once the best walk
-needs no such assumption, it is exact.
+table, and only the cells of the axis in which a cut may fall are fetched. Elsewhere the walk
+assumes that it can cut anywhere, which never makes a feasible capacity look infeasible. Once the
+best walk needs no such assumption, it is exact.
 """
 
 import json

@@ -70,7 +70,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     attempt = 0
     while waiting:
         seed = F.sha2(F.concat_ws("\t", F.lit(_derived(secret, f"draw {attempt}")), *_ENTITY), 256)
-        taken = entities.select(F.col("value").alias("surrogate")).union(assigned.select("surrogate"))
+        taken = assigned.select("surrogate").union(entities.select("value"))
         winners, count = materialize_counted(
             with_fields(entities.join(assigned, _ENTITY, "left_anti"), _candidate(seed, attempt))
             .groupBy("surrogate")

@@ -53,7 +53,9 @@ def write_tokens(
     encoder, target = shared_encoder(spark, tokenizer), folder_uri(spark, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = (batch[rows] for batch in batches for rows in text_slices(batch["text"], shard_bytes))
+        shards = (
+            batch[rows] for batch in batches for rows in text_slices(batch["text"], shard_bytes)
+        )
         for number, shard in enumerate(shards):
             ids, bounds = encoder().encode(shard["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

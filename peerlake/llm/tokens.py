@@ -83,7 +83,7 @@ class Encoder:
         word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
         cuts = 4 * np.searchsorted(bounds_of(self._token_sizes[ids]), word_bounds)
         data = ids.tobytes()
-        return {word: data[start:stop] for word, (start, stop) in zip(words, pairwise(cuts.tolist()))}
+        return dict(zip(words, [data[start:stop] for start, stop in pairwise(cuts.tolist())]))
 
     def _encode_each(self, texts: list[str]) -> list[Encoding]:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -94,8 +94,9 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
 
     Only this process reads the file. It defaults to `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
     """
-    folder, name = os.path.split(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    shared = spark.sparkContext.broadcast({"definition": Folder(spark, folder or ".").read_text(name)})
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    definition = Folder(spark, os.path.dirname(path) or ".").read_text(os.path.basename(path))
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encoder() -> Encoder:
         if "encoder" not in shared.value:
@@ -122,7 +123,8 @@ def _splits_like_byte_level(definition: dict) -> bool:
             for token in definition["added_tokens"]
         ),
     ]
-    return (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE") and not any(special_cases)
+    kinds = splitter.get("type"), model.get("type")
+    return kinds == ("ByteLevel", "BPE") and not any(special_cases)
 
 
 def _piece_starts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:

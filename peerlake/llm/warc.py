@@ -169,7 +169,8 @@ def _chunk_rows(records: DataFrame, chunk_bytes: int) -> DataFrame:
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns))
+        columns = [values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns]
+        yield from zip(*columns)
 
 
 def _in_batches(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:

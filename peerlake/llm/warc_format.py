@@ -107,7 +107,8 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
 
 def _chunks_of(stream: BinaryIO, fields: Mapping[str, str], chunk_bytes: int) -> Iterator[Chunk]:
     record_id, kind = fields.get("warc-record-id", "").strip("<>"), fields.get("warc-type")
-    url, refers_to = fields.get("warc-target-uri"), fields.get("warc-refers-to", "").strip("<>")
+    url = fields.get("warc-target-uri")
+    refers_to = fields.get("warc-refers-to", "").strip("<>") or None
     if not fields.get("content-length", "").isdecimal():
         raise DamagedArchiveError(f"record {record_id} has no length")
     size = int(fields["content-length"])
@@ -121,7 +122,7 @@ def _chunks_of(stream: BinaryIO, fields: Mapping[str, str], chunk_bytes: int) ->
             raise DamagedArchiveError(f"record {record_id} breaks off")
         running.update(data)
         digest = base32(running.digest())
-        yield Chunk(record_id, kind, url, refers_to or None, number, stop == size, data, stop, digest)
+        yield Chunk(record_id, kind, url, refers_to, number, stop == size, data, stop, digest)
     algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
     is_whole = kind != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}
     if is_whole and algorithm == "SHA1" and declared not in (digest, running.hexdigest().upper()):

@@ -24,7 +24,8 @@ class WuManber:
         self._block = min(_BLOCK_WORDS, self.length)
         slots = min(_SLOTS_PER_WORD * patterns.size, _MOST_SLOTS)
         # How far a window may move when it ends in a block: until a pattern has that block there.
-        self._shifts = np.full(slots, self.length - self._block + 1, np.min_scalar_type(self.length))
+        longest_shift = self.length - self._block + 1
+        self._shifts = np.full(slots, longest_shift, np.min_scalar_type(longest_shift))
         for end in range(self._block, self.length + 1):
             self._shifts[self._slots(patterns[:, end - self._block : end])] = self.length - end
         keys = self._bucket_keys(patterns)

@@ -12,5 +12,6 @@ def corpus(sample_data):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make small tables take the joins of large ones."""
-    with settings(spark, {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = [BROADCAST_ROWS_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
+    with settings(spark, dict.fromkeys(limits, "-1")):
         yield

@@ -1,7 +1,7 @@
-import hashlib
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -50,11 +50,12 @@ def plain_overlap(docs, items):
 
 @given(st.data(), st.integers(1, 6), st.lists(st.integers(-1, 2), max_size=60))
 def test_the_matcher_finds_every_occurrence(data, length, cycle):
-    patterns = data.draw(st.lists(st.tuples(*[st.integers(0, 2)] * length), min_size=1, unique=True))
+    patterns = sorted(data.draw(st.sets(st.tuples(*[st.integers(0, 2)] * length), min_size=1)))
     stream = cycle * 20
     starts, numbers = WuManber(np.array(patterns)).find(np.array(stream, np.int32))
     windows = enumerate(zip(*[stream[offset:] for offset in range(length)]))
-    assert sorted(zip(starts, numbers)) == [(n, patterns.index(w)) for n, w in windows if w in patterns]
+    expected = [(at, patterns.index(window)) for at, window in windows if window in patterns]
+    assert sorted(zip(starts, numbers)) == expected
 
 
 @pytest.mark.parametrize("part_bytes", [1 << 20, 250])
@@ -65,7 +66,8 @@ def test_overlap_equals_a_plain_search(spark, part_bytes):
     docs = odd_rows() + [(100 + n, prose(-n - 50, 900, vocabulary=2)) for n in range(20)]
     docs += [(200 + n, f"x {chooser.choice(items[:11])[1].upper()}-y") for n in range(20)]
     docs += [(300, "so w1"), (301, "w2 w3 not across texts")]
-    found = find_contamination(rows_of(spark, docs), benchmark_of(spark, items), part_bytes=part_bytes)
+    benchmark = benchmark_of(spark, items)
+    found = find_contamination(rows_of(spark, docs), benchmark, part_bytes=part_bytes)
     columns = ["doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"]
     assert_rows(found.selectExpr(columns), plain_overlap(docs, items))
 
@@ -79,7 +81,7 @@ def test_spans_and_the_threshold(spark):
 
 
 def test_filtering_keeps_columns_and_accepts_empty_tables(spark):
-    docs = with_clashing_columns(docs_of(spark, ["leak", "fine", None])).selectExpr("*", "7 AS n_hit")
+    docs = with_clashing_columns(docs_of(spark, ["leak", "ok", None])).selectExpr("*", "7 AS n_hit")
     leak = benchmark_of(spark, [(1, "leak")])
     assert_rows(drop_contaminated(docs, leak), docs.where("doc_id > 0").collect())
     assert_rows(drop_contaminated(docs, benchmark_of(spark, [])), docs.collect())
@@ -90,7 +92,7 @@ def test_the_query_on_the_sample(spark, corpus):
     docs = sample_rows(corpus, "documents", "doc_id", "text")
     items = sample_rows(corpus, "benchmark", "item_id", "text")
     expected = [
-        (*counts, len(ids.split(",")) if ids else 0, hashlib.sha256(ids.encode()).hexdigest(), verdict)
+        (*counts, len(ids.split(",")) if ids else 0, sha256(ids.encode()).hexdigest(), verdict)
         for *counts, ids, verdict in plain_overlap(docs, items)
     ]
     assert any(row[-1] for row in expected)

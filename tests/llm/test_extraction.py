@@ -38,7 +38,8 @@ def test_suffixes_are_in_order(tokens, depth):
 def test_support_counts_the_texts_that_share_a_run(texts, run):
     def support(text, at):
         runs = [text[start : start + run] for start in range(max(at - run + 1, 0), at + 1)]
-        return max([1] + [sum(part in other for other in texts) for part in runs if len(part) == run])
+        whole_runs = [part for part in runs if len(part) == run]
+        return max((sum(part in other for other in texts) for part in whole_runs), default=1)
 
     tokens = np.array([ord(c) for c in "".join(texts)], np.int32)
     found = shared_run_support(tokens, np.array([len(text) for text in texts]), run)
@@ -64,7 +65,7 @@ def test_markup_is_read_as_blocks(page, blocks):
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 8000])
-def test_the_template_of_a_host_is_found_by_repetition_alone(spark, without_broadcasts, shard_bytes):
+def test_a_template_is_found_by_repetition_alone(spark, without_broadcasts, shard_bytes):
     bodies = [[prose(n, 30), prose(-n, 3)] for n in range(1, 81)]
     bodies[5].append(bodies[6][0])
     rows = [
@@ -109,4 +110,5 @@ def test_the_query_returns_the_articles_of_the_sample(spark, corpus):
 
     pages = sample_rows(corpus, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
-    assert_rows(queries.page_texts(spark, corpus).select("page_id", "url", "text", "n_chars"), expected)
+    result = queries.page_texts(spark, corpus)
+    assert_rows(result.select("page_id", "url", "text", "n_chars"), expected)

@@ -78,8 +78,10 @@ def chained(seed, count):
 
 
 def assert_scores(result, expected):
-    found, expected = (sorted(map(tuple, rows), key=lambda r: str(r[:3])) for rows in (result.collect(), expected))
-    assert found == [pytest.approx(row, rel=1e-8) for row in expected]
+    def in_order(rows):
+        return sorted(map(tuple, rows), key=lambda row: str(row[:3]))
+
+    assert in_order(result.collect()) == [pytest.approx(row, 1e-8) for row in in_order(expected)]
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])

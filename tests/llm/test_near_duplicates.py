@@ -48,7 +48,8 @@ def edited(chooser, text, edits):
     words = text.split()
     for _ in range(edits):
         at = chooser.randrange(len(words) + 1)
-        words[at : at + chooser.randrange(2)] = [f"e{chooser.randrange(10**6)}"][: chooser.randrange(3)]
+        added = [f"e{chooser.randrange(10**6)}"][: chooser.randrange(3)]
+        words[at : at + chooser.randrange(2)] = added
     return " ".join(words)
 
 
@@ -62,7 +63,8 @@ def families(seed):
     chain = prose(seed + 7, 120)
     texts += [chain := edited(chooser, chain, 2) for _ in range(40)]
     texts += [prose(seed + 8, length) for length in chooser.sample(range(1, 300), 25)]
-    texts += [f"{prose(seed + 9, 90)} {prose(-n, chooser.randint(5, 30))}" for n in range(1000, 1040)]
+    passage = prose(seed + 9, 90)
+    texts += [f"{passage} {prose(-n, chooser.randint(5, 30))}" for n in range(1000, 1040)]
     chooser.shuffle(texts)
     return list(enumerate(texts, start=100))
 
@@ -73,7 +75,8 @@ def families(seed):
 )
 def test_components_equal_those_of_all_pairs(spark, seed, similarity, tile_bytes):
     rows = families(seed) + odd_rows()
-    found = find_near_duplicates(rows_of(spark, rows).repartition(3), similarity, tile_bytes=tile_bytes)
+    docs = rows_of(spark, rows).repartition(3)
+    found = find_near_duplicates(docs, similarity, tile_bytes=tile_bytes)
     assert_rows(found, all_pairs(rows, similarity))
 
 

@@ -72,7 +72,8 @@ def test_every_token_is_placed_once_and_only_long_documents_are_cut(spark):
     rows = [(n, 11 if n % 3 else chooser.randint(1, 80)) for n in range(600)] + [(600, 5000)]
     plan = plan_sequences(lengths_of(spark, rows), COSTS, pool_size=100).collect()
     assert check_plan(plan, COSTS)[0] == dict(rows)
-    assert sorted(row[:2] for row in plan) == [(n, s) for n, size in rows for s in range(0, size, 32)]
+    cuts = [(doc_id, start) for doc_id, size in rows for start in range(0, size, 32)]
+    assert sorted(row[:2] for row in plan) == cuts
 
 
 def test_odd_rows(spark):
@@ -84,13 +85,14 @@ def test_odd_rows(spark):
 
 def test_tokens_are_counted_with_an_end_token(spark):
     counted = count_tokens(docs_of(spark, ODD_TEXTS).selectExpr("*", "'old' AS n_tokens"))
-    assert_rows(counted.drop("text"), [(n, len(ids) + 1) for n, ids in enumerate(plain_ids(ODD_TEXTS))])
+    assert_rows(counted.drop("text"), enumerate(len(ids) + 1 for ids in plain_ids(ODD_TEXTS)))
 
 
 def test_sequences_are_filled_and_padded(spark):
     docs = lengths_of(spark, [(1, 6), (2, 1)])
     plan = plan_sequences(docs, {4: 1})
-    filled = fill_sequences(plan, docs, F.expr("sequence(10 * doc_id, 10 * doc_id + n_tokens - 1)"), -1)
+    ids = F.expr("sequence(10 * doc_id, 10 * doc_id + n_tokens - 1)")
+    filled = fill_sequences(plan, docs, ids, pad_id=-1)
     assert [row[1:] for row in filled.orderBy("sequence_id").collect()] == [
         ([10, 11, 12, 13], [1], [0]),
         ([14, 15, 20, -1], [1, 2], [0, 2]),

@@ -28,7 +28,8 @@ def plain_counts(text):
     times = Counter(phrases)
     repeated = {at + n for at, phrase in enumerate(phrases) if times[phrase] > 1 for n in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), duplicates, len(repeated)
 
 
 def test_counts_equal_their_plain_definitions(spark):

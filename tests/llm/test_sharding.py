@@ -81,7 +81,7 @@ def test_the_query_balances_the_sample(spark, corpus):
     texts = dict(sample_rows(corpus, "documents", "doc_id", "text"))
     found = queries.balanced_shards(spark, corpus).collect()
     assert sorted((row.doc_id, row.size, row.text_crc32) for row in found) == sorted(
-        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (n, len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in texts.items()
     )
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
     loads = loads_of(found, "size")

@@ -25,7 +25,8 @@ from tests.llm.support import (
 )
 
 # Pieces around which a tokenizer's own splitting is easy to get wrong.
-TRICKY = [*" \n\t\r.,'aZ1é×ß😀\0\x1f\x85\xa0\u2003\u2028\u3000\u0301", "'s", "the", "  ", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'aZ1é×ß😀\0\x1f\x85\xa0\u2003\u2028\u3000\u0301"]
+TRICKY += ["'s", "the", "  ", "<|endoftext|>"]
 
 
 def grammar_of(documents):

@@ -24,7 +24,7 @@ def digest(payload):
 def plain_index(pages, revisit_from=0):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     for page_id, payload in payloads:
-        first = min((n for n, other in payloads if other == payload and n is not None), default=None)
+        first = min({n for n, other in payloads if other == payload} - {None}, default=None)
         revisits = page_id not in (None, first) and len(payload) >= revisit_from
         kind = "revisit" if revisits else "response"
         yield page_id, len(payload), digest(payload), kind, first if revisits else None
@@ -67,7 +67,8 @@ FOREIGN = (
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:a>\r\ncontent-length: 2\r\n\r\n"
     b"hi\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID:\r\n <urn:b>\r\n"
     b"WARC-Payload-Digest: sha1:" + digest(b"body").encode() + b"\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
+    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
 )
 
 
