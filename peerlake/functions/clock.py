@@ -5,18 +5,27 @@ from datetime import date, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peerlake.schema import SECONDS_PER_DAY
+
 _TIME_OF_DAY = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_ANY_TIME = r"\A-?[0-9]{2,6}:[0-5][0-9]:[0-5][0-9]\z"
 
 
 def seconds_since_midnight(moment: time) -> int:
     return moment.hour * 3600 + moment.minute * 60 + moment.second
 
 
+def is_time_of_day(seconds: str) -> Column:
+    return F.col(seconds).between(0, SECONDS_PER_DAY - 1)
+
+
 def format_time(seconds: Column) -> Column:
-    """Seconds since midnight as HH:mm:ss."""
-    units = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
-    hours, minutes, rest = (F.lpad(unit.cast("string"), 2, "0") for unit in units)
-    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), rest)
+    """Seconds since midnight as HH:mm:ss. A value outside the day gets a sign or more hours."""
+    size = F.abs(seconds.cast("bigint"))
+    units = (F.floor(size / 3600), F.floor(size / 60) % 60, size % 60)
+    padded = [F.concat(F.when(unit < 10, "0").otherwise(""), unit.cast("string")) for unit in units]
+    sign = F.when(seconds < 0, "-").when(seconds >= 0, "")
+    return F.concat(sign, F.concat_ws(":", *padded))
 
 
 def parse_time(text: str) -> Column:
@@ -26,6 +35,13 @@ def parse_time(text: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{_TIME_OF_DAY}', {total}, NULL)")
 
 
+def parse_any_time(text: str) -> Column:
+    """The seconds of whatever `format_time` can write, else null."""
+    hours, minutes, seconds = (f"abs(bigint(split_part({text}, ':', {n})))" for n in (1, 2, 3))
+    total = f"IF(startswith({text}, '-'), -1, 1) * ({hours} * 3600 + {minutes} * 60 + {seconds})"
+    return F.expr(f"IF({text} RLIKE r'{_ANY_TIME}', try_cast({total} AS int), NULL)")
+
+
 def day_or_today(day: date | None) -> Column:
     return F.current_date() if day is None else F.lit(day)
 

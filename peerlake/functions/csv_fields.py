@@ -7,7 +7,7 @@ read a mix of deliveries nor say what is wrong with a line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import parse_time
+from peerlake.functions.clock import format_time, parse_time
 
 # These patterns see the line with its delimiter put in front. Group 1 captures that delimiter, so
 # one compiled pattern serves them all. Possessive repeats keep matching linear on long lines.
@@ -26,6 +26,11 @@ def check_delimiter(sep: str) -> str:
     return sep
 
 
+def has_odd_quotes(line: str) -> Column:
+    """Whether a line opens or closes quoted text that goes on in another line."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def split_line(line: str, sep: str) -> Column:
     """The line's fields with their quotes still on, or null if its quoting is bad."""
     led = F.concat(sep, line)
@@ -58,3 +63,13 @@ def canonical_value(kind: str, text: str) -> Column:
     if kind == "date":
         return F.expr(f"IF({text} RLIKE r'{_DATE}' AND {value} IS NOT NULL, {text}, NULL)")
     return F.expr(f"IF({text} RLIKE r'{_INTEGER}', string({value}), NULL)")
+
+
+def written_field(kind: str, value: str, sep: str) -> Column:
+    """A `canonical_value` as an export writes it. Text is quoted only where it has to be."""
+    field = F.col(value)
+    if kind == "time":
+        field = format_time(field.cast("int"))
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = field.rlike(r'\A\z|["\r\n]') | field.contains(sep)
+    return F.when(needs_quotes, quoted).otherwise(F.coalesce(field, F.lit("")))

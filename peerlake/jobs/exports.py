@@ -1,8 +1,7 @@
 """Exporting tables as CSV.
 
-An export is written to a new edition below its target and replaces the one before it only once it
-is complete. `files.current_edition(spark, target)` says where the current files are, and the
-imports follow it by themselves.
+Each table becomes the folder `<target>/<table>.csv`. An export takes the place of the one before it
+only once all its files are written, and leaves everything else in the target alone.
 """
 
 from pyspark.sql import DataFrame
@@ -13,14 +12,16 @@ from peerlake.schema import TABLES, Table
 from peerlake.school import School
 from peerlake.sources import files
 from peerlake.sources.csv_tables import write_csv
+from peerlake.sources.outputs import publishing
 from peerlake.sources.tables import literal_table
 
 
 def export_table(school: School, table: str, target: str, sep: str = ",") -> str:
     """Export one table, and return the folder that holds its CSV files."""
-    with files.new_edition(school.spark, target) as edition:
-        write_csv(school.table(table), TABLES[table], edition, sep)
-    return edition
+    name = TABLES[table].file_name
+    with publishing(files.Folder(school.spark, target), [name]) as staging:
+        write_csv(school.table(table), TABLES[table], files.join(staging, name), sep)
+    return files.join(target, name)
 
 
 def export_school(school: School, folder: str, sep: str = ",") -> DataFrame:
@@ -29,10 +30,11 @@ def export_school(school: School, folder: str, sep: str = ",") -> DataFrame:
     `record_bytes` leaves out headers and line ends.
     """
     spark = school.spark
-    with files.new_edition(spark, folder) as edition:
+    names = [table.file_name for table in TABLES.values()]
+    with publishing(files.Folder(spark, folder), names) as staging:
 
         def write(table: Table) -> dict[str, str | int]:
-            path = files.join(edition, table.file_name)
+            path = files.join(staging, table.file_name)
             return {
                 "file_name": table.file_name,
                 "header": sep.join(table.columns),
@@ -43,7 +45,7 @@ def export_school(school: School, folder: str, sep: str = ",") -> DataFrame:
 
     sizes = (
         spark.read.format("binaryFile")
-        .load([files.join(edition, table.file_name) for table in TABLES.values()])
+        .load([files.join(folder, name) for name in names])
         .groupBy(F.expr("split_part(path, '/', -2) AS file_name"))
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     )

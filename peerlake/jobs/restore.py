@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.parallel import in_parallel
 from peerlake.quality.constraints import audit_constraints
 from peerlake.schema import NUMBERED_TABLES, TABLES, Table
 from peerlake.sources import files
 from peerlake.sources.csv_tables import read_csv
-from peerlake.sources.store import Replace, Snapshot, Store
+from peerlake.sources.outputs import common_edition
+from peerlake.sources.store import Replace, Snapshot, Store, TableFiles
 
 VIOLATIONS = "constraint_violations"
 
@@ -21,21 +23,22 @@ def restore(spark: SparkSession, folder: str, root: str, sep: str = ",") -> Snap
     """Fill an empty store at `root` with every row of the export in `folder`.
 
     Unlike an import, a restore refuses nothing, since it has to bring back the school as it was.
-    Breaches of keys and domains are reported in the store's `constraint_violations`.
+    Broken keys and domains, and times outside the day, go to its `constraint_violations`.
     """
-    edition = files.current_edition(spark, folder)
+    export = files.Folder(spark, folder)
+    names = [table.file_name for table in TABLES.values()]
+    edition = [export.path, common_edition(export, names)]
     current = Store.create(spark, root).snapshot()
     if current.marks.get(_RESTORED_FROM) == edition:
         return current
     if any(table.parts for table in current.tables.values()):
         raise ValueError(f"{root} is not an empty store")
 
-    staged = current.stage_all(
-        {
-            name: Replace(read_csv(spark, table, files.join(edition, table.file_name), sep))
-            for name, table in TABLES.items()
-        }
-    )
+    def stage(table: Table) -> TableFiles:
+        rows = read_csv(spark, table, files.join(folder, table.file_name), sep)
+        return current.stage(table.name, Replace(rows))
+
+    staged = dict(zip(TABLES, in_parallel(spark, stage, TABLES.values())))
     violations = audit_constraints(replace(current, tables=staged).school)
     report = current.stage(VIOLATIONS, Replace(violations))
     return current.publish({**staged, VIOLATIONS: report}, {_RESTORED_FROM: edition})

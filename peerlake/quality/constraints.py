@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.functions.clock import is_time_of_day
 from peerlake.functions.rules import broken_domain
 from peerlake.parallel import in_parallel
 from peerlake.schema import PARENT_TABLES, TABLES, Field, Table
@@ -26,11 +27,13 @@ def _origin(table: Table) -> list[str]:
 
 def _broken_rule(field: Field) -> Column:
     rule = F.when(F.isnull(field.name), "null_value" if field.required else None)
+    if field.kind == "time":
+        return rule.when(~is_time_of_day(field.name), "outside_day")
     return rule.otherwise(broken_domain(field.domain, field.name)) if field.domain else rule
 
 
 def bad_values(school: School, table: Table) -> DataFrame:
-    """Missing required values and values outside their domain, from one scan."""
+    """Missing required values, and values outside their domain or the day, from one scan."""
     cells = [part for field in table.fields for part in (F.lit(field.name), _broken_rule(field))]
     findings = F.stack(F.lit(len(table.fields)), *cells).alias("column_name", "rule")
     return (

@@ -1,4 +1,4 @@
-"""The ten stored tables and the two raw feeds, declared once.
+"""The ten stored tables and the raw feeds, declared once.
 
 Readers, writers and validators are all derived from these declarations.
 """
@@ -125,15 +125,26 @@ NUMBERED_TABLES = [name for name, table in TABLES.items() if table.key == "id"]
 # The tables that foreign keys point at. Each depends only on itself and those before it.
 PARENT_TABLES = ["peers", "tasks", "checks"]
 
+# The order in which a delivery's files count as being read.
+LOAD_ORDER = [
+    *PARENT_TABLES,
+    *("p2p", "verter", "transferred_points", "friends", "recommendations", "xp", "time_tracking"),
+]
+
+_LINES = (
+    "line_id bigint, delivery_id bigint, file_name string, sep string, line_no bigint, "
+    "line_text string"
+)
+
 FEEDS = {
     "requests": (
         "seq bigint, kind string, request_date date, peer string, checking_peer string, "
         "task string, state string, time_s int, check_id bigint, xp_amount int"
     ),
-    "import_lines": (
-        "line_id bigint, delivery_id bigint, file_name string, sep string, line_no bigint, "
-        "line_text string"
-    ),
+    # Lines of delivered files, with one record each.
+    "import_lines": _LINES,
+    # Lines of uploaded files, in which quoted text may go on over several lines.
+    "upload_lines": _LINES,
 }
 
 

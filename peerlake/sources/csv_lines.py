@@ -1,43 +1,49 @@
-"""Delivered CSV files as numbered lines, in the shape of the `import_lines` feed."""
+"""CSV files as numbered lines, in the shape of the `import_lines` feed, and lines as records."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlake.functions.csv_fields import check_delimiter
+from peerlake.functions.csv_fields import check_delimiter, has_odd_quotes
+from peerlake.operators.joins import flag_members, lookup
+from peerlake.operators.timeline import in_hot_group, latest, look_back, total
 from peerlake.schema import TABLES
 from peerlake.sources import files
-from peerlake.sources.scratch import materialize_counted
+from peerlake.sources.outputs import common_edition
+from peerlake.sources.scratch import materialize, materialize_counted
+
+# A quote that is never closed draws in the rest of its file. If that is more than this, the record
+# keeps only the text of its first line. It is malformed either way.
+UNCLOSED_RECORD_BYTES = 16 << 20
 
 _BLOCK = ["file_path", "file_block_start"]
 
 
 def read_delivery(spark: SparkSession, folder: str, sep: str, delivery_id: int) -> DataFrame:
-    """The lines of those of the ten `<table>.csv` files that `folder` holds."""
-    delivered = files.Folder(spark, files.current_edition(spark, folder))
-    paths = {
-        name: files.join(delivered.path, table.file_name)
-        for name, table in TABLES.items()
-        if delivered.has(table.file_name)
-    }
-    if not paths:
+    """The records of those of the ten `<table>.csv` files that `folder` holds."""
+    delivered = files.Folder(spark, folder)
+    tables = [table for table in TABLES.values() if delivered.has(table.file_name)]
+    if not tables:
         raise FileNotFoundError(f"{folder} holds no table's CSV file")
+    common_edition(delivered, [table.file_name for table in tables])
+    paths = {table.name: files.join(delivered.path, table.file_name) for table in tables}
     return read_lines(spark, paths, sep, delivery_id)
 
 
 def read_lines(
     spark: SparkSession, paths: Mapping[str, str], sep: str, delivery_id: int
 ) -> DataFrame:
-    """The lines of one delivery, given the file or the folder of part files for each table.
+    """The header lines and records of one delivery, given each table's file or folder of files.
 
-    `line_no` counts within a file and `line_id` within the delivery. Large files are read in
+    `line_no` counts within a file and `line_id` within the delivery. A record with quoted line
+    breaks has the numbers of its first line. Records may end in LF or CRLF. Large files are read in
     parallel blocks, and lines get their numbers from the sizes of the blocks before theirs.
     """
     check_delimiter(sep)
     scans = [
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             F.lit(TABLES[name].file_name).alias("file_name"),
             "_metadata.file_path",
             "_metadata.file_block_start",
@@ -51,14 +57,71 @@ def read_lines(
     )
     if not line_count:
         raise ValueError(f"there is not even a header in {', '.join(paths.values())}")
-    return lines.join(_block_offsets(lines), _BLOCK).select(
-        (F.col("row") + F.col("in_delivery")).alias("line_id"),
+    numbered = lines.join(_block_offsets(lines), _BLOCK).selectExpr(
+        "row + in_delivery AS line_id",
         "delivery_id",
         "file_name",
-        F.lit(sep).alias("sep"),
-        (F.col("row") + F.col("in_file")).alias("line_no"),
+        "file_path",
+        "row + in_file AS line_no",
         "line_text",
     )
+    return join_quoted_lines(numbered, ["file_path"]).select(
+        "line_id",
+        "delivery_id",
+        "file_name",
+        F.lit(sep).alias("sep"),
+        "line_no",
+        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
+    )
+
+
+def join_quoted_lines(
+    lines: DataFrame, file: Sequence[str] = ("delivery_id", "file_name")
+) -> DataFrame:
+    """One row per record: its first line, with the whole `line_text` and its `line_count`.
+
+    A record ends with the first line after which it holds an even number of double quotes, or else
+    with its `file`. A header is always a line by itself. Only files with an open quote are sorted.
+    """
+    file = list(file)
+    toggles = (F.col("line_no") > 1) & has_odd_quotes("line_text")
+    single = [*lines.columns, F.lit(1).cast("bigint").alias("line_count")]
+    affected, count = materialize_counted(lines.where(toggles).select(file).distinct())
+    if not count:
+        return lines.select(single)
+
+    flagged = flag_members(lines, affected, "is_affected")
+    of_affected = flagged.where("is_affected")
+    folds = {"toggled": total(toggles), "opened_at": latest(F.when(toggles, F.col("line_no")))}
+    scanned = look_back(of_affected, file, ["line_no"], folds, in_hot_group(of_affected, file))
+    start = F.when(F.col("toggled") % 2 == 1, F.col("opened_at")).when(toggles, F.col("line_no"))
+    placed = materialize(scanned.select(*lines.columns, start.alias("start")))
+    return (
+        flagged.where("NOT is_affected")
+        .select(single)
+        .union(placed.where("start IS NULL").select(single))
+        .unionByName(_joined(placed.where("start IS NOT NULL"), [*file, "start"]))
+    )
+
+
+def _joined(lines: DataFrame, record: list[str]) -> DataFrame:
+    is_closed = F.count_if(has_odd_quotes("line_text")) == 2
+    is_short = F.sum(F.octet_length("line_text") + 1) <= UNCLOSED_RECORD_BYTES
+    extents = lines.groupBy(record).agg(
+        F.count("*").alias("line_count"), (is_closed | is_short).alias("is_whole")
+    )
+    others = [name for name in lines.columns if name not in ("line_text", "start")]
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        lookup(lines, extents, record)
+        .where("is_whole OR line_no = start")
+        .groupBy(*record, "line_count")
+        .agg(
+            F.min_by(F.struct(*others), "line_no").alias("first"),
+            F.array_join(texts, "\n").alias("line_text"),
+        )
+        .select("first.*", "line_text", "line_count")
+    )
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ Text is quoted exactly when it is empty or holds the delimiter, a double quote o
 inner quotes are doubled. Null is a bare empty field. Nothing is trimmed.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import format_time, parse_time
-from peerlake.functions.csv_fields import check_delimiter
+from peerlake.functions.clock import format_time, parse_any_time
+from peerlake.functions.csv_fields import check_delimiter, field_text, has_odd_quotes, split_line
 from peerlake.schema import Table
 from peerlake.sources import files
+from peerlake.sources.csv_lines import read_lines
 
-# A file whose values may hold line breaks is read by one task, so files are kept to this size.
+# Other tools read a file that may hold quoted line breaks in one piece, so files stay this small.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
@@ -45,42 +46,44 @@ def write_csv(rows: DataFrame, table: Table, path: str, sep: str) -> int:
 
 
 def read_csv(spark: SparkSession, table: Table, path: str, sep: str) -> DataFrame:
-    """Read CSV with the table's schema, binding by position. A malformed record fails the job."""
+    """Read CSV with the table's schema, binding by position. A malformed record fails the job.
 
-    def checked_time(text: str) -> Column:
-        complaint = F.raise_error(F.concat(F.lit(f"bad time in {table.file_name}: "), text))
-        return F.when(F.isnotnull(text), F.coalesce(parse_time(text), complaint))
+    Files of any size are read in parallel blocks. Times outside the day are taken as they are.
+    """
+
+    def checked(text: str, value: Column) -> Column:
+        complaint = F.raise_error(F.concat(F.lit(f"bad {text} in {table.file_name}: "), text))
+        return F.when(F.isnotnull(text), F.coalesce(value, complaint))
 
     times = _time_columns(table)
-    ddl = ", ".join(f"{f.name} {'string' if f.name in times else f.kind}" for f in table.fields)
-    return (
-        spark.read.schema(ddl)
-        # With a null mark that occurs nowhere, "" stays empty text and only a bare field is null.
-        .options(**_dialect(sep), nullValue=files.unique_name("null"))
-        .csv(path, multiLine=True, mode="FAILFAST")
-        .withColumns({name: checked_time(name) for name in times})
-    )
+    types = {field.name: "string" if field.name in times else field.kind for field in table.fields}
+    if _has_quoted_line_breaks(spark, path):
+        fields = split_line("line_text", "sep")
+        complete = checked("line_text", F.when(F.size(fields) == len(types), fields))
+        split = _records_over_lines(spark, table, path, sep).select(complete.alias("fields"))
+        values = [field_text("fields", at).cast(kind) for at, kind in enumerate(types.values())]
+        rows = split.select(values).toDF(*types)
+    else:
+        rows = (
+            spark.read.schema(", ".join(map(" ".join, types.items())))
+            # With a null mark that occurs nowhere, "" stays empty and only a bare field is null.
+            .options(**_dialect(sep), nullValue=files.unique_name("null"))
+            .csv(path, mode="FAILFAST")
+        )
+    return rows.withColumns({name: checked(name, parse_any_time(name)) for name in times})
 
 
 def read_raw_records(spark: SparkSession, table: Table, path: str, sep: str) -> DataFrame:
     """The `line_text` of every record that `write_csv` wrote, as it stands in the files."""
+    if _has_quoted_line_breaks(spark, path):
+        return _records_over_lines(spark, table, path, sep).select("line_text")
     lines = spark.read.text(path, lineSep="\n")
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    if not lines.where(quotes % 2 == 1).isEmpty():
-        lines = _join_quoted_line_breaks(lines, quotes)
     return lines.where(F.col("value") != sep.join(table.columns)).toDF("line_text")
 
 
-def _join_quoted_line_breaks(lines: DataFrame, quotes: Column) -> DataFrame:
-    """A line starts a record if the quotes before it in its size-bounded file are balanced."""
-    so_far = Window.partitionBy("file_path").orderBy("position")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    pieces = F.sort_array(F.collect_list(F.struct("position", "value")))
-    return (
-        lines.select("_metadata.file_path", position.alias("position"), "value")
-        .withColumn("starts_record", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
-        .withColumn("record", F.count_if("starts_record").over(so_far))
-        .groupBy("file_path", "record")
-        .agg(F.array_join(pieces["value"], "\n").alias("value"))
-        .select("value")
-    )
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path, lineSep="\n").where(has_odd_quotes("value")).isEmpty()
+
+
+def _records_over_lines(spark: SparkSession, table: Table, path: str, sep: str) -> DataFrame:
+    return read_lines(spark, {table.name: path}, sep, delivery_id=0).where("line_no > 1")

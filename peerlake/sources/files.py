@@ -3,8 +3,6 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,6 +50,12 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(join(self.path, name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder an unused name, which may lie in a new subfolder."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"can't move {name} to {new_name} in {self.path}")
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._child(name), True)
 
@@ -91,23 +95,3 @@ class CommitLog:
             self._folder.create_text(self._name(version), json.dumps(content))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{taken} was committed by another writer") from taken
-
-
-@contextmanager
-def new_edition(spark: SparkSession, target: str) -> Iterator[str]:
-    """A new folder below `target`, which replaces the current edition if the block completes.
-
-    Earlier editions stay on disk for readers that are still using them.
-    """
-    log = CommitLog(spark, target)
-    version = log.latest_version() + 1
-    name = unique_name(f"v{version}")
-    yield join(target, name)
-    log.write(version, {"edition": name})
-
-
-def current_edition(spark: SparkSession, target: str) -> str:
-    """The newest complete edition below `target`, or `target` itself if it has no editions."""
-    log = CommitLog(spark, target)
-    version = log.latest_version()
-    return join(target, log.read(version)["edition"]) if version else str(target)

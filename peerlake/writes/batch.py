@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.functions.clock import is_time_of_day
 from peerlake.functions.states import is_start, is_verdict
 from peerlake.operators.timeline import Fold, fits_one_task, in_hot_group, look_back, total
-from peerlake.schema import SECONDS_PER_DAY
 from peerlake.sources.scratch import materialize_with
 
 REVIEW = "review"
@@ -30,8 +30,7 @@ def is_accepted() -> Column:
 
 def is_valid_event() -> Column:
     """Whether a review or grading request has a known state and a time of day. Never null."""
-    in_day = F.col("time_s").between(0, SECONDS_PER_DAY - 1)
-    return ((is_start() | is_verdict()) & in_day).eqNullSafe(True)
+    return ((is_start() | is_verdict()) & is_time_of_day("time_s")).eqNullSafe(True)
 
 
 @dataclass(frozen=True)
