@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from peerlake.operators.totals import updated_totals
 from peerlake.reports.attendance import daily_attendance
-from peerlake.sources.scratch import materialize_with, temporary_tables
+from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Snapshot, Store, Upsert
 
 DAILY_ATTENDANCE = "daily_attendance"
 
-_DAY_KEY = ["peer", "visit_date"]
+_DAY_KEY = ["visit_date", "peer"]
 _MEASURES = {
     "entries": F.sum,
     "exits": F.sum,
@@ -31,9 +31,7 @@ def merge_badge_load(store: Store, swipes: DataFrame, load_id: str) -> Snapshot:
     if mark in current.marks:
         return current
     with temporary_tables(store.spark):
-        date_range = F.array(F.min("visit_date"), F.max("visit_date")).cast("array<string>")
-        days, (first, last) = materialize_with(daily_attendance(swipes), date_range)
-        in_range = F.col("visit_date").between(first, last)
-        stored = current.table_or_empty(DAILY_ATTENDANCE, days).where(in_range)
+        days = materialize(daily_attendance(swipes))
+        stored = current.touched_by(DAILY_ATTENDANCE, days, _DAY_KEY)
         merged = updated_totals(stored, days, _DAY_KEY, _MEASURES)
         return current.commit({DAILY_ATTENDANCE: Upsert(merged, _DAY_KEY)}, {mark: True})

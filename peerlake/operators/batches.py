@@ -1,8 +1,9 @@
-"""Cutting a table into successive batches."""
+"""Cutting a table into successive batches, and narrowing scans to what a batch touches."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CUT_ACCURACY = 100
@@ -21,3 +22,17 @@ def in_batches(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     position = F.col(order)
     between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
     return [rows.where(part) for part in (position <= cuts[0], *between, position > cuts[-1])]
+
+
+def range_of(column: str) -> Column:
+    """An aggregate for `within`: a column's least and greatest value, as text."""
+    return F.array(F.min(column), F.max(column)).cast("array<string>")
+
+
+def within(column: str, bounds: Sequence[str | None]) -> Column:
+    """A filter that scans can skip files by. The bounds of no rows let no row pass."""
+    return F.col(column).between(*bounds)
+
+
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    return within(column, batch.agg(range_of(column)).first()[0])

@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 
 
 def updated_totals(
-    totals: DataFrame,
+    touched: DataFrame,
     increments: DataFrame,
     keys: Sequence[str],
     combine: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """The new rows of `totals` for just the keys in `increments`.
+    """The new totals for the keys in `increments`, given the `touched` old ones.
 
     `combine` gives the aggregate that merges each measure, such as `sum` or `max`.
     """
     return (
-        totals.join(increments, list(keys), "left_semi")
-        .unionByName(increments)
+        touched.unionByName(increments)
         .groupBy(*keys)
         .agg(*[merge(name).alias(name) for name, merge in combine.items()])
+        .select(increments.columns)
     )

@@ -3,25 +3,36 @@
 Each write goes to a new folder. One small commit file then lists the folders of every table, so
 readers see the state before a job or after it, and an interrupted job leaves no row behind. Files
 are never changed or removed. A store has one writer at a time.
+
+Rows are written in the order by which they are looked up, so that a range filter skips most files.
+A writer folds a table's small folders together as part of its own commit, so they stay few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import hashlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.operators.batches import within_range_of
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES
 from peerlake.school import School
 from peerlake.sources import files
 from peerlake.sources.tables import empty_table, table_path
 
+# The newest parts of a table are folded into one once this many are of comparable size.
+PARTS_PER_FOLD = 6
+
 _VERSION = "_version"
+_SORT_COLUMNS = {"p2p": ["check_id"], "verter": ["check_id"], "xp": ["check_id"]}
+# Tables whose rows are also shuffled, so that each file covers a narrow range.
+_RANGE_COLUMNS = {"time_tracking": ["visit_date", "id"]}
 
 
 @dataclass(frozen=True)
@@ -130,6 +141,12 @@ class Snapshot:
     def school(self) -> School:
         return School(self.store.spark, lambda name: self.table(name).select(TABLES[name].columns))
 
+    @property
+    def school_state(self) -> str:
+        """A name for the state of the ten tables. Commits to other tables don't change it."""
+        paths = [part.path for name in TABLES for part in self.tables[name].parts]
+        return hashlib.sha256("\n".join(paths).encode()).hexdigest()
+
     def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of `like` if it hasn't been written yet."""
         return self.table(name) if name in self.tables else like.limit(0)
@@ -137,17 +154,27 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise ValueError(f"no table {name} among {', '.join(self.tables)}")
+        return self._merged(self.tables[name]).drop(_VERSION)
+
+    def written_here(self, name: str) -> DataFrame:
+        """The rows of a table that this store wrote, without those that it started with."""
         table = self.tables[name]
-        if not table.key or len(table.parts) < 2:
-            return self._scan(table.parts, table.ddl)
-        versioned = f"{table.ddl}, {_VERSION} int"
-        rows = self._scan(table.parts, versioned).alias("rows")
-        # The first and usually largest part supersedes nothing, so its keys aren't gathered.
-        newest = self._scan(table.parts[1:], versioned).where(F.isnotnull(_VERSION))
-        newest = newest.groupBy(table.key).agg(F.max(_VERSION).alias(_VERSION)).alias("newest")
-        superseded = [f"rows.{column} = newest.{column}" for column in table.key]
-        superseded.append(f"zeroifnull(rows.{_VERSION}) < newest.{_VERSION}")
-        return rows.join(newest, F.expr(" AND ".join(superseded)), "left_anti").drop(_VERSION)
+        own = replace(table, parts=list(filter(self._owns, table.parts)))
+        return self._merged(own).drop(_VERSION)
+
+    def touched_by(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of a table, if it exists, whose `key` is in `batch`, which is read repeatedly.
+
+        The range of the key's first column goes into the scan, and only the rows that match are
+        merged across parts.
+        """
+        if name not in self.tables:
+            return batch.limit(0)
+        in_range, keys = within_range_of(batch, key[0]), batch.select(*key)
+        touched = self._merged(
+            self.tables[name], lambda rows: rows.where(in_range).join(keys, list(key), "left_semi")
+        )
+        return touched.drop(_VERSION)
 
     def highest_ids(self, names: Sequence[str]) -> dict[str, int | None]:
         """The highest id of each table, or None if it is empty.
@@ -193,9 +220,10 @@ class Snapshot:
         if isinstance(change, Upsert):
             key = list(change.key)
             rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
-        part = self._write(name, rows)
+        keeps_own_order = isinstance(change, Replace) and name not in TABLES
+        part = self._write(name, rows if keeps_own_order else _in_lookup_order(name, rows, key))
         ddl = ", ".join(f"`{column}` {sql_type}" for column, sql_type in shape.dtypes)
-        return TableFiles(ddl, [*parts, part] if part.rows else parts, key)
+        return self._folded(name, TableFiles(ddl, [*parts, part] if part.rows else parts, key))
 
     def publish(
         self, staged: Mapping[str, TableFiles], marks: Mapping[str, Any] | None = None
@@ -206,6 +234,38 @@ class Snapshot:
         self.store.log.write(self.version + 1, {"tables": listing, "marks": marks})
         return Snapshot(self.store, self.version + 1, tables, marks)
 
+    def _owns(self, part: Part) -> bool:
+        return part.path.startswith(f"{self.store.root}/") and part.rows is not None
+
+    def _merged(
+        self, table: TableFiles, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that no newer one supersedes. `narrow` picks whole keys before merging."""
+        ddl = f"{table.ddl}, {_VERSION} int" if table.key else table.ddl
+        rows = narrow(self._scan(table.parts, ddl))
+        if not table.key or len(table.parts) < 2:
+            return rows
+        # The first and usually largest part supersedes nothing, so its keys aren't gathered.
+        newest = narrow(self._scan(table.parts[1:], ddl)).where(F.isnotnull(_VERSION))
+        newest = newest.groupBy(table.key).agg(F.max(_VERSION).alias(_VERSION)).alias("newest")
+        superseded = [f"rows.{column} = newest.{column}" for column in table.key]
+        superseded.append(f"zeroifnull(rows.{_VERSION}) < newest.{_VERSION}")
+        return rows.alias("rows").join(newest, F.expr(" AND ".join(superseded)), "left_anti")
+
+    def _folded(self, name: str, table: TableFiles) -> TableFiles:
+        """Rewrite as one the parts from the first that is no larger than all later ones together.
+
+        Every part before those outweighs the rest. So the number of parts, and the number of times
+        that a row is rewritten, grow only with the logarithm of the table's size.
+        """
+        for first, part in enumerate(table.parts[: 1 - PARTS_PER_FOLD]):
+            later = table.parts[first + 1 :]
+            if self._owns(part) and part.rows <= sum(each.rows for each in later):
+                rows = self._merged(replace(table, parts=table.parts[first:]))
+                folded = self._write(name, _in_lookup_order(name, rows, table.key))
+                return replace(table, parts=[*table.parts[:first], folded])
+        return table
+
     def _scan(self, parts: Sequence[Part], ddl: str) -> DataFrame:
         if not parts:
             return empty_table(self.store.spark, ddl)
@@ -221,6 +281,12 @@ class Snapshot:
         return Part(path, **written.get)
 
 
+def _in_lookup_order(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    if columns := _RANGE_COLUMNS.get(name):
+        return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return rows.sortWithinPartitions(*_SORT_COLUMNS.get(name, key or rows.columns[:1]))
+
+
 def _initial_tables(spark: SparkSession, source: str | None) -> dict[str, TableFiles]:
     if source is None:
         return {name: TableFiles(table.ddl) for name, table in TABLES.items()}

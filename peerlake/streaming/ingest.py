@@ -14,7 +14,7 @@ from peerlake.streaming.sink import stream_into_store
 from peerlake.writes.awards import guard_awards
 from peerlake.writes.batch import AWARD, is_accepted
 from peerlake.writes.history import History
-from peerlake.writes.requests import request_changes
+from peerlake.writes.requests import not_yet_logged, request_changes
 
 ACCEPTED_AWARDS = "accepted_awards"
 REJECTED_AWARDS = "rejected_awards"
@@ -31,14 +31,14 @@ def stream_requests(
 
 
 def stream_xp(store: Store, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Sort XP requests into `accepted_awards` and `rejected_awards`, each `seq` once."""
-    awards = (
-        requests.where(F.col("kind") == AWARD)
-        .select("seq", "check_id", "xp_amount")
-        .dropDuplicates(["seq"])
-    )
+    """Sort XP requests into `accepted_awards` and `rejected_awards`, each `seq` once.
+
+    Repeats are recognised from those two tables, so the stream keeps no state of its own.
+    """
+    awards = requests.where(F.col("kind") == AWARD).select("seq", "check_id", "xp_amount")
 
     def changes_of(current: Snapshot, batch: DataFrame) -> dict[str, Change]:
+        batch = not_yet_logged(current, batch, [ACCEPTED_AWARDS, REJECTED_AWARDS])
         batch = materialize(batch, spark=store.spark)
         history = History.of(current.school, batch.select("check_id"))
         judged = materialize(

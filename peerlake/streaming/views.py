@@ -62,8 +62,7 @@ def stream_top_task_per_day(
 
     def changes_of(current: Snapshot, changed: DataFrame) -> dict[str, Change]:
         changed = materialize(changed, spark=store.spark)
-        leaders = current.table_or_empty(DAILY_LEADERS, changed)
-        contenders = leaders.join(changed, "check_date", "left_semi").unionByName(changed)
+        contenders = changed.unionByName(current.touched_by(DAILY_LEADERS, changed, ["check_date"]))
         return {DAILY_LEADERS: Upsert(daily_leaders(contenders), ["check_date"])}
 
     return stream_into_store(daily_task_counts(checks), store, DAILY_LEADERS, changes_of, interval)
@@ -84,7 +83,7 @@ def stream_ledger(store: Store, p2p: DataFrame, interval: str | None = None) ->
             .agg(F.count("*").alias("points_amount"), F.max("check_date").alias("last_check_date")),
             spark=store.spark,
         )
-        ledger = current.table_or_empty(LIVE_LEDGER, payments)
+        ledger = current.touched_by(LIVE_LEDGER, payments, PAIR)
         return {LIVE_LEDGER: Upsert(updated_totals(ledger, payments, PAIR, measures), PAIR)}
 
     return stream_into_store(p2p, store, LIVE_LEDGER, changes_of, interval)

@@ -1,19 +1,23 @@
 """The part of the stored tables that a batch of writes is judged against.
 
-The stored logs are scanned once per batch. All rules then work on the few rows that matter.
+The event logs are scanned once per batch, and only over the range of the checks that it concerns.
+All rules then work on the few rows that matter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.operators.batches import range_of, within, within_range_of
 from peerlake.operators.joins import flag_members
 from peerlake.reports.outcomes import checks_by_id
 from peerlake.school import School
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import materialize, materialize_with
 
 # A review or grading event with its check. Events added by the batch also have a `seq`.
 EVENT_DDL = (
@@ -42,12 +46,16 @@ class History:
 
         Events listed in `ignored` by (is_review, id) are left out.
         """
-        checks = matched = checks_by_id(school)
+        near = [within_range_of(subject, subject.columns[0]) for subject in subjects]
+        checks = matched = checks_by_id(school).where(reduce(or_, near))
         flags = [f"is_subject_{number}" for number in range(len(subjects))]
         for subject, flag in zip(subjects, flags):
             matched = flag_members(matched, subject.distinct(), flag)
-        checks = materialize(matched.where(" OR ".join(flags)).select(checks.columns))
-        events = stage_events(school.p2p, school.verter).join(checks, "check_id")
+        checks, ids = materialize_with(
+            matched.where(" OR ".join(flags)).select(checks.columns), range_of("check_id")
+        )
+        events = stage_events(school.p2p, school.verter).where(within("check_id", ids))
+        events = events.join(checks, "check_id")
         if ignored is not None:
             events = events.join(ignored, ["is_review", "id"], "left_anti")
         return cls(checks, materialize(events))

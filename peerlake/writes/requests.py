@@ -5,7 +5,7 @@ judged one after the other, each as a whole, and each sees the accepted events o
 it as of its own `seq`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +74,15 @@ def request_changes(
     current: Snapshot, requests: DataFrame, target: GradingTarget = GradingTarget.LAST_REVIEWED
 ) -> dict[str, Change]:
     """What the requests that `current` hasn't logged yet change in it."""
-    batch = RequestBatch.of(current.store.spark, _not_yet_logged(current, requests.distinct()))
+    changes, log = judge_requests(current, not_yet_logged(current, requests, [REQUEST_LOG]), target)
+    return changes | {REQUEST_LOG: Append(log), REJECTED_REQUESTS: Append(rejections(log))}
+
+
+def judge_requests(
+    current: Snapshot, requests: DataFrame, target: GradingTarget
+) -> tuple[dict[str, Change], DataFrame]:
+    """What requests of distinct `seq` change in the ten tables, and each one with its outcome."""
+    batch = RequestBatch.of(current.store.spark, requests)
     growing = [name for kind in batch.kinds for name in _GROWING_TABLES[kind]]
     highest_ids = {name: top or 0 for name, top in current.highest_ids(growing).items()}
     judged = _judge(batch, current, highest_ids, target)
@@ -86,13 +94,23 @@ def request_changes(
     if REVIEW in judged:
         starts = _added_rows(judged[REVIEW]).where(is_start())
         changes |= _effects_of_starts(current.school, starts, highest_ids, batch.is_large)
-    return changes | _logs(batch, judged)
+    return changes, _log(batch, judged)
+
+
+def rejections(log: DataFrame) -> DataFrame:
+    """The refused requests of a log, with their `reason`."""
+    refused = log.where(~is_accepted()).drop("applied_check_id", "row_id")
+    return refused.withColumnRenamed("outcome", "reason")
 
 
-def _not_yet_logged(current: Snapshot, requests: DataFrame) -> DataFrame:
-    """The long log is filtered by the short batch first, so that only the overlap is shuffled."""
-    log = current.table_or_empty(REQUEST_LOG, requests).select("seq")
-    return requests.join(log.join(requests, "seq", "left_semi"), "seq", "left_anti")
+def not_yet_logged(current: Snapshot, requests: DataFrame, logs: Sequence[str]) -> DataFrame:
+    """The distinct requests whose `seq` is in none of the logs. Only its range is read."""
+    requests = requests.distinct()
+    if written := [name for name in logs if name in current.tables]:
+        batch = requests = materialize(requests, spark=current.store.spark)
+        for name in written:
+            requests = requests.join(current.touched_by(name, batch, ["seq"]), "seq", "left_anti")
+    return requests
 
 
 def _judge(
@@ -160,15 +178,11 @@ def _effects_of_starts(
     }
 
 
-def _logs(batch: RequestBatch, judged: Mapping[str, DataFrame]) -> dict[str, Change]:
-    columns = batch.rows.columns
-    log = batch.rows.where(~F.col("kind").isin(*TARGET_TABLES)).selectExpr(
-        *columns,
-        f"'{INVALID}' AS outcome",
-        "bigint(NULL) AS applied_check_id",
-        "bigint(NULL) AS row_id",
+def _log(batch: RequestBatch, judged: Mapping[str, DataFrame]) -> DataFrame:
+    is_known = F.col("kind").isin(*TARGET_TABLES).eqNullSafe(True)
+    log = batch.rows.where(~is_known).selectExpr(
+        "*", f"'{INVALID}' AS outcome", "bigint(NULL) AS applied_check_id", "bigint(NULL) AS row_id"
     )
     for rows in judged.values():
         log = log.union(rows.select(log.columns))
-    rejected = log.where(~is_accepted()).selectExpr(*columns, "outcome AS reason")
-    return {REQUEST_LOG: Append(log), REJECTED_REQUESTS: Append(rejected)}
+    return log
