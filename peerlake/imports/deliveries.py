@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.rules import first_that_holds
+from peerlake.imports.channels import ALL_TABLES, FEED, Channel
+from peerlake.imports.faults import explain_refusals
 from peerlake.imports.records import KEY, checked_records, key_uses, stored_keys, table_rows
+from peerlake.imports.settlement import key_faults
 from peerlake.operators.joins import flag_members
+from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES
 from peerlake.school import School
-from peerlake.sources.scratch import materialize, materialize_with, temporary_tables
+from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Append, Change, Snapshot, Store
 
 IMPORT_LOG = "import_log"
+IMPORT_FAULTS = "import_faults"
 LOADED = "loaded"
 
 # Decides what the rows of the loaded deliveries, given per table, change in a store.
@@ -36,44 +41,54 @@ def load_as_delivered(current: Snapshot, delivered: dict[str, DataFrame]) -> dic
 
 
 def import_deliveries(
+    store: Store, lines: DataFrame, load: LoadRule = load_as_delivered, source: str = FEED
+) -> Snapshot:
+    """Load the sound deliveries among `lines`, whose ids were given out by `source`.
+
+    Every verdict goes to `import_log`, and what refused a delivery to `import_faults`. Rows and
+    logs are committed together, and logged deliveries aren't judged again. So the job can be
+    repeated after a stop, or on a feed that has grown. A mended delivery needs a new id.
+    """
+    return _import(store, lines, list(TABLES), load, Channel(source, ALL_TABLES))
+
+
+def import_table_files(
     store: Store,
     lines: DataFrame,
-    tables: Sequence[str] = tuple(TABLES),
+    table: str,
     load: LoadRule = load_as_delivered,
+    source: str = FEED,
 ) -> Snapshot:
-    """Load the sound deliveries among `lines`, and note every verdict in `import_log`.
+    """Import only one table's files among `lines`. One bad line refuses its whole file."""
+    own_lines = lines.where(F.col("file_name") == TABLES[table].file_name)
+    return _import(store, own_lines, [table], load, Channel(source, table))
 
-    Rows and log are committed together, and logged deliveries aren't judged again. So the job can
-    be repeated after a stop, or on a feed that has grown. A mended delivery needs a new id.
-    """
+
+def _import(
+    store: Store, lines: DataFrame, tables: Sequence[str], load: LoadRule, channel: Channel
+) -> Snapshot:
     current = store.snapshot()
+    if IMPORT_LOG in current.tables:
+        lines = lines.join(channel.own(current.table(IMPORT_LOG)), "delivery_id", "left_anti")
     with temporary_tables(store.spark):
-        lines = _not_yet_judged(current, lines, tables)
-        records = checked_records(lines, tables).drop("line_text")
-        records = materialize(records, partition_by="table_name")
-        deliveries = _judge_in_order(current.school, _judge_alone(lines, records, tables), records)
-        loaded = _of_loaded(records, deliveries)
-        changes = load(current, {name: table_rows(loaded, name) for name in tables})
-        return current.commit({**changes, IMPORT_LOG: Append(_log_rows(deliveries, tables))})
+        records = materialize(checked_records(lines, tables), partition_by="table_name")
+        alone = _judge_alone(lines, records, tables)
+        contested = _contested_keys(current.school, _of_loaded(records, alone))
+        bad_keys = materialize(key_faults(contested))
+        deliveries = _judge_by_keys(alone, bad_keys)
 
+        def loads() -> dict[str, Change]:
+            loaded = _of_loaded(records, deliveries)
+            delivered = {name: channel.stamp(table_rows(loaded, name)) for name in tables}
+            log = channel.stamp(_log_rows(deliveries, tables))
+            return {**load(current, delivered), IMPORT_LOG: Append(log)}
 
-def import_table_files(store: Store, lines: DataFrame, table: str) -> Snapshot:
-    """Import only one table's files among `lines`. One bad line refuses its whole file."""
-    own_lines = lines.where(F.col("file_name") == TABLES[table].file_name)
-    return import_deliveries(store, own_lines, [table])
-
-
-def _not_yet_judged(current: Snapshot, lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    if IMPORT_LOG not in current.tables:
-        return lines
-    judged = (
-        current.table(IMPORT_LOG)
-        .where(F.col("table_name").isin(*tables))
-        .groupBy("delivery_id")
-        .agg(F.count_distinct("table_name").alias("tables"))
-        .where(F.col("tables") == len(tables))
-    )
-    return lines.join(judged, "delivery_id", "left_anti")
+        def refusals() -> dict[str, Change]:
+            faults = explain_refusals(deliveries, records, bad_keys, tables)
+            return {IMPORT_FAULTS: Append(channel.stamp(faults))}
+
+        staged = in_parallel(store.spark, lambda part: current.stage_all(part()), [loads, refusals])
+        return current.publish(staged[0] | staged[1])
 
 
 def _of_loaded(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -111,35 +126,10 @@ def _contested_keys(school: School, records: DataFrame) -> DataFrame:
     )
 
 
-def _judge_in_order(school: School, deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    """Settle the statuses that depend on other deliveries.
-
-    All deliveries without a fault of their own are first taken to load, and are then judged again
-    until nothing changes. A status depends only on earlier ones, so this ends at the one-by-one
-    result. It takes one pass per step by which a refusal spreads, not one per delivery.
-    """
-    contested = _contested_keys(school, _of_loaded(records, deliveries))
-    # A key has one row per delivery here, however many lines use it.
-    earlier = Window.partitionBy(KEY).orderBy("delivery_id")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    brought = F.count_if((F.col("copies") > 0) & (F.col("status") == LOADED)).over(earlier)
-    faults = {
-        "duplicate_key": F.expr("bool_or(copies + int(exists_already) > 1)"),
-        "orphan": F.expr("bool_or(copies = 0 AND NOT exists_already)"),
-    }
-    while True:
-        verdicts = (
-            contested.join(deliveries, "delivery_id")
-            .withColumn("exists_already", F.col("is_stored") | (brought > 0))
-            .groupBy("delivery_id")
-            .agg(first_that_holds(faults, LOADED).alias("verdict"))
-        )
-        judged, changed = materialize_with(
-            deliveries.join(verdicts, "delivery_id", "left"), F.expr("count_if(verdict != status)")
-        )
-        deliveries = judged.withColumn("status", F.coalesce("verdict", "status")).drop("verdict")
-        if not changed:
-            return deliveries
+def _judge_by_keys(deliveries: DataFrame, bad_keys: DataFrame) -> DataFrame:
+    verdict = F.expr("IF(max(copies) > 0, 'duplicate_key', 'orphan') AS verdict")
+    judged = deliveries.join(bad_keys.groupBy("delivery_id").agg(verdict), "delivery_id", "left")
+    return materialize(judged.withColumn("status", F.coalesce("verdict", "status")).drop("verdict"))
 
 
 def _log_rows(deliveries: DataFrame, tables: Sequence[str]) -> DataFrame:

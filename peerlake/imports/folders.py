@@ -1,17 +1,19 @@
-"""Imports that start from CSV files. Each call is one new delivery."""
+"""Imports that start from CSV files. Each call is one new delivery of the source `files`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.imports.channels import ALL_TABLES, FILES, GOOD_LINES, Channel
 from peerlake.imports.deliveries import (
+    IMPORT_FAULTS,
     IMPORT_LOG,
     LoadRule,
     import_deliveries,
     import_table_files,
     load_as_delivered,
 )
+from peerlake.imports.faults import fault_message
 from peerlake.imports.quarantine import LINE_LOG, import_with_quarantine
-from peerlake.sources import files
 from peerlake.sources.csv_lines import read_delivery, read_lines
 from peerlake.sources.scratch import temporary_tables
 from peerlake.sources.store import Snapshot, Store
@@ -20,20 +22,24 @@ from peerlake.sources.store import Snapshot, Store
 def import_folder(
     store: Store, folder: str, sep: str = ",", load: LoadRule = load_as_delivered
 ) -> DataFrame:
-    """Import a folder of the ten `<table>.csv` files whole or not at all. Returns its log rows."""
+    """Import a folder of the ten `<table>.csv` files whole or not at all.
+
+    Returns its log rows. If it is refused, `first_fault` names the file, the line and the reason.
+    """
     delivery_id = _next_delivery_id(store.snapshot())
     with temporary_tables(store.spark):
         lines = read_delivery(store.spark, folder, sep, delivery_id)
-        return _log_of(import_deliveries(store, lines, load=load), IMPORT_LOG, delivery_id)
+        return _report(import_deliveries(store, lines, load, FILES), ALL_TABLES, delivery_id)
 
 
-def import_file(store: Store, table: str, path: str, sep: str = ",") -> DataFrame:
-    """Import one CSV file into one table, whole or not at all. Returns its log row."""
+def import_file(
+    store: Store, table: str, path: str, sep: str = ",", load: LoadRule = load_as_delivered
+) -> DataFrame:
+    """Import one CSV file into one table, whole or not at all. Reports like `import_folder`."""
     delivery_id = _next_delivery_id(store.snapshot())
     with temporary_tables(store.spark):
-        paths = {table: files.current_edition(store.spark, path)}
-        lines = read_lines(store.spark, paths, sep, delivery_id)
-        return _log_of(import_table_files(store, lines, table), IMPORT_LOG, delivery_id)
+        lines = read_lines(store.spark, {table: str(path)}, sep, delivery_id)
+        return _report(import_table_files(store, lines, table, load, FILES), table, delivery_id)
 
 
 def salvage_folder(store: Store, folder: str, sep: str = ",") -> DataFrame:
@@ -41,13 +47,21 @@ def salvage_folder(store: Store, folder: str, sep: str = ",") -> DataFrame:
     delivery_id = _next_delivery_id(store.snapshot())
     with temporary_tables(store.spark):
         lines = read_delivery(store.spark, folder, sep, delivery_id)
-        return _log_of(import_with_quarantine(store, lines), LINE_LOG, delivery_id)
+        imported = import_with_quarantine(store, lines, FILES)
+    return _rows_of(imported, LINE_LOG, GOOD_LINES, delivery_id)
 
 
 def _next_delivery_id(current: Snapshot) -> int:
     logs = [current.table(name) for name in (IMPORT_LOG, LINE_LOG) if name in current.tables]
-    return 1 + max((log.agg(F.max("delivery_id")).first()[0] or 0 for log in logs), default=0)
+    highest = [log.where(F.col("source") == FILES).agg(F.max("delivery_id")) for log in logs]
+    return 1 + max((of_log.first()[0] or 0 for of_log in highest), default=0)
+
+
+def _rows_of(current: Snapshot, log: str, scope: str, delivery_id: int) -> DataFrame:
+    return Channel(FILES, scope).own(current.table(log)).where(F.col("delivery_id") == delivery_id)
 
 
-def _log_of(current: Snapshot, log: str, delivery_id: int) -> DataFrame:
-    return current.table(log).where(F.col("delivery_id") == delivery_id)
+def _report(current: Snapshot, scope: str, delivery_id: int) -> DataFrame:
+    first = _rows_of(current, IMPORT_FAULTS, scope, delivery_id).where("is_first")
+    message = first.agg(F.min(fault_message())).scalar()
+    return _rows_of(current, IMPORT_LOG, scope, delivery_id).withColumn("first_fault", message)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.imports.channels import FEED, GOOD_LINES, STREAM, Channel
 from peerlake.imports.deliveries import LOADED
 from peerlake.imports.records import (
     KEY,
@@ -25,17 +26,18 @@ LINE_LOG = "line_log"
 QUARANTINE = "quarantine"
 
 
-def import_with_quarantine(store: Store, lines: DataFrame) -> Snapshot:
+def import_with_quarantine(store: Store, lines: DataFrame, source: str = FEED) -> Snapshot:
     """Load every good line of all deliveries, and put the others in `quarantine`.
 
     The first line with a new key claims it. A line whose parent is neither stored nor loaded is an
     orphan, and so are the lines below it, so no loaded row lacks its parent. Every outcome goes to
-    `line_log`, and logged lines aren't judged again.
+    `line_log`, and lines that `source` has sent before aren't judged again.
     """
-    current = store.snapshot()
+    current, channel = store.snapshot(), Channel(source, GOOD_LINES)
     origin = ["delivery_id", "line_id"]
+    if LINE_LOG in current.tables:
+        lines = lines.join(channel.own(current.table(LINE_LOG)), origin, "left_anti")
     with temporary_tables(store.spark):
-        lines = lines.join(current.table_or_empty(LINE_LOG, lines), origin, "left_anti")
         records = materialize(checked_records(lines))
         stored = _stored_keys_in_use(current.school, records)
         records = materialize(_mark_duplicates(records, stored), partition_by="table_name")
@@ -43,19 +45,19 @@ def import_with_quarantine(store: Store, lines: DataFrame) -> Snapshot:
             _mark_orphans(records, _parents_after_load(records, stored)), partition_by="table_name"
         )
         outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
-        log = records.select(*origin, "table_name", outcome)
-        return current.commit({**_load_or_set_aside(records, TABLES), LINE_LOG: Append(log)})
+        log = Append(channel.stamp(records.select(*origin, "table_name", outcome)))
+        return current.commit({**_load_or_set_aside(records, TABLES, channel), LINE_LOG: log})
 
 
 def load_table_lines(school: School, lines: DataFrame, table: str) -> dict[str, Change]:
-    """The changes that load one table's lines against parents that are already stored.
+    """The changes that load a stream's lines for one table, against the stored parents.
 
     An orphan claims no key here, so a later line may send the same row with a mended parent.
     """
     records = materialize(checked_records(lines, [table]), spark=school.spark)
     stored = _stored_keys_in_use(school, records)
     judged = materialize(_mark_duplicates(_mark_orphans(records, stored), stored))
-    return _load_or_set_aside(judged, [table])
+    return _load_or_set_aside(judged, [table], Channel(STREAM, GOOD_LINES))
 
 
 def _good(records: DataFrame) -> DataFrame:
@@ -115,7 +117,9 @@ def _sound_tasks(tasks: DataFrame, stored: DataFrame) -> DataFrame:
     return tasks.join(lost.selectExpr("node AS row_key"), "row_key", "left_anti")
 
 
-def _load_or_set_aside(records: DataFrame, tables: Iterable[str]) -> dict[str, Change]:
+def _load_or_set_aside(
+    records: DataFrame, tables: Iterable[str], channel: Channel
+) -> dict[str, Change]:
     set_aside = records.where("fault IS NOT NULL").selectExpr(
         "line_id",
         "delivery_id",
@@ -125,5 +129,5 @@ def _load_or_set_aside(records: DataFrame, tables: Iterable[str]) -> dict[str, C
         "fault AS reason",
         "nullif(concat_ws(': ', reason, bad_column), '') AS detail",
     )
-    loads = {name: Append(table_rows(_good(records), name)) for name in tables}
-    return {**loads, QUARANTINE: Append(set_aside)}
+    added = {name: table_rows(_good(records), name) for name in tables} | {QUARANTINE: set_aside}
+    return {name: Append(channel.stamp(rows)) for name, rows in added.items()}

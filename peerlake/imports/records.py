@@ -12,14 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.csv_fields import canonical_value, field_text, split_line
+from peerlake.functions.csv_fields import canonical_value, field_text, split_line, written_field
 from peerlake.functions.rules import broken_domain, first_that_holds
 from peerlake.schema import NUMBERED_TABLES, TABLES
 from peerlake.school import School
 
 KEY = ["table_name", "row_key"]
 
-_ORIGIN = ["line_id", "delivery_id", "line_no", "line_text", "table_name"]
+_ORIGIN = ["line_id", "delivery_id", "line_no", "line_count", "line_text", "table_name"]
 _WIDEST = max(len(table.fields) for table in TABLES.values())
 VALUES = ["row_key", *(f"value_{position}" for position in range(1, _WIDEST))]
 
@@ -41,7 +41,8 @@ def _by_position(trait: str, rule: Callable[[Any, str], Column]) -> dict[int, Co
     return {position: F.coalesce(*branches[position]) for position in sorted(branches)}
 
 
-def _declared_columns() -> Column:
+def declared_columns() -> Column:
+    """The column names of a record's table."""
     names = (f"WHEN '{name}' THEN array{tuple(table.columns)}" for name, table in TABLES.items())
     return F.expr(f"CASE table_name {' '.join(names)} END")
 
@@ -67,7 +68,7 @@ def findings(records: DataFrame, per_position: dict[int, Column]) -> DataFrame:
     return (
         records.select("*", cell)
         .where("finding IS NOT NULL")
-        .withColumn("column_name", F.get(_declared_columns(), "at"))
+        .withColumn("column_name", F.get(declared_columns(), "at"))
     )
 
 
@@ -91,7 +92,7 @@ def parse_lines(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
         _split_data_lines(lines, tables)
         .withColumns({VALUES[position]: value for position, value in converted.items()})
         .withColumn("unreadable", F.expr(f"CASE {unreadable} END"))
-        .withColumn("declared", _declared_columns())
+        .withColumn("declared", declared_columns())
         .withColumn("reason", first_that_holds(faults))
         .withColumn("bad_column", F.expr("IF(reason = 'bad_type', declared[unreadable], NULL)"))
     )
@@ -117,7 +118,8 @@ def _computed_once(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     It also starts a new method in the generated code, and the JVM doesn't compile very long ones.
     """
     names = ", ".join(columns)
-    return lines.selectExpr(*_ORIGIN, f"stack(1, {names}) AS ({names})")
+    origin = [name for name in _ORIGIN if name in lines.columns]
+    return lines.selectExpr(*origin, f"stack(1, {names}) AS ({names})")
 
 
 def checked_records(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
@@ -130,11 +132,28 @@ def checked_records(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFra
     return parse_lines(lines, tables).withColumn("fault", fault)
 
 
+def fault_column() -> Column:
+    """The first column of a checked record that has its `fault`. A malformed line has none."""
+    found = {"null_value": missing_values(), "bad_domain": broken_domains()}
+    positions = [
+        F.when((F.col("fault") == fault) & finding.isNotNull(), position)
+        for fault, per_position in found.items()
+        for position, finding in per_position.items()
+    ]
+    return F.get(declared_columns(), F.coalesce(*positions))
+
+
+def record_text(sep: str) -> Column:
+    """A well-formed record as an export with this delimiter writes it."""
+    fields = _by_position("kind", lambda kind, value: written_field(kind, value, sep))
+    return F.concat_ws(sep, *fields.values())
+
+
 def _parents() -> dict[int, Column]:
     return _by_position("parent", lambda parent, value: F.when(F.isnotnull(value), parent))
 
 
-def foreign_keys(records: DataFrame) -> DataFrame:
+def foreign_keys(records: DataFrame, *kept: str) -> DataFrame:
     """One row per non-null foreign key, with the (table_name, row_key) that it points at."""
     return findings(records, _parents()).selectExpr(
         "line_id",
@@ -144,6 +163,7 @@ def foreign_keys(records: DataFrame) -> DataFrame:
         "column_name",
         "finding AS table_name",
         "value AS row_key",
+        *kept,
     )
 
 

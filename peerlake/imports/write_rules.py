@@ -1,15 +1,17 @@
 """Importing into a live store, where delivered rows have the same effects as requests.
 
     import_deliveries(store, lines, load=load_with_write_rules)
+    import_file(store, "xp", path, load=load_with_write_rules)
 
 Deliveries are accepted or refused as usual. In those that load, every review Start also pays its
 reviewer a point, and every XP line must pass the award guard.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start
+from peerlake.imports.channels import Channel
 from peerlake.imports.deliveries import IMPORT_LOG
 from peerlake.operators.timeline import in_hot_group
 from peerlake.parallel import in_parallel
@@ -18,6 +20,7 @@ from peerlake.schema import TABLES
 from peerlake.school import School
 from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Append, Change, Snapshot, Upsert
+from peerlake.sources.tables import empty_table
 from peerlake.writes.awards import guard_awards
 from peerlake.writes.batch import is_accepted
 from peerlake.writes.history import History, stage_events
@@ -26,39 +29,45 @@ from peerlake.writes.ledger import pay_points
 REFUSED_AWARDS = "refused_awards"
 POINTS_PAID = "points_paid_on_import"
 
+_DELIVERY = ["delivery_id", *Channel._fields]
+
 
 def load_with_write_rules(current: Snapshot, delivered: dict[str, DataFrame]) -> dict[str, Change]:
-    """Load all ten tables, paying points and setting XP lines that fail the guard aside.
+    """Load the delivered tables, paying points and setting XP lines that fail the guard aside.
 
     Points are paid on top of the delivered ledger lines, so senders should leave out ledger lines
     for the reviews that they deliver. A refused XP line goes to `refused_awards`. Nothing points
     at an award, so the rest of its delivery still loads.
     """
     stored = current.school
+    changes: dict[str, Change] = {name: Append(rows) for name, rows in delivered.items()}
+    delivered = {
+        name: delivered[name] if name in delivered else _no_lines(stored.spark, name)
+        for name in TABLES
+    }
     extended = stored.with_tables(
         **{
             name: stored.table(name).union(delivered[name].select(TABLES[name].columns))
             for name in ("tasks", "checks", "transferred_points")
         }
     )
-    changes: dict[str, Change] = {name: Append(rows) for name, rows in delivered.items()}
-    rules = [
-        lambda: _guarded_awards(extended, delivered),
-        lambda: _paid_points(current, extended, delivered),
-    ]
-    for effects in in_parallel(stored.spark, lambda rule: rule(), rules):
+    rules = {
+        "xp": lambda: _guarded_awards(extended, delivered),
+        "p2p": lambda: _paid_points(current, extended, delivered),
+    }
+    for effects in in_parallel(stored.spark, lambda name: rules[name](), rules.keys() & changes):
         changes |= effects
     return changes
 
 
-def write_rule_summary(current: Snapshot) -> DataFrame:
-    """Per delivery: its status, the rows it added, the points it paid and the XP lines refused."""
-    refused = current.table(REFUSED_AWARDS).groupBy("delivery_id").count()
+def write_rule_summary(current: Snapshot, channel: Channel = Channel()) -> DataFrame:
+    """Per full delivery: its status, the rows it added, the points it paid and the XP refused."""
+    refused = channel.own(current.table(REFUSED_AWARDS)).groupBy("delivery_id").count()
     return (
-        current.table(IMPORT_LOG)
+        channel.own(current.table(IMPORT_LOG))
         .groupBy("delivery_id", "status")
         .agg(F.sum("rows_added").alias("lines_loaded"))
-        .join(current.table(POINTS_PAID), "delivery_id", "left")
+        .join(channel.own(current.table(POINTS_PAID)), "delivery_id", "left")
         .join(refused, "delivery_id", "left")
         .selectExpr(
             "delivery_id",
@@ -70,6 +79,11 @@ def write_rule_summary(current: Snapshot) -> DataFrame:
     )
 
 
+def _no_lines(spark: SparkSession, table: str) -> DataFrame:
+    rows = empty_table(spark, f"{TABLES[table].ddl}, delivery_id bigint, line_id bigint")
+    return Channel().stamp(rows)
+
+
 def _arrival(is_award: bool = False) -> Column:
     """Deliveries arrive in order, and a delivery's awards after all its events."""
     return F.struct("delivery_id", F.lit(is_award).alias("is_award"), "line_id")
@@ -106,7 +120,7 @@ def _paid_points(
         delivered["p2p"]
         .where(is_start())
         .join(checks_by_id(school).withColumnRenamed("peer", "checked_peer"), "check_id")
-        .select("delivery_id", "checking_peer", "checked_peer", _arrival().alias("seq"))
+        .select(*_DELIVERY, "checking_peer", "checked_peer", _arrival().alias("seq"))
     )
     ledger_lines = delivered["transferred_points"]
     stored_id = F.lit(current.highest_ids(["transferred_points"])["transferred_points"])
@@ -117,5 +131,5 @@ def _paid_points(
         "transferred_points": Upsert(
             paid.unionByName(unpaid_lines, allowMissingColumns=True), ["id"]
         ),
-        POINTS_PAID: Append(starts.groupBy("delivery_id").agg(F.count("*").alias("points_paid"))),
+        POINTS_PAID: Append(starts.groupBy(_DELIVERY).agg(F.count("*").alias("points_paid"))),
     }

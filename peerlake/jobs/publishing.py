@@ -14,12 +14,13 @@ from peerlake.sources.tables import literal_table
 def publish_reports(source: Snapshot, target: Store, parameters: ReportParameters) -> DataFrame:
     """Run every standard report on one snapshot, and return (report, row_count).
 
-    Each report replaces its table in `target` as soon as it is complete, with a note of the
-    snapshot and parameters behind it. A repeated run computes only the reports that are missing.
+    Each report replaces its table in `target` as soon as it is complete, with a note of the state
+    of the ten tables and the parameters behind it. A repeated run computes only the reports that
+    are missing or out of date. `target` may be the source's own store.
     """
     spark = target.spark
     reports = standard_reports(parameters)
-    edition = f"{source.store.root} version {source.version} with {parameters}"
+    edition = f"{source.school_state} with {parameters}"
     before = target.snapshot()
     committing = Lock()
 

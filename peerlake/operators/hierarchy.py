@@ -34,6 +34,22 @@ def root_distances(links: DataFrame) -> DataFrame:
             return pointers.where("parent IS NULL AND distance IS NOT NULL").drop("parent")
 
 
+def products_to_roots(links: DataFrame) -> DataFrame:
+    """(node, factor): the product of every `factor` from a node up to its root.
+
+    These links may hold no cycle. A null factor, or a parent that isn't a node, makes it null.
+    """
+    while True:
+        onward = links.selectExpr("node AS parent", "parent AS next_parent", "factor AS above")
+        for _ in range(HOPS_PER_PASS - 1):
+            links = lookup(links, onward, "parent").selectExpr(
+                "node", "next_parent AS parent", "factor * IF(parent IS NULL, 1, above) AS factor"
+            )
+        links, on_their_way = materialize_with(links, F.count("parent"))
+        if not on_their_way:
+            return links.drop("parent")
+
+
 def ancestry(links: DataFrame, start: str) -> DataFrame:
     """(node, distance) for `start` and every node above it, each once."""
     found, span = links.where(F.col("node") == start).selectExpr("node", "0 AS distance"), 1

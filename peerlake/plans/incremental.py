@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from peerlake.imports.channels import GOOD_LINES, STREAM, Channel
 from peerlake.jobs.badge_loads import DAILY_ATTENDANCE, merge_badge_load
 from peerlake.operators.batches import in_batches
 from peerlake.plans.defaults import working_copy
@@ -54,12 +55,9 @@ def stream_xp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_badge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good lines of badge files as they arrive, and quarantine the rest."""
-    return (
-        _backfilled(spark, data_dir, ingest.stream_badge_files, "import_lines")
-        .table("time_tracking")
-        .where("line_id IS NOT NULL")
-        .select("id", "line_id", "peer", "visit_date", "time_s", "state")
-    )
+    final = _backfilled(spark, data_dir, ingest.stream_badge_files, "import_lines")
+    added = Channel(STREAM, GOOD_LINES).own(final.written_here("time_tracking"))
+    return added.select("id", "line_id", "peer", "visit_date", "time_s", "state")
 
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

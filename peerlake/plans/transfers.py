@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.imports import deliveries, quarantine, write_rules
+from peerlake.imports import deliveries, quarantine, uploads, write_rules
+from peerlake.imports.channels import GOOD_LINES, Channel
 from peerlake.jobs import exports, publishing, refresh, restore
 from peerlake.plans.defaults import YEAR_END, working_copy
 from peerlake.schema import TABLES
@@ -16,7 +17,25 @@ def import_deliveries(spark: SparkSession, data_dir: str, *, store: str | None =
     """Import each delivery of ten files whole or not at all."""
     lines = read_table(spark, data_dir, "import_lines")
     imported = deliveries.import_deliveries(working_copy(spark, data_dir, store), lines)
-    return imported.table(deliveries.IMPORT_LOG)
+    return Channel().own(imported.table(deliveries.IMPORT_LOG))
+
+
+def explain_refused_deliveries(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Import the deliveries, and list the files and lines that refused each refused one."""
+    lines = read_table(spark, data_dir, "import_lines")
+    imported = deliveries.import_deliveries(working_copy(spark, data_dir, store), lines)
+    return Channel().own(imported.table(deliveries.IMPORT_FAULTS)).drop("line_text")
+
+
+def import_multiline_records(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Read uploaded files, whose quoted text may span lines, and list each record's outcome."""
+    lines = read_table(spark, data_dir, "upload_lines")
+    staged = uploads.stage_uploads(working_copy(spark, data_dir, store), lines)
+    return staged.table(uploads.RECORD_LOG)
 
 
 def import_badge_files(
@@ -24,12 +43,10 @@ def import_badge_files(
 ) -> DataFrame:
     """Import each delivered badge file whole or not at all, and list the added swipes."""
     lines = read_table(spark, data_dir, "import_lines")
-    return (
-        deliveries.import_table_files(working_copy(spark, data_dir, store), lines, "time_tracking")
-        .table("time_tracking")
-        .where("delivery_id IS NOT NULL")
-        .select("id", "delivery_id", "peer", "visit_date", "time_s", "state")
-    )
+    table = "time_tracking"
+    imported = deliveries.import_table_files(working_copy(spark, data_dir, store), lines, table)
+    added = Channel(scope=table).own(imported.written_here(table))
+    return added.select("id", "delivery_id", "peer", "visit_date", "time_s", "state")
 
 
 def import_with_quarantine(
@@ -38,7 +55,7 @@ def import_with_quarantine(
     """Load every good delivered line, and set each bad one aside with its reason."""
     lines = read_table(spark, data_dir, "import_lines")
     imported = quarantine.import_with_quarantine(working_copy(spark, data_dir, store), lines)
-    return imported.table(quarantine.LINE_LOG).drop("delivery_id")
+    return Channel(scope=GOOD_LINES).own(imported.table(quarantine.LINE_LOG)).drop("delivery_id")
 
 
 def import_with_write_rules(
@@ -99,5 +116,4 @@ def backup_and_restore(
 def publish_reports(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish the seventeen standard reports as tables, and count their rows."""
     target = working_copy(spark, data_dir, store)
-    as_copied = target.snapshot(version=1)
-    return publishing.publish_reports(as_copied, target, YEAR_END)
+    return publishing.publish_reports(target.snapshot(), target, YEAR_END)
