@@ -1,15 +1,20 @@
 """Queries that apply the `requests` feed to a working copy, and return what they wrote."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.jobs import ledger_repair
+from peerlake.operators.joins import lookup
 from peerlake.plans.defaults import working_copy
+from peerlake.reports.outcomes import checks_by_id
 from peerlake.sources.store import Snapshot, open_school
-from peerlake.sources.tables import empty_table, read_table
-from peerlake.writes import ids, requests
+from peerlake.sources.tables import read_table
+from peerlake.writes import calls, ids, requests
 from peerlake.writes.batch import AWARD, GRADING, REVIEW
 from peerlake.writes.gradings import GradingTarget
-from peerlake.writes.ledger import PAIR
+from peerlake.writes.ledger import merge_results
 
 
 def _apply(
@@ -64,12 +69,34 @@ def admit_xp(spark: SparkSession, data_dir: str, *, store: str | None = None) ->
 def apply_point_transfers(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Pay a point for every newly started review, and show the merged ledger."""
-    ledger = _apply(spark, data_dir, store, REVIEW).table("transferred_points")
-    merged_columns = empty_table(spark, "points_amount bigint, merge_result string")
-    return ledger.unionByName(merged_columns, allowMissingColumns=True).selectExpr(
-        "id", *PAIR, "points_amount", "coalesce(merge_result, 'unchanged') AS merge_result"
+    """Pay a point for every newly started review, and show what this run did to the ledger."""
+    before = working_copy(spark, data_dir, store).snapshot()
+    after = _apply(spark, data_dir, before.store.root, REVIEW)
+    return merge_results(before.school.transferred_points, after.school.transferred_points)
+
+
+def repair_ledger(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Set the ledger to one row per pair and one point per started review, and list every row."""
+    return ledger_repair.repair_ledger(working_copy(spark, data_dir, store))
+
+
+def submit_calls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2025, 1, 15),
+    second_day: date = date(2025, 1, 31),
+) -> DataFrame:
+    """Submit every request as a call: those up to the first day on it, the rest on the second."""
+    store, feed = working_copy(spark, data_dir), read_table(spark, data_dir, "requests")
+    is_early = F.col("request_date") <= first_day
+    for today, chosen in ((first_day, is_early), (second_day, ~is_early)):
+        calls.submit_calls(store, feed.where(chosen), "seq", today)
+    final = store.snapshot()
+    log = final.table(calls.CALL_LOG).selectExpr(
+        "call_no", "kind", "outcome", "applied_check_id AS check_id"
     )
+    return lookup(log, checks_by_id(final.school), "check_id").select(*log.columns, "check_date")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

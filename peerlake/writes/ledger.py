@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.functions.rules import first_that_holds
 from peerlake.operators.joins import flag_members, lookup
 from peerlake.operators.timeline import number_rows
+from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Upsert
 
 PAIR = ["checking_peer", "checked_peer"]
@@ -14,18 +16,27 @@ def pay_points(ledger: DataFrame, starts: DataFrame, highest_id: int, split: boo
     """The ledger rows that change when each of `starts` (pair, seq) pays one point.
 
     Every stored row of a directed pair gains the pair's points. An unseen pair gets one row, with
-    ids above `highest_id` in the order of first payment. `merge_result` says which happened.
-    Amounts are widened to bigint, so a full row can't overflow.
+    ids above `highest_id` in the order of first payment. Amounts are widened to bigint, so a full
+    row can't overflow.
     """
     payments = starts.groupBy(PAIR).agg(F.count("*").alias("points"), F.min("seq").alias("seq"))
-    booked = lookup(ledger, payments, PAIR, "inner")
-    updated = booked.selectExpr(
-        "id", *PAIR, "points_amount + points AS points_amount", "'updated' AS merge_result"
-    )
+    booked = materialize(lookup(ledger, payments, PAIR, "inner"))
+    updated = booked.selectExpr("id", *PAIR, "points_amount + points AS points_amount")
     flagged = flag_members(payments, booked.select(PAIR).distinct(), "is_booked")
     inserted = (
         number_rows(flagged, ["is_booked"], ["seq"], "position", split)
         .where("NOT is_booked")
-        .select(F.col("position") + highest_id, *PAIR, "points", F.lit("inserted"))
+        .select(F.col("position") + highest_id, *PAIR, "points")
     )
     return Upsert(updated.union(inserted), ["id"])
+
+
+def merge_results(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ledger `after` some payments. Each row says if they inserted or updated it."""
+    results = {"inserted": F.isnull("old_amount"), "updated": F.expr("old_amount != points_amount")}
+    return after.join(before.selectExpr("id", "points_amount AS old_amount"), "id", "left").select(
+        "id",
+        *PAIR,
+        F.col("points_amount").cast("bigint"),
+        first_that_holds(results, "unchanged").alias("merge_result"),
+    )
