@@ -39,20 +39,31 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
 
 
 def join_many(rows: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join for keys that may have many rows on both sides.
+    """Inner join for keys that may have many distinct rows on both sides.
 
     Adaptive execution sizes tasks by their input, but here it is the output that is large. So each
-    key's distinct `matches` are dealt into shards, which different tasks join.
+    side of a key is dealt into shards, every two shards meet in a cell, and the cells are spread
+    over a fixed number of tasks that aren't merged again.
     """
-    shards = matches.groupBy(*on).agg(F.ceil(F.count("*") / MATCHES_PER_SHARD).alias("_shards"))
-    dealt = lookup(matches, shards, on, "inner").withColumn(
-        "_shard", F.pmod(F.xxhash64(*matches.columns), "_shards")
-    )
-    copies = lookup(rows, shards, on, "inner").withColumn(
-        "_shard", F.expr("explode(sequence(0L, _shards - 1))")
-    )
+    sides = {"_left": rows, "_right": matches}
+    shards = [
+        side.groupBy(*on).agg(F.ceil(F.count("*") / MATCHES_PER_SHARD).alias(name))
+        for name, side in sides.items()
+    ]
+    grid = shards[0].join(shards[1], list(on))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], grid, on, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+            .withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+            .repartition(tasks, *on, *sides)
+        )
+
     # Spark's size estimate ignores the copying, so it must not choose to broadcast.
-    return lookup(copies, dealt.hint("merge"), [*on, "_shard"], "inner").drop("_shard", "_shards")
+    right = in_cells("_right", "_left").hint("merge")
+    return in_cells("_left", "_right").join(right, [*on, *sides]).drop(*sides)
 
 
 def join_on_pattern(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from peerlake.operators.joins import join_many, lookup
 from peerlake.operators.ranking import top_places, top_ties
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import materialize, materialize_counted
 
 # A voter with more ballots than this is a hub. Without hubs, a plain join is linear in the links.
 HUB_BALLOTS = 50
 
+_PANEL_SEATS = 16
+# A panel's voters have at least this share of the ballots of its second largest.
+_PANEL_SHARE = 1 / 8
+
 
 def most_voted(links: DataFrame, ballots: DataFrame) -> DataFrame:
     """(collector, candidate, votes) for each collector's best candidates, with all ties.
@@ -19,7 +23,7 @@ def most_voted(links: DataFrame, ballots: DataFrame) -> DataFrame:
     voter, except for ballots that name the collector.
     """
     if ballots.groupBy("voter").count().agg(F.count_if(F.col("count") > HUB_BALLOTS)).first()[0]:
-        return _most_voted_around_hubs(materialize(links), materialize(ballots))
+        return _most_voted_around_hubs(*_with_panels(links, ballots))
     return top_ties(_tally(lookup(links, ballots, "voter", "inner")), ["collector"], "votes")
 
 
@@ -31,6 +35,52 @@ def _tally(received: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _with_panels(links: DataFrame, ballots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same votes, with hubs that many collectors share tallied once and linked as one voter.
+
+    A collector's *panel* is its largest hubs, with their trusts. It is tallied if that takes far
+    fewer rows than spelling out all but its largest hub for each of its collectors. The tally is a
+    hub itself, so further passes take in smaller ones, for as long as that pays.
+    """
+    named = F.concat(F.lit("voter "), F.col("voter").cast("string"))
+    links, ballots = (materialize(rows.withColumn("voter", named)) for rows in (links, ballots))
+    while True:
+        seats, count = materialize_counted(_seats_on_shared_panels(links, ballots))
+        if not count:
+            return links, ballots
+        tallies = (
+            join_many(seats.select("panel", "voter", "trust").distinct(), ballots, ["voter"])
+            .groupBy(F.col("panel").alias("voter"), "candidate")
+            .agg(F.expr("sum(trust * weight) AS weight"))
+        )
+        to_panels = seats.selectExpr("collector", "panel AS voter", "1L AS trust").distinct()
+        others = links.join(seats, ["collector", "voter"], "left_anti")
+        links = materialize(others.unionByName(to_panels))
+        ballots = ballots.unionByName(materialize(tallies))
+
+
+def _seats_on_shared_panels(links: DataFrame, ballots: DataFrame) -> DataFrame:
+    """(collector, panel, voter, trust) for the panels that are worth tallying."""
+    hubs = ballots.groupBy("voter").count().where(F.col("count") > HUB_BALLOTS)
+    to_hubs = lookup(links, hubs, "voter", "inner")
+    comparable = f"filter(seats, seat -> seat.count >= seats[1].count * {_PANEL_SHARE})"
+    seats = F.sort_array(F.collect_list(F.struct("count", "voter", "trust")), asc=False)
+    panels = materialize(
+        top_places(to_hubs, ["collector"], [F.desc("count"), "voter"], _PANEL_SEATS)
+        .groupBy("collector")
+        .agg(seats.alias("seats"))
+        .where("size(seats) > 1")
+        .withColumn("seats", F.expr(comparable))
+        .withColumn("panel", F.sha2(F.to_json("seats"), 256))
+    )
+    return (
+        lookup(panels, panels.groupBy("panel").agg(F.count("*").alias("collectors")), "panel")
+        .withColumn("ballots", F.expr("aggregate(seats.count, 0L, (so_far, n) -> so_far + n)"))
+        .where("double(collectors) * (ballots - seats[0].count) > 2 * ballots")
+        .select("collector", "panel", F.inline("seats"))
+    )
+
+
 def _most_voted_around_hubs(links: DataFrame, ballots: DataFrame) -> DataFrame:
     """The exact winners, without the product of a hub's links and ballots.
 
