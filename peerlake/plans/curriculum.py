@@ -30,10 +30,9 @@ def sql_report_calls(
     block_names: Sequence[str] = ("K", "kx", "NET", "B", "WEB", "ZZ"),
 ) -> DataFrame:
     """The finishers of several blocks, asked for through the reports' SQL functions."""
-    sql_api.register(open_school(spark, data_dir))
     arguments = {f"block{number}": name for number, name in enumerate(block_names)}
     calls = [f"SELECT :{name} AS block, * FROM block_finishers(:{name})" for name in arguments]
-    return spark.sql(" UNION ALL ".join(calls), args=arguments)
+    return sql_api.run(open_school(spark, data_dir), " UNION ALL ".join(calls), arguments)
 
 
 def block_participation(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.numbers import whole_percent
 from peerlake.functions.titles import block_of, in_block
 from peerlake.operators.joins import lookup
-from peerlake.reports.outcomes import check_outcomes, first_passes
+from peerlake.reports.outcomes import check_outcomes, first_passes, only_checks
 from peerlake.school import School
 
 
@@ -21,8 +21,7 @@ def block_finishers(school: School, block: str) -> DataFrame:
     """
     last_task = _tasks_in(school, block).agg(F.max("task")).scalar()
     return (
-        first_passes(school)
-        .where(F.col("task") == last_task)
+        first_passes(only_checks(school, school.checks.where(F.col("task") == last_task)))
         .select("peer", F.col("passed_date").alias("finish_date"))
         .orderBy("finish_date", "peer")
     )

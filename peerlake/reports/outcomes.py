@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_failure, is_success
 from peerlake.school import School
+from peerlake.sources.scratch import materialize
 
 
 def outcomes_of_events(p2p: DataFrame, verter: DataFrame) -> DataFrame:
@@ -55,6 +56,17 @@ def check_outcomes(school: School) -> DataFrame:
     )
 
 
+def only_checks(school: School, chosen: DataFrame) -> School:
+    """The school with a few `chosen` checks and their events, for reports that judge only those.
+
+    The checks are written first. Their true size lets Spark drop the other events as it reads them.
+    """
+    checks = materialize(chosen)
+    ids = checks.selectExpr("id AS check_id")
+    p2p, verter = (log.join(ids, "check_id", "left_semi") for log in (school.p2p, school.verter))
+    return school.with_tables(checks=checks, p2p=p2p, verter=verter)
+
+
 def first_passes(school: School) -> DataFrame:
     """(peer, task, passed_date): the earliest successful check of each task a peer has passed."""
     return (

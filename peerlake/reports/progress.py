@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.clock import same_day_of_year
 from peerlake.functions.numbers import whole_percent
 from peerlake.operators.ranking import top_ties
-from peerlake.reports.outcomes import check_outcomes, outcomes_with_xp
+from peerlake.reports.outcomes import check_outcomes, only_checks, outcomes_with_xp
 from peerlake.reports.roster import birthdays
 from peerlake.school import School
 
@@ -31,8 +31,8 @@ def passed_two_not_third(school: School, first: str, second: str, third: str) ->
     titles = {"passed_first": first, "passed_second": second, "passed_third": third}
     task = F.col("task")
     return (
-        check_outcomes(school)
-        .where(F.col("succeeded") & task.isin(first, second, third))
+        check_outcomes(only_checks(school, school.checks.where(task.isin(first, second, third))))
+        .where("succeeded")
         .groupBy("peer")
         .agg(*[F.bool_or(task == title).alias(flag) for flag, title in titles.items()])
         .where("passed_first AND passed_second AND NOT passed_third")
@@ -46,7 +46,7 @@ def _birthday_checks(school: School) -> DataFrame:
         .where(same_day_of_year("check_date", "birthday"))
         .drop("birthday")
     )
-    return check_outcomes(school.with_tables(checks=held_on_birthday))
+    return check_outcomes(only_checks(school, held_on_birthday))
 
 
 def birthday_outcomes(school: School) -> DataFrame:

@@ -1,12 +1,17 @@
 """The stored tables and the standard reports, by name, for users of Spark SQL.
 
-    register(school)
-    spark.sql("SELECT * FROM block_finishers('K') JOIN point_balance() USING (peer)")
+    run(school, "SELECT * FROM block_finishers('K') JOIN point_balance() USING (peer)")
 
 Reports become SQL table functions, which Spark inlines into the calling query. Those with
 parameters are short queries over the same building blocks as their Python forms.
 """
 
+import re
+from collections.abc import Collection, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+
 from peerlake.functions.titles import AFTER_BLOCK, REGEX_SPECIALS
 from peerlake.parallel import in_parallel
 from peerlake.reports import attendance, curriculum, experience, outcomes, points, progress, social
@@ -46,6 +51,7 @@ _PARAMETERISED_REPORTS = {
         FROM first_passes
         SEMI JOIN (SELECT max(title) AS task FROM tasks WHERE {_in_block("title", "block")})
         USING (task)
+        ORDER BY finish_date, peer
     """,
     "block_participation(block1 STRING, block2 STRING)": f"""
         SELECT count_if(one) AS started_block1,
@@ -97,20 +103,40 @@ _PARAMETERISED_REPORTS = {
     """,
 }
 
+_VIEWS = {report.__name__: report for report in _PLAIN_REPORTS + _BUILDING_BLOCKS}
+_FUNCTIONS = {f"{r.__name__}()": f"SELECT * FROM {r.__name__}" for r in _PLAIN_REPORTS}
+_FUNCTIONS |= _PARAMETERISED_REPORTS
+
+
+def run(school: School, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run a statement that may use any table or report. Only those that it names are set up."""
+    register(school, _names_in(statement))
+    return school.spark.sql(statement, args=args)
+
 
-def register(school: School) -> None:
-    """Define the tables as temporary views and the reports as temporary table functions.
+def register(school: School, names: Collection[str] | None = None) -> None:
+    """Define tables as temporary views and reports as temporary table functions: the named or all.
 
-    The definitions last for the session and keep reading this state of the school. Two reports do
-    some work at once, on `tasks` and `recommendations`. The others run when they are called.
+    The definitions last for the session and keep reading this state of the school. Those of
+    `prerequisite_depth`, `recommended_reviewers` and `birthday_outcomes` do some work at once.
     """
-    spark = school.spark
-    in_parallel(spark, lambda name: school.table(name).createOrReplaceTempView(name), TABLES)
-    in_parallel(
-        spark,
-        lambda report: report(school).createOrReplaceTempView(report.__name__),
-        _PLAIN_REPORTS + _BUILDING_BLOCKS,
-    )
-    plain = {f"{r.__name__}()": f"SELECT * FROM {r.__name__}" for r in _PLAIN_REPORTS}
-    for signature, body in (plain | _PARAMETERISED_REPORTS).items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}")
+    functions = {
+        signature: body
+        for signature, body in _FUNCTIONS.items()
+        if names is None or signature.partition("(")[0] in names
+    }
+    used = set(TABLES if names is None else names).union(*map(_names_in, functions.values()))
+
+    def define_view(name: str) -> None:
+        rows = school.table(name) if name in TABLES else _VIEWS[name](school)
+        rows.createOrReplaceTempView(name)
+
+    in_parallel(school.spark, define_view, used & {*TABLES, *_VIEWS})
+    for signature, body in functions.items():
+        school.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}"
+        )
+
+
+def _names_in(sql: str) -> set[str]:
+    return set(re.findall(r"\w+", sql.lower()))
