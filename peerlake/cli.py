@@ -4,14 +4,14 @@ import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, time
+from datetime import date, datetime, time
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from peerlake.imports import deliveries, folders, write_rules
-from peerlake.jobs import badge_loads, exports, publishing, restore
+from peerlake.jobs import badge_loads, exports, ledger_repair, publishing, restore
 from peerlake.plans.catalog import QUERIES
 from peerlake.plans.defaults import YEAR_END
 from peerlake.reports import sql_api
@@ -23,6 +23,8 @@ from peerlake.sources.scratch import temporary_tables
 from peerlake.sources.store import Store, open_school
 from peerlake.streaming import ingest, views
 from peerlake.streaming.inbox import read_inbox
+from peerlake.writes import calls
+from peerlake.writes.batch import ACCEPTED
 from peerlake.writes.gradings import GradingTarget
 from peerlake.writes.requests import REQUEST_LOG, apply_requests
 
@@ -58,8 +60,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement that may use the tables and call the standard reports."""
-    sql_api.register(open_school(spark, args.data))
-    _show(spark.sql(args.statement), args)
+    _show(sql_api.run(open_school(spark, args.data), args.statement), args)
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
@@ -70,16 +71,15 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import a folder of ten CSV files, or one table's file, whole or not at all."""
     store = Store.open(spark, args.store)
+    load = write_rules.load_with_write_rules if args.write_rules else deliveries.load_as_delivered
     if args.table:
-        log = folders.import_file(store, args.table, args.path, args.sep)
-    elif args.write_rules:
-        log = folders.import_folder(store, args.path, args.sep, write_rules.load_with_write_rules)
+        log = folders.import_file(store, args.table, args.path, args.sep, load)
     else:
-        log = folders.import_folder(store, args.path, args.sep)
-    log.show(truncate=False)
-    status = log.first().status
-    if status != deliveries.LOADED:
-        raise SystemExit(f"{args.path} was refused: {status}")
+        log = folders.import_folder(store, args.path, args.sep, load)
+    log.drop("first_fault").show(truncate=False)
+    verdict = log.first()
+    if verdict.status != deliveries.LOADED:
+        raise SystemExit(f"{args.path} was refused: {verdict.status} ({verdict.first_fault})")
 
 
 def _salvage(spark: SparkSession, args: Namespace) -> None:
@@ -92,10 +92,9 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the ten tables, or one, as CSV."""
     school = open_school(spark, args.data)
     if args.table:
-        exports.export_table(school, args.table, args.target, args.sep)
+        print(exports.export_table(school, args.table, args.target, args.sep))
     else:
         exports.export_school(school, args.target, args.sep).show(truncate=False)
-    print(files.current_edition(spark, args.target))
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +112,35 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     applied.table(REQUEST_LOG).groupBy("outcome").count().orderBy("outcome").show(truncate=False)
 
 
+def _answer(call: Row) -> None:
+    if call.outcome != ACCEPTED:
+        raise SystemExit(f"call {call.call_no} was refused: {call.outcome}")
+    print(f"call {call.call_no} was recorded for check {call.applied_check_id}")
+
+
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Open or close one peer review."""
+    event = args.peer, args.reviewer, args.task, args.state, args.at
+    _answer(calls.record_review(Store.open(spark, args.store), *event, args.today))
+
+
+def _grade(spark: SparkSession, args: Namespace) -> None:
+    """Record one event of the automatic grader."""
+    event = args.peer, args.task, args.state, args.at
+    _answer(calls.record_grading(Store.open(spark, args.store), *event, args.today))
+
+
+def _award(spark: SparkSession, args: Namespace) -> None:
+    """Award XP for one check."""
+    _answer(calls.award_xp(Store.open(spark, args.store), int(args.check_id), int(args.amount)))
+
+
+def _repair_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Set the ledger to one row per pair and one point per started review."""
+    repairs = ledger_repair.repair_ledger(Store.open(spark, args.store))
+    repairs.groupBy("action").count().orderBy("action").show()
+
+
 def _merge_badges(spark: SparkSession, args: Namespace) -> None:
     """Merge one Parquet load of swipes into the daily attendance table."""
     swipes = spark.read.schema(ddl_of("time_tracking")).parquet(args.swipes)
@@ -182,9 +210,9 @@ def _parser() -> ArgumentParser:
 
     command(_sql, "data", "statement", **output)
     command(_init, "store", source=None)
-    scope = command(_import, "store", "path", sep=",").add_mutually_exclusive_group()
-    scope.add_argument("--table", choices=TABLES)
-    scope.add_argument("--write-rules", action="store_true", help="pay points and guard XP")
+    importing = command(_import, "store", "path", sep=",")
+    importing.add_argument("--table", choices=TABLES)
+    importing.add_argument("--write-rules", action="store_true", help="pay points and guard XP")
     command(_salvage, "store", "path", sep=",")
     command(_export, "data", "target", sep=",").add_argument("--table", choices=TABLES)
     command(_restore, "folder", "store", sep=",")
@@ -193,6 +221,11 @@ def _parser() -> ArgumentParser:
         choices=[target.value for target in GradingTarget],
         default=GradingTarget.LAST_REVIEWED.value,
     )
+    now = {"at": datetime.now().time().replace(microsecond=0), "today": date.today()}
+    command(_review, "store", "peer", "reviewer", "task", "state", **now)
+    command(_grade, "store", "peer", "task", "state", **now)
+    command(_award, "store", "check_id", "amount")
+    command(_repair_ledger, "store")
     command(_merge_badges, "store", "swipes", "load_id")
     command(_stream, "store", "inbox", interval=None).add_argument("job", choices=_STREAMS)
     command(_publish, "store", "target", **asdict(YEAR_END) | {"today": date.today()})
@@ -207,5 +240,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_tables(spark):
             args.action(spark, args)
-    except (AnalysisException, FileNotFoundError, ValueError, files.ConcurrentWriteError) as error:
+    except (AnalysisException, OSError, ValueError, files.ConcurrentWriteError) as error:
         raise SystemExit(f"peerlake: {error}") from error

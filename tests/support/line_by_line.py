@@ -4,7 +4,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, time
 
-from peerlake.schema import TABLES
+from peerlake.schema import LOAD_ORDER, TABLES
 from tests.support.tables import ROW
 
 
@@ -142,6 +142,57 @@ def judge_deliveries(tables, names=tuple(TABLES)):
     return judged
 
 
+def explain_deliveries(tables):
+    """(delivery_id, file_name, line_no, reason, column_name, is_first) of every refusing fault."""
+    existing = keys_of(tables)
+    for delivery_id, status, records in judge_deliveries(tables):
+        sent = {n.file_name for n in tables["import_lines"] if n.delivery_id == delivery_id}
+        faults = [(name, None, status, None) for name in TABLES if f"{name}.csv" not in sent]
+        own, earlier = {record.key for record in records if record.row}, set()
+        for record in sorted(records, key=lambda record: record.line.line_no):
+            reason, columns = status, []
+            if status == "bad_line" and record.fault:
+                reason = record.fault
+                columns = record.missing or [name for name, _ in record.outside_domain] or [None]
+            elif status == "duplicate_key":
+                if record.key in existing or record.key in earlier:
+                    columns = record.row._fields
+                earlier.add(record.key)
+            elif status == "orphan":
+                parents = record.parents.items()
+                columns = [name for name, key in parents if not (key in existing or key in own)]
+            faults += [(record.table, record.line.line_no, reason, name) for name in columns[:1]]
+        existing |= own if status == "loaded" else set()
+        faults.sort(key=lambda fault: (LOAD_ORDER.index(fault[0]), fault[1]))
+        for place, (table, *details) in enumerate(faults):
+            yield delivery_id, f"{table}.csv", *details, place == 0
+
+
+def join_lines(lines):
+    """The records of uploaded files, each as its first line with the text of all its lines."""
+    records = []
+    for line in sorted(lines, key=lambda line: (line.delivery_id, line.file_name, line.line_no)):
+        last = records[-1] if records and records[-1][1:3] == line[1:3] else None
+        if last and last.line_no > 1 and last.line_text.count('"') % 2:
+            records[-1] = last._replace(line_text=f"{last.line_text}\n{line.line_text}")
+        else:
+            records.append(line)
+    return records
+
+
+def record_of(name, row, sep):
+    """A row as an export writes it."""
+
+    def text(field, value):
+        if field.kind == "time" and value is not None:
+            return f"{value // 3600:02}:{value // 60 % 60:02}:{value % 60:02}"
+        if value == "" or set(str(value)) & set(sep + '"\r\n'):
+            return '"' + value.replace('"', '""') + '"'
+        return "" if value is None else str(value)
+
+    return sep.join(map(text, TABLES[name].fields, row))
+
+
 def loaded_records(judged):
     return [record for _, status, records in judged if status == "loaded" for record in records]
 

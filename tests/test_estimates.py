@@ -10,6 +10,7 @@ import pytest
 from peerlake.plans import estimates
 from peerlake.plans.shared_sql import BLOCK_OF_TASK
 from peerlake.reports.estimates import approx_block_overlap, approx_campus_visitors
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, run_sql, school_of
 
 SCHOOLS = ["sample", "messy", "empty"]
@@ -24,7 +25,7 @@ def test_visitors_of_a_small_school_are_exact(spark, folders, school):
         return len({peer for ago in range(days) for peer in entries.get(day - timedelta(ago), [])})
 
     assert_rows(
-        estimates.approx_campus_visitors(spark, folders[school]),
+        run_query(estimates.approx_campus_visitors, spark, folders[school]),
         [(day, len(entries[day]), *(visitors(day, n) for n in (1, 7, 30))) for day in entries],
     )
 
@@ -52,7 +53,7 @@ def test_block_overlap_of_a_small_school_is_exact(spark, folders, school):
     for block, peer in run_sql(folders[school], f"SELECT {BLOCK_OF_TASK}, peer FROM checks")[1]:
         starters[block].add(peer)
     assert_rows(
-        estimates.approx_block_overlap(spark, folders[school]),
+        run_query(estimates.approx_block_overlap, spark, folders[school]),
         [
             (a, b, len(starters[a] | starters[b]), len(starters[a] & starters[b]))
             for a, b in combinations(sorted(starters.keys() - {None}), 2)
@@ -79,7 +80,7 @@ def test_duration_percentiles_are_within_a_hundredth_in_rank(spark, folders, sch
         ) ON check_id = id WHERE seconds >= 0 GROUP BY ALL
     """
     durations = dict(run_sql(folders[school], sql)[1])
-    rows = estimates.approx_review_durations(spark, folders[school]).collect()
+    rows = run_query(estimates.approx_review_durations, spark, folders[school]).collect()
     assert sorted(row[:2] for row in rows) == sorted((t, len(d)) for t, d in durations.items())
     for task, count, *found in rows:
         for share, value in zip((0.5, 0.9, 0.99), found):

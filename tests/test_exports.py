@@ -1,37 +1,28 @@
 """Exports are exact to the byte, and restore without loss."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from peerlake import Store, open_school
-from peerlake.imports.folders import import_folder
+from peerlake.imports.folders import import_file, import_folder
 from peerlake.jobs.exports import export_school, export_table
 from peerlake.jobs.restore import VIOLATIONS, restore
 from peerlake.plans import transfers
 from peerlake.schema import TABLES
 from peerlake.sources import csv_tables
-from peerlake.sources.files import current_edition
+from tests.support.line_by_line import record_of
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, assert_school, read_folder, school_of
 
-
-def record_of(name, row, sep):
-    def text(field, value):
-        if field.kind == "time":
-            return f"{value // 3600:02}:{value // 60 % 60:02}:{value % 60:02}"
-        if value == "" or set(str(value)) & set(sep + '"\r\n'):
-            return '"' + value.replace('"', '""') + '"'
-        return "" if value is None else str(value)
-
-    return sep.join(map(text, TABLES[name].fields, row))
+DAY = date(2000, 1, 2)
 
 
 @pytest.mark.parametrize("school", ["sample", "messy", "empty"])
 def test_checks_are_written_exactly(spark, folders, school):
     checks = read_folder(folders[school])["checks"]
     expected = [(check.id, record_of("checks", check, ",")) for check in checks]
-    assert_rows(transfers.export_checks_csv(spark, folders[school]), expected)
+    assert_rows(run_query(transfers.export_checks_csv, spark, folders[school]), expected)
 
 
 @pytest.mark.parametrize("school", ["messy", "empty"])
@@ -47,7 +38,7 @@ def test_the_account_of_an_export_is_exact_over_many_files(spark, folders, schoo
         )
         for name, table in TABLES.items()
     ]
-    assert_rows(transfers.export_all_tables(spark, folders[school]), expected)
+    assert_rows(run_query(transfers.export_all_tables, spark, folders[school]), expected)
 
 
 @pytest.mark.parametrize("school", ["sample", "messy", "empty"])
@@ -61,7 +52,7 @@ def test_backup_and_restore_loses_nothing(spark, folders, tmp_path, school):
         next_id = max(tables[name]).id + 1 if has_ids else None
         return name, len(tables[name]), values.count(None), characters, next_id
 
-    totals = transfers.backup_and_restore(spark, folders[school], store=tmp_path)
+    totals = run_query(transfers.backup_and_restore, spark, folders[school], store=tmp_path)
     assert_rows(totals, map(profile, TABLES))
     restored = Store(spark, tmp_path).snapshot()
     assert_school(restored.school, tables)
@@ -80,18 +71,46 @@ def test_an_export_imports_as_a_delivery_but_restores_only_into_an_empty_store(
         restore(spark, export, store.root, "\t")
 
 
-def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
-    def current_text():
-        parts = Path(current_edition(spark, tmp_path)).glob("*.csv")
-        return {line for part in parts for line in part.read_text().splitlines()}
+def test_times_outside_the_day_are_restored_and_reported(spark, tmp_path):
+    times = [-(2**31), -3600, -1, 0, 86_399, 86_400, 360_000, 2**31 - 1]
+    swipes = [(seconds, "ann", DAY, seconds, 1) for seconds in times]
+    export_school(school_of(spark, peers=[("ann", DAY)], time_tracking=swipes), tmp_path / "export")
+    restored = restore(spark, tmp_path / "export", tmp_path / "store")
+    assert_rows(restored.school.time_tracking, swipes)
+    outside = [("time_tracking", str(n), "time_s", "outside_day") for n in times[:3] + times[5:]]
+    assert_rows(restored.table(VIOLATIONS), outside)
+
 
+def test_line_breaks_survive_an_export_and_an_import(spark, tmp_path):
+    peers = [(name, DAY) for name in ("a\nb", "\r", "c\r\n\nd,2000-01-01", '"\n"', "plain")]
+    written = export_table(school_of(spark, peers=peers), "peers", tmp_path / "export")
+    store = Store.create(spark, tmp_path / "store")
+    assert import_file(store, "peers", written).first().status == "loaded"
+    assert_rows(store.snapshot().school.peers, peers)
+
+
+def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
     for nickname in ("first", "second"):
-        school = school_of(spark, peers=[(nickname, date(2000, 1, 2))])
-        export_table(school, "peers", tmp_path)
-    failing = school.with_tables(peers=school.peers.drop("birthday"))
-    with pytest.raises(Exception, match="birthday"):
-        export_table(failing, "peers", tmp_path)
-    assert current_text() == {"nickname,birthday", "second,2000-01-02"}
+        school = school_of(spark, peers=[(nickname, DAY)])
+        export_school(school, tmp_path)
+    failing = school_of(spark, peers=[("third", DAY)]).with_tables(xp=school.xp.drop("xp_amount"))
+    with pytest.raises(Exception, match="xp_amount"):
+        export_school(failing, tmp_path)
+    assert_rows(spark.read.csv(str(tmp_path / "peers.csv"), header=True), [("second", str(DAY))])
+    others = {path.name for path in tmp_path.iterdir()} - {f"{name}.csv" for name in TABLES}
+    assert others == {"notes.txt", "_replaced"}
+
+    export_table(school, "peers", tmp_path)
+    with pytest.raises(ValueError, match="different exports"):
+        restore(spark, tmp_path, tmp_path / "store")
+
+
+def test_another_tools_file_is_never_replaced(spark, tmp_path):
+    (tmp_path / "peers.csv").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        export_table(school_of(spark), "peers", tmp_path)
+    assert (tmp_path / "peers.csv").read_text() == "not ours"
 
 
 @pytest.mark.parametrize("sep", ["", ",,", '"', "\n", "7"])

@@ -8,6 +8,7 @@ import pytest
 from peerlake.plans import social
 from peerlake.reports.points import review_rings
 from peerlake.reports.social import friend_circles
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, read_folder, school_of
 
 
@@ -20,7 +21,7 @@ def test_friend_circles_equal_merging_sets(spark, folders, school):
             merged = circles[one] | circles[other]
             circles.update(dict.fromkeys(merged, merged))
     expected = [(peer, min(circle), len(circle)) for peer, circle in circles.items()]
-    assert_rows(social.friend_circles(spark, folders[school]), expected)
+    assert_rows(run_query(social.friend_circles, spark, folders[school]), expected)
 
 
 def test_a_long_chain_is_one_circle(spark):
@@ -51,7 +52,7 @@ def test_reputation_equals_power_iteration(spark, folders, school):
             for peer in peers
         }
 
-    rows = social.reviewer_reputation(spark, folders[school]).collect()
+    rows = run_query(social.reviewer_reputation, spark, folders[school]).collect()
     assert {row.peer: row.reputation for row in rows} == pytest.approx(scores, rel=1e-11, abs=0)
     assert sorted(row[:2] for row in rows) == sorted((p, len(admirers[p])) for p in peers)
 

@@ -1,22 +1,38 @@
 """The imports equal reading and loading their lines one by one."""
 
 from datetime import date
+from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from peerlake import Store
-from peerlake.imports.deliveries import IMPORT_LOG, import_deliveries
+from peerlake.imports import settlement, uploads
+from peerlake.imports.channels import Channel
+from peerlake.imports.deliveries import IMPORT_LOG, import_deliveries, import_table_files
 from peerlake.imports.folders import import_file, import_folder, salvage_folder
 from peerlake.imports.quarantine import QUARANTINE
-from peerlake.imports.write_rules import REFUSED_AWARDS
+from peerlake.imports.write_rules import REFUSED_AWARDS, load_with_write_rules
 from peerlake.plans import transfers
 from peerlake.schema import TABLES
-from peerlake.sources.csv_lines import read_lines
+from peerlake.sources import csv_lines
+from peerlake.sources.csv_lines import join_quoted_lines, read_lines
 from tests.support import line_by_line
 from tests.support.line_by_line import judge_deliveries, loaded_records, with_rows
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import Desk
-from tests.support.tables import assert_rows, assert_school, frame, read_folder, settings, store_of
+from tests.support.results import run_query
+from tests.support.tables import (
+    ROW,
+    assert_rows,
+    assert_school,
+    frame,
+    read_folder,
+    settings,
+    store_of,
+)
+
+DAY = date(2024, 1, 1)
 
 
 def log_rows(judged):
@@ -40,7 +56,7 @@ def test_deliveries_load_whole_or_not_at_all(spark, folders, tmp_path, school):
     tables = read_folder(folders[school])
     judged = judge_deliveries(tables)
     assert school == "empty" or len({status for _, status, _ in judged}) == 5
-    log = transfers.import_deliveries(spark, folders[school], store=tmp_path)
+    log = run_query(transfers.import_deliveries, spark, folders[school], store=tmp_path)
     assert_rows(log, log_rows(judged))
     expected = with_rows(tables, loaded_records(judged))
     assert_school(Store(spark, tmp_path).snapshot().school, expected)
@@ -53,7 +69,7 @@ def test_a_growing_feed_adds_no_row_twice(spark, tmp_path):
     import_deliveries(store, lines.where("delivery_id < 115"))
     imported = import_deliveries(store, lines)
     judged = judge_deliveries(tables)
-    assert_rows(imported.table(IMPORT_LOG), log_rows(judged))
+    assert_rows(Channel().own(imported.table(IMPORT_LOG)), log_rows(judged))
     assert_school(imported.school, with_rows(tables, loaded_records(judged)))
 
 
@@ -62,7 +78,7 @@ def test_badge_files_load_whole_or_not_at_all(spark, folders, school):
     loaded = loaded_records(judge_deliveries(read_folder(folders[school]), ["time_tracking"]))
     expected = [(record.row.id, record.line.delivery_id, *record.row[1:]) for record in loaded]
     assert expected or school == "empty"
-    assert_rows(transfers.import_badge_files(spark, folders[school]), expected)
+    assert_rows(run_query(transfers.import_badge_files, spark, folders[school]), expected)
 
 
 @pytest.mark.parametrize("school", ["sample", "messy", "empty"])
@@ -71,7 +87,7 @@ def test_every_line_is_loaded_or_quarantined(spark, folders, tmp_path, school):
     judged = line_by_line.judge_lines(tables)
     assert school == "empty" or len({outcome for _, outcome in judged}) == 6
     assert_rows(
-        transfers.import_with_quarantine(spark, folders[school], store=tmp_path),
+        run_query(transfers.import_with_quarantine, spark, folders[school], store=tmp_path),
         [(record.line.line_id, record.table, outcome) for record, outcome in judged],
     )
     imported = Store(spark, tmp_path).snapshot()
@@ -101,7 +117,8 @@ def test_write_rules_pay_points_and_guard_awards(spark, folders, tmp_path, schoo
         desk.pay(start.checking_peer, desk.checks[start.check_id].peer)
 
     assert (starts or school == "empty") and (refused or school != "messy")
-    assert_rows(transfers.import_with_write_rules(spark, folders[school], store=tmp_path), summary)
+    result = run_query(transfers.import_with_write_rules, spark, folders[school], store=tmp_path)
+    assert_rows(result, summary)
     imported = Store(spark, tmp_path).snapshot()
     assert_school(imported.school, desk.tables)
     assert_rows(imported.table(REFUSED_AWARDS).select("id", "reason"), refused)
@@ -130,7 +147,7 @@ def test_load_apply_report_equals_its_steps_and_can_be_repeated(spark, folders,
         return peer, len(own), sum(map(succeeded, own)), xp, points
 
     for _ in range(2):
-        report = transfers.load_apply_report(spark, folders["messy"], store=tmp_path)
+        report = run_query(transfers.load_apply_report, spark, folders["messy"], store=tmp_path)
         assert_rows(report, [totals(peer.nickname) for peer in final["peers"]])
     assert_school(Store(spark, tmp_path).snapshot().school, final)
 
@@ -140,7 +157,9 @@ def test_a_refused_folder_leaves_no_row_and_can_be_salvaged(spark, tmp_path):
     good = deliver(tmp_path / "good", peers='"a;b";2000-02-29\r\n"";2001-01-01')
     bad = deliver(tmp_path / "bad", peers="cy;2000-01-01\n", friends='1;cy;""\n2;cy;nobody\n')
     assert import_folder(store, good + "/", ";").first().status == "loaded"
-    assert import_folder(store, bad, ";").first().status == "orphan"
+    refused = import_folder(store, bad, ";").first()
+    assert refused.status == "orphan"
+    assert refused.first_fault == "friends.csv line 3: orphan in peer2"
     assert_rows(store.table("peers").select("nickname"), [("a;b",), ("",)])
 
     salvage_folder(store, bad, ";")
@@ -153,7 +172,7 @@ def test_one_file_imports_into_one_table(spark, tmp_path):
     store = store_of(spark, tmp_path, peers=[("ann", date(2000, 1, 1))])
     (tmp_path / "swipes.txt").write_text("a|b|c|d|e\n7|ann|2024-01-02|08:00:01|\n")
     log = import_file(store, "time_tracking", str(tmp_path / "swipes.txt"), "|")
-    assert_rows(log, [(1, "time_tracking", "loaded", 1, 1)])
+    assert_rows(log, [(1, "time_tracking", "loaded", 1, 1, None)])
     assert_rows(store.snapshot().school.time_tracking, [(7, "ann", date(2024, 1, 2), 28_801, None)])
 
 
@@ -169,3 +188,85 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
         for n in range(1, 301)
     ]
     assert_rows(lines, expected)
+
+
+@pytest.mark.parametrize("school", ["sample", "messy", "empty"])
+def test_refusals_name_their_files_and_lines(spark, folders, school):
+    expected = line_by_line.explain_deliveries(read_folder(folders[school]))
+    assert_rows(run_query(transfers.explain_refused_deliveries, spark, folders[school]), expected)
+
+
+def assert_task_files_load_one_by_one(spark, tmp_path, deliveries):
+    """Each delivery is a list of (title, parent)."""
+    lines = [
+        ROW["import_lines"](100 * number + line_no, number, "tasks.csv", ",", line_no, text)
+        for number, tasks in enumerate(deliveries)
+        for line_no, text in enumerate(["header", *(f"{t},{p},1" for t, p in tasks)], start=1)
+    ]
+    judged = judge_deliveries(dict.fromkeys(TABLES, ()) | {"import_lines": lines}, ["tasks"])
+    store = Store.create(spark, tmp_path)
+    imported = import_table_files(store, frame(spark, lines, "import_lines"), "tasks")
+    statuses = imported.table(IMPORT_LOG).select("delivery_id", "status")
+    assert_rows(statuses, [(number, status) for number, status, _ in judged])
+
+
+def test_long_chains_of_deliveries_take_few_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(settlement, "_next_links", passes := Mock(wraps=settlement._next_links))
+    refused = [[(f"a{n + 1}", f"a{n}")] for n in range(200)]
+    mended = [[("b0", "gone")], [("b0", "")], *([(f"b{n + 1}", f"b{n}")] for n in range(200))]
+    rivals = [[(f"c{n}", ""), (f"c{n + 1}", "")] for n in range(200)]
+    assert_task_files_load_one_by_one(spark, tmp_path, refused + mended + rivals)
+    assert passes.call_count == 2
+
+
+def test_tangled_deliveries_equal_one_by_one(spark, tmp_path):
+    random = Random(1)
+
+    def task(tangle):
+        parent = f"t{tangle}.{random.randrange(6)}" if random.random() < 0.6 else ""
+        return f"t{tangle}.{random.randrange(6)}", parent
+
+    deliveries = [[task(n % 60) for _ in range(random.randint(1, 2))] for n in range(600)]
+    assert_task_files_load_one_by_one(spark, tmp_path, deliveries)
+
+
+def test_one_tables_file_imports_with_the_write_rules(spark, tmp_path):
+    tables = {"peers": [("ann", DAY), ("bob", DAY)], "tasks": [("a", None, 9)]}
+    store = store_of(spark, tmp_path, **tables, checks=[(1, "ann", "a", DAY)])
+    files = {"p2p": "1,1,bob,Start,10:00:00\n2,1,bob,Success,10:30:00", "xp": "1,1,9\n2,1,10"}
+    for table, records in files.items():
+        (tmp_path / table).write_text(f"header\n{records}")
+        import_file(store, table, tmp_path / table, load=load_with_write_rules)
+    school = store.snapshot().school
+    assert_rows(school.transferred_points, [(1, "bob", "ann", 1)])
+    assert_rows(school.xp, [(1, 1, 9)])
+    assert_rows(store.table(REFUSED_AWARDS).select("id", "reason"), [(2, "xp_over_cap")])
+
+
+@pytest.mark.parametrize("school", ["sample", "empty"])
+def test_uploads_are_read_record_by_record(spark, folders, tmp_path, school):
+    lines = read_folder(folders[school])["upload_lines"]
+    records = line_by_line.read_records(line_by_line.join_lines(lines))
+    expected = [
+        (r.line.line_id, r.table, r.line.line_text.count("\n") + 1, r.reason or "ok", text)
+        for r in records
+        for text in [r.row and line_by_line.record_of(r.table, r.row, ";")]
+    ]
+    assert school == "empty" or any(count > 1 and text for _, _, count, _, text in expected)
+    result = run_query(transfers.import_multiline_records, spark, folders[school], store=tmp_path)
+    assert_rows(result, expected)
+    staged = Store(spark, tmp_path).snapshot()
+    peers = staged.table(uploads.staged_name("peers")).select("nickname", "birthday")
+    assert_rows(peers, [r.row for r in records if r.row and r.table == "peers"])
+    malformed = staged.table(uploads.MALFORMED_RECORDS).select("line_text", "reason")
+    assert_rows(malformed, [(r.line.line_text, r.reason) for r in records if r.reason])
+
+
+def test_records_span_slices_and_an_unclosed_quote_is_not_gathered(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_lines, "UNCLOSED_RECORD_BYTES", 20)
+    texts = ['odd "header', '"a', *["b"] * 40, 'c"', "d", '"never closed', *["e"] * 40]
+    lines = frame(spark, [(n, 1, "f", ",", n, t) for n, t in enumerate(texts, 1)], "upload_lines")
+    assert_rows(
+        join_quoted_lines(lines).select("line_no", "line_count", "line_text"),
+        [(1, 1, texts[0]), (2, 42, "\n".join(texts[1:43])), (44, 1, "d"), (45, 41, texts[44])],
+    )

@@ -16,6 +16,7 @@ from peerlake.models.visitors import forecast_campus_visitors
 from peerlake.plans import estimates
 from peerlake.plans.estimates import FIRST_FORECAST_DAY, TRAINING_CUTOFF
 from peerlake.plans.shared_sql import OUTCOMES_CTE
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, frame, read_folder, run_sql
 
 SCHOOLS = ["large", "sample", "messy", "empty"]
@@ -40,7 +41,7 @@ def scores(result):
 
 @pytest.mark.parametrize("folder", SCHOOLS, indirect=True)
 def test_check_failure_is_ranked_and_calibrated(spark, folder):
-    result = estimates.predict_check_failure(spark, folder)
+    result = run_query(estimates.predict_check_failure, spark, folder)
     sql = f"""WITH {OUTCOMES_CTE} SELECT id, failed FROM outcomes
               WHERE (succeeded OR failed) AND check_date >= '{TRAINING_CUTOFF}'"""
     assert_rows(result.select("check_id", "failed"), run_sql(folder, sql)[1])
@@ -62,7 +63,7 @@ def test_check_failure_ignores_the_verdicts_of_scored_checks(spark, folders):
 
 @pytest.mark.parametrize("folder", SCHOOLS, indirect=True)
 def test_dropout_is_ranked(spark, folder):
-    result = estimates.predict_dropout(spark, folder)
+    result = run_query(estimates.predict_dropout, spark, folder)
     sql = f"""
         SELECT peer, NOT bool_or(day BETWEEN 0 AND 59) FROM (
             SELECT peer, check_date - DATE '{TRAINING_CUTOFF}' AS day FROM checks UNION
@@ -90,7 +91,7 @@ def test_forecast_beats_the_recent_mean(spark, folder):
     sql = f"""SELECT visit_date - DATE '{FIRST_FORECAST_DAY}', count(DISTINCT peer)
               FROM time_tracking WHERE state = 1 GROUP BY ALL"""
     visitors = Counter(dict(run_sql(folder, sql)[1]))
-    rows = estimates.forecast_campus_visitors(spark, folder).collect()
+    rows = run_query(estimates.forecast_campus_visitors, spark, folder).collect()
     days = [((row.visit_date - FIRST_FORECAST_DAY).days, row.visitors) for row in rows]
     assert days == [(day, visitors[day]) for day in range(14)]
     assert all(isfinite(row.forecast) and row.forecast >= 0 for row in rows)
@@ -125,7 +126,7 @@ def test_suggestions_are_complete_and_beat_popularity(spark, folder):
     peers = {peer.nickname for peer in tables["peers"]}
     made, held_out = split_recommendations(tables)
     offered = defaultdict(list)
-    for row in sorted(estimates.learn_reviewer_suggestions(spark, folder).collect()):
+    for row in sorted(run_query(estimates.learn_reviewer_suggestions, spark, folder).collect()):
         offered[row.peer].append(row)
 
     assert offered.keys() == made.keys()

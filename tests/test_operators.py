@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peerlake.operators.batches import in_batches
 from peerlake.operators.hierarchy import ancestry, root_distances
-from peerlake.operators.joins import lookup
+from peerlake.operators.joins import join_many, lookup
 from peerlake.operators.ranking import top_ties
 from peerlake.operators.timeline import highest, in_hot_group, latest, look_back, lowest, total
 from peerlake.operators.voting import most_voted
@@ -99,23 +99,23 @@ def test_ancestry_stops_at_roots_cycles_and_gaps(links, chain):
     assert_rows(ancestry(links, start), [(node, steps) for steps, node in enumerate(chain)])
 
 
-@pytest.mark.parametrize("hub_ballots", [2, 100])
-def test_most_voted_equals_counting_every_vote(spark, monkeypatch, hub_ballots):
+@pytest.mark.parametrize("hub_ballots, collectors", [(2, 4), (100, 4), (1, 40)])
+def test_most_voted_equals_counting_every_vote(spark, monkeypatch, hub_ballots, collectors):
     monkeypatch.setattr("peerlake.operators.voting.HUB_BALLOTS", hub_ballots)
     monkeypatch.setattr("peerlake.operators.joins.MATCHES_PER_SHARD", 2)
     random = Random(0)
 
-    def weighted_pairs():
+    def weighted_pairs(sources):
         """Many tiny separate graphs, so that every shape of tie and self-vote turns up."""
         return [
-            (a, b, random.choice([1, 1, 2, 3]))
-            for first in range(0, 2_000, 4)
-            for a in range(first, first + 4)
+            (a, b, random.choice([1, 1, 1, 1, 2, 3]))
+            for first in range(0, 2_000, collectors)
+            for a in range(first, first + sources)
             for b in range(first, first + 4)
-            if random.random() < 0.45
+            if random.random() < 0.55
         ]
 
-    links, ballots = weighted_pairs(), weighted_pairs()
+    links, ballots = weighted_pairs(collectors), weighted_pairs(4)
     votes, best = Counter(), Counter()
     for collector, voter, trust in links:
         for _, candidate, weight in (ballot for ballot in ballots if ballot[0] == voter):
@@ -128,12 +128,20 @@ def test_most_voted_equals_counting_every_vote(spark, monkeypatch, hub_ballots):
     assert_rows(winners, [(*pair, n) for pair, n in votes.items() if 0 < n == best[pair[0]]])
 
 
-def test_most_voted_does_not_multiply_out_a_hub(spark):
-    others = spark.range(1, 200_001)
-    links = others.selectExpr("id AS collector", "0L AS voter", "1L AS trust")
-    ballots = others.selectExpr("0L AS voter", "id AS candidate", "greatest(4 - id, 1) AS weight")
+@pytest.mark.parametrize("hubs, others", [(1, 200_000), (2, 100_000), (3, 100_000)])
+def test_most_voted_does_not_multiply_out_hubs(spark, hubs, others):
+    pairs = spark.range(1, others + 1).selectExpr("id", f"explode(sequence(1L, {hubs})) AS voter")
+    links = pairs.selectExpr("id AS collector", "voter", "1L AS trust")
+    ballots = pairs.selectExpr("voter", "id AS candidate", "greatest(4 - id, 1) AS weight")
     winners = most_voted(links, ballots).groupBy("candidate", "votes").count()
-    assert_rows(winners, [(1, 3, 199_999), (2, 2, 1)])
+    assert_rows(winners, [(1, 3 * hubs, others - 1), (2, 2 * hubs, 1)])
+
+
+def test_the_product_of_one_key_is_spread_over_all_tasks(spark):
+    rows, matches = (spark.range(10_000).selectExpr("id < 0 AS key", f"id AS {n}") for n in "ab")
+    tasks = join_many(rows, matches, ["key"]).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in tasks.collect()]
+    assert sum(counts) == 10_000**2 and len(counts) == 4 and max(counts) < 0.4 * sum(counts)
 
 
 def test_batches_cover_all_rows_in_order(spark):

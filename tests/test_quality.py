@@ -12,6 +12,7 @@ from peerlake.functions.csv_fields import field_text, split_line
 from peerlake.plans import quality
 from peerlake.quality.constraints import audit_constraints
 from tests.support.line_by_line import keys_of, read_records, split_fields
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, frame, read_folder, school_of
 
 
@@ -58,7 +59,7 @@ def test_findings_equal_reading_line_by_line(spark, folders, school, model):
     tables = read_folder(folders[school])
     expected = model(read_records(tables["import_lines"]), keys_of(tables))
     assert expected or school == "empty"
-    assert_rows(getattr(quality, model.__name__)(spark, folders[school]), expected)
+    assert_rows(run_query(getattr(quality, model.__name__), spark, folders[school]), expected)
 
 
 def test_every_short_line_and_some_very_long_ones_split_like_a_state_machine(spark):

@@ -4,6 +4,7 @@ import pytest
 
 from peerlake.plans.catalog import QUERIES
 from tests.support.definitions import definition_of
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, run_sql
 
 ORDERED_SCANS = [
@@ -18,7 +19,7 @@ ORDERED_SCANS = [
 
 def compare(spark, folder, name):
     columns, rows = run_sql(folder, definition_of(name))
-    result = QUERIES[name](spark, folder)
+    result = run_query(QUERIES[name], spark, folder)
     assert result.columns == columns
     assert_rows(result, rows)
     plan = result._jdf.queryExecution().executedPlan().toString()

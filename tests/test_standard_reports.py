@@ -8,6 +8,7 @@ from peerlake import School, Store
 from peerlake.jobs import publishing
 from peerlake.plans.defaults import YEAR_END
 from peerlake.reports import sql_api
+from peerlake.reports.social import recommended_reviewers
 from peerlake.reports.standard import standard_reports
 from tests.support.definitions import definition_of
 from tests.support.tables import assert_rows, run_sql
@@ -37,6 +38,19 @@ def test_every_report_can_be_called_from_sql(spark, folders):
     assert spark.sql("SELECT * FROM frequent_leavers(1, 30)").isEmpty()
 
 
+def test_a_statement_sets_up_only_what_it_names_and_finishers_are_sorted(spark, folders):
+    opened, whole = set(), School.read(spark, folders["sample"])
+    school = School(spark, lambda name: opened.add(name) or whole.table(name))
+    finishers = sql_api.run(school, "SELECT * FROM Block_Finishers('K')").collect()
+    assert opened == {"tasks", "checks", "p2p", "verter"}
+    assert len(finishers) > 5 and finishers == sorted(finishers, key=lambda row: row[::-1])
+
+
+def test_recommended_reviewers_are_sorted(spark, folders):
+    rows = recommended_reviewers(School.read(spark, folders["sample"])).collect()
+    assert rows == sorted(rows)
+
+
 def test_publishing_resumes_with_only_the_missing_reports(spark, folders, tmp_path, monkeypatch):
     source = Store.create(spark, tmp_path / "school", folders["messy"]).snapshot()
     target = Store(spark, tmp_path / "reports")

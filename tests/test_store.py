@@ -1,15 +1,18 @@
 """A store's commits are atomic, and intermediate tables stay in the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlake import Store, open_school
+from peerlake.operators.batches import range_of
 from peerlake.sources.files import CommitLog, ConcurrentWriteError
 from peerlake.sources.scratch import materialize, scratch_path, temporary_tables
-from peerlake.sources.store import Append, Replace, Upsert
-from tests.support.tables import assert_rows, frame, settings, store_of
+from peerlake.sources.store import PARTS_PER_FOLD, Append, Replace, Upsert
+from tests.support.tables import assert_rows, executed_plan, frame, settings, store_of
 
 
 def friends(spark, *rows):
@@ -35,6 +38,34 @@ def test_appends_upserts_and_compaction_keep_the_newest_rows(spark, tmp_path):
     assert open_school(spark, tmp_path / "source").friends.count() == 2
 
 
+def test_parts_stay_few_and_a_batch_reads_only_its_own_range(spark, tmp_path):
+    current = store_of(spark, tmp_path, friends=[(0, "a", "b"), (99, "a", "b")]).snapshot()
+    expected = {99: "b"}
+    for batch in range(30):
+        changed = dict.fromkeys([batch % 4, 100 + batch], str(batch))
+        rows = friends(spark, *[(id_, "a", peer) for id_, peer in changed.items()])
+        current, expected = current.commit({"friends": Upsert(rows, ["id"])}), expected | changed
+        assert len(current.tables["friends"].parts) <= PARTS_PER_FOLD + 2
+    assert_rows(current.table("friends").select("id", "peer2"), expected.items())
+
+    touched = current.touched_by("friends", friends(spark, (1, "", ""), (3, "", "")), ["id"])
+    assert_rows(touched, [(1, "a", "29"), (3, "a", "27")])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        plan = executed_plan(touched.select("*"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(id,1), LessThanOrEqual(id,3)" in s for s in scans)
+
+
+def test_swipes_are_laid_out_by_date(spark, tmp_path):
+    swipes = [(n, "ann", date(2024, 1 + n % 12, 1), 0, 1) for n in range(600)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        added = Append(frame(spark, swipes, "time_tracking"))
+        table = Store.create(spark, tmp_path).snapshot().commit({"time_tracking": added})
+    spans = table.table("time_tracking").groupBy(F.input_file_name()).agg(range_of("visit_date"))
+    ends = [end for _, span in sorted(spans.collect()) for end in span]
+    assert len(ends) > 4 and ends == sorted(ends)
+
+
 def test_a_copy_of_a_store_has_the_ten_tables_and_nothing_else(spark, tmp_path):
     rows = Append(friends(spark, (1, "a", "b")))
     origin = Store.create(spark, tmp_path / "origin")

@@ -15,6 +15,7 @@ from peerlake.streaming.inbox import read_inbox
 from tests.support.line_by_line import keys_of, read_records
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import Desk
+from tests.support.results import run_query
 from tests.support.tables import assert_rows, assert_school, drop_file, frame, read_folder, store_of
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -57,7 +58,7 @@ def test_backfilled_requests_equal_one_by_one(spark, folders):
     tables = read_folder(folders["sample"])
     log = Desk(tables).take_all(tables["requests"])
     expected = [(request.seq, *rest) for request, *rest in log]
-    assert_rows(incremental.stream_requests(spark, folders["sample"]), expected)
+    assert_rows(run_query(incremental.stream_requests, spark, folders["sample"]), expected)
 
 
 def test_backfilled_badge_lines_equal_line_by_line(spark, folders):
@@ -67,12 +68,12 @@ def test_backfilled_badge_lines_equal_line_by_line(spark, folders):
         if not record.fault and record.parents["peer"] in keys and record.key not in keys:
             keys.add(record.key)
             expected.append((record.row.id, record.line.line_id, *record.row[1:]))
-    assert_rows(incremental.stream_badge_files(spark, folders["messy"]), expected)
+    assert_rows(run_query(incremental.stream_badge_files, spark, folders["messy"]), expected)
 
 
 @pytest.mark.parametrize("query", [incremental.stream_requests, incremental.stream_badge_files])
 def test_an_empty_feed_gives_an_empty_result(spark, folders, query):
-    assert query(spark, folders["empty"]).isEmpty()
+    assert run_query(query, spark, folders["empty"]).isEmpty()
 
 
 def test_a_quarantined_badge_line_leaves_its_id_free(spark, tmp_path, feed):

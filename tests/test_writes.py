@@ -1,13 +1,17 @@
 """The set-based write path equals calling the rules one request at a time."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, time
 
 import pytest
 
 from peerlake import Store
+from peerlake.jobs.ledger_repair import LEDGER_REPAIRS, repair_ledger
 from peerlake.plans import writes
+from peerlake.quality.audits import audit_ledger
 from peerlake.sources.store import Snapshot
 from peerlake.sources.tables import read_table
+from peerlake.writes import calls
 from peerlake.writes.gradings import GradingTarget
 from peerlake.writes.requests import (
     REJECTED_REQUESTS,
@@ -17,6 +21,7 @@ from peerlake.writes.requests import (
 )
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import Desk
+from tests.support.results import run_query
 from tests.support.tables import (
     assert_rows,
     assert_school,
@@ -112,7 +117,7 @@ def test_one_kind_of_request(spark, folders, school, query, kind, latest_pass):
     tables = read_folder(folders[school])
     log = Desk(tables, latest_pass).take_all(r for r in tables["requests"] if r.kind == kind)
     expected = [(request.seq, outcome, check_id) for request, outcome, check_id, _ in log]
-    assert_rows(query(spark, folders[school]), expected)
+    assert_rows(run_query(query, spark, folders[school]), expected)
 
 
 @pytest.mark.parametrize("school", ["messy", "empty"])
@@ -128,7 +133,7 @@ def test_merged_ledger(spark, folders, school):
         return "unchanged" if row == before[row.id] else "updated"
 
     expected = [(*row, merge_result(row)) for row in desk.tables["transferred_points"]]
-    assert_rows(writes.apply_point_transfers(spark, folders[school]), expected)
+    assert_rows(run_query(writes.apply_point_transfers, spark, folders[school]), expected)
 
 
 def test_a_stop_changes_nothing_and_a_repeat_applies_nothing_twice(spark, tmp_path, monkeypatch):
@@ -150,3 +155,59 @@ def test_strict_run_raises_and_commits_nothing(spark, tmp_path):
     with pytest.raises(RequestRejectedError, match="request 1: xp_over_cap"):
         apply_requests(store, requests_of(spark, [award(1, 100), award(1, 101)]), strict=True)
     assert store.table("xp").isEmpty()
+
+
+@pytest.mark.parametrize("school", ["sample", "empty"])
+def test_calls_are_numbered_and_dated_by_the_store(spark, folders, school):
+    tables, days = read_folder(folders[school]), (date(2025, 1, 15), date(2025, 1, 31))
+    arrivals = sorted(tables["requests"], key=lambda r: (r.request_date > days[0], r.seq))
+    desk = Desk(tables)
+    log = desk.take_all(
+        request._replace(seq=number, request_date=days[request.request_date > days[0]])
+        for number, request in enumerate(arrivals, start=1)
+    )
+    expected = [
+        (call.seq, call.kind, outcome, check_id, check_id and desk.checks[check_id].check_date)
+        for call, outcome, check_id, _ in log
+    ]
+    assert_rows(run_query(writes.submit_calls, spark, folders[school]), expected)
+
+
+def test_plain_calls_and_a_feed_share_a_store_but_not_their_numbers(spark, tmp_path):
+    store = store_of(spark, tmp_path, **TINY)
+    answers = [
+        calls.record_review(store, "ann", "bob", "K1_a", "Start", time(0, 1)),
+        calls.record_grading(store, "ann", "K1_a", "Start", time(0, 2)),
+        calls.award_xp(store, 1, 5),
+    ]
+    assert [(answer.call_no, answer.outcome) for answer in answers] == [
+        (1, "accepted"),
+        (2, "review_not_passed"),
+        (3, "check_not_successful"),
+    ]
+    school = apply_requests(store, requests_of(spark, [review("Success"), award(1, 5)])).school
+    assert_rows(school.p2p, [(1, 1, "bob", "Start", 60), (2, 1, "bob", "Success", 60)])
+    assert_rows(school.xp, [(1, 1, 5)])
+    assert abs(school.checks.first().check_date - date.today()).days <= 1
+
+
+@pytest.mark.parametrize("school", ["sample", "messy", "empty"])
+def test_a_repaired_ledger_passes_its_audit(spark, folders, tmp_path, school):
+    tables = read_folder(folders[school])
+    payers = {check.id: check.peer for check in tables["checks"]}
+    starts = [e for e in sorted(tables["p2p"]) if e.state == "Start" and e.check_id in payers]
+    due = Counter((event.checking_peer, payers[event.check_id]) for event in starts)
+    expected = []
+    for row in sorted(tables["transferred_points"]):
+        amount = due.pop(row[1:3], None)
+        action = {None: "deleted", row.points_amount: "unchanged"}.get(amount, "updated")
+        expected.append((*row, amount, action))
+    for id_, (pair, amount) in enumerate(due.items(), start=expected[-1][0] + 1 if expected else 1):
+        expected.append((id_, *pair, None, amount, "inserted"))
+
+    assert_rows(run_query(writes.repair_ledger, spark, folders[school], store=tmp_path), expected)
+    repaired = Store(spark, tmp_path)
+    assert audit_ledger(repaired.snapshot().school).isEmpty()
+    repair_ledger(repaired)
+    changes = [(*row, 2) for row in expected if row[-1] != "unchanged"]
+    assert_rows(repaired.table(LEDGER_REPAIRS), changes)
