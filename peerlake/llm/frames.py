@@ -34,7 +34,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select(*[column(c) for c in rows.columns if c.lower() not in replaced], fields)
 
 
-def unwrap(rows: DataFrame, record: str, **added: Column) -> DataFrame:
+def unwrap(rows: DataFrame, record: str, /, **added: Column) -> DataFrame:
     """The fields of the struct `record`, with `added` in place of those of the same names.
 
     Operators carry their input as one struct, so that its columns can't clash with their own.
