@@ -78,12 +78,13 @@ def unlocked_tasks(school: School) -> DataFrame:
         )
     )
     passed = lookup(tried.where("passed_date IS NOT NULL"), roster(school), "peer", "inner")
-    # Everybody counts as having passed the missing parent of a root.
-    behind = passed.selectExpr(
-        "peer", "task AS passed_task", "passed_date AS unlocked_date"
-    ).unionByName(roster(school), allowMissingColumns=True)
+    behind = passed.selectExpr("peer", "task AS parent_task", "passed_date AS unlocked_date")
+    # Every peer gets every root, so the list of roots is no larger than one peer's result.
+    roots = _tasks(school).where("parent_task IS NULL").agg(F.collect_list("task")).scalar()
+    at_roots = roster(school).select("peer", F.explode(roots).alias("task"))
     return (
-        behind.join(_tasks(school), F.col("passed_task").eqNullSafe(F.col("parent_task")))
+        lookup(behind, _tasks(school), "parent_task", "inner")
+        .unionByName(at_roots, allowMissingColumns=True)
         .join(tried, ["peer", "task"], "left")
         .where("passed_date IS NULL")
         .select("peer", "task", "unlocked_date", F.zeroifnull("attempts").alias("attempts"))

@@ -166,7 +166,7 @@ class Snapshot:
         """The rows of a table, if it exists, whose `key` is in `batch`, which is read repeatedly.
 
         The range of the key's first column goes into the scan, and only the rows that match are
-        merged across parts.
+        merged across parts. So a row's `key` must be the same in all its versions.
         """
         if name not in self.tables:
             return batch.limit(0)

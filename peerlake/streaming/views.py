@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peerlake.functions.states import is_start
+from peerlake.operators.batches import range_of, within
 from peerlake.operators.totals import updated_totals
 from peerlake.reports.outcomes import outcomes_of_events
 from peerlake.reports.points import review_payments
 from peerlake.reports.presence import campus_presence
 from peerlake.reports.progress import daily_leaders, daily_task_counts
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import materialize, materialize_with
 from peerlake.sources.store import Change, Snapshot, Store, Upsert
 from peerlake.streaming.sink import stream_into_store
 from peerlake.writes.ledger import PAIR
@@ -77,11 +79,12 @@ def stream_ledger(store: Store, p2p: DataFrame, interval: str | None = None) ->
     measures = {"points_amount": F.sum, "last_check_date": F.max}
 
     def changes_of(current: Snapshot, events: DataFrame) -> dict[str, Change]:
+        starts, ids = materialize_with(events.where(is_start()), range_of("check_id"), store.spark)
+        checks = current.school.checks.where(within("id", ids))
         payments = materialize(
-            review_payments(current.school.with_tables(p2p=events))
+            review_payments(current.school.with_tables(p2p=starts, checks=checks))
             .groupBy(PAIR)
-            .agg(F.count("*").alias("points_amount"), F.max("check_date").alias("last_check_date")),
-            spark=store.spark,
+            .agg(F.count("*").alias("points_amount"), F.max("check_date").alias("last_check_date"))
         )
         ledger = current.touched_by(LIVE_LEDGER, payments, PAIR)
         return {LIVE_LEDGER: Upsert(updated_totals(ledger, payments, PAIR, measures), PAIR)}

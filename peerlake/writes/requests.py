@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start
 from peerlake.schema import TABLES
-from peerlake.school import School
 from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Append, Change, Snapshot, Store
 from peerlake.sources.tables import empty_table
@@ -28,7 +27,7 @@ from peerlake.writes.batch import (
 )
 from peerlake.writes.gradings import GradingTarget, judge_gradings
 from peerlake.writes.history import EVENT_DDL, History, stage_events
-from peerlake.writes.ledger import pay_points
+from peerlake.writes.ledger import PAIR, pay_points
 from peerlake.writes.reviews import judge_reviews
 
 REQUEST_LOG = "request_log"
@@ -93,7 +92,7 @@ def judge_requests(
         changes[table.name] = Append(_added_rows(rows).select(table.columns))
     if REVIEW in judged:
         starts = _added_rows(judged[REVIEW]).where(is_start())
-        changes |= _effects_of_starts(current.school, starts, highest_ids, batch.is_large)
+        changes |= _effects_of_starts(current, starts, highest_ids, batch.is_large)
     return changes, _log(batch, judged)
 
 
@@ -160,19 +159,20 @@ def _added_rows(judged: DataFrame) -> DataFrame:
 
 
 def _effects_of_starts(
-    school: School, starts: DataFrame, highest_ids: Mapping[str, int], split: bool
+    current: Snapshot, starts: DataFrame, highest_ids: Mapping[str, int], split: bool
 ) -> dict[str, Change]:
     """Each accepted Start makes a check and pays its reviewer a point."""
     payments = starts.withColumnRenamed("peer", "checked_peer")
+    ledger = current.touched_by("transferred_points", payments, PAIR)
     strays = (
-        stage_events(school.p2p, school.verter)
+        stage_events(current.school.p2p, current.school.verter)
         .where(F.col("check_id") > highest_ids["checks"])
         .join(starts, "check_id", "left_semi")
     )
     return {
         "checks": Append(starts.selectExpr("check_id AS id", "peer", "task", "check_date")),
         "transferred_points": pay_points(
-            school.transferred_points, payments, highest_ids["transferred_points"], split
+            ledger, payments, highest_ids["transferred_points"], split
         ),
         STRAY_EVENTS: Append(strays.select("is_review", "id")),
     }
