@@ -5,7 +5,7 @@ that is read carries the size and SHA-1 of its payload so far.
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
@@ -34,8 +34,15 @@ FILE_BYTES = 1 << 30
 
 _BATCH_BYTES = 8 << 20
 _ROW_OVERHEAD = 500
+_MANIFEST = "file string, n_records bigint, n_bytes bigint"
 _ID_PREFIX = "urn:x-page:"
-_CHUNK_TYPES = {"chunk_no": "int64", "is_last": "bool", "data": "binary", "bytes_so_far": "int64"}
+_CHUNK_TYPES = {
+    "chunk_no": "int64",
+    "is_last": "bool",
+    "head": "binary",
+    "data": "binary",
+    "bytes_so_far": "int64",
+}
 _CHUNKS = pa.schema([(name, _CHUNK_TYPES.get(name, "string")) for name in Chunk._fields])
 
 
@@ -57,27 +64,23 @@ def write_archive(
     url are percent-encoded. A page with a null id is always a response. Repeated rows are each
     written, under one record id. No rows give an empty archive. Other columns are ignored.
     """
-    target = folder_uri(pages.sparkSession, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = groupby(_rows_of(batches), key=itemgetter(0))
-        for first in records:
-            name = new_file_name(".warc.gz")
-            with create_file(target, name) as file:
-                for count, (_, chunks) in enumerate(chain([first], records), start=1):
-                    _, record_id, url, sha1, size, refers_to, _, data = next(chunks)
-                    head = record_head(record_id, url, date, bytes.fromhex(sha1), size, refers_to)
-                    write_record(file, head, chain([data], map(itemgetter(-1), chunks)))
-                    if file.tell() >= file_bytes:
-                        break
-                written = {"file": [name], "n_records": [count], "n_bytes": [file.tell()]}
-            yield pa.record_batch(written)
+    def head_of(record_id: str, url: str, sha1: str, size: int, refers_to: str | None) -> bytes:
+        return record_head(record_id, url, date, bytes.fromhex(sha1), size, refers_to)
 
     chunks = _chunk_rows(_records(pages, revisit_from), chunk_bytes)
-    write_manifest(
-        chunks.mapInArrow(write_files, "file string, n_records bigint, n_bytes bigint"), folder
-    )
+    _write_files(chunks, head_of, folder, file_bytes)
+
+
+def write_chunks(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the whole records in a chunk table, in any order, to a new archive, byte for byte.
+
+    So records of any size can be filtered or merged into new files. Each record id is written once.
+    """
+    rows = chunks.select("record_id", "head", "chunk_no", "data")
+    in_order = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+    _write_files(in_order, bytes, folder, file_bytes)
 
 
 def read_archive(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -126,6 +129,29 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, rf"^{_ID_PREFIX}(-?\d+):", 1).try_cast("bigint")
 
 
+def _write_files(
+    chunks: DataFrame, head_of: Callable[..., bytes], folder: str, file_bytes: int
+) -> None:
+    """Stream rows of (record, *what `head_of` takes, chunk_no, data), in order, into files."""
+    target = folder_uri(chunks.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (next(copies) for _, copies in groupby(_rows_of(batches), key=itemgetter(0, -2)))
+        records = groupby(rows, key=itemgetter(0))
+        for first in records:
+            name = new_file_name(".warc.gz")
+            with create_file(target, name) as file:
+                for count, (_, own) in enumerate(chain([first], records), start=1):
+                    _, *fields, _, data = next(own)
+                    write_record(file, head_of(*fields), chain([data], map(itemgetter(-1), own)))
+                    if file.tell() >= file_bytes:
+                        break
+                written = {"file": [name], "n_records": [count], "n_bytes": [file.tell()]}
+            yield pa.record_batch(written)
+
+    write_manifest(chunks.mapInArrow(write, _MANIFEST), folder)
+
+
 def _records(pages: DataFrame, revisit_from: int) -> DataFrame:
     payload = F.coalesce(column("html"), F.lit("")).cast("binary")
     sized = pages.select(

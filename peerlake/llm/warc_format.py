@@ -20,7 +20,10 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
 class Chunk(NamedTuple):
-    """A stretch of one record's payload. Size and digest cover the payload up to its end."""
+    """A stretch of one record's payload. Size and digest cover the payload up to its end.
+
+    A record's first chunk also has its `head`: the WARC and HTTP headers, byte for byte.
+    """
 
     record_id: str
     record_type: str
@@ -28,6 +31,7 @@ class Chunk(NamedTuple):
     refers_to: str | None
     chunk_no: int
     is_last: bool
+    head: bytes | None
     data: bytes
     bytes_so_far: int
     digest_so_far: str
@@ -78,7 +82,8 @@ def read_records(file: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     stream = gzip.GzipFile(fileobj=file, mode="rb") if compressed else file
     while version := stream.readline(_MOST_HEADER_BYTES):
         if version.startswith(b"WARC/"):
-            yield from _chunks_of(stream, _read_fields(stream), chunk_bytes)
+            head = version + _read_headers(stream, _MOST_HEADER_BYTES)
+            yield from _chunks_of(stream, head, chunk_bytes)
         elif version.strip():
             raise DamagedArchiveError(f"a record starts with {version[:40]!r}")
 
@@ -88,7 +93,7 @@ def _header_block(first_line: str, fields: Mapping[str, object]) -> bytes:
     return f"{first_line}\r\n{''.join(lines)}\r\n".encode()
 
 
-def _header_lines(stream: BinaryIO, limit: int) -> list[bytes]:
+def _read_headers(stream: BinaryIO, limit: int) -> bytes:
     """The lines up to and including the first blank one, within `limit` bytes."""
     lines = []
     while limit and (line := stream.readline(limit)):
@@ -96,16 +101,17 @@ def _header_lines(stream: BinaryIO, limit: int) -> list[bytes]:
         limit -= len(line)
         if line in (b"\r\n", b"\n"):
             break
-    return lines
+    return b"".join(lines)
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
-    block = b"".join(_header_lines(stream, _MOST_HEADER_BYTES)).decode(errors="replace")
+def _fields_of(head: bytes) -> dict[str, str]:
+    block = head.decode(errors="replace")
     lines = (line.partition(":") for line in re.sub(r"\r?\n[ \t]+", " ", block).split("\n"))
     return {name.lower(): value.strip(" \t\r") for name, _, value in lines}
 
 
-def _chunks_of(stream: BinaryIO, fields: Mapping[str, str], chunk_bytes: int) -> Iterator[Chunk]:
+def _chunks_of(stream: BinaryIO, head: bytes, chunk_bytes: int) -> Iterator[Chunk]:
+    fields = _fields_of(head)
     record_id, kind = fields.get("warc-record-id", "").strip("<>"), fields.get("warc-type")
     url = fields.get("warc-target-uri")
     refers_to = fields.get("warc-refers-to", "").strip("<>") or None
@@ -113,7 +119,8 @@ def _chunks_of(stream: BinaryIO, fields: Mapping[str, str], chunk_bytes: int) ->
         raise DamagedArchiveError(f"record {record_id} has no length")
     size = int(fields["content-length"])
     if fields.get("content-type", "").startswith("application/http"):
-        size -= sum(map(len, _header_lines(stream, min(size, _MOST_HEADER_BYTES))))
+        http = _read_headers(stream, min(size, _MOST_HEADER_BYTES))
+        head, size = head + http, size - len(http)
     running = hashlib.sha1()
     for number, start in enumerate(range(0, max(size, 1), chunk_bytes)):
         stop = min(start + chunk_bytes, size)
@@ -122,7 +129,8 @@ def _chunks_of(stream: BinaryIO, fields: Mapping[str, str], chunk_bytes: int) ->
             raise DamagedArchiveError(f"record {record_id} breaks off")
         running.update(data)
         digest = base32(running.digest())
-        yield Chunk(record_id, kind, url, refers_to, number, stop == size, data, stop, digest)
+        yield Chunk(record_id, kind, url, refers_to, number, stop == size, head, data, stop, digest)
+        head = None
     algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
     is_whole = kind != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}
     if is_whole and algorithm == "SHA1" and declared not in (digest, running.hexdigest().upper()):

@@ -81,6 +81,15 @@ def test_a_foreign_archive_is_read():
     ]
 
 
+def test_a_chunk_table_is_written_back_byte_for_byte(spark, tmp_path):
+    (tmp_path / "foreign.warc").write_bytes(FOREIGN)
+    twice = frame(spark, [((tmp_path / "foreign.warc").as_uri(),)] * 2, "uri string")
+    responses = warc.read_chunks(twice, chunk_bytes=1).where("record_type = 'response'")
+    warc.write_chunks(responses, str(tmp_path / "copy"))
+    (written,) = tmp_path.glob("copy/*.warc.gz")
+    assert gzip.decompress(written.read_bytes()) == FOREIGN[FOREIGN.rindex(b"WARC/1.0") :]
+
+
 # Deliberately damaged: cut short, changed, and not an archive at all.
 @pytest.mark.parametrize("damaged", [FOREIGN[:-6], FOREIGN.replace(b"body", b"b0dy"), b"text\n"])
 def test_damage_is_reported(damaged):
