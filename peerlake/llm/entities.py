@@ -74,7 +74,7 @@ _NAME_WORD = f"(?!{_TITLE}){_CAPITALISED}"
 # A title and up to three capitalised words, or a known given name and one or two more. The
 # lookahead spares nearly every word the long list of alternatives.
 _PERSON = (
-    r"(?=[\p{Lu}г]\p{Ll}++\.? \p{Lu})"
+    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
     f"(?:(?:{_TITLE}){{1,3}}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
     f"|(?:{_FEMALE}|{_MALE})(?: {_NAME_WORD}){{1,2}})"
 )

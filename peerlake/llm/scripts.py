@@ -69,6 +69,6 @@ LETTERS = {
 }
 
 # Forms of address, by the gender that they show.
-FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Doña госпожа"
-MALE_TITLES = "Mr Sir Herr Monsieur Sr Señor господин"
+FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Doña"
+MALE_TITLES = "Mr Sir Herr Monsieur Sr Señor"
 NEUTRAL_TITLES = "Dr Prof Mx"

@@ -81,7 +81,9 @@ def assert_scores(result, expected):
     def in_order(rows):
         return sorted(map(tuple, rows), key=lambda row: str(row[:3]))
 
-    assert in_order(result.collect()) == [pytest.approx(row, 1e-8) for row in in_order(expected)]
+    for found, wanted in zip(in_order(result.collect()), in_order(expected), strict=True):
+        assert found[:-2] == wanted[:-2]
+        assert found[-2:] == pytest.approx(wanted[-2:], rel=1e-8)
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
