@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peerlake.llm import decontamination, near_duplicates, packing, quality, surrogates
 from peerlake.llm.frames import unwrap
 from peerlake.llm.queries import corpus_table, surrogate_secret
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import scratch_path, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads the Parquet table that the one before wrote."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
