@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -24,6 +25,7 @@ from peerlake.llm.ngram_blocks import (
     COUNTED,
     MOST_DISCOUNTED,
     SCORES,
+    WEIGHTS,
     Block,
     Layout,
     add_weights,
@@ -34,7 +36,7 @@ from peerlake.llm.ngram_blocks import (
     make_blocks,
     weigh_part,
 )
-from peerlake.llm.parcels import PARCELS
+from peerlake.llm.parcels import PARCELS, relay
 from peerlake.sources import files
 from peerlake.sources.scratch import materialize, materialize_with
 
@@ -45,6 +47,16 @@ NGRAMS_PER_PART = 1_000_000
 _SUMMARY = "model.json"
 
 
+class _Blocks(NamedTuple):
+    """A corpus in blocks, with its tokens, its words counted once per block and training tokens."""
+
+    rows: DataFrame
+    count: int
+    tokens: int
+    words: int
+    learned: int
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """The counts of each order from 1, and the backoff weights of all but the highest."""
@@ -59,12 +71,12 @@ class KatzModel:
     def score(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """The scores of other texts, with the columns that `train_and_score` returns."""
         with short_lived_shuffles(docs.sparkSession):
-            blocks, _ = _blocks(docs, doc_id, text, F.lit(False), BLOCK_BYTES)
+            blocks = _blocks(docs, doc_id, text, F.lit(False), BLOCK_BYTES)
             answers = []
             for order, (table, layout) in enumerate(zip(self.counts, self.layouts), start=1):
                 questions = _questions(blocks, answers, self.layouts[:order], self.train_tokens)
-                found = _beside(questions, "target", table, partial(look_up_part, layout=layout))
-                answers.append(materialize(found))
+                look_up = partial(look_up_part, layout=layout, blocks=blocks.count)
+                answers.append(materialize(_beside(questions, "target", table, look_up)))
         return self._evaluate(blocks, answers)
 
     def save(self, folder: str) -> None:
@@ -86,9 +98,10 @@ class KatzModel:
         counts, weights = tables("counts", len(layouts)), tables("weights", len(layouts) - 1)
         return cls(counts, weights, [Layout(*layout) for layout in layouts], *totals)
 
-    def _evaluate(self, blocks: DataFrame, answers: Sequence[DataFrame]) -> DataFrame:
+    def _evaluate(self, blocks: _Blocks, answers: Sequence[DataFrame]) -> DataFrame:
+        weigh = partial(add_weights, blocks=blocks.count)
         weighted = [
-            _beside(of_order, "source", weights, partial(add_weights, layout=layout))
+            _beside(of_order, "source", weights, partial(weigh, layout=layout))
             for of_order, weights, layout in zip(answers, self.weights, self.layouts)
         ]
         layouts, total = self.layouts, self.train_tokens
@@ -125,29 +138,27 @@ def train_and_score(
     if order < 1:
         raise ValueError("the order must be at least 1")
     with short_lived_shuffles(docs.sparkSession):
-        blocks, sizes = _blocks(docs, doc_id, text, learn_from, block_bytes)
+        blocks = _blocks(docs, doc_id, text, learn_from, block_bytes)
         layouts, counts, answers, summaries = [], [], [], []
         for n in range(1, order + 1):
             if layouts:
                 id_bound = (summaries[-1].largest + 1) * layouts[-1].parts
-                layout = Layout(parts_for(sizes.tokens, part_size), id_bound)
+                layout = Layout(parts_for(blocks.tokens, part_size), id_bound)
             else:
-                layout = Layout(parts_for(sizes.words, part_size))
-            questions = _questions(blocks, answers, [*layouts, layout], sizes.learned)
-            counted, summary = _count(questions, layout, with_ids=n < order)
+                layout = Layout(parts_for(blocks.words, part_size))
+            questions = _questions(blocks, answers, [*layouts, layout], blocks.learned)
+            counted, summary = _count(questions, layout, blocks.count, with_ids=n < order)
             layouts.append(layout._replace(discounts=good_turing(summary.count_of_counts)))
             counts.append(counted.where("target IS NULL").select("source", "data"))
             answers.append(counted.where("target IS NOT NULL").select("source", "target", "data"))
             summaries.append(summary)
         weights = [_weights(counts[n], layouts[n], layouts[n - 1]) for n in range(1, order)]
-    unknown = _given_up(summaries[0], layouts[0]) / sizes.learned if sizes.learned else 1.0
-    model = KatzModel(counts, weights, layouts, sizes.learned, summaries[0].size, unknown)
+    unknown = _given_up(summaries[0], layouts[0]) / blocks.learned if blocks.learned else 1.0
+    model = KatzModel(counts, weights, layouts, blocks.learned, summaries[0].size, unknown)
     return model, model._evaluate(blocks, answers)
 
 
-def _blocks(
-    docs: DataFrame, doc_id: str, text: str, learn: Column, block_bytes: int
-) -> tuple[DataFrame, Row]:
+def _blocks(docs: DataFrame, doc_id: str, text: str, learn: Column, block_bytes: int) -> _Blocks:
     texts = docs.select(
         column(doc_id).cast("bigint").alias("doc_id"),
         column(text).alias("text"),
@@ -155,24 +166,27 @@ def _blocks(
     )
     blocks = texts.mapInArrow(lambda batches: make_blocks(batches, block_bytes), BLOCKS)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    sizes = [F.zeroifnull(F.sum(f"n_{of}")).alias(of) for of in ("tokens", "words", "learned")]
-    return materialize_with(numbered, F.struct(*sizes))
+    sizes = [F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_words", "n_learned")]
+    rows, totals = materialize_with(numbered, F.array(F.count("*"), *sizes))
+    return _Blocks(rows, *totals)
 
 
 def _questions(
-    blocks: DataFrame, answers: Sequence[DataFrame], layouts: Sequence[Layout], total: int
+    blocks: _Blocks, answers: Sequence[DataFrame], layouts: Sequence[Layout], total: int
 ) -> DataFrame:
     def ask(row: pa.Table, answered: pa.Table | None = None) -> pa.Table:
         return Block(row, answered, layouts, total).questions()
 
-    blocks = blocks.drop("doc_ids")
-    return _per_block(blocks, answers, ask, PARCELS) if answers else _per_row(blocks, ask)
+    sent = _per_block(blocks, answers, ask, PARCELS) if answers else _per_row(blocks.rows, ask)
+    return relay(sent, layouts[-1].parts)
 
 
-def _count(questions: DataFrame, layout: Layout, with_ids: bool) -> tuple[DataFrame, Row]:
+def _count(
+    questions: DataFrame, layout: Layout, blocks: int, with_ids: bool
+) -> tuple[DataFrame, Row]:
     """One order's table and answers, with the number of its n-grams and of its rare counts."""
     counted = questions.groupBy("target").applyInArrow(
-        lambda key, asked: count_part(key[0].as_py(), asked, layout, with_ids), COUNTED
+        lambda key, asked: count_part(key[0].as_py(), asked, layout, blocks, with_ids), COUNTED
     )
     rare = [F.zeroifnull(F.sum(F.get("count_of_counts", r))) for r in range(MOST_DISCOUNTED + 1)]
     summary = F.struct(
@@ -184,10 +198,10 @@ def _count(questions: DataFrame, layout: Layout, with_ids: bool) -> tuple[DataFr
 
 
 def _weights(counts: DataFrame, layout: Layout, below: Layout) -> DataFrame:
-    sums = _per_row(counts, lambda part: context_sums(part, layout, below))
+    sums = relay(_per_row(counts, lambda part: context_sums(part, layout, below)), below.parts)
     return materialize(
         sums.groupBy("target").applyInArrow(
-            lambda key, parcels: weigh_part(key[0].as_py(), parcels, below), PARCELS
+            lambda key, parcels: weigh_part(key[0].as_py(), parcels, below), WEIGHTS
         )
     )
 
@@ -209,14 +223,17 @@ def _per_row(rows: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame
 
 
 def _per_block(
-    blocks: DataFrame,
+    blocks: _Blocks,
     answers: Sequence[DataFrame],
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    labelled = [rows.withColumn("order", F.lit(n)) for n, rows in enumerate(answers, start=1)]
+    labelled = [
+        relay(sent, blocks.count).withColumn("order", F.lit(order))
+        for order, sent in enumerate(answers, start=1)
+    ]
     answered = reduce(DataFrame.union, labelled).groupBy("target")
-    together = blocks.drop("words").groupBy("block").cogroup(answered)
+    together = blocks.rows.drop("words").groupBy("block").cogroup(answered)
     return together.applyInArrow(lambda row, its_answers: work(row, its_answers), schema)
 
 

@@ -27,7 +27,7 @@ from peerlake.llm.frames import (
     parts_for,
     short_lived_shuffles,
 )
-from peerlake.llm.parcels import PARCELS
+from peerlake.llm.parcels import PARCELS, relay
 from peerlake.llm.segment_index import (
     INDEXED,
     LINKS,
@@ -162,9 +162,11 @@ def _bytes() -> Column:
 
 def _screen(texts: DataFrame, similarity: Similarity, parts: int) -> tuple[DataFrame, int]:
     """The distinct (node, fingerprint, text) that may have a partner, and their bytes."""
+    announced = texts.select("key", "text").mapInArrow(
+        lambda batches: announce_segments(batches, similarity, parts), PARCELS
+    )
     keys, count = materialize_counted(
-        texts.select("key", "text")
-        .mapInArrow(lambda batches: announce_segments(batches, similarity, parts), PARCELS)
+        relay(announced, parts)
         .groupBy("target")
         .applyInArrow(count_shared, SHARED)
         .groupBy("key", "spare")
@@ -188,14 +190,15 @@ def _index(suspects: DataFrame, similarity: Similarity, parts: int) -> DataFrame
         return post_entries(key[0].as_py(), texts, similarity, parts)
 
     def measure(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        return measure_lists(key[0].as_py(), parcels)
+        return measure_lists(key[0].as_py(), parcels, parts)
 
     def choose(texts: pa.Table, parcels: pa.Table) -> pa.Table:
         return choose_probes(texts, parcels, similarity)
 
     block = F.pmod(F.xxhash64("node"), F.lit(parts)).alias("block")
     blocks = suspects.select(block, "node", "text").groupBy("block")
-    measured = blocks.applyInArrow(post, PARCELS).groupBy("target").applyInArrow(measure, PARCELS)
+    posted = relay(blocks.applyInArrow(post, PARCELS), parts)
+    measured = relay(posted.groupBy("target").applyInArrow(measure, PARCELS), parts)
     return materialize(blocks.cogroup(measured.groupBy("target")).applyInArrow(choose, INDEXED))
 
 

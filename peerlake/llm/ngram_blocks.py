@@ -26,7 +26,7 @@ from peerlake.llm.arrays import (
     sums_by,
     take_or,
 )
-from peerlake.llm.parcels import deal, pack, parcel_rows, records_in, unpack
+from peerlake.llm.parcels import pack, receive, send, unpack
 from peerlake.llm.words import split_words, text_slices
 
 BLOCKS = (
@@ -34,6 +34,7 @@ BLOCKS = (
     "n_tokens bigint, n_words bigint, n_learned bigint"
 )
 COUNTED = "source bigint, target bigint, data binary, size bigint, count_of_counts array<bigint>"
+WEIGHTS = "source bigint, data binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, add_one_score double, score double"
 
 # Katz's cutoff: higher counts are reliable and aren't re-estimated.
@@ -124,12 +125,12 @@ class Block:
         self, row: pa.Table, answers: pa.Table | None, layouts: Sequence[Layout], total: int
     ):
         self._row, self._layouts, self._total = row, layouts, total
-        self._lengths, self._learn = records_in(row, 2, "texts")
-        self._codes = records_in(row, 1, "codes")[0]
+        self._lengths, self._learn = unpack(row["texts"])
+        self._codes = unpack(row["codes"])[0]
         self._seen: list[Seen] = []
         while answers and len(self._seen) < pc.max(answers["order"]).as_py():
-            of_order = answers.filter(pc.field("order") == len(self._seen) + 1).sort_by("source")
-            self._seen.append(self._read_answers(records_in(of_order, _ANSWER_FIELDS)))
+            of_order = answers.filter(pc.field("order") == len(self._seen) + 1)
+            self._seen.append(self._read_answers(receive(of_order, _ANSWER_FIELDS)[-1]))
 
     def questions(self) -> pa.Table:
         """Parcels of the distinct n-grams of the last order, with their counts in training texts.
@@ -144,12 +145,13 @@ class Block:
             names = below.ids[context], below.ids[suffix]
             lower = below.counts[suffix], below.context_counts[suffix]
         else:
-            at, hashes = self._codes, records_in(self._row, 1, "words")[0]
+            at, hashes = self._codes, unpack(self._row["words"])[0]
             zeros, targets = np.zeros_like(hashes), scale(hashes, parts)
             names, lower = (zeros, hashes), (zeros, zeros)
         learned = at[np.repeat(self._learn != 0, self._lengths)]
         counts = np.bincount(learned + 1, minlength=len(targets) + 1)[1:]
-        return deal(self._row["block"][0].as_py(), targets, np.stack([*names, counts, *lower]))
+        asked = np.stack([*names, counts, *lower])
+        return send(self._row["block"][0].as_py(), targets, asked, parts)
 
     def scores(self, vocabulary_size: int, unknown: float) -> pa.Table:
         """A row of `SCORES` per text. `unknown` is the probability of an unknown word."""
@@ -226,15 +228,16 @@ class Block:
         return at, context[by_part], suffix[by_part], targets
 
 
-def count_part(part: int, questions: pa.Table, layout: Layout, with_ids: bool) -> pa.Table:
+def count_part(
+    part: int, questions: pa.Table, layout: Layout, blocks: int, with_ids: bool
+) -> pa.Table:
     """Add up one part of a table. Returns its answers, and the part itself with a null target."""
-    asked, bounds = unpack(questions["data"].to_pylist(), _NGRAM_FIELDS)
+    askers, _, asked = receive(questions, _NGRAM_FIELDS)
     first, ranks = distinct(layout.keys(asked))
     counts = sums_by(ranks, asked[2], len(first))
     seen = counts > 0
     stored = asked.take(first[seen], axis=1)
     stored[2] = counts[seen]
-    places = np.where(seen, np.cumsum(seen) - 1, -1)[ranks]
     histogram = np.bincount(counts.clip(max=MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)
     table = {
         "source": [part],
@@ -242,66 +245,58 @@ def count_part(part: int, questions: pa.Table, layout: Layout, with_ids: bool) -
         "size": [stored.shape[1]],
         "count_of_counts": [histogram[1:-1]],
     }
-    answers = _answers(part, questions, bounds, places, stored[2], layout, with_ids)
-    return pa.concat_tables([answers, pa.table(table)], promote_options="default")
+    answers = _answers(part, np.where(seen, np.cumsum(seen) - 1, -1)[ranks], stored, layout)
+    if not with_ids:
+        answers[0] = 0
+    sent = send(part, askers, answers, blocks)
+    return pa.concat_tables([sent, pa.table(table)], promote_options="default")
 
 
-def look_up_part(part: int, questions: pa.Table, table: pa.Table, layout: Layout) -> pa.Table:
+def look_up_part(
+    part: int, questions: pa.Table, table: pa.Table, layout: Layout, blocks: int
+) -> pa.Table:
     """The answers that one stored part of a table gives."""
-    asked, bounds = unpack(questions["data"].to_pylist(), _NGRAM_FIELDS)
-    stored = records_in(table, _NGRAM_FIELDS)
+    askers, _, asked = receive(questions, _NGRAM_FIELDS)
+    stored = unpack(table["data"], _NGRAM_FIELDS)
     places = find(layout.keys(stored), layout.keys(asked))
-    return _answers(part, questions, bounds, places, stored[2], layout, with_ids=True)
-
-
-def _answers(
-    part: int,
-    questions: pa.Table,
-    bounds: np.ndarray,
-    places: np.ndarray,
-    counts: np.ndarray,
-    layout: Layout,
-    with_ids: bool,
-) -> pa.Table:
-    answers = np.zeros((_ANSWER_FIELDS, len(places)), np.int64)
-    if with_ids:
-        answers[0] = np.where(places < 0, 0, (places + 1) * layout.parts + part)
-    answers[1] = take_or(counts, places, 0)
-    return _reply(part, questions, bounds, answers)
+    return send(part, askers, _answers(part, places, stored, layout), blocks)
 
 
-def _reply(part: int, questions: pa.Table, bounds: np.ndarray, answers: np.ndarray) -> pa.Table:
-    groups = np.split(answers, bounds[1:], axis=1)[:-1]
-    return parcel_rows(part, questions["source"].to_numpy(), groups)
+def _answers(part: int, places: np.ndarray, stored: np.ndarray, layout: Layout) -> np.ndarray:
+    """(id, count, room for a weight) of the n-grams at `places` in a part, or at -1 if unseen."""
+    ids = np.where(places < 0, 0, (places + 1) * layout.parts + part)
+    return np.stack([ids, take_or(stored[2], places, 0), np.zeros_like(ids)])
 
 
 def context_sums(table: pa.Table, layout: Layout, below: Layout) -> pa.Table:
     """For each context in one part: its count, the mass given up, and the mass of the suffixes."""
-    context, _, counts, suffix_counts, suffix_totals = records_in(table, _NGRAM_FIELDS)
+    context, _, counts, suffix_counts, suffix_totals = unpack(table["data"])
     first, ranks = distinct(context)
     lower = (suffix_counts - below.given_up(suffix_counts)) / suffix_totals
     terms = (counts, layout.given_up(counts), lower)
     sums = [sums_by(ranks, values, len(first)).view(np.int64) for values in terms]
-    source = table["source"][0].as_py()
-    return deal(source, context[first] % below.parts, np.stack([context[first], *sums]))
+    source, context = table["source"][0].as_py(), context[first]
+    return send(source, context % below.parts, np.stack([context, *sums]), below.parts)
 
 
 def weigh_part(part: int, sums: pa.Table, layout: Layout) -> pa.Table:
     """The weights with which the probabilities after each context of one part sum to 1."""
-    context, counts, given_up, lower = records_in(sums.sort_by("source"), 4)
+    *_, (context, counts, given_up, lower) = receive(sums, 4)
     places = context // layout.parts - 1
     counts, given_up, lower = (
         np.bincount(places, values)
         for values in (counts, given_up.view(np.float64), lower.view(np.float64))
     )
     weights = np.where(counts > 0, given_up / counts.clip(min=1) / (1 - lower), 1.0)
-    return parcel_rows(part, [part], [weights.view(np.int64)[None]])
+    return pa.table({"source": [part], "data": [pack(weights.view(np.int64)[None])]})
 
 
-def add_weights(part: int, answers: pa.Table, weights: pa.Table, layout: Layout) -> pa.Table:
+def add_weights(
+    part: int, answers: pa.Table, weights: pa.Table, layout: Layout, blocks: int
+) -> pa.Table:
     """One part's answers again, now with the backoff weight of each n-gram."""
-    records, bounds = unpack(answers["data"].to_pylist(), _ANSWER_FIELDS)
-    stored = records_in(weights, 1)[0].view(np.float64)
+    _, askers, records = receive(answers, _ANSWER_FIELDS)
+    stored = unpack(weights["data"], 1)[0].view(np.float64)
     places = records[0] // layout.parts - 1
     records[2] = take_or(stored, np.where(places < len(stored), places, -1), 1.0).view(np.int64)
-    return _reply(part, answers.select(["target"]).rename_columns(["source"]), bounds, records)
+    return send(part, askers, records, blocks)

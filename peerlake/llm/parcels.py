@@ -2,62 +2,107 @@
 
 Records are the columns of an int64 matrix with one row per field. A task groups them by `target`
 and emits each group as one compressed value. Spark then shuffles these rows like any others.
+
+With very many recipients, such groups would shrink to single records. They then take two or three
+shuffles instead of one, each to a narrower range of recipients, so that parcels stay full.
 """
 
-from collections.abc import Iterable
+import math
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
-from peerlake.llm.arrays import bounds_of, sorted_with_order, starts_run
+from peerlake.llm.arrays import bounds_of, scale, scramble, sorted_with_order, starts_run
 
 PARCELS = "source bigint, target bigint, data binary"
+# The most parcels into which one batch of records is split.
+FAN_OUT = 512
+
+_COLUMNS = ["source", "target", "data"]
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Store byte planes one after another, which compress well, and leave out those all zero."""
+    """Store the byte planes that vary one after another, which compresses well."""
     records = np.ascontiguousarray(records, "<i8")
     fields, count = records.shape
-    in_use = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(fields, 8) != 0
-    planes = records.view(np.uint8).reshape(fields, count, 8).transpose(0, 2, 1)[in_use]
+    common = np.bitwise_and.reduce(records, axis=1)
+    varies = (np.bitwise_or.reduce(records, axis=1) ^ common).view(np.uint8) != 0
+    planes = _planes(records)[varies.reshape(fields, 8)]
     writer = zstandard.ZstdCompressor(1).compressobj(size=planes.size)
     body = [
         writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         for plane in planes
     ]
-    head = [count.to_bytes(4, "little"), np.packbits(in_use).tobytes()]
+    head = [np.array([fields, count], "<u4"), common, np.packbits(varies)]
     return b"".join([*head, *body, writer.flush()])
 
 
-def unpack(parcels: Iterable[bytes], fields: int) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels end to end, and the bounds of each parcel's."""
-    parcels = list(parcels)
-    bounds = bounds_of(np.array([int.from_bytes(data[:4], "little") for data in parcels], np.int64))
-    records = np.zeros((fields, bounds[-1]), "<i8")
-    planes = records.view(np.uint8).reshape(fields, bounds[-1], 8).transpose(0, 2, 1)
+def unpack(packed: pa.ChunkedArray, fields: int = 0) -> np.ndarray:
+    """The records of all values end to end. `fields` is needed only if there may be no value."""
+    values = packed.to_pylist()
+    shapes = np.frombuffer(b"".join(data[:8] for data in values), "<u4").reshape(-1, 2)
+    fields, bounds = int(shapes[0, 0]) if values else fields, bounds_of(shapes[:, 1])
+    records = np.empty((fields, bounds[-1]), "<i8")
     reader = zstandard.ZstdDecompressor()
-    for data, (start, stop) in zip(parcels, pairwise(bounds.tolist())):
-        in_use = np.unpackbits(np.frombuffer(data, np.uint8, fields, 4)).view(bool)
-        body = np.frombuffer(reader.decompress(data[4 + fields :]), np.uint8)
-        planes[in_use.reshape(fields, 8), start:stop] = body.reshape(in_use.sum(), stop - start)
-    return records, bounds
+    for data, (start, stop) in zip(values, pairwise(bounds.tolist())):
+        records[:, start:stop] = np.frombuffer(data, "<i8", fields, 8)[:, None]
+        varies = np.unpackbits(np.frombuffer(data, np.uint8, fields, 8 + 8 * fields)).view(bool)
+        body = np.frombuffer(reader.decompress(data[8 + 9 * fields :]), np.uint8)
+        planes = body.reshape(varies.sum(), stop - start)
+        _planes(records)[varies.reshape(fields, 8), start:stop] = planes
+    return records
+
+
+def send(source: int, targets: np.ndarray, records: np.ndarray, recipients: int) -> pa.Table:
+    """Rows of `PARCELS` for records that go to any of so many `recipients`, by way of `relay`."""
+    addressed = np.vstack([np.full(len(targets), source), targets, records])
+    return _split(source, addressed, recipients, _spans(recipients)[0])
+
+
+def relay(parcels: DataFrame, recipients: int) -> DataFrame:
+    """Sent parcels, passed on as often as it takes for `target` to be their recipient."""
+
+    def narrowed(rows: DataFrame, span: int) -> DataFrame:
+        return rows.groupBy("target").applyInArrow(
+            lambda key, held: _split(key[0].as_py(), unpack(held["data"]), recipients, span),
+            PARCELS,
+        )
+
+    for span in _spans(recipients)[1:]:
+        parcels = narrowed(parcels, span)
+    return parcels
+
+
+def receive(parcels: pa.Table, fields: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sources, targets and records in parcels, by source and then in the order sent."""
+    addressed = unpack(parcels.sort_by("source")["data"], fields + 2)
+    if (np.diff(addressed[0]) < 0).any():
+        addressed = addressed.take(sorted_with_order(addressed[0])[1], axis=1)
+    return addressed[0], addressed[1], addressed[2:]
 
 
-def records_in(rows: pa.Table, fields: int, column: str = "data") -> np.ndarray:
-    return unpack(rows[column].to_pylist(), fields)[0]
+def _planes(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
 
 
-def parcel_rows(source: int, targets: Iterable[int], groups: Iterable[np.ndarray]) -> pa.Table:
-    data = pa.array(map(pack, groups), pa.binary())
-    sources = np.full(len(data), source, np.int64)
-    return pa.table({"source": sources, "target": pa.array(targets, pa.int64()), "data": data})
+def _spans(recipients: int) -> list[int]:
+    """How many recipients the records in a parcel may be for, in each shuffle."""
+    shuffles = max(1, math.ceil(math.log(max(recipients, 1), FAN_OUT)))
+    fan_out = math.ceil(recipients ** (1 / shuffles))
+    return [fan_out**left for left in reversed(range(shuffles))]
 
 
-def deal(source: int, targets: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One row for each target that records go to. They keep their order within it."""
-    targets, order = sorted_with_order(targets)
-    starts = np.flatnonzero(starts_run(targets))
-    groups = (records.take(own, axis=1) for own in np.split(order, starts)[1:])
-    return parcel_rows(source, targets[starts], groups)
+def _split(source: int, addressed: np.ndarray, recipients: int, span: int) -> pa.Table:
+    stops = addressed[1]
+    if span > 1:
+        # Each range of recipients has as many relays, of which one takes this sender's records.
+        chosen = scale(scramble(addressed.sum(keepdims=True)[0]), span)
+        stops = scale(scramble(stops), recipients) // span * span + chosen
+    stops, order = sorted_with_order(stops)
+    starts = np.flatnonzero(starts_run(stops))
+    data = [pack(addressed.take(own, axis=1)) for own in np.split(order, starts)[1:]]
+    sources = np.full(len(data), source)
+    return pa.table([sources, stops[starts], pa.array(data, pa.binary())], _COLUMNS)

@@ -22,7 +22,7 @@ from peerlake.llm.arrays import (
     sums_by,
     take_or,
 )
-from peerlake.llm.parcels import deal, records_in, unpack
+from peerlake.llm.parcels import receive, send
 from peerlake.llm.segments import (
     Segments,
     Sets,
@@ -72,12 +72,12 @@ def announce_segments(
             in_order, order = sorted_with_order(targets << 32 | signatures, stable=False)
             further = order[2:][in_order[2:] == in_order[:-2]]
             targets[further], signatures[further] = scale(owners[0][further], parts), _KNOWN_SHARED
-            yield from deal(0, targets, np.stack([signatures, *owners])).to_batches()
+            yield from send(0, targets, np.stack([signatures, *owners]), parts).to_batches()
 
 
 def count_shared(parcels: pa.Table) -> pa.Table:
     """How many of each text's segments in this part a different text has too."""
-    signatures, keys, spare = records_in(parcels, 3)
+    *_, (signatures, keys, spare) = receive(parcels, 3)
     first, ranks = distinct(signatures)
     is_shared = signatures[first] == _KNOWN_SHARED
     is_shared[ranks[keys != keys[first][ranks]]] = True
@@ -121,16 +121,16 @@ def post_entries(block: int, texts: pa.Table, similarity: Similarity, parts: int
     holders = np.repeat(scramble(texts["node"].to_numpy() + 1)[segments.sets], segments.counts)
     hash_sums = sums_by(ranks[: len(segment_of)], holders[segment_of], len(first))
     records = np.stack([signatures[first], np.bincount(ranks), hash_sums])
-    return deal(block, scale(records[0], parts), records)
+    return send(block, scale(records[0], parts), records, parts)
 
 
-def measure_lists(part: int, parcels: pa.Table) -> pa.Table:
+def measure_lists(part: int, parcels: pa.Table, blocks: int) -> pa.Table:
     """Tell each block the length and name of the index lists in which it isn't alone.
 
     A list is named by the sum of its holders' hashes, so lists with the same holders become one. A
     subset's *twin* is the list of deletions that equal it, and the other way round.
     """
-    (signatures, holders, hash_sums), bounds = unpack(parcels["data"].to_pylist(), 3)
+    senders, _, (signatures, holders, hash_sums) = receive(parcels, 3)
     first, ranks = distinct(signatures)
     keys = signatures[first]
     lengths, names = (sums_by(ranks, values, len(keys)) for values in (holders, hash_sums))
@@ -141,8 +141,7 @@ def measure_lists(part: int, parcels: pa.Table) -> pa.Table:
     own, twin = ranks[telling], twins[ranks[telling]]
     answers = [keys[own], lengths[own], names[own]]
     answers += [take_or(lengths, twin, 0), take_or(names, twin, 0)]
-    blocks = np.repeat(parcels["source"].to_numpy(), np.diff(bounds))
-    return deal(part, blocks[telling], np.stack(answers))
+    return send(part, senders[telling], np.stack(answers), blocks)
 
 
 def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) -> pa.Table:
@@ -152,7 +151,7 @@ def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) ->
     no larger than itself. `weights` count how many of its entries each list stands for.
     """
     sets, segments, signatures, segment_of = _entries(texts, similarity)
-    answers = records_in(parcels.sort_by("source"), 5)
+    *_, answers = receive(parcels, 5)
     found = find(answers[0], signatures)
     shared_shingles = list_sums(found[len(segment_of) :] >= 0, sets.bounds)
     reach = similarity.largest_partner(sets.sizes, shared_shingles)

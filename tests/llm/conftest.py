@@ -1,8 +1,15 @@
+import hypothesis
 import pytest
 
 from peerlake.llm.frames import BROADCAST_ROWS_SETTING
 from tests.support.tables import settings
 
+# Property tests try the same examples in every run, and don't fail because the machine is busy.
+hypothesis.settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def corpus(sample_data):
@@ -15,3 +22,9 @@ def without_broadcasts(spark):
     limits = [BROADCAST_ROWS_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
     with settings(spark, dict.fromkeys(limits, "-1")):
         yield
+
+
+@pytest.fixture
+def with_relays(monkeypatch):
+    """Make parcels take the several shuffles that they need on a very large corpus."""
+    monkeypatch.setattr("peerlake.llm.parcels.FAN_OUT", 4)

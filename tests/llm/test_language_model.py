@@ -96,16 +96,18 @@ def test_scores_equal_the_plain_recursion(spark, order):
     assert_scores(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
-def test_a_saved_model_scores_new_texts_and_prefers_their_true_order(spark, tmp_path):
+def test_a_saved_model_scores_new_texts_and_prefers_their_true_order(spark, tmp_path, with_relays):
     training, fresh = list(chained(2, 400)), [text for text in chained(3, 40) if len(text) > 100]
     texts = fresh + [" ".join(reversed(text.split())) for text in fresh] + ["never seen", None]
-    model, _ = train_and_score(docs_of(spark, training), F.lit(True), 3, part_size=3000)
+    sizes = {"block_bytes": 5000, "part_size": 1500}
+    model, own_scores = train_and_score(docs_of(spark, training), F.lit(True), 3, **sizes)
     model.save(str(tmp_path))
     scores = KatzModel.load(spark, str(tmp_path)).score(docs_of(spark, texts))
 
     plain = PlainKatz(training, 3)
     expected = [(n, *plain.scores(text)) for n, text in enumerate(texts)]
     assert_scores(scores, expected)
+    assert_scores(own_scores, [(n, *plain.scores(text)) for n, text in enumerate(training)])
     for forward, backward in zip(expected[: len(fresh)], expected[len(fresh) :]):
         assert forward[-1] > max(forward[-2], backward[-1])
 

@@ -80,12 +80,12 @@ def test_components_equal_those_of_all_pairs(spark, seed, similarity, tile_bytes
     assert_rows(found, all_pairs(rows, similarity))
 
 
-def test_pairs_on_the_threshold_link_in_every_size_band(spark):
+def test_pairs_on_the_threshold_link_in_every_size_band(spark, with_relays):
     texts = []
     for k in range(1, 120):
         texts += [prose(k, 4 + 5 * k), prose(k, 4 + 4 * k)]
         texts += [prose(1000 + k, 5 + 5 * k), prose(1000 + k, 4 + 4 * k)]
-    found = find_near_duplicates(docs_of(spark, texts), tile_bytes=40_000)
+    found = find_near_duplicates(docs_of(spark, texts), tile_bytes=12_000)
     assert_rows(found.drop("n_shingles"), [(n, n - (n % 4 == 1)) for n in range(len(texts))])
 
 
