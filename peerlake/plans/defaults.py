@@ -22,7 +22,7 @@ YEAR_END = ReportParameters(
 def working_copy(spark: SparkSession, data_dir: str, store: str | None = None) -> Store:
     """The store that a writing query works on, so that `data_dir` itself is never changed.
 
-    It is made on first use, at `store` or else at a new path in the cluster's shared folder. Give
-    the same `store` again to resume an interrupted run.
+    It is made on first use, at `store` or else in the cluster's shared folder, where it lasts as
+    long as the application. Give the same `store` again to resume an interrupted run.
     """
     return Store.create(spark, store or scratch_path(spark, "store"), source=data_dir)

@@ -50,6 +50,13 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(join(self.path, name))
 
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Make a subfolder of a new name, which is removed when this process exits."""
+        name = unique_name(prefix)
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return join(self.path, name)
+
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder an unused name, which may lie in a new subfolder."""
         self._fs.mkdirs(self._child(new_name).getParent())

@@ -1,13 +1,15 @@
 """Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
 
 A written table cuts lineage and survives the loss of executors. It also has a true size, which
-Spark checks before it decides to broadcast it.
+Spark checks before it decides to broadcast it. Each application makes a folder of its own there,
+which is removed when it exits.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from peerlake.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_folders: dict[tuple[str, str], str] = {}
+_making_folder = Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +33,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    return files.join(_shared_folder(spark), f"peerlake-{spark.sparkContext.applicationId}")
+    with _making_folder:
+        shared, application = _shared_folder(spark), spark.sparkContext.applicationId
+        if (application, shared) not in _own_folders:
+            own = files.Folder(spark, shared).new_temporary_folder(f"peerlake-{application}")
+            _own_folders[application, shared] = own
+        return _own_folders[application, shared]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
