@@ -65,6 +65,9 @@ def read_lines(
         "row + in_file AS line_no",
         "line_text",
     )
+    headers = numbered.where("line_no = 1")
+    if run_on := headers.where(F.col("line_text").rlike(r"(?s)\r.")).select("file_path").first():
+        raise ValueError(f"the lines of {run_on.file_path} end in neither LF nor CRLF")
     return join_quoted_lines(numbered, ["file_path"]).select(
         "line_id",
         "delivery_id",

@@ -176,6 +176,12 @@ def test_one_file_imports_into_one_table(spark, tmp_path):
     assert_rows(store.snapshot().school.time_tracking, [(7, "ann", date(2024, 1, 2), 28_801, None)])
 
 
+def test_a_file_without_line_feeds_is_not_taken_for_a_header(spark, tmp_path):
+    (tmp_path / "peers.csv").write_bytes(b"header\rann,2000-01-01\r")
+    with pytest.raises(ValueError, match="neither LF nor CRLF"):
+        import_file(Store.create(spark, tmp_path / "store"), "peers", tmp_path / "peers.csv")
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     paths = {name: str(tmp_path / f"{name}.csv") for name in ("peers", "xp")}
     for name in paths:
