@@ -39,6 +39,12 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.audit_constraints(open_school(spark, data_dir))
 
 
+def audit_unchecked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constraints that are broken once another tool's unvalidated rows count as stored."""
+    unchecked = read_table(spark, data_dir, "unchecked_rows")
+    return constraints.audit_unchecked_rows(open_school(spark, data_dir), unchecked)
+
+
 def audit_task_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that keep the curriculum from being one tree."""
     return audits.audit_task_tree(open_school(spark, data_dir))

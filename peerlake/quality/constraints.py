@@ -80,3 +80,18 @@ def audit_constraints(school: School) -> DataFrame:
         [check(school, table) for table in TABLES.values() for check in (bad_values, repeated_keys)]
         + in_parallel(school.spark, lambda name: orphans(school, TABLES[name]), PARENT_TABLES)
     )
+
+
+def audit_unchecked_rows(school: School, unchecked: DataFrame) -> DataFrame:
+    """`audit_constraints` on the tables together with the rows that another tool added to them.
+
+    A row belongs to the table that its `table_name` names exactly, and else to none.
+    """
+
+    def extended(table: Table) -> DataFrame:
+        added = unchecked.where(F.col("table_name") == table.name)
+        if table.name == "time_tracking":
+            added = added.withColumn("state", F.col("badge_state"))
+        return school.table(table.name).unionByName(added.select(table.columns))
+
+    return audit_constraints(School(school.spark, lambda name: extended(TABLES[name])))

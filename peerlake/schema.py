@@ -145,6 +145,14 @@ FEEDS = {
     "import_lines": _LINES,
     # Lines of uploaded files, in which quoted text may go on over several lines.
     "upload_lines": _LINES,
+    # Rows that another tool wrote without validation, for any of the tables.
+    "unchecked_rows": (
+        "row_id bigint, table_name string, nickname string, birthday date, title string, "
+        "parent_task string, max_xp int, id bigint, peer string, task string, check_date date, "
+        "check_id bigint, checking_peer string, state string, time_s int, checked_peer string, "
+        "points_amount int, peer1 string, peer2 string, recommended_peer string, xp_amount int, "
+        "visit_date date, badge_state int"
+    ),
 }
 
 

@@ -112,6 +112,7 @@ COLUMNS = {
     ),
     "audit_stage_pairs": "check_id bigint, rule string",
     "audit_task_tree": "task string, rule string",
+    "audit_unchecked_rows": "table_name string, row_key string, column_name string, rule string",
     "audit_xp": "xp_id bigint, check_id bigint, rule string",
     "domain_violations": "line_id bigint, table_name string, column_name string, rule string",
     "duplicate_keys": (

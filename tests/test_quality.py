@@ -1,7 +1,7 @@
 """Findings about delivered lines and about the constraints of stored tables."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from peerlake.functions.csv_fields import field_text, split_line
 from peerlake.plans import quality
 from peerlake.quality.constraints import audit_constraints
-from tests.support.line_by_line import keys_of, read_records, split_fields
+from peerlake.schema import TABLES
+from tests.support.line_by_line import Record, keys_of, read_records, split_fields
 from tests.support.results import run_query
 from tests.support.tables import assert_rows, frame, read_folder, school_of
 
@@ -106,3 +107,26 @@ def test_each_broken_constraint_is_reported_once(spark):
             ("time_tracking", "2", "state", "bad_badge_state"),
         ],
     )
+
+
+def test_unchecked_rows_are_audited_with_the_stored_ones(spark, folders):
+    tables = read_folder(folders["sample"])
+    for row in tables["unchecked_rows"]:
+        if row.table_name in TABLES:
+            if row.table_name == "time_tracking":
+                row = row._replace(state=row.badge_state)
+            values = [getattr(row, column) for column in TABLES[row.table_name].columns]
+            tables[row.table_name].append(tuple(values))
+    records = [Record(None, name, row) for name in TABLES for row in tables[name]]
+    keys = Counter(record.key for record in records)
+    found = [(key, TABLES[key[0]].key, "duplicate_key") for key in keys if keys[key] > 1]
+    found = [finding for finding in found if finding[0][1] is not None]
+    for record in records:
+        values = dict(zip(TABLES[record.table].columns, record.row))
+        faults = [(column, "null_value") for column in record.missing] + record.outside_domain
+        faults += [(column, "orphan") for column, key in record.parents.items() if key not in keys]
+        faults += [("time_s", "outside_day")] * ((values.get("time_s") or 0) not in range(86_400))
+        found += [(record.key, *fault) for fault in faults]
+    assert len({rule for *_, rule in found}) == 7
+    expected = [(name, None if key is None else str(key), *rest) for (name, key), *rest in found]
+    assert_rows(run_query(quality.audit_unchecked_rows, spark, folders["sample"]), expected)
