@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams and iterations repeat more distinct stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
