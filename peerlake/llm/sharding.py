@@ -4,14 +4,18 @@ Rows form groups that must stay together. Groups are laid end to end on an axis
 binary search finds the smallest capacity at which a greedy walk along that axis needs no more than
 the wanted number of shards.
 
-The walk only ever asks which group covers a position, once per shard. So the groups stay in a
-table, and only the cells of the axis in which a cut may fall are fetched. Elsewhere the walk
-assumes that it can cut anywhere, which never makes a feasible capacity look infeasible. Once the
-best walk needs no such assumption, it is exact.
+The cuts are then made at that capacity, each as near to an even share as it allows. A purely greedy
+cut would leave all the slack to one shard.
+
+A walk only ever asks which group covers a position, a few times per shard. So the groups stay in a
+table, and only the cells of the axis in which a cut may fall are fetched. Elsewhere a walk assumes
+that it can cut anywhere, which never makes a feasible capacity look infeasible. Once the walks at
+the smallest capacity need no such assumption, they are exact.
 """
 
 import json
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,21 +29,32 @@ from peerlake.sources.scratch import materialize, materialize_with
 GROUPS_PER_CELL = 256
 
 
-class Group(NamedTuple):
-    """Where a group lies on the axis of sizes, and how many rows lie before either end."""
+class Cut(NamedTuple):
+    """A place between two groups: how far along the axis it is, and how many rows lie before."""
+
+    position: int
+    rows: int = 0
 
-    start: int
-    stop: int
-    start_row: int
-    stop_row: int
 
+class _Axis:
+    """The groups that have been fetched so far, each as the cuts at its two ends."""
 
-class Walk(NamedTuple):
-    """The position and first row of each shard, and the cuts that were only assumed."""
+    def __init__(self, length: int):
+        self.length = length
+        self.assumed: set[int] = set()
+        self._known: list[tuple[Cut, Cut]] = []
 
-    starts: list[int]
-    first_rows: list[int]
-    assumed: list[int]
+    def learn(self, groups: DataFrame) -> None:
+        fetched = [(Cut(g.start, g.start_row), Cut(g.stop, g.stop_row)) for g in groups.collect()]
+        self._known = sorted({*self._known, *fetched})
+
+    def around(self, position: int) -> tuple[Cut, Cut]:
+        """The ends of the group that covers a position. An unknown one is taken to be of size 1."""
+        index = bisect_right(self._known, position, key=lambda ends: ends[0].position)
+        if index and position < self._known[index - 1][1].position:
+            return self._known[index - 1]
+        self.assumed.add(position)
+        return Cut(position), Cut(position + 1)
 
 
 def assign_shards(
@@ -55,7 +70,7 @@ def assign_shards(
 
     Rows of equal `group` share a shard. Groups follow each other by their lowest `order`, and each
     shard is one run of them. A group that is larger than the capacity gets a shard to itself, so a
-    hot group doesn't inflate the others. Shards that the walk doesn't need stay empty.
+    hot group doesn't inflate the others. With too few groups, the last shards stay empty.
 
     A null or smaller `size` counts as 1, null groups are one group, and a null `order` comes first.
     Ties and repeated rows get neighbouring slots. No rows give no rows. Input columns named `shard`
@@ -76,9 +91,9 @@ def assign_shards(
         F.struct(F.count("*").alias("groups"), F.zeroifnull(F.max("stop")).alias("length")),
     )
     cell_width = max(1, groups_per_cell * extent.length // max(extent.groups, 1))
-    walk = _minimax_walk(groups, extent.length, shards, cell_width)
-    sharded = placed.withColumn("shard", _last_at_most(walk.starts, F.col("offset")))
-    slot = F.col("row_no") - _literal_array(walk.first_rows)[F.col("shard")]
+    starts, first_rows = zip(*_minimax_cuts(groups, extent.length, shards, cell_width))
+    sharded = placed.withColumn("shard", _last_at_most(starts, F.col("offset")))
+    slot = F.col("row_no") - _literal_array(first_rows)[F.col("shard")]
     return unwrap(sharded, "row", shard=F.col("shard"), slot=slot)
 
 
@@ -103,57 +118,61 @@ def _end_to_end(rows: DataFrame, size: Column, group: Column, order: Column) ->
     return materialize(look_back(led, [], ["leader", "group", "order"], sums))
 
 
-def _minimax_walk(groups: DataFrame, length: int, shards: int, cell_width: int) -> Walk:
+def _minimax_cuts(groups: DataFrame, length: int, shards: int, cell_width: int) -> list[Cut]:
+    """Where each shard starts."""
+    axis = _Axis(length)
     # A feasible walk has no more oversized groups than shards, so these are all of them.
-    largest = groups.orderBy(F.col("start") - F.col("stop")).limit(shards)
-    known = {Group(*row) for row in largest.collect()}
+    axis.learn(groups.orderBy(F.col("start") - F.col("stop")).limit(shards))
     cells = F.expr(f"explode(sequence(start div {cell_width}, (stop - 1) div {cell_width}))")
-    while True:
-        walk = _tightest_walk(sorted(known), length, shards)
-        if not walk.assumed:
-            return walk
-        wanted = F.col("cell").isin({position // cell_width for position in walk.assumed})
-        fetched = groups.withColumn("cell", cells).where(wanted).drop("cell")
-        known.update(Group(*row) for row in fetched.collect())
-
-
-def _tightest_walk(known: list[Group], length: int, shards: int) -> Walk:
-    too_small, enough = -1, length
-    while enough - too_small > 1:
-        capacity = (too_small + enough) // 2
-        if _greedy_walk(known, length, shards, capacity):
-            enough = capacity
-        else:
-            too_small = capacity
-    return _greedy_walk(known, length, shards, enough)
 
+    def is_feasible(capacity: int) -> bool:
+        return _greedy_cuts(axis, shards, capacity)[-1].position == 0
 
-def _greedy_walk(known: list[Group], length: int, shards: int, capacity: int) -> Walk | None:
-    """Fill each shard as far as `capacity` allows. None if that takes too many shards."""
-    walk, start, first_row = Walk([], [], []), 0, 0
+    while True:
+        capacity = bisect_left(range(length + 1), True, key=is_feasible)
+        axis.assumed.clear()
+        cuts = _even_cuts(axis, _greedy_cuts(axis, shards, capacity), capacity)
+        if not axis.assumed:
+            return cuts
+        wanted = F.col("cell").isin({position // cell_width for position in axis.assumed})
+        axis.learn(groups.withColumn("cell", cells).where(wanted))
+
+
+def _greedy_cuts(axis: _Axis, shards: int, capacity: int) -> list[Cut]:
+    """How far back from the end 0, 1, ... `shards` shards reach, when each is filled up."""
+    cuts = [Cut(axis.length)]
     for _ in range(shards):
-        walk.starts.append(start)
-        walk.first_rows.append(first_row)
-        limit = start + capacity
-        if limit >= length:
-            return walk
-        cover = known[bisect_right(known, limit, key=lambda group: group.start) - 1]
-        if not cover.start <= limit < cover.stop:
-            walk.assumed.append(start := limit)
-        elif cover.start > start:
-            start, first_row = cover.start, cover.start_row
-        elif cover.stop < length:
-            start, first_row = cover.stop, cover.stop_row
+        end = cuts[-1].position
+        if end <= capacity:
+            cuts.append(Cut(0))
         else:
-            return walk
-    return None
-
-
-def _literal_array(numbers: list[int]) -> Column:
+            before, after = axis.around(end - capacity - 1)
+            cuts.append(after if after.position < end else before)
+    return cuts
+
+
+def _even_cuts(axis: _Axis, reach: list[Cut], capacity: int) -> list[Cut]:
+    """Each cut lies within this shard's capacity, and within the `reach` of the shards left."""
+    cuts = [Cut(0)]
+    for left in range(len(reach) - 2, 0, -1):
+        start = cuts[-1].position
+        if start == axis.length:
+            break
+        share = start + (axis.length - start) // (left + 1)
+        onward = [cut for cut in axis.around(share) if cut.position > start]
+        cut = max(min(onward, key=lambda cut: abs(cut.position - share)), reach[left])
+        if cut.position > start + capacity:
+            before, after = axis.around(start + capacity)
+            cut = before if before.position > start else after
+        cuts.append(cut)
+    return cuts
+
+
+def _literal_array(numbers: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
 
 
-def _last_at_most(ascending: list[int], value: Column) -> Column:
+def _last_at_most(ascending: Sequence[int], value: Column) -> Column:
     """The index of the last number that doesn't exceed `value`, by binary search."""
     numbers = _literal_array(ascending)
     steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])

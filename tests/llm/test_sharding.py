@@ -57,6 +57,11 @@ def test_a_hot_group_gets_its_own_shard_and_the_rest_stay_even(spark, as_if_larg
     assert sorted(loads_of(shard(spark, rows, 9).collect()).values()) == [250] * 8 + [1000]
 
 
+def test_slack_is_shared_so_that_no_shard_is_left_empty(spark):
+    loads = loads_of(shard(spark, [(n, f"t{n}", 10) for n in range(25)], 24).collect())
+    assert sorted(loads.values()) == [10] * 23 + [20]
+
+
 def test_nulls_ties_and_repeated_rows_all_get_a_slot(spark):
     rows = [(None, None, None), (1, None, 0), (2, "a", 5), (2, "a", 5), (2, "b", 7)]
     found = shard(spark, rows, 24).collect()
@@ -86,4 +91,4 @@ def test_the_query_balances_the_sample(spark, corpus):
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
     loads = loads_of(found, "size")
     assert sorted(loads) == list(range(24))
-    assert max(loads.values()) < 1.05 * loads.total() / 24
+    assert all(0.85 < 24 * load / loads.total() < 1.05 for load in loads.values())
