@@ -5,12 +5,16 @@ the last return the rows that they keep, with the columns that they were given.
 null and empty texts, repeated rows, further columns and no rows at all.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.llm import decontamination, near_duplicates, packing, quality, surrogates
 from peerlake.llm.frames import unwrap
 from peerlake.llm.queries import corpus_table, surrogate_secret
+from peerlake.session import build_session
+from peerlake.sources import files
 from peerlake.sources.scratch import scratch_path, temporary_tables
 
 
@@ -54,12 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each reads the Parquet table that the one before wrote."""
-    docs = corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each reads the Parquet table that the one before wrote.
+
+    The tables are kept as `<output>/<stage name>`, or else only as long as the application runs.
+    """
+    docs, output = corpus_table(spark, sf_dir, "documents"), output or scratch_path(spark, "stages")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
         with temporary_tables(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+            stage(spark, docs, sf_dir).write.parquet(files.join(output, name))
+        docs = spark.read.parquet(files.join(output, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
