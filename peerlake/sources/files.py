@@ -32,6 +32,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self.has(name) and self._fs.getFileStatus(self._child(name)).isDirectory()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

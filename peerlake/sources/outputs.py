@@ -49,4 +49,4 @@ def common_edition(folder: Folder, names: Sequence[str]) -> str | None:
 
 def _edition_of(folder: Folder, name: str) -> str | None:
     marker = join(name, _EDITION)
-    return folder.read_text(marker) if folder.has(marker) else None
+    return folder.read_text(marker) if folder.has_folder(name) and folder.has(marker) else None
