@@ -60,6 +60,8 @@ DETECTORS = (
 NAME_KINDS = ("female_name", "male_name", "surname")
 
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# No detector starts at white space or at a plain word, which spares most places trying them all.
+_NOT_PROSE = r"(?!\s|\p{L}++[.,]?\s++(?![:=]))"
 _CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 
 
@@ -82,8 +84,9 @@ _PERSON = (
 
 def mentions_anything(text: Column) -> Column:
     """Whether `split_at_mentions` would find a mention. False for null."""
-    anything = "|".join([*(f"(?:{d.lead})(?:{d.body})" for d in DETECTORS), _PERSON])
-    return F.coalesce(text.rlike(f"{_OPENS}(?:{anything}){_CLOSES}"), F.lit(False))
+    fixed = "|".join(f"(?:{detector.lead})(?:{detector.body})" for detector in DETECTORS)
+    anything = f"{_OPENS}(?:{_NOT_PROSE}(?:{fixed})|{_PERSON}){_CLOSES}"
+    return F.coalesce(text.rlike(anything), F.lit(False))
 
 
 def split_at_mentions(text: Column, marker: str) -> Column:
@@ -93,7 +96,7 @@ def split_at_mentions(text: Column, marker: str) -> Column:
     a person's name counts wherever the text has it, also where it later stands alone.
     """
     kinds = [*(detector.kind for detector in DETECTORS), *NAME_KINDS]
-    fixed = [f"(?<lead{n}>{d.lead})(?<body{n}>{d.body})" for n, d in enumerate(DETECTORS)]
+    fixed = "|".join(f"(?<lead{n}>{d.lead})(?<body{n}>{d.body})" for n, d in enumerate(DETECTORS))
     leads = "".join(f"${{lead{n}}}" for n in range(len(DETECTORS)))
     bodies = "\t".join(f"${{body{n}}}" for n in range(len(kinds)))
 
@@ -102,7 +105,7 @@ def split_at_mentions(text: Column, marker: str) -> Column:
             F.concat(F.lit(f"(?<body{kinds.index(kind)}>"), _any_word(name_words, kind), F.lit(")"))
             for kind in NAME_KINDS
         ]
-        alternatives = F.concat_ws("|", F.lit("|".join(fixed)), *own)
+        alternatives = F.concat_ws("|", F.lit(f"{_NOT_PROSE}(?:{fixed})"), *own)
         return F.concat(F.lit(f"{_OPENS}(?:"), alternatives, F.lit(f"){_CLOSES}"))
 
     def mention(groups: Column) -> Column:
