@@ -9,10 +9,11 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable
-from itertools import chain, filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
@@ -21,11 +22,11 @@ from peerlake.llm.words import encode_pieces, utf8_of
 from peerlake.sources.files import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHED_PIECES = 600_000
+CACHE_BYTES = 24 << 20
 
 _WORDS_PER_CALL = 256
 # Pieces that the byte-level splitting leaves whole: a space, then ASCII and Latin-1 letters.
-_is_plain_word = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++").fullmatch
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -41,7 +42,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_piece = _splits_like_byte_level(json.loads(definition))
         self._model_only = Tokenizer(self._tokenizer.model)
-        self._cache: dict[bytes, bytes] = {}
+        # The cache: pieces, their ids, and how often each has been used of late.
+        self._pieces, self._ids = pa.array([], pa.large_string()), _ids_of([])
+        self._uses = np.zeros(0, np.int32)
         vocabulary = self._tokenizer.get_vocab()
         self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -49,44 +52,53 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds. Null is empty."""
         if not self._by_piece:
-            encodings = self._encode_each(texts.fill_null("").to_pylist())
-            return _ids_of(encodings), bounds_of(np.array(list(map(len, encodings))))
+            encoded = self._encode_each(texts)
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
         data, text_bounds = utf8_of(texts)
         starts = _piece_starts(data, text_bounds)
         codes, pieces = encode_pieces(data, starts)
-        encoded = self._look_up(pieces.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        counts = sizes[codes]
-        ids = np.frombuffer(b"".join(encoded), np.int32)[ranges(bounds_of(sizes)[codes], counts)]
+        encoded = self._look_up(pieces.cast(pa.large_string()))
+        bounds = encoded.offsets.to_numpy()
+        counts = np.diff(bounds)[codes]
+        ids = encoded.values.to_numpy()[ranges(bounds[codes], counts)]
         return ids, bounds_of(counts)[np.searchsorted(starts, text_bounds)]
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, pieces))
-        unseen = [piece for piece, ids in zip(pieces, found) if ids is None]
-        new = self._encode_words(list(filter(_is_plain_word, unseen)))
-        others = list(filterfalse(new.__contains__, unseen))
-        for piece, encoding in zip(others, self._encode_each([p.decode() for p in others])):
-            new[piece] = _ids_of([encoding]).tobytes()
-        found = [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
-        if len(self._cache) > CACHED_PIECES:
-            self._cache = dict(zip(pieces, found))
-        self._cache.update(new)
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Those that aren't cached yet are encoded and added."""
+        matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        unseen = np.flatnonzero(places < 0)
+        is_word = np.array(pc.match_substring_regex(pieces.take(unseen), _PLAIN_WORD), bool)
+        words, others = pieces.take(unseen[is_word]), pieces.take(unseen[~is_word])
+        in_new_order = np.concatenate([unseen[is_word], unseen[~is_word]])
+        places[in_new_order] = len(self._pieces) + np.arange(len(unseen))
+
+        known = pa.concat_arrays([self._pieces, words, others])
+        ids = pa.concat_arrays([self._ids, self._encode_words(words), self._encode_each(others)])
+        uses = np.append(self._uses, np.zeros(len(unseen), np.int32))
+        uses[places] += 1
+        self._pieces, self._ids, self._uses = known, ids, uses
+        if known.nbytes + ids.nbytes > CACHE_BYTES:
+            reused = np.flatnonzero(uses > 1)
+            self._pieces, self._ids = known.take(reused), ids.take(reused)
+            self._uses = uses[reused] // 2
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words need no splitting, so they go straight to the model, many at a time."""
-        if not words:
-            return {}
-        spelled = b"!".join(words).decode("latin-1").translate(_BYTE_SYMBOLS).split("!")
+        data, bounds = utf8_of(words)
+        symbols = data.decode("latin-1").translate(_BYTE_SYMBOLS)
+        spelled = [symbols[start:stop] for start, stop in pairwise(bounds.tolist())]
         calls = [spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = _ids_of(self._model_only.encode_batch_fast(calls, True, add_special_tokens=False))
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        cuts = 4 * np.searchsorted(bounds_of(self._token_sizes[ids]), word_bounds)
-        data = ids.tobytes()
-        return dict(zip(words, [data[start:stop] for start, stop in pairwise(cuts.tolist())]))
+        encodings = self._model_only.encode_batch_fast(calls, True, add_special_tokens=False)
+        ids = _ids_of(encodings).values
+        cuts = np.searchsorted(bounds_of(self._token_sizes[ids.to_numpy()]), bounds)
+        return pa.ListArray.from_arrays(cuts, ids)
 
-    def _encode_each(self, texts: list[str]) -> list[Encoding]:
-        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        whole_texts = texts.fill_null("").to_pylist()
+        return _ids_of(self._tokenizer.encode_batch_fast(whole_texts, add_special_tokens=False))
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
@@ -107,8 +119,8 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
     return encoder
 
 
-def _ids_of(encodings: Iterable[Encoding]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+def _ids_of(encodings: Iterable[Encoding]) -> pa.ListArray:
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 def _splits_like_byte_level(definition: dict) -> bool:

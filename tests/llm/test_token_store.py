@@ -36,7 +36,7 @@ def grammar_of(documents):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
-    monkeypatch.setattr("peerlake.llm.tokens.CACHED_PIECES", 3000)
+    monkeypatch.setattr("peerlake.llm.tokens.CACHE_BYTES", 300_000)
     encoder = Encoder(Path(tokenizer_path(name)).read_text())
     chooser = np.random.default_rng(1)
     for _ in range(3):
