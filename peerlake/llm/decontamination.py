@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import as_lists, bounds_of, ranges
-from peerlake.llm.frames import column, let, parts_for, unwrap, with_fields
+from peerlake.llm.frames import column, let, limit_arrow_batches, parts_for, unwrap, with_fields
 from peerlake.llm.words import AT_PUNCTUATION, map_texts, split_words
 from peerlake.llm.wu_manber import WuManber
 from peerlake.operators.timeline import look_back, total
@@ -51,6 +51,7 @@ def find_contamination(
     Documents are never shuffled. A benchmark of more than `part_bytes` is searched for part by
     part, with one pass over the documents for each.
     """
+    limit_arrow_batches(docs.sparkSession)
     rows = docs.select(
         F.struct("*").alias("row"),
         F.array().cast("array<bigint>").alias("hits"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import bounds_of, list_sums
-from peerlake.llm.frames import broadcast_if_few, column
+from peerlake.llm.frames import broadcast_if_few, column, limit_arrow_batches
 from peerlake.llm.html_blocks import Block, read_blocks
 from peerlake.llm.suffix_array import shared_run_support
 from peerlake.llm.words import map_texts, split_words
@@ -62,6 +62,7 @@ def extract_main_text(
     are compared with each other. Repeated rows stay, no rows give no rows, and other columns are
     ignored.
     """
+    limit_arrow_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(column("url"), _HOST, 1))
     hosted = pages.select(*map(column, ("page_id", "url", "html")), F.xxhash64(host).alias("host"))
     size = F.octet_length(F.concat_ws(" ", "page_id", "url", "html"))

@@ -11,6 +11,9 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 BROADCAST_ROWS_SETTING = "spark.peerlake.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+ARROW_BATCH_BYTES = 12_000_000
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,6 +74,15 @@ def parts_for(total: int | None, part_size: int) -> int:
     return max(1, -(-(total or 0) // part_size))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python in small batches, unless their size is already set.
+
+    A batch is held several times over, in the worker and outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, for steps that write a table."""

@@ -19,7 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.llm.frames import cogroup, column, parts_for, short_lived_shuffles
+from peerlake.llm.frames import (
+    cogroup,
+    column,
+    limit_arrow_batches,
+    parts_for,
+    short_lived_shuffles,
+)
 from peerlake.llm.ngram_blocks import (
     BLOCKS,
     COUNTED,
@@ -159,6 +165,7 @@ def train_and_score(
 
 
 def _blocks(docs: DataFrame, doc_id: str, text: str, learn: Column, block_bytes: int) -> _Blocks:
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(
         column(doc_id).cast("bigint").alias("doc_id"),
         column(text).alias("text"),

@@ -24,6 +24,7 @@ from peerlake.llm.frames import (
     cogroup,
     column,
     fingerprint,
+    limit_arrow_batches,
     parts_for,
     short_lived_shuffles,
 )
@@ -130,6 +131,7 @@ def _classify(
     """(doc_id, key, n_shingles, class) per row. `key` is a hash of its text."""
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError(f"{similarity} needs a shingle of some words and a percentage above 0")
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(
         column(doc_id).alias("doc_id"),
         column(text).alias("text"),

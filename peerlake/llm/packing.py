@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.frames import column, parts_for, with_fields
+from peerlake.llm.frames import column, limit_arrow_batches, parts_for, with_fields
 from peerlake.llm.tokens import shared_encoder
 from peerlake.llm.words import map_texts
 from peerlake.sources.scratch import materialize_counted
@@ -39,6 +39,7 @@ class Packing(NamedTuple):
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, *, text: str = "text") -> DataFrame:
     """Add `n_tokens`: the tokens of the whole text, of which null has none, plus an end token."""
+    limit_arrow_batches(docs.sparkSession)
     encoder = shared_encoder(docs.sparkSession, tokenizer)
     counts = map_texts(
         lambda texts: pa.array(np.diff(encoder().encode(texts)[1]) + 1), "bigint", column(text)

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.llm.frames import column
+from peerlake.llm.frames import column, limit_arrow_batches
 from peerlake.llm.grammar import Grammar, compress
 from peerlake.llm.task_files import (
     create_file,
@@ -50,6 +50,7 @@ def write_tokens(
     Other columns are ignored.
     """
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     encoder, target = shared_encoder(spark, tokenizer), folder_uri(spark, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

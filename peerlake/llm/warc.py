@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from peerlake.llm.frames import broadcast_if_few, column
+from peerlake.llm.frames import broadcast_if_few, column, limit_arrow_batches
 from peerlake.llm.task_files import (
     create_file,
     folder_uri,
@@ -133,6 +133,7 @@ def _write_files(
     chunks: DataFrame, head_of: Callable[..., bytes], folder: str, file_bytes: int
 ) -> None:
     """Stream rows of (record, *what `head_of` takes, chunk_no, data), in order, into files."""
+    limit_arrow_batches(chunks.sparkSession)
     target = folder_uri(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
