@@ -10,7 +10,8 @@
    collapses each group of near copies, however large, without listing its pairs.
 4. A text then *visits* the other tiles where its lists still hold a text of another class.
 
-Candidates are found by 64-bit hashes and verified on the words themselves.
+Candidates are found by 64-bit hashes and verified on the words themselves. `count_links` also
+verifies those that are already in one class, and adds them up tile by tile.
 """
 
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from peerlake.llm.frames import (
     broadcast_if_few,
@@ -32,9 +34,11 @@ from peerlake.llm.parcels import PARCELS, relay
 from peerlake.llm.segment_index import (
     INDEXED,
     LINKS,
+    PARTNERS,
     SHARED,
     announce_segments,
     choose_probes,
+    count_partners,
     count_shared,
     join_residents,
     join_visitors,
@@ -51,6 +55,7 @@ from peerlake.sources.scratch import materialize, materialize_counted, materiali
 TILE_BYTES = 1 << 20
 
 _SCREENED_TILES = 12
+_WITHIN_REACH = "least_size <= least(size, reach) AND size <= most_reach"
 
 
 class _Tiling(NamedTuple):
@@ -65,6 +70,20 @@ class _Tiling(NamedTuple):
         return lookup(texts, spans, group, "inner").withColumn("tile", tile).drop("span")
 
 
+class _Corpus(NamedTuple):
+    """A corpus after screening and indexing."""
+
+    # (doc_id, key, fingerprint, n_shingles, bytes) per row. `key` is a short hash of its text.
+    members: DataFrame
+    # (node, fingerprint) per distinct text that passed the screening.
+    nodes: DataFrame
+    # The texts that may have a partner, and their (node, head, bytes, tile).
+    indexed: DataFrame
+    homes: DataFrame
+    similarity: Similarity
+    tiling: _Tiling
+
+
 def find_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -80,12 +99,29 @@ def find_near_duplicates(
     linked with nothing. A pair exactly on the threshold is linked. Repeated rows stay, and a null
     id never names a component that has another. No rows give no rows. Other columns are ignored.
     """
-    members = _classify(docs, doc_id, text, similarity, tile_bytes)
-    lowest = members.groupBy("class").agg(F.min("doc_id").alias("lowest"))
-    component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
-    return lookup(members, lowest, "class").select(
-        "doc_id", "n_shingles", component.alias("component_id")
-    )
+    with short_lived_shuffles(docs.sparkSession):
+        members = _classify(_prepare(docs, doc_id, text, similarity, tile_bytes))
+    return _name_components(members).select("doc_id", "n_shingles", "component_id")
+
+
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    tile_bytes: int = TILE_BYTES,
+) -> DataFrame:
+    """The result of `find_near_duplicates` with `n_links`: how many other rows are similar.
+
+    Copies and repeated rows count once each, whatever their ids. A row without words has no links.
+    No pair is ever listed, and exact copies are only counted. But every two distinct near copies
+    are compared, so the time for such a group grows with the square of its size.
+    """
+    with short_lived_shuffles(docs.sparkSession):
+        corpus = _prepare(docs, doc_id, text, similarity, tile_bytes)
+        members = _classify(corpus._replace(members=_with_link_counts(corpus)))
+    return _name_components(members).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -103,7 +139,9 @@ def drop_near_duplicates(
     def identity(row_id: Column, key: Column) -> Column:
         return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), key.alias("key"))
 
-    members = _classify(docs, doc_id, text, similarity, TILE_BYTES).where("n_shingles > 0")
+    with short_lived_shuffles(docs.sparkSession):
+        corpus = _prepare(docs, doc_id, text, similarity, TILE_BYTES)
+        members = _classify(corpus).where("n_shingles > 0")
     identified = members.withColumn("identity", identity(F.col("doc_id"), F.col("key")))
     rows = identified.groupBy("class", "identity").count()
     winners = rows.groupBy("class").agg(F.min("identity").alias("winner"))
@@ -125,10 +163,9 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _classify(
+def _prepare(
     docs: DataFrame, doc_id: str, text: str, similarity: Similarity, tile_bytes: int
-) -> DataFrame:
-    """(doc_id, key, n_shingles, class) per row. `key` is a hash of its text."""
+) -> _Corpus:
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError(f"{similarity} needs a shingle of some words and a percentage above 0")
     limit_arrow_batches(docs.sparkSession)
@@ -143,19 +180,54 @@ def _classify(
         return pa.array(hashed_shingles(batch, similarity.words).sizes)
 
     sizes = {"n_shingles": map_texts(set_sizes, "bigint", F.col("text")), "bytes": _bytes()}
-    with short_lived_shuffles(docs.sparkSession):
-        members, all_bytes = materialize_with(texts.withColumns(sizes).drop("text"), F.sum("bytes"))
-        parts = parts_for(all_bytes, _SCREENED_TILES * tile_bytes)
-        suspects, suspect_bytes = _screen(texts, similarity, parts)
-        tiling = _Tiling(parts_for(suspect_bytes, tile_bytes), tile_bytes)
-        indexed = _index(suspects, similarity, tiling.tiles)
-        labelled = _join_within_tiles(indexed, similarity, tiling)
-        links = _join_across_tiles(indexed, labelled, similarity, tiling)
-        labelled = _merge_labels(labelled, links)
-        by_text = suspects.join(labelled, "node").select("fingerprint", "label")
-        its_class = F.coalesce(F.col("label").cast("string").cast("binary"), "fingerprint")
-        classified = lookup(members, by_text, "fingerprint").withColumn("class", its_class)
-        return materialize(classified.select("doc_id", "key", "n_shingles", "class"))
+    members, all_bytes = materialize_with(texts.withColumns(sizes).drop("text"), F.sum("bytes"))
+    parts = parts_for(all_bytes, _SCREENED_TILES * tile_bytes)
+    suspects, suspect_bytes = _screen(texts, similarity, parts)
+    tiling = _Tiling(parts_for(suspect_bytes, tile_bytes), tile_bytes)
+    indexed = _index(suspects, similarity, tiling.tiles)
+    homes = _homes(indexed, tiling)
+    return _Corpus(members, suspects.drop("text"), indexed, homes, similarity, tiling)
+
+
+def _classify(corpus: _Corpus) -> DataFrame:
+    """The members, with a `class` in place of their fingerprint and bytes."""
+    labelled = _join_within_tiles(corpus)
+    labelled = _merge_labels(labelled, _join_across_tiles(corpus, labelled))
+    by_text = corpus.nodes.join(labelled, "node").select("fingerprint", "label")
+    its_class = F.coalesce(F.col("label").cast("string").cast("binary"), "fingerprint")
+    classified = lookup(corpus.members, by_text, "fingerprint").withColumn("class", its_class)
+    return materialize(classified.drop("fingerprint", "bytes", "label"))
+
+
+def _name_components(members: DataFrame) -> DataFrame:
+    lowest = members.groupBy("class").agg(F.min("doc_id").alias("lowest"))
+    component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
+    return lookup(members, lowest, "class").withColumn("component_id", component)
+
+
+def _with_link_counts(corpus: _Corpus) -> DataFrame:
+    """The members with `n_links`. Each text visits all tiles that hold a list that it probes."""
+    members, nodes, indexed, homes, similarity, tiling = corpus
+    copies = members.where("n_shingles > 0").groupBy("fingerprint").count()
+    copies = materialize(copies.withColumnRenamed("count", "copies"))
+    texts = materialize(nodes.join(copies, "fingerprint").join(homes, "node").join(indexed, "node"))
+    places = (
+        texts.withColumn("list", F.explode("lists"))
+        .groupBy("list", "tile")
+        .agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    )
+    probes = texts.selectExpr("node", "size", "reach", "bytes", "explode(probes) AS list")
+    visits = lookup(probes, places, "list", "inner").where(_WITHIN_REACH)
+    partners = (
+        _seat_visitors(texts, visits, "copies", tiling)
+        .applyInArrow(lambda own, guests: count_partners(own, guests, similarity), PARTNERS)
+        .groupBy("node")
+        .agg(F.sum("partners").alias("partners"))
+    )
+    by_text = copies.join(nodes.join(partners, "node"), "fingerprint", "left").selectExpr(
+        "fingerprint", "copies - 1 + zeroifnull(partners) AS n_links"
+    )
+    return lookup(members, materialize(by_text), "fingerprint").fillna({"n_links": 0})
 
 
 def _bytes() -> Column:
@@ -204,11 +276,11 @@ def _index(suspects: DataFrame, similarity: Similarity, parts: int) -> DataFrame
     return materialize(blocks.cogroup(measured.groupBy("target")).applyInArrow(choose, INDEXED))
 
 
-def _join_within_tiles(indexed: DataFrame, similarity: Similarity, tiling: _Tiling) -> DataFrame:
-    """(node, bytes, head, home, label) per text. Texts with one label are linked.
+def _homes(indexed: DataFrame, tiling: _Tiling) -> DataFrame:
+    """(node, head, bytes, tile) per text. The followers of one head are tiled together.
 
     The head of a list is its text with the fewest shingles of its own. Each text follows the head
-    of most of its entries. A head is copied into every tile of its followers, which joins these up.
+    of most of its entries.
     """
     postings = indexed.selectExpr(
         "node", "size / reach AS oddity", "inline(arrays_zip(lists, weights)) AS (list, weight)"
@@ -222,7 +294,15 @@ def _join_within_tiles(indexed: DataFrame, similarity: Similarity, tiling: _Tili
         .agg(F.max_by("head", "weight").alias("head"))
         .join(indexed.select("node", _bytes()), "node")
     )
-    homes = tiling.place(materialize(followers), "head")
+    return tiling.place(materialize(followers), "head")
+
+
+def _join_within_tiles(corpus: _Corpus) -> DataFrame:
+    """(node, bytes, head, home, label) per text. Texts with one label are linked.
+
+    A head is copied into every tile of its followers, which joins these up.
+    """
+    indexed, homes, similarity = corpus.indexed, corpus.homes, corpus.similarity
     seats = (
         homes.selectExpr("tile", "stack(2, node, false, head, true) AS (node, is_head)")
         .groupBy("tile", "node")
@@ -239,21 +319,28 @@ def _join_within_tiles(indexed: DataFrame, similarity: Similarity, tiling: _Tili
     return materialize(_merge_labels(labelled, links))
 
 
-def _join_across_tiles(
-    indexed: DataFrame, labelled: DataFrame, similarity: Similarity, tiling: _Tiling
-) -> DataFrame:
+def _join_across_tiles(corpus: _Corpus, labelled: DataFrame) -> DataFrame:
     """Links between labels, from the candidates that had different homes.
 
     Texts are tiled anew by *family*, which parts a head's class from its other followers. So the
     many texts of a large class visit only the tiles of the few that haven't joined it.
     """
+    indexed, similarity, tiling = corpus.indexed, corpus.similarity, corpus.tiling
     families = lookup(labelled, labelled.selectExpr("node AS head", "label AS head_label"), "head")
     family = F.xxhash64("head", F.col("label") == F.col("head_label"))
     placed = tiling.place(families.withColumn("family", family), "family")
     texts = materialize(indexed.join(placed, "node"))
-    visits = materialize(_visits(texts))
+    together = _seat_visitors(texts, _visits(texts), "label", tiling)
+    return together.applyInArrow(lambda own, guests: join_visitors(own, guests, similarity), LINKS)
+
+
+def _seat_visitors(
+    texts: DataFrame, visits: DataFrame, detail: str, tiling: _Tiling
+) -> PandasCogroupedOps:
+    """Each tile beside a bounded lane of its visitors at a time. Both keep the column `detail`."""
+    visits = materialize(visits.select("node", "tile", "bytes").distinct())
     lanes = visits.groupBy("tile").agg(F.ceil(F.sum("bytes") / tiling.tile_bytes).alias("lanes"))
-    shown = ["node", "text", "size", "reach", "label"]
+    shown = ["node", "text", "size", "reach", detail]
     residents = lookup(texts, lanes, "tile", "inner").selectExpr(
         "tile", "explode(sequence(0L, lanes - 1)) AS lane", *shown, "lists"
     )
@@ -261,12 +348,11 @@ def _join_across_tiles(
         "node", "tile", "pmod(xxhash64(node), lanes) AS lane"
     )
     visitors = lookup(queued, texts.select(*shown, "probes"), "node", "inner")
-    together = cogroup(residents, ["tile", "lane"], visitors, ["tile", "lane"])
-    return together.applyInArrow(lambda own, guests: join_visitors(own, guests, similarity), LINKS)
+    return cogroup(residents, ["tile", "lane"], visitors, ["tile", "lane"])
 
 
 def _visits(texts: DataFrame) -> DataFrame:
-    """(node, tile, bytes) wherever a probed list may hold a partner that isn't linked yet."""
+    """The probes, each with every `tile` where it may find a partner that isn't linked yet."""
     extremes = {
         "lowest_label": F.min("label"),
         "highest_label": F.max("label"),
@@ -278,7 +364,7 @@ def _visits(texts: DataFrame) -> DataFrame:
     may_hold_partner = (
         "(lowest_label != label OR highest_label != label) "
         "AND (lowest_home != home OR highest_home != home) "
-        "AND least_size <= least(size, reach) AND size <= most_reach"
+        f"AND {_WITHIN_REACH}"
     )
     postings = texts.withColumn("list", F.explode("lists"))
     probes = texts.selectExpr(
@@ -287,7 +373,7 @@ def _visits(texts: DataFrame) -> DataFrame:
     for known, sought in ((["list"], "family"), (["list", "family"], "tile")):
         places = postings.groupBy(*known, sought).agg(*[v.alias(k) for k, v in extremes.items()])
         probes = lookup(probes, places, known, "inner").where(may_hold_partner).drop(*extremes)
-    return probes.select("node", "tile", "bytes").distinct()
+    return probes
 
 
 def _merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The steps of the similarity join that run inside tasks, each on a bounded share of the data."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ from peerlake.llm.segments import (
     Sets,
     Similarity,
     allocate,
+    deviations,
     hashed_shingles,
     numbered_shingles,
     segments_of,
@@ -40,6 +41,7 @@ INDEXED = (
     "lists array<bigint>, weights array<bigint>, probes array<bigint>"
 )
 LINKS = "src bigint, dst bigint"
+PARTNERS = "node bigint, partners bigint"
 
 _SUBSET, _DELETION, _SHINGLE = range(3)
 _KNOWN_SHARED = 0
@@ -207,43 +209,75 @@ def join_visitors(residents: pa.Table, visitors: pa.Table, similarity: Similarit
     return pa.table({"src": labels[src], "dst": labels[dst]})
 
 
+def count_partners(residents: pa.Table, visitors: pa.Table, similarity: Similarity) -> pa.Table:
+    """Each text's number of similar rows on the other side. A text stands for `copies` rows."""
+    texts = pa.concat_tables([residents, visitors], promote_options="default")
+    nodes, copies = texts["node"].to_numpy(), texts["copies"].to_numpy()
+    sets = numbered_shingles(texts["text"], similarity.words)
+    unusual = deviations(sets)
+    sizes, unusual_sizes, overlaps_of = sets.sizes, unusual.sizes, _overlap_counter(unusual)
+    partners = np.zeros(len(texts), np.int64)
+    for prober, found in _candidates(texts, len(residents), len(residents)):
+        found = found[nodes[found] != nodes[prober]]
+        differences = unusual_sizes[prober] + unusual_sizes[found] - 2 * overlaps_of(prober, found)
+        overlaps = (sizes[prober] + sizes[found] - differences) // 2
+        similar = found[similarity.holds(overlaps, sizes[prober], sizes[found])]
+        partners[similar] += copies[prober]
+        partners[prober] += copies[similar].sum()
+    return pa.table({"node": nodes, "partners": partners}).filter(partners > 0)
+
+
 def _merge_similar(
     texts: pa.Table, indexed: int, probing_from: int, classes: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
-    """Let texts probe the lists of the first `indexed` ones, and merge the classes of matches.
+    """Merge the classes of the `_candidates` that are similar.
 
     Candidates are verified on their real shingles, in growing batches. Those that have meanwhile
     come into the prober's class are skipped, so a large group of near copies costs a few
     comparisons per text.
     """
     sets = numbered_shingles(texts["text"], similarity.words)
+    sizes, overlaps_of = sets.sizes, _overlap_counter(sets)
+    for prober, found in _candidates(texts, indexed, probing_from):
+        batch = 1
+        while len(found := found[classes[found] != classes[prober]]):
+            tried, found, batch = found[:batch], found[batch:], batch * 8
+            overlaps = overlaps_of(prober, tried)
+            similar = tried[similarity.holds(overlaps, sizes[prober], sizes[tried])]
+            for joined in set(classes[similar].tolist()):
+                classes[classes == joined] = classes[prober]
+    return classes
+
+
+def _candidates(
+    texts: pa.Table, indexed: int, probing_from: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probing text, with those of the first `indexed` that it finds and that are no larger."""
     sizes, nodes, reach = (texts[name].to_numpy() for name in ("size", "node", "reach"))
-    true_sizes, seniority = sets.sizes, np.lexsort([nodes, sizes]).argsort()
+    seniority = np.lexsort([nodes, sizes]).argsort()
     lists, probes = texts["lists"][:indexed].combine_chunks(), texts["probes"].combine_chunks()
     names, by_name = sorted_with_order(lists.flatten().to_numpy(), stable=False)
     holders = pc.list_parent_indices(lists).to_numpy()[by_name]
     starts = np.searchsorted(names, probes.flatten().to_numpy())
     lengths = np.searchsorted(names, probes.flatten().to_numpy(), "right") - starts
     probe_bounds = bounds_of(probes.value_lengths().fill_null(0).to_numpy())
-    in_prober = np.zeros(sets.members.max(initial=0) + 1, bool)
-
     for prober in range(probing_from, len(texts)):
         own = slice(probe_bounds[prober], probe_bounds[prober + 1])
         found = np.flatnonzero(np.bincount(holders[ranges(starts[own], lengths[own])]))
-        found = found[
-            (seniority[found] < seniority[prober])
-            & (sizes[found] <= reach[prober])
-            & (sizes[prober] <= reach[found])
-        ]
-        shingles = sets.members[sets.bounds[prober] : sets.bounds[prober + 1]]
-        in_prober[shingles] = True
-        batch = 1
-        while len(found := found[classes[found] != classes[prober]]):
-            tried, found, batch = found[:batch], found[batch:], batch * 8
-            theirs = sets.members[ranges(sets.bounds[tried], true_sizes[tried])]
-            overlaps = list_sums(in_prober[theirs], bounds_of(true_sizes[tried]))
-            similar = tried[similarity.holds(overlaps, true_sizes[prober], true_sizes[tried])]
-            for joined in set(classes[similar].tolist()):
-                classes[classes == joined] = classes[prober]
-        in_prober[shingles] = False
-    return classes
+        within_reach = (sizes[found] <= reach[prober]) & (sizes[prober] <= reach[found])
+        yield prober, found[within_reach & (seniority[found] < seniority[prober])]
+
+
+def _overlap_counter(sets: Sets) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that tells how many members one set shares with each of some others."""
+    marked = np.zeros(sets.members.max(initial=0) + 1, bool)
+    sizes = sets.sizes
+
+    def overlaps_of(one: int, others: np.ndarray) -> np.ndarray:
+        own = sets.members[sets.bounds[one] : sets.bounds[one + 1]]
+        marked[own] = True
+        shared = marked[sets.members[ranges(sets.bounds[others], sizes[others])]]
+        marked[own] = False
+        return list_sums(shared, bounds_of(sizes[others]))
+
+    return overlaps_of

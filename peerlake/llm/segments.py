@@ -107,6 +107,18 @@ def numbered_shingles(texts: pa.Array, words: int) -> Sets:
     return _as_sets(numbers.copy(), counts)
 
 
+def deviations(sets: Sets) -> Sets:
+    """Where each set of numbered shingles differs from what most of the sets hold.
+
+    Two sets differ exactly where their deviations do, and those of near copies are few.
+    """
+    count, holders = len(sets.sizes), np.bincount(sets.members, minlength=1)
+    held = owners_of(sets.sizes) * len(holders) + sets.members
+    usual = np.add.outer(np.arange(count) * len(holders), np.flatnonzero(2 * holders > count))
+    owners, members = np.divmod(np.setxor1d(held, usual.ravel(), assume_unique=True), len(holders))
+    return Sets(members, bounds_of(np.bincount(owners, minlength=count)))
+
+
 def segments_of(sets: Sets, similarity: Similarity) -> Segments:
     tops, sizes = similarity.band_tops(), sets.sizes
     bands = np.searchsorted(tops, sizes)

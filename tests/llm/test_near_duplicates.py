@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from peerlake.llm import queries
-from peerlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from peerlake.llm.near_duplicates import count_links, drop_near_duplicates, find_near_duplicates
 from peerlake.llm.segments import Similarity, allocate
 from tests.llm.support import (
     docs_of,
@@ -20,15 +20,27 @@ from tests.llm.support import (
 from tests.support.tables import assert_rows
 
 
-def all_pairs(rows, similarity=Similarity()):
-    """The components from comparing every two rows."""
+def shingles(text, similarity):
+    words = words_of(lower_ascii(text))
+    starts = range(max(len(words) - similarity.words + 1, bool(words)))
+    return {" ".join(words[start : start + similarity.words]) for start in starts}
+
+
+def all_links(rows, similarity):
+    """Each row's number of links, from comparing it with every other."""
+    links = [0] * len(rows)
+    sets = [shingles(text, similarity) for _, text in rows]
+    for (m, a), (n, b) in combinations(enumerate(sets), 2):
+        common = len(a & b)
+        if common and 100 * common >= similarity.percent * (len(a) + len(b) - common):
+            links[m] += 1
+            links[n] += 1
+    return links
 
-    def shingles(text):
-        words = words_of(lower_ascii(text))
-        starts = range(max(len(words) - similarity.words + 1, bool(words)))
-        return {" ".join(words[start : start + similarity.words]) for start in starts}
 
-    sets = [shingles(text) for _, text in rows]
+def all_pairs(rows, similarity=Similarity()):
+    """The components from comparing every two rows."""
+    sets = [shingles(text, similarity) for _, text in rows]
     groups = [{n} for n in range(len(rows))]
     for (m, a), (n, b) in combinations(enumerate(sets), 2):
         small, large = sorted((len(a), len(b)))
@@ -80,6 +92,24 @@ def test_components_equal_those_of_all_pairs(spark, seed, similarity, tile_bytes
     assert_rows(found, all_pairs(rows, similarity))
 
 
+@pytest.mark.parametrize(
+    ("seed", "similarity", "tile_bytes"), [(4, Similarity(), 3000), (5, Similarity(2, 60), 1 << 20)]
+)
+def test_link_counts_equal_those_of_all_pairs(spark, seed, similarity, tile_bytes):
+    rows = families(seed) + odd_rows()
+    docs = with_clashing_columns(rows_of(spark, rows)).repartition(3)
+    expected = zip(all_pairs(rows, similarity), all_links(rows, similarity))
+    found = count_links(docs, similarity, tile_bytes=tile_bytes)
+    assert_rows(found, [(*row, links) for row, links in expected])
+
+
+def test_links_are_counted_once_in_a_group_that_fills_many_tiles(spark, without_broadcasts):
+    base = prose(1, 200)
+    texts = [f"{base} extra{n}" for n in range(300)] + [base] * 200 + [base.upper(), prose(2, 200)]
+    found = count_links(docs_of(spark, texts).repartition(4), tile_bytes=40_000)
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 500, 501), (501, 0, 1)])
+
+
 def test_pairs_on_the_threshold_link_in_every_size_band(spark, with_relays):
     texts = []
     for k in range(1, 120):
@@ -110,8 +140,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept, with_clashing_columns(rows_of(spark, stay)).collect())
 
 
-def test_no_rows_give_no_rows(spark):
-    assert find_near_duplicates(docs_of(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [find_near_duplicates, count_links])
+def test_no_rows_give_no_rows(spark, join):
+    assert join(docs_of(spark, [])).collect() == []
 
 
 def test_the_query_on_the_sample(spark, corpus):
