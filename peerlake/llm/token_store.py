@@ -28,6 +28,7 @@ from peerlake.llm.words import SLICE_BYTES, text_slices
 from peerlake.operators.timeline import fits_one_task, look_back, total
 from peerlake.sources.scratch import materialize_counted
 
+_RANGE_KEY_CHARS = 32
 _SHARDS = "part int, number int, file string, n_docs bigint, n_tokens bigint, n_bytes bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary, uri string, position int"
 
@@ -76,7 +77,9 @@ def write_tokens(
             )
 
     texts = docs.select(column(doc_id).cast("bigint").alias("doc_id"), column(text).alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Ranges may also end between the texts of one id, so that a very common id is split.
+    opening = F.substring("text", 1, _RANGE_KEY_CHARS)
+    in_order = texts.repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
     shards, count = materialize_counted(in_order.mapInArrow(write_shards, _SHARDS))
     before = {"start": total(F.col("n_tokens"))}
     write_manifest(

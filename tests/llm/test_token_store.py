@@ -23,6 +23,7 @@ from tests.llm.support import (
     tokenizer_path,
     with_clashing_columns,
 )
+from tests.support.tables import settings
 
 # Pieces around which a tokenizer's own splitting is easy to get wrong.
 TRICKY = [*" \n\t\r.,'aZ1é×ß😀\0\x1f\x85\xa0\u2003\u2028\u3000\u0301"]
@@ -84,6 +85,15 @@ def test_a_store_gives_back_every_id_in_order(spark, tmp_path):
     assert stored < 2 * sum(map(len, expected))
 
 
+def test_texts_under_one_id_are_written_by_several_tasks_in_order(spark, tmp_path):
+    texts = sorted(f"{prose(n % 50, 20)} {n}" for n in range(200))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_tokens(rows_of(spark, [(None, text) for text in texts[::-1]]), str(tmp_path), 2)
+    found = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist()[:-1] for row in found] == plain_ids(texts)
+    assert len({row.uri for row in found}) > 1
+
+
 def test_no_rows_give_an_empty_store(spark, tmp_path):
     write_tokens(docs_of(spark, []), str(tmp_path), end_id=2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
