@@ -75,7 +75,7 @@ def extract_main_text(
         "page_id",
         "url",
         "host",
-        F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))).alias("shard"),
+        F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard"),
         map_texts(_candidate_blocks, "binary", F.col("html")).alias("blocks"),
     )
 

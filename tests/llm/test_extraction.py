@@ -93,6 +93,15 @@ def test_an_article_loses_only_what_nearly_every_page_has(spark):
     assert_rows(texts_of(spark, rows), [(n, "\n\n".join(body)) for n, body in enumerate(bodies)])
 
 
+def test_pages_under_one_id_and_url_are_dealt_into_shards(spark):
+    texts = [f"{prose(n // 2, 30)} page{n}" for n in range(80)]
+    pages = pages_of(spark, [(None, "http://a.example/", text) for text in texts])
+    found = extract_main_text(pages, shard_bytes=2000)
+    assert_rows(found.select("text"), [(text,) for text in texts])
+    # In a single shard, every page would meet the one that it shares its passage with.
+    assert found.where("n_shared_words = 0").count() > len(texts) / 2
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = [(1, None, None), (2, "", ""), (None, "no host", "a"), (3, "//h", "b"), (3, "//h", "b")]
