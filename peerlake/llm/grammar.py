@@ -72,45 +72,61 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
     terminals = int(symbols.max(initial=0)) + 1
     sizes = np.ones(terminals, np.int64)
     lefts, rights = [], []
+    # A rare pair stays rare when either half grows, so its places are never looked at again.
+    places = _all_but(bounds[bounds > 0] - 1, len(symbols))
     while True:
-        positions, rules, pairs = _replacements(symbols, bounds, len(sizes))
-        left, right = np.divmod(pairs, len(sizes))
+        places, ranks, pairs = _frequent_pairs(symbols, places, len(sizes))
+        winners = _outranking_neighbours(places, ranks)
+        worthwhile = np.bincount(ranks[winners], minlength=len(pairs)) >= MIN_PAIR_COUNT
+        winners = winners.compress(worthwhile.take(ranks[winners]))
+        positions = places[winners]
+        left, right = np.divmod(pairs[worthwhile], len(sizes))
         lefts.append(left)
         rights.append(right)
-        symbols[positions] = len(sizes) + rules
+        symbols[positions] = (len(sizes) - 1 + np.cumsum(worthwhile)).take(ranks[winners])
         sizes = np.concatenate([sizes, sizes[left] + sizes[right]])
-        stays = np.ones(len(symbols), bool)
-        stays[1:][positions] = False
-        staying = np.flatnonzero(stays)
-        symbols, bounds = symbols[staying], np.searchsorted(staying, bounds)
+        symbols = symbols[_all_but(positions + 1, len(symbols))]
+        bounds = bounds - np.searchsorted(positions, bounds)
+        # Each remaining place moves up by the number of winners before it.
+        others = _all_but(winners, len(places))
+        places = places[others] - others + np.arange(len(others))
         if len(positions) <= MIN_GAIN * len(symbols):
             left, right = np.concatenate(lefts), np.concatenate(rights)
             return Grammar(terminals, left, right, sizes[terminals:], symbols, bounds)
 
 
-def _replacements(
-    symbols: np.ndarray, bounds: np.ndarray, alphabet: int
+def _frequent_pairs(
+    symbols: np.ndarray, places: np.ndarray, alphabet: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass's positions, none overlapping, with their rule numbers, and each rule's pair."""
-    keys, order = sorted_with_order(symbols[:-1] * alphabet + symbols[1:], stable=False)
+    """The places where a frequent pair starts, its rank at each, and those pairs, rarest first."""
+    pair_at = symbols[places] * alphabet + symbols[1:][places]
+    keys, order = sorted_with_order(pair_at, stable=False)
     firsts = np.flatnonzero(starts_run(keys))
     counts = np.diff(firsts, append=len(keys))
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
     # Ties go by hash, so that a long repeat loses a share of its pairs in every pass.
     tie_breaks = scramble(keys[firsts[frequent]]) & 0xFF
     frequent = frequent[sorted_with_order(counts[frequent] << 8 | tie_breaks)[1]]
-    # A pair's rank grows with its count. It is 0 for rare pairs and across documents.
-    pair_ranks = np.zeros(len(counts), np.int32)
-    pair_ranks[frequent] = np.arange(2, 2 * len(frequent) + 2, 2)
-    priority = np.zeros(len(keys) + 2, np.int32)
-    priority[1:][order] = np.repeat(pair_ranks, counts)
-    priority[bounds] = 0
+    pair_ranks = np.full(len(counts), -1, np.int32)
+    pair_ranks[frequent] = np.arange(len(frequent))
+    ranks = np.empty(len(places), np.int32)
+    ranks[order] = np.repeat(pair_ranks, counts)
+    kept = np.flatnonzero(ranks >= 0)
+    return places[kept], ranks[kept], keys[firsts[frequent]]
+
+
+def _outranking_neighbours(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which of the places hold a pair that outranks those that overlap it."""
     # In a run of one symbol all pairs tie, and every second one is taken.
-    priority[1::2] |= 1
-    middle = priority[1:-1]
-    positions = np.flatnonzero((middle > np.maximum(priority[:-2], priority[2:])) & (middle > 1))
-    ranks = (middle[positions] >> 1) - 1
-    worthwhile = np.bincount(ranks, minlength=len(frequent)) >= MIN_PAIR_COUNT
-    chosen = np.flatnonzero(worthwhile[ranks])
-    rules = (np.cumsum(worthwhile) - 1)[ranks[chosen]]
-    return positions[chosen], rules, keys[firsts[frequent[worthwhile]]]
+    priority = 2 * ranks - (places & 1)
+    apart, rises = np.diff(places) > 1, priority[1:] > priority[:-1]
+    wins = np.ones(len(places), bool)
+    wins[1:] = apart | rises
+    wins[:-1] &= apart | ~rises
+    return np.flatnonzero(wins)
+
+
+def _all_but(left_out: np.ndarray, count: int) -> np.ndarray:
+    stays = np.ones(count, bool)
+    stays[left_out] = False
+    return np.flatnonzero(stays)
