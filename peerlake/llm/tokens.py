@@ -1,13 +1,15 @@
 """Turning texts into token ids with a `tokenizers` file.
 
 A byte-level BPE never merges across the boundaries that its own splitting makes. Texts are
-therefore cut at some of those boundaries first, and the library encodes each distinct piece only
-once. The ids are the same, at a tenth of the cost. Other tokenizers are given whole texts.
+therefore cut at some of those boundaries first, and the library encodes only the pieces that aren't
+cached. The ids are the same, at a tenth of the cost. Other tokenizers are given whole texts.
 """
 
+import codecs
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
@@ -17,20 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from peerlake.llm.arrays import bounds_of, ranges
-from peerlake.llm.words import encode_pieces, utf8_of
+from peerlake.llm.arrays import bounds_of
+from peerlake.llm.piece_cache import PieceCache
+from peerlake.llm.words import utf8_of
 from peerlake.sources.files import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHE_BYTES = 24 << 20
+CACHE_BYTES = 32 << 20
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
+# A byte that UTF-8 never holds, so that no merge is learnt for it.
+_BREAK = 0xFF
 # Pieces that the byte-level splitting leaves whole: a space, then ASCII and Latin-1 letters.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_MAY_OPEN_PIECE = bytes(byte in b" \n.," for byte in range(256))
+_ENDS_LATIN_1_LETTER = np.array([chr(0x40 + byte).isalpha() for byte in range(256)])
+# ASCII punctuation, less what special tokens are spelled with.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "<>|_/-")
+_MAY_OPEN_PIECE = bytes(chr(byte) in f" \n{_MARKS}" for byte in range(256))
 
 
 class Encoder:
@@ -40,14 +48,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece = _splits_like_byte_level(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_piece = _splits_like_byte_level(parsed)
+        self._break_id = _id_of_break(parsed["model"]) if self._by_piece else None
         self._model_only = Tokenizer(self._tokenizer.model)
-        # The cache: pieces, their ids, and how often each has been used of late.
-        self._pieces, self._ids = pa.array([], pa.large_string()), _ids_of([])
-        self._uses = np.zeros(0, np.int32)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache = PieceCache(self._encode_pieces, CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds. Null is empty."""
@@ -56,45 +61,29 @@ class Encoder:
             return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
         data, text_bounds = utf8_of(texts)
         starts = _piece_starts(data, text_bounds)
-        codes, pieces = encode_pieces(data, starts)
-        encoded = self._look_up(pieces.cast(pa.large_string()))
-        bounds = encoded.offsets.to_numpy()
-        counts = np.diff(bounds)[codes]
-        ids = encoded.values.to_numpy()[ranges(bounds[codes], counts)]
+        ids, counts = self._cache.ids_of(data, starts)
         return ids, bounds_of(counts)[np.searchsorted(starts, text_bounds)]
 
-    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of distinct pieces. Those that aren't cached yet are encoded and added."""
-        matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unseen = np.flatnonzero(places < 0)
-        is_word = np.array(pc.match_substring_regex(pieces.take(unseen), _PLAIN_WORD), bool)
-        words, others = pieces.take(unseen[is_word]), pieces.take(unseen[~is_word])
-        in_new_order = np.concatenate([unseen[is_word], unseen[~is_word]])
-        places[in_new_order] = len(self._pieces) + np.arange(len(unseen))
-
-        known = pa.concat_arrays([self._pieces, words, others])
-        ids = pa.concat_arrays([self._ids, self._encode_words(words), self._encode_each(others)])
-        uses = np.append(self._uses, np.zeros(len(unseen), np.int32))
-        uses[places] += 1
-        self._pieces, self._ids, self._uses = known, ids, uses
-        if known.nbytes + ids.nbytes > CACHE_BYTES:
-            reused = np.flatnonzero(uses > 1)
-            self._pieces, self._ids = known.take(reused), ids.take(reused)
-            self._uses = uses[reused] // 2
-        return ids.take(places)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        if self._break_id is None:
+            return self._encode_each(pieces)
+        is_word = np.array(pc.match_substring_regex(pieces, _PLAIN_WORD), bool)
+        words, others = pieces.filter(is_word), pieces.filter(~is_word)
+        ids = pa.concat_arrays([self._encode_words(words), self._encode_each(others)])
+        return ids.take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Words need no splitting, so they go straight to the model, many at a time."""
+        """Words need no splitting, so they go straight to the model, chained by `_BREAK`."""
         data, bounds = utf8_of(words)
-        symbols = data.decode("latin-1").translate(_BYTE_SYMBOLS)
-        spelled = [symbols[start:stop] for start, stop in pairwise(bounds.tolist())]
-        calls = [spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        encodings = self._model_only.encode_batch_fast(calls, True, add_special_tokens=False)
-        ids = _ids_of(encodings).values
-        cuts = np.searchsorted(bounds_of(self._token_sizes[ids.to_numpy()]), bounds)
-        return pa.ListArray.from_arrays(cuts, ids)
+        chained = np.insert(np.frombuffer(data, np.uint8), bounds[1:], _BREAK)
+        symbols, _ = codecs.charmap_decode(chained.tobytes(), "strict", _BYTE_SYMBOLS)
+        cuts = (bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_CALL].tolist()
+        calls = [symbols[start:stop] for start, stop in pairwise([*cuts, len(symbols)])]
+        encodings = self._model_only.encode_batch_fast(calls, add_special_tokens=False)
+        ids = _ids_of(encodings).values.to_numpy()
+        breaks = np.flatnonzero(ids == self._break_id)
+        ends = breaks - np.arange(len(breaks))
+        return pa.ListArray.from_arrays(np.append(0, ends), np.delete(ids, breaks))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         whole_texts = texts.fill_null("").to_pylist()
@@ -125,13 +114,14 @@ def _ids_of(encodings: Iterable[Encoding]) -> pa.ListArray:
 
 def _splits_like_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    never_cut = rf"<[^\s{re.escape(_MARKS)}]+>"
     special_cases = [
         definition["normalizer"],
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(
-            token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[^\s.,]+>", token["content"])
+            token["lstrip"] or token["rstrip"] or not re.fullmatch(never_cut, token["content"])
             for token in definition["added_tokens"]
         ),
     ]
@@ -139,14 +129,28 @@ def _splits_like_byte_level(definition: dict) -> bool:
     return kinds == ("ByteLevel", "BPE") and not any(special_cases)
 
 
+def _id_of_break(model: dict) -> int | None:
+    """The id of `_BREAK`, if the model encodes the words on both its sides as it would alone."""
+    symbol = _BYTE_SYMBOLS[_BREAK]
+    merges_with_it = any(symbol in token and token != symbol for token in model["vocab"])
+    return None if merges_with_it or model.get("ignore_merges") else model["vocab"].get(symbol)
+
+
 def _piece_starts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Where a text starts, white space follows something else, or a letter meets `.` or `,`."""
+    """Where a text starts, white space follows something else, or a letter meets a mark.
+
+    A lone line break before a letter is also a piece by itself.
+    """
     opens = np.frombuffer(bytearray(data.translate(_MAY_OPEN_PIECE)), bool)
     at = np.flatnonzero(opens)
-    padded = np.frombuffer(b"  " + data, np.uint8)
+    padded = np.frombuffer(b"  " + data + b" ", np.uint8)
     current, previous, earlier = padded[2:][at], padded[1:][at], padded[at]
-    ends_run = np.where(previous < 0x80, previous > ord(" "), ~_IN_WIDE_SPACE[earlier])
-    opens[at] = np.where(current <= ord(" "), ends_run, _IS_LETTER[previous])
+    is_wide = previous >= 0x80
+    ends_run = (previous > ord(" ")) & ~(is_wide & _IN_WIDE_SPACE.take(earlier))
+    ends_word = _IS_LETTER.take(previous) | (earlier == 0xC3) & _ENDS_LATIN_1_LETTER.take(previous)
+    opens[at] = np.where(current <= ord(" "), ends_run, ends_word)
+    line_starts = at[ends_run & (current == ord("\n"))] + 1
+    opens[line_starts[_IS_LETTER[padded[2:][line_starts]]]] = True
     opens[text_bounds[text_bounds < len(data)]] = True
     return np.flatnonzero(opens)
 

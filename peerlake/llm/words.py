@@ -54,10 +54,15 @@ def utf8_of(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def cut_pieces(data: bytes, starts: np.ndarray) -> pa.Array:
+    """`data` cut at `starts`, without copying it."""
+    buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+
+
 def encode_pieces(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Cut `data` at `starts`, and return each piece's code and the distinct pieces."""
-    buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    encoded = cut_pieces(data, starts).dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary
 
 

@@ -1,3 +1,4 @@
+import json
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -7,10 +8,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from peerlake.llm import queries
 from peerlake.llm.arrays import bounds_of
 from peerlake.llm.grammar import compress
+from peerlake.llm.piece_cache import PieceCache
 from peerlake.llm.token_store import open_shard, read_tokens, write_tokens
 from peerlake.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.llm.support import (
@@ -27,7 +30,7 @@ from tests.support.tables import settings
 
 # Pieces around which a tokenizer's own splitting is easy to get wrong.
 TRICKY = [*" \n\t\r.,'aZ1é×ß😀\0\x1f\x85\xa0\u2003\u2028\u3000\u0301"]
-TRICKY += ["'s", "the", "  ", "<|endoftext|>"]
+TRICKY += ["'s", "the", "  ", "<|endoftext|>", *"!#)÷ÿ", "\0" * 24, "abcdefghijk"]
 
 
 def grammar_of(documents):
@@ -47,6 +50,39 @@ def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
 
 
+@pytest.mark.parametrize("change", ["whole words", "merged break", "special token with a mark"])
+def test_unusual_tokenizers_keep_their_ids(change):
+    definition = json.loads(Path(tokenizer_path()).read_text())
+    model, special = definition["model"], definition["added_tokens"][0]
+    if change == "whole words":
+        model["ignore_merges"] = True
+        model["vocab"]["Ġqzxv"] = len(model["vocab"])
+    elif change == "merged break":
+        model["vocab"]["vÿ"] = len(model["vocab"])
+        model["merges"].insert(0, "v ÿ" if isinstance(model["merges"][0], str) else ["v", "ÿ"])
+    else:
+        definition["added_tokens"] += [special | {"id": len(model["vocab"]), "content": "<a:b>"}]
+    text = "one qzxv two <a:b> three"
+    expected = Tokenizer.from_str(json.dumps(definition)).encode(text, add_special_tokens=False)
+    assert Encoder(json.dumps(definition)).encode(pa.array([text]))[0].tolist() == expected.ids
+
+
+@given(
+    st.lists(st.lists(st.tuples(st.sampled_from([0, 7, 15, 22, 23]), st.text("a\0é", min_size=1)))),
+    st.sampled_from([32, 200, 100_000]),
+)
+def test_the_cache_never_mixes_up_pieces(batches, size):
+    def bytes_as_ids(pieces):
+        return pa.array([[*piece.encode()] for piece in pieces.to_pylist()], pa.list_(pa.int32()))
+
+    cache = PieceCache(bytes_as_ids, size)
+    for batch in batches * 2:
+        pieces = [("a" * stem + ending).encode() for stem, ending in batch]
+        lengths = [len(piece) for piece in pieces]
+        ids, counts = cache.ids_of(b"".join(pieces), bounds_of(np.array(lengths, int))[:-1])
+        assert (ids.tolist(), counts.tolist()) == ([*b"".join(pieces)], lengths)
+
+
 @given(
     st.lists(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=60), min_size=1, max_size=6),
     st.integers(1, 6),
