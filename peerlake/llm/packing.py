@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from peerlake.llm.frames import column, limit_arrow_batches, parts_for, with_fields
 from peerlake.llm.tokens import shared_encoder
 from peerlake.llm.words import map_texts
+from peerlake.operators.joins import flag_members
 from peerlake.sources.scratch import materialize_counted
 
 # The cost of a sequence of each permitted length: its tokens, padding included, and a fixed share.
@@ -63,8 +64,8 @@ def plan_sequences(
 
     Pieces are dealt by hash into pools of about `pool_size`, and each pool is packed on its own.
     Every token is placed exactly once. Documents of null, zero or negative length have no piece.
-    Null and repeated ids are placed like any others, and ties go by id. No rows give no rows. Other
-    columns are ignored.
+    Null and repeated ids are spread over the pools like any others, and ties go by id. No rows give
+    no rows. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("sequence lengths must be positive")
@@ -76,6 +77,7 @@ def plan_sequences(
         lengths.where("length > 0")
         .selectExpr("*", f"explode(sequence(0L, length - 1, {longest}L)) AS token_start")
         .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {longest}))"))
+        .withColumn("place", F.monotonically_increasing_id())
         .drop("length")
     )
 
@@ -90,10 +92,17 @@ def plan_sequences(
             .append_column("offset", pa.array(packing.offsets, pa.int32()))
         )
 
-    # Pieces without an id may be alike in every column, so they are told apart by their place.
-    identity = F.coalesce("doc_id", F.monotonically_increasing_id()), "token_start", "n_tokens"
-    pool = F.pmod(F.xxhash64(*identity), F.lit(parts_for(count, pool_size)))
-    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _PLAN)
+    pooled = _deal_into_pools(pieces, parts_for(count, pool_size))
+    return pooled.groupBy("pool").applyInArrow(pack_pool, _PLAN)
+
+
+def _deal_into_pools(pieces: DataFrame, pools: int) -> DataFrame:
+    """Pieces of a null or repeated id may be alike in all else, so they are dealt by `place`."""
+    ids = pieces.where("token_start = 0").groupBy("doc_id").count()
+    flagged = flag_members(pieces, ids.where("count > 1").select("doc_id"), "is_repeated")
+    identity = F.expr("if(is_repeated OR doc_id IS NULL, place, doc_id)")
+    pool = F.pmod(F.xxhash64(identity, "token_start", "n_tokens"), F.lit(pools))
+    return flagged.select("doc_id", "token_start", "n_tokens", pool.alias("pool"))
 
 
 def fill_sequences(plan: DataFrame, docs: DataFrame, ids: Column, pad_id: int) -> DataFrame:

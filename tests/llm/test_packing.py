@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -104,3 +105,11 @@ def test_the_query_wastes_little_on_the_sample(spark, corpus):
     tokens, room = check_plan(queries.packed_sequences(spark, corpus).collect(), DEFAULT_COSTS)
     assert tokens == {doc_id: len(own) + 1 for doc_id, own in zip(ids, plain_ids(texts))}
     assert tokens.total() > 0.995 * room
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_are_all_alike_are_spread_over_the_pools(spark, doc_id):
+    docs = frame(spark, [(doc_id, 100)] * 2000, "doc_id bigint, n_tokens bigint")
+    plan = plan_sequences(docs, pool_size=100).selectExpr("shiftright(sequence_id, 32) AS pool")
+    sizes = [size for _, size in plan.groupBy("pool").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200
