@@ -7,7 +7,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerlake.llm.frames import let
-from peerlake.llm.scripts import FEMALE_TITLES, MALE_TITLES, NAME_STOCKS, NEUTRAL_TITLES
+from peerlake.llm.scripts import (
+    FEMALE_TITLES,
+    MALE_TITLES,
+    NAME_STOCKS,
+    NEUTRAL_TITLES,
+    STREET_AFTER_NAME,
+    STREET_AFTER_NUMBER,
+    STREET_BEFORE_NAME,
+    STREET_ENDINGS,
+)
 
 
 class Detector(NamedTuple):
@@ -18,10 +27,25 @@ class Detector(NamedTuple):
     lead: str = ""
 
 
+def one_of(word_lists: Iterable[str]) -> str:
+    """A pattern for any word of lists that are separated by spaces."""
+    return "(?:" + "|".join(" ".join(word_lists).split()) + ")"
+
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _NUMBER_END = r"(?!\.\d)"
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
+_HOUSE_NUMBER = r"(?<!\d[.,:-])[1-9]\d{0,4}[A-Za-z]?"
+_PLACE_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
+_OF_THE = r"(?:d(?:e|u|es|el) (?:l(?:a|as|os) )?)?"
+# As written in English, French, Spanish and German.
+_STREET_ADDRESS = (
+    rf"{_HOUSE_NUMBER} {_PLACE_NAME} {one_of([STREET_AFTER_NAME])}"
+    rf"|{_HOUSE_NUMBER},? {one_of([STREET_AFTER_NUMBER])} {_OF_THE}{_PLACE_NAME}"
+    rf"|{one_of([STREET_BEFORE_NAME])} {_OF_THE}{_PLACE_NAME},? {_HOUSE_NUMBER}(?![.-]\d)"
+    rf"|\p{{Lu}}\p{{Ll}}{{3,30}}{one_of([STREET_ENDINGS])} {_HOUSE_NUMBER}(?![.-]\d)"
+)
 
 # Where several match at one place, the first wins.
 DETECTORS = (
@@ -37,6 +61,12 @@ DETECTORS = (
     Detector("secret", r"""[^\s"']{6,}+(?=["'])""", lead=_SECRET_NAME + r"""["']? ?[:=] ?["']"""),
     Detector("secret", r"\p{Alnum}{16,}+", lead=r"AKIA|gh[pousr]_|sk-|[sp]k_live_"),
     Detector("secret", r"(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)\p{XDigit}{32,}+"),
+    Detector("secret", r"[\w-]{8,}+(?:\.[\w-]{8,}+){2}", lead="eyJ"),
+    Detector(
+        "secret",
+        r"[\p{Alnum}+/\r\n]{32,}+(?=[=\r\n]*+-----END)",
+        lead=r"(?<=PRIVATE )KEY-----\r?\n",
+    ),
     Detector("iban", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Detector(
         "card",
@@ -48,6 +78,7 @@ DETECTORS = (
         rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
         rf"|(?=\p{{XDigit}}{{4}})(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
     ),
+    Detector("mac_address", r"(?<!\p{XDigit}{2}:)(?:\p{XDigit}{2}:){5}\p{XDigit}{2}(?!:\w)"),
     Detector("national_id", r"\d{3}-\d{2}-\d{4}"),
     Detector("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+1[ .-]?)?"),
     Detector(
@@ -55,23 +86,19 @@ DETECTORS = (
         r"\(?\d(?:[ .()-]{0,2}\d){6,11}" + _NUMBER_END,
         lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)",
     ),
+    Detector("street_address", _STREET_ADDRESS),
 )
 
 NAME_KINDS = ("female_name", "male_name", "surname")
 
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-# No detector starts at white space or at a plain word, which spares most places trying them all.
-_NOT_PROSE = r"(?!\s|\p{L}++[.,]?\s++(?![:=]))"
+# Only addresses start at a plain word, which spares most places trying all the detectors.
+_NOT_PROSE = rf"(?!\s|(?!{one_of([STREET_BEFORE_NAME])} )\p{{L}}++[.,]?\s++(?![:=\d]))"
 _CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 
-
-def _one_of(word_lists: Iterable[str]) -> str:
-    return "(?:" + "|".join(" ".join(word_lists).split()) + ")"
-
-
-_FEMALE = _one_of(stock.female for stock in NAME_STOCKS.values())
-_MALE = _one_of(stock.male for stock in NAME_STOCKS.values())
-_TITLE = _one_of([FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES]) + r"\.? "
+_FEMALE = one_of(stock.female for stock in NAME_STOCKS.values())
+_MALE = one_of(stock.male for stock in NAME_STOCKS.values())
+_TITLE = one_of([FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES]) + r"\.? "
 _NAME_WORD = f"(?!{_TITLE}){_CAPITALISED}"
 # A title and up to three capitalised words, or a known given name and one or two more. The
 # lookahead spares nearly every word the long list of alternatives.
@@ -140,8 +167,8 @@ def _name_words(text: Column) -> Column:
                 F.when(position == F.size(words) - 1, "surname")
                 .when(word.rlike(f"^{_FEMALE}$"), "female_name")
                 .when(word.rlike(f"^{_MALE}$"), "male_name")
-                .when(person.rlike(rf"^{_one_of([FEMALE_TITLES])}\.? "), "female_name")
-                .when(person.rlike(rf"^{_one_of([MALE_TITLES])}\.? "), "male_name")
+                .when(person.rlike(rf"^{one_of([FEMALE_TITLES])}\.? "), "female_name")
+                .when(person.rlike(rf"^{one_of([MALE_TITLES])}\.? "), "male_name")
                 .otherwise("surname")
             )
             return F.struct(word.alias("word"), kind.alias("kind"))

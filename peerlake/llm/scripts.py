@@ -1,4 +1,4 @@
-"""The writing systems in which personal names are recognised and surrogates are spelled."""
+"""The words and letters by which names and addresses are recognised and surrogates are spelled."""
 
 from typing import NamedTuple
 
@@ -72,3 +72,9 @@ LETTERS = {
 FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Doña"
 MALE_TITLES = "Mr Sir Herr Monsieur Sr Señor"
 NEUTRAL_TITLES = "Dr Prof Mx"
+
+# The words for kinds of street, by where an address has them.
+STREET_AFTER_NAME = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Terrace"
+STREET_AFTER_NUMBER = "rue avenue boulevard chemin allée impasse quai"
+STREET_BEFORE_NAME = "Calle Avenida Paseo"
+STREET_ENDINGS = "straße strasse gasse allee weg"

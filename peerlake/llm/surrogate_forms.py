@@ -9,9 +9,16 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlake.llm.entities import NAME_KINDS
+from peerlake.llm.entities import NAME_KINDS, one_of
 from peerlake.llm.frames import let
-from peerlake.llm.scripts import LETTERS, NAME_STOCKS, NameStock
+from peerlake.llm.scripts import (
+    LETTERS,
+    NAME_STOCKS,
+    STREET_AFTER_NAME,
+    STREET_BEFORE_NAME,
+    STREET_ENDINGS,
+    NameStock,
+)
 
 # After so many collisions a given name is coined instead of taken from the list.
 LISTED_NAME_ATTEMPTS = 2
@@ -20,7 +27,7 @@ SAME_LENGTH_ATTEMPTS = 8
 
 _DIGITS = "0123456789"
 _GROUPED_KINDS = ("card", "iban", "national_id", "phone")
-_CASELESS_KINDS = ("email", "ipv6")
+_CASELESS_KINDS = ("email", "ipv6", "mac_address")
 _SEPARATOR = r"[^\p{Alnum}]"
 
 
@@ -62,6 +69,7 @@ def draw(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     return (
         F.when(kind.isin(*NAME_KINDS), _name(kind, value, seed, attempt))
         .when(kind == "ipv4", _ipv4(value, seed, growth))
+        .when(kind == "street_address", _street_address(value, seed, attempt))
         .when(kind == "email", _email(F.concat(F.lit("0" * growth), value), seed))
         .otherwise(let(_lookalike(grown, seed), lambda drawn: _with_check(kind, value, drawn)))
     )
@@ -136,6 +144,26 @@ def _ipv4(address: Column, seed: Column, growth: int) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
 
+def _street_address(address: Column, seed: Column, attempt: int) -> Column:
+    """Another house in a street of a coined name. The kind of street and the particles stay."""
+    after_a_name = r"(?<=\p{Lu}\p{Ll}{1,30})"
+    street = f"^{one_of([STREET_BEFORE_NAME])} |{after_a_name} {one_of([STREET_AFTER_NAME])}$"
+
+    def replaced(part: Column, position: Column) -> Column:
+        own_seed = F.concat_ws(" ", seed, position)
+        number = F.overlay(_lookalike(part, own_seed), _one_from(_DIGITS[1:], own_seed, 0), 1)
+        name = _name(F.lit("surname"), part, own_seed, attempt)
+        ending = F.regexp_extract(part, one_of([STREET_ENDINGS]) + "$", 0)
+        return (
+            F.when(part.rlike(r"^\d"), number)
+            .when(part.rlike(r"^\p{Lu}\p{Ll}+$"), F.concat(name, ending))
+            .otherwise(part)
+        )
+
+    parts = F.regexp_extract_all(address, F.lit(rf"{street}|[\p{{L}}\d]+|."), 0)
+    return F.array_join(F.transform(parts, replaced), "")
+
+
 def _with_check(kind: Column, value: Column, drawn: Column) -> Column:
     """A card keeps its network digit and an IBAN its country, and both get valid check digits."""
     card = F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3)))

@@ -21,9 +21,9 @@ _ENTITY = ["kind", "value"]
 def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text") -> DataFrame:
     """The rows with surrogates in their text, and `replaced_kinds`: each mention's kind, in order.
 
-    Names, e-mail and IP addresses, phone, card, account and identity numbers and credentials are
-    replaced. The same corpus and `secret` give the same result. Without the secret, a surrogate
-    can't be traced back by trying out values.
+    Names, street, e-mail, IP and MAC addresses, phone, card, account and identity numbers and
+    credentials are replaced. The same corpus and `secret` give the same result. Without the secret,
+    a surrogate can't be traced back by trying out values.
 
     A text without mentions, also a null or empty one, is returned as it is and never shuffled.
     Repeated rows stay and are rewritten alike. No rows give no rows. An input column named
