@@ -17,18 +17,20 @@ _HASH_FACTORS = scramble(np.arange(1, _KEY_WORDS + 1)) | 1
 
 
 class PieceCache:
-    """A table of `size` bytes in front of `encode`. A new piece evicts the one in its slot.
+    """A table of `size` bytes. A new piece evicts the one in its slot.
 
     A piece's key is its own bytes, so a hit is always right. Pieces too long for a key are encoded
     once per batch. The cache starts afresh when its ids take more than `size` bytes as well.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], size: int):
-        self._encode, self._size = encode, size
+    def __init__(self, size: int):
+        self._size = size
         self._slots = np.empty(size // _SLOT.itemsize, _SLOT)
         self._clear()
 
-    def ids_of(self, data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(
+        self, data: bytes, starts: np.ndarray, encode: Callable[[pa.Array], pa.ListArray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces of `data` that begin at `starts`, and how many each one has."""
         lengths = np.diff(starts, append=len(data))
         keys = _keys(data, starts, lengths)
@@ -38,12 +40,11 @@ class PieceCache:
         missed = np.flatnonzero(np.logical_or.reduce(differs))
 
         unseen = cut_pieces(data, starts).take(missed).dictionary_encode()
-        encoded = self._encode(unseen.dictionary.cast(pa.large_string()))
+        encoded = encode(unseen.dictionary.cast(pa.large_string()))
         bounds, codes = encoded.offsets.to_numpy(), unseen.indices.to_numpy()
         found["key"][missed] = keys[missed]
-        found["start"][missed] = len(self._ids) + bounds[codes]
+        found["start"][missed] = self._append(encoded.values.to_numpy()) + bounds[codes]
         found["count"][missed] = np.diff(bounds)[codes]
-        self._ids = np.concatenate([self._ids, encoded.values.to_numpy()])
         short = missed[lengths[missed] < _KEY_BYTES]
         self._slots.put(places[short], found.take(short))
 
@@ -52,9 +53,18 @@ class PieceCache:
             self._clear()
         return ids, found["count"]
 
+    def _append(self, ids: np.ndarray) -> int:
+        """Keep the ids, beyond the room for them if need be, and return where they start."""
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.concatenate([self._ids[:start], ids])
+        else:
+            self._ids[start : self._used] = ids
+        return start
+
     def _clear(self) -> None:
         self._slots["key"] = _FILLING[0]
-        self._ids = np.empty(0, np.int32)
+        self._ids, self._used = np.empty(self._size // 4, np.int32), 0
 
 
 def _keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -20,13 +20,16 @@ from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
 from peerlake.llm.arrays import bounds_of
+from peerlake.llm.memory import release_free_memory
 from peerlake.llm.piece_cache import PieceCache
-from peerlake.llm.words import utf8_of
+from peerlake.llm.words import text_slices, utf8_of
 from peerlake.sources.files import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHE_BYTES = 32 << 20
 
+# Looking pieces up takes some thirty times the room of their text, so it is done in short steps.
+_STEP_BYTES = 512 << 10
 _WORDS_PER_CALL = 32
 # A byte that UTF-8 never holds, so that no merge is learnt for it.
 _BREAK = 0xFF
@@ -52,17 +55,21 @@ class Encoder:
         self._by_piece = _splits_like_byte_level(parsed)
         self._break_id = _id_of_break(parsed["model"]) if self._by_piece else None
         self._model_only = Tokenizer(self._tokenizer.model)
-        self._cache = PieceCache(self._encode_pieces, CACHE_BYTES)
+        self._cache = PieceCache(CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds. Null is empty."""
-        if not self._by_piece:
-            encoded = self._encode_each(texts)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+        step = self._encode_by_piece if self._by_piece else self._encode_each
+        steps = [step(texts[rows]) for rows in text_slices(texts, _STEP_BYTES)]
+        encoded = pa.concat_arrays([_ids_of([]), *steps])
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+
+    def _encode_by_piece(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = utf8_of(texts)
         starts = _piece_starts(data, text_bounds)
-        ids, counts = self._cache.ids_of(data, starts)
-        return ids, bounds_of(counts)[np.searchsorted(starts, text_bounds)]
+        ids, counts = self._cache.ids_of(data, starts, self._encode_pieces)
+        bounds = bounds_of(counts)[np.searchsorted(starts, text_bounds)]
+        return pa.ListArray.from_arrays(bounds, ids)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         if self._break_id is None:
@@ -102,6 +109,7 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
     def encoder() -> Encoder:
         if "encoder" not in shared.value:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            release_free_memory()
             shared.value["encoder"] = Encoder(shared.value["definition"])
         return shared.value["encoder"]
 

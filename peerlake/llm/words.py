@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import bounds_of, starts_run
+from peerlake.llm.memory import release_free_memory
 
 # Tasks work on about this much text at a time, which bounds their memory.
 SLICE_BYTES = 2 << 20
@@ -91,6 +92,8 @@ def map_texts(work: Callable[[pa.Array], pa.Array], result_type: str, text: Colu
     """A column of what `work` returns for each text, given a bounded slice of texts at a time."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
+        release_free_memory()
+        return results
 
     return F.arrow_udf(in_slices, result_type)(text)

@@ -1,4 +1,5 @@
 import json
+import weakref
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -50,6 +51,11 @@ def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
 
 
+def test_an_encoder_is_freed_as_soon_as_it_is_dropped():
+    dropped = weakref.ref(Encoder(Path(tokenizer_path()).read_text()))
+    assert dropped() is None
+
+
 @pytest.mark.parametrize("change", ["whole words", "merged break", "special token with a mark"])
 def test_unusual_tokenizers_keep_their_ids(change):
     definition = json.loads(Path(tokenizer_path()).read_text())
@@ -75,11 +81,12 @@ def test_the_cache_never_mixes_up_pieces(batches, size):
     def bytes_as_ids(pieces):
         return pa.array([[*piece.encode()] for piece in pieces.to_pylist()], pa.list_(pa.int32()))
 
-    cache = PieceCache(bytes_as_ids, size)
+    cache = PieceCache(size)
     for batch in batches * 2:
         pieces = [("a" * stem + ending).encode() for stem, ending in batch]
         lengths = [len(piece) for piece in pieces]
-        ids, counts = cache.ids_of(b"".join(pieces), bounds_of(np.array(lengths, int))[:-1])
+        starts = bounds_of(np.array(lengths, int))[:-1]
+        ids, counts = cache.ids_of(b"".join(pieces), starts, bytes_as_ids)
         assert (ids.tolist(), counts.tolist()) == ([*b"".join(pieces)], lengths)
 
 
