@@ -5,10 +5,15 @@ distinct pages share. Blocks that such runs cover are the host's template. The r
 
 Repetition alone would keep rotating adverts and cut out quoted passages. So markup has a say too:
 declared furniture never counts, and a declared article loses only what nearly all pages share.
+
+A large host is dealt into shards, each with a suffix array of its own. Their counts are added up
+by the hash of each run, so that every shard judges its blocks by the pages of the whole host.
 """
 
+import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import compress, islice
 from typing import NamedTuple
 
@@ -18,13 +23,29 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.arrays import bounds_of, list_sums
-from peerlake.llm.frames import broadcast_if_few, column, limit_arrow_batches
+from peerlake.llm.arrays import (
+    bounds_of,
+    distinct,
+    list_sums,
+    scale,
+    scramble,
+    sorted_with_order,
+    sums_by,
+)
+from peerlake.llm.frames import (
+    broadcast_if_few,
+    cogroup,
+    column,
+    limit_arrow_batches,
+    parts_for,
+    short_lived_shuffles,
+)
 from peerlake.llm.html_blocks import Block, read_blocks
-from peerlake.llm.suffix_array import shared_run_support
+from peerlake.llm.parcels import PARCELS, receive, relay, send
+from peerlake.llm.suffix_array import Runs, find_runs, shared_run_support
 from peerlake.llm.words import map_texts, split_words
 from peerlake.operators.joins import lookup
-from peerlake.sources.scratch import materialize_counted
+from peerlake.sources.scratch import materialize, materialize_counted, materialize_with
 
 RUN_TOKENS = 6
 SHARD_BYTES = 2 << 20
@@ -46,6 +67,40 @@ INSIDE_ARTICLE = Evidence(pages=8, share=0.9, coverage=1.0)
 
 _HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_END = " \0"
+# Runs are added up in parts, each with about the runs of this many full shards.
+_SHARDS_PER_PART = 3
+# The hashes of runs take several times the room of their text, so the parts take turns on disk.
+_TURNS = 4
+
+
+class _Shard:
+    """The distinct pages in a row of `_deal_shards`, and their tokens."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, run_tokens: int):
+        self.host, self.run_tokens = row["host"][0].as_py(), run_tokens
+        self.pages = _unpack(row["blocks"][0].as_py())
+        texts = [block.text + _BLOCK_END for page in self.pages for block in page]
+        self.tokens = split_words(pa.array(texts, pa.large_string()))
+        self.page_bounds = bounds_of(np.array(list(map(len, self.pages))))
+        self.lengths = np.diff(self.tokens.bounds[self.page_bounds])
+
+    def runs(self, uncounted: Sequence[int] = ()) -> Runs:
+        return find_runs(self.tokens.codes, self.lengths, self.run_tokens, uncounted)
+
+    def keys(self, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the host and the run at each start, the same in every shard."""
+        return self._hashes(starts, self.host)
+
+    def parts(self, starts: np.ndarray, parts: int) -> np.ndarray:
+        """Where each run is added up. Two runs are confused only if part and key both agree."""
+        return scale(self._hashes(starts, ~self.host), parts)
+
+    def _hashes(self, starts: np.ndarray, seed: int) -> np.ndarray:
+        words = self.tokens.vocabulary_hashes()[self.tokens.codes]
+        hashes = np.full(len(starts), seed)
+        for offset in range(self.run_tokens):
+            hashes = scramble(hashes ^ words[offset:].take(starts))
+        return hashes
 
 
 def extract_main_text(
@@ -56,13 +111,44 @@ def extract_main_text(
     `text` is the kept blocks in page order, with a blank line between them. The counts say how many
     blocks were removed as template, and how many words lie in a run that another page has too.
 
-    A host with more than `shard_bytes` of html is dealt at random into shards of that size, in each
-    of which its template is as common as in the whole. Copies of a page count once, and a page that
-    is all template keeps its blocks. A null or empty html gives an empty text. Pages without a host
-    are compared with each other. Repeated rows stay, no rows give no rows, and other columns are
+    A host with more than `shard_bytes` of html is dealt at random into shards of that size, which
+    bounds memory and doesn't change the result. Copies of a page count once, and a page that is all
+    template keeps its blocks. A null or empty html gives an empty text. Pages without a host are
+    compared with each other. Repeated rows stay, no rows give no rows, and other columns are
     ignored.
     """
     limit_arrow_batches(pages.sparkSession)
+    with short_lived_shuffles(pages.sparkSession):
+        shards, (split_shards, split_bytes) = materialize_with(
+            _deal_shards(pages, shard_bytes),
+            F.array(F.count_if("is_split"), F.sum(F.when(F.col("is_split"), F.col("bytes")))),
+        )
+        parts = parts_for(split_bytes, _SHARDS_PER_PART * shard_bytes)
+        host_pages, with_copies = _count_pages(shards.where("is_split"))
+        totals = _add_up_runs(with_copies, split_shards, parts, run_tokens)
+
+    def without_template(row: pa.Table, parcels: pa.Table) -> pa.Table:
+        shard = _Shard(row, run_tokens)
+        if row["is_split"][0].as_py():
+            support, compared = _host_support(shard, parcels, parts), row["host_pages"][0].as_py()
+        else:
+            support = shared_run_support(shard.tokens.codes, shard.lengths, run_tokens)
+            compared = len(shard.pages)
+        cleaned = _remove_template(shard, support, compared).take(row["numbers"][0].values)
+        page_ids, urls = row["page_ids"][0].values, row["urls"][0].values
+        return cleaned.add_column(0, "url", urls).add_column(0, "page_id", page_ids)
+
+    schema = pages.select(*map(column, ("page_id", "url"))).toDF("page_id", "url").schema
+    schema.add("text", "string").add("n_template_blocks", "long").add("n_shared_words", "long")
+    sized = lookup(shards.drop("fingerprints"), broadcast_if_few(host_pages, split_shards), "host")
+    return cogroup(sized, ["shard"], totals, ["target"]).applyInArrow(without_template, schema)
+
+
+def _deal_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """A row per `shard`, with the `blocks`, `bytes` and `fingerprints` of its distinct pages.
+
+    `page_ids` and `urls` list its input rows, and `numbers` says which distinct page each has.
+    """
     host = F.lower(F.regexp_extract(column("url"), _HOST, 1))
     hosted = pages.select(*map(column, ("page_id", "url", "html")), F.xxhash64(host).alias("host"))
     size = F.octet_length(F.concat_ws(" ", "page_id", "url", "html"))
@@ -75,19 +161,22 @@ def extract_main_text(
         "page_id",
         "url",
         "host",
+        F.isnotnull("shards").alias("is_split"),
         F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard"),
         map_texts(_candidate_blocks, "binary", F.col("html")).alias("blocks"),
     )
-
-    def without_template(shard: pa.Table) -> pa.Table:
-        packed = shard["blocks"].combine_chunks().dictionary_encode()
-        distinct_pages = list(map(_unpack, packed.dictionary.to_numpy(zero_copy_only=False)))
-        cleaned = _remove_template(distinct_pages, run_tokens).take(packed.indices)
-        return cleaned.add_column(0, "url", shard["url"]).add_column(0, "page_id", shard["page_id"])
-
-    schema = parsed.select("page_id", "url").schema.add("text", "string")
-    schema.add("n_template_blocks", "long").add("n_shared_words", "long")
-    return parsed.groupBy("host", "shard").applyInArrow(without_template, schema)
+    schema = parsed.selectExpr(
+        "host",
+        "is_split",
+        "array(page_id, NULL) AS page_ids",
+        "array(url, NULL) AS urls",
+        "array(int(NULL)) AS numbers",
+        "array(binary(NULL)) AS fingerprints",
+        "bigint(NULL) AS bytes",
+        "blocks",
+    ).schema
+    packed = parsed.groupBy("host", "shard").applyInArrow(_pack_shard, schema)
+    return packed.withColumn("shard", F.monotonically_increasing_id())
 
 
 def _candidate_blocks(pages: pa.Array) -> pa.Array:
@@ -102,23 +191,100 @@ def _candidate_blocks(pages: pa.Array) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
-def _unpack(packed: bytes) -> list[Block]:
-    lines = zstandard.decompress(packed).decode().split("\n")[:-1]
-    return [Block(line[1:], line[0] == "1", False) for line in lines]
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    packed = rows["blocks"].combine_chunks().dictionary_encode()
+    pages = list(map(zstandard.decompress, packed.dictionary.to_pylist()))
+    lines = b"".join(page + b"\n" for page in pages)
+    lists = {
+        "page_ids": rows["page_id"].combine_chunks(),
+        "urls": rows["url"].combine_chunks(),
+        "numbers": packed.indices,
+        "fingerprints": pa.array([hashlib.sha256(page).digest() for page in pages]),
+    }
+    return pa.table(
+        {
+            "host": rows["host"][:1],
+            "is_split": rows["is_split"][:1],
+            **{name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()},
+            "bytes": [len(lines)],
+            "blocks": [zstandard.compress(lines)],
+        }
+    )
+
+
+def _unpack(packed: bytes) -> list[list[Block]]:
+    """The blocks of each page of a shard. An empty line ends a page."""
+    pages = [[]]
+    for line in zstandard.decompress(packed).decode().split("\n")[:-1]:
+        if line:
+            pages[-1].append(Block(line[1:], line[0] == "1", False))
+        else:
+            pages.append([])
+    return pages[:-1]
+
+
+def _count_pages(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct `host_pages` of each host, and the shards with their `copies`.
+
+    A page counts in the first shard that has it. In the others, `copies` lists its number.
+    """
+    page = ["host", "fingerprint"]
+    places = shards.selectExpr("host", "shard", "posexplode(fingerprints) AS (number, fingerprint)")
+    firsts = materialize(places.groupBy(page).agg(F.min("shard").alias("first_shard")))
+    copies, count = materialize_with(
+        lookup(places, firsts, page)
+        .where("shard != first_shard")
+        .groupBy("shard")
+        .agg(F.collect_list("number").alias("copies")),
+        F.zeroifnull(F.sum(F.size("copies"))),
+    )
+    host_pages = firsts.groupBy("host").agg(F.count("*").alias("host_pages"))
+    return host_pages, lookup(shards, broadcast_if_few(copies, count), "shard")
+
+
+def _add_up_runs(shards: DataFrame, count: int, parts: int, run_tokens: int) -> DataFrame:
+    """Parcels that tell each of `count` shards how many pages of its host have each of its runs."""
+    turns = min(_TURNS, parts)
+
+    def add_up(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        sources, _, (keys, pages) = receive(parcels, 2)
+        firsts, runs = distinct(keys)
+        return send(key[0].as_py(), sources, sums_by(runs, pages, len(firsts))[runs], count)
+
+    def take_turn(turn: int) -> DataFrame:
+        def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+                shard = _Shard(row, run_tokens)
+                runs = shard.runs(row["copies"][0].as_py() or ())
+                targets = shard.parts(runs.starts, parts)
+                due = np.flatnonzero(targets % turns == turn)
+                records = np.vstack([shard.keys(runs.starts[due]), runs.texts[due]])
+                yield from send(row["shard"][0].as_py(), targets[due], records, parts).to_batches()
+
+        sent = shards.select("shard", "host", "blocks", "copies").mapInArrow(announce, PARCELS)
+        return materialize(relay(sent, parts).groupBy("target").applyInArrow(add_up, PARCELS))
+
+    return relay(reduce(DataFrame.union, map(take_turn, range(turns))), count)
+
+
+def _host_support(shard: _Shard, parcels: pa.Table, parts: int) -> np.ndarray:
+    """Each token's support in the whole host. Totals come back by part, in the order announced."""
+    runs = shard.runs()
+    _, announced = sorted_with_order(shard.parts(runs.starts, parts))
+    _, _, (totals,) = receive(parcels, 1)
+    runs.texts[announced] = totals
+    return runs.support()
 
 
-def _remove_template(pages: Sequence[Sequence[Block]], run_tokens: int) -> pa.Table:
-    blocks = [block for page in pages for block in page]
-    page_bounds = bounds_of(np.array(list(map(len, pages))))
-    tokens = split_words(pa.array([block.text + _BLOCK_END for block in blocks], pa.large_string()))
-    support = shared_run_support(tokens.codes, np.diff(tokens.bounds[page_bounds]), run_tokens)
+def _remove_template(shard: _Shard, support: np.ndarray, compared: int) -> pa.Table:
+    pages, page_bounds, tokens = shard.pages, shard.page_bounds, shard.tokens
     support[tokens.bounds[1:] - 1] = 0
 
     def is_template(evidence: Evidence) -> np.ndarray:
-        covered = support >= max(evidence.pages, math.ceil(evidence.share * len(pages)))
+        covered = support >= max(evidence.pages, math.ceil(evidence.share * compared))
         return list_sums(covered, tokens.bounds) >= evidence.coverage * (np.diff(tokens.bounds) - 1)
 
-    declared = np.array([block.declared for block in blocks], bool)
+    declared = np.array([block.declared for page in pages for block in page], bool)
     is_unique = ~np.where(declared, is_template(INSIDE_ARTICLE), is_template(OUTSIDE_ARTICLE))
     verdicts = iter(is_unique.tolist())
     kept = [list(compress(page, list(islice(verdicts, len(page))))) or page for page in pages]

@@ -1,9 +1,31 @@
 """Finding the long runs of tokens that several texts share, with a suffix array."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from peerlake.llm.arrays import bounds_of, owners_of, sorted_with_order, starts_run
+from peerlake.llm.arrays import bounds_of, owners_of, sorted_with_order, starts_run, take_or
+
+
+class Runs(NamedTuple):
+    """Distinct runs of `length` tokens. Run `r` is found at `starts[r]`, and in `texts[r]` texts.
+
+    `at` is the run that starts at each token, or -1 where its text ends too soon for one.
+    """
+
+    length: int
+    at: np.ndarray
+    starts: np.ndarray
+    texts: np.ndarray
+
+    def support(self) -> np.ndarray:
+        """For each token, the most texts that share any one run around it."""
+        if not len(self.at):
+            return np.zeros(0, np.int64)
+        texts_with_run = np.pad(take_or(self.texts, self.at, 1), (self.length - 1, 0))
+        return sliding_window_view(texts_with_run, len(self.at)).max(axis=0)
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,19 +47,28 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         ranks[suffixes] = intervals
 
 
+def find_runs(
+    tokens: np.ndarray, lengths: np.ndarray, run: int, uncounted: Sequence[int] = ()
+) -> Runs:
+    """The runs of `run` tokens in texts that have the given `lengths` and lie end to end.
+
+    Repeats within a text count once. The runs of `uncounted` texts are listed, but not counted.
+    """
+    suffixes, intervals = sort_suffixes(tokens, run)
+    owners = owners_of(lengths)[suffixes]
+    within_text = suffixes + run <= bounds_of(lengths)[1:][owners]
+    suffixes, owners = suffixes[within_text], owners[within_text]
+    new_run = starts_run(intervals[within_text])
+    numbers, starts = np.cumsum(new_run) - 1, suffixes[new_run]
+    at = np.full(len(tokens), -1)
+    at[suffixes] = numbers
+    counts = (new_run | starts_run(owners)) & ~np.isin(np.arange(len(lengths)), uncounted)[owners]
+    return Runs(run, at, starts, np.bincount(numbers[counts], minlength=len(starts)))
+
+
 def shared_run_support(tokens: np.ndarray, lengths: np.ndarray, run: int) -> np.ndarray:
     """For each token, the most texts that share any one run of `run` tokens around it.
 
     The texts have the given `lengths` and lie end to end. Repeats within a text count once.
     """
-    if not len(tokens):
-        return np.zeros(0, np.int64)
-    ends = bounds_of(lengths)[1:]
-    # A separator of its own after each text keeps runs from reaching into the next.
-    stream = np.insert(tokens, ends, tokens.max() + 1 + np.arange(len(lengths)))
-    suffixes, intervals = sort_suffixes(stream, run)
-    new_text = starts_run(intervals) | starts_run(owners_of(lengths + 1)[suffixes])
-    texts_with_run = np.zeros(run - 1 + len(stream), np.int32)
-    texts_with_run[run - 1 :][suffixes] = np.bincount(intervals[new_text])[intervals]
-    support = sliding_window_view(texts_with_run, len(stream)).max(axis=0)
-    return np.delete(support, ends + np.arange(len(lengths)))
+    return find_runs(tokens, lengths, run).support()

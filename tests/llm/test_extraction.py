@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from peerlake.llm import queries
-from peerlake.llm.extraction import extract_main_text
+from peerlake.llm.extraction import _deal_shards, extract_main_text
 from peerlake.llm.html_blocks import read_blocks
 from peerlake.llm.suffix_array import shared_run_support, sort_suffixes
 from tests.llm.support import prose, sample_rows, with_clashing_columns
@@ -97,9 +97,31 @@ def test_pages_under_one_id_and_url_are_dealt_into_shards(spark):
     texts = [f"{prose(n // 2, 30)} page{n}" for n in range(80)]
     pages = pages_of(spark, [(None, "http://a.example/", text) for text in texts])
     found = extract_main_text(pages, shard_bytes=2000)
-    assert_rows(found.select("text"), [(text,) for text in texts])
-    # In a single shard, every page would meet the one that it shares its passage with.
-    assert found.where("n_shared_words = 0").count() > len(texts) / 2
+    assert_rows(found.select("text", "n_shared_words"), [(text, 30) for text in texts])
+    assert max(len(shard.urls) for shard in _deal_shards(pages, 2000).collect()) < len(texts) / 4
+
+
+@pytest.mark.parametrize("page", ["<article><p>{}<p>{}</article>", "<p>{}<p>{}"])
+def test_one_large_page_does_not_hide_the_template_of_the_others(spark, page):
+    appeal = "Enjoyed this story? Then tell all your friends"
+    bodies = [prose(n, 30) for n in range(41)]
+    htmls = [page.format(body, appeal) for body in bodies]
+    htmls[0] += f"<script>{'x' * 400_000}</script>"
+    rows = [(n, "http://a.example/", own) for n, own in enumerate(htmls)]
+    assert_rows(texts_of(spark, rows, shard_bytes=20_000), list(enumerate(bodies)))
+
+
+def test_shards_do_not_change_the_result(spark, without_broadcasts, with_relays):
+    def page(n):
+        passages = [prose(-every, 9) for every in (1, 2, 3, 4, 11) if n % every == 0]
+        return "<p>" + "<p>".join([prose(100 + n, n % 13), *passages])
+
+    rows = [(n, f"http://host{n % 2}.example/", page(n // 2)) for n in range(80)]
+    rows += [(n, "http://host0.example/", page(11)) for n in range(80, 120)]
+    rows += [(n, "http://copies.example/", page(n % 2)) for n in range(120, 160)]
+    rows += [(n, "http://empty.example/", None) for n in range(160, 220)]
+    pages = pages_of(spark, rows)
+    assert_rows(extract_main_text(pages, shard_bytes=300), extract_main_text(pages).collect())
 
 
 def test_odd_rows(spark):
