@@ -92,8 +92,9 @@ DETECTORS = (
 NAME_KINDS = ("female_name", "male_name", "surname")
 
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-# Only addresses start at a plain word, which spares most places trying all the detectors.
-_NOT_PROSE = rf"(?!\s|(?!{one_of([STREET_BEFORE_NAME])} )\p{{L}}++[.,]?\s++(?![:=\d]))"
+# Only addresses and AKIA key ids can start with a word that is all letters, which spares most
+# places trying all the detectors.
+_NOT_PROSE = rf"(?!\s|(?!AKIA|{one_of([STREET_BEFORE_NAME])} )\p{{L}}++[.,]?\s++(?![:=\d]))"
 _CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 
 _FEMALE = one_of(stock.female for stock in NAME_STOCKS.values())
