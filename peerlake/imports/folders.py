@@ -46,7 +46,7 @@ def salvage_folder(store: Store, folder: str, sep: str = ",") -> DataFrame:
     """Import a folder's good lines and quarantine the others. Returns each line's outcome."""
     delivery_id = _next_delivery_id(store.snapshot())
     with temporary_tables(store.spark):
-        lines = read_delivery(store.spark, folder, sep, delivery_id)
+        lines = read_delivery(store.spark, folder, sep, delivery_id, continuations=True)
         imported = import_with_quarantine(store, lines, FILES)
     return _rows_of(imported, LINE_LOG, GOOD_LINES, delivery_id)
 

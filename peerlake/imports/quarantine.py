@@ -19,6 +19,7 @@ from peerlake.operators.hierarchy import root_distances
 from peerlake.operators.joins import flag_members, lookup
 from peerlake.schema import TABLES
 from peerlake.school import School
+from peerlake.sources.csv_lines import is_continuation
 from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Append, Change, Snapshot, Store
 
@@ -45,7 +46,8 @@ def import_with_quarantine(store: Store, lines: DataFrame, source: str = FEED) -
             _mark_orphans(records, _parents_after_load(records, stored)), partition_by="table_name"
         )
         outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
-        log = Append(channel.stamp(records.select(*origin, "table_name", outcome)))
+        judged = records.where(~is_continuation(records))
+        log = Append(channel.stamp(judged.select(*origin, "table_name", outcome)))
         return current.commit({**_load_or_set_aside(records, TABLES, channel), LINE_LOG: log})
 
 

@@ -16,6 +16,7 @@ from peerlake.functions.csv_fields import canonical_value, field_text, split_lin
 from peerlake.functions.rules import broken_domain, first_that_holds
 from peerlake.schema import NUMBERED_TABLES, TABLES
 from peerlake.school import School
+from peerlake.sources.csv_lines import is_continuation
 
 KEY = ["table_name", "row_key"]
 
@@ -84,7 +85,7 @@ def parse_lines(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
         for position, value in enumerate(VALUES)
     )
     faults = {
-        "bad_quoting": F.isnull("field_count"),
+        "bad_quoting": F.isnull("field_count") | is_continuation(lines),
         "field_count": F.expr("field_count != size(declared)"),
         "bad_type": F.isnotnull("unreadable"),
     }

@@ -276,3 +276,31 @@ def test_records_span_slices_and_an_unclosed_quote_is_not_gathered(spark, as_if_
         join_quoted_lines(lines).select("line_no", "line_count", "line_text"),
         [(1, 1, texts[0]), (2, 42, "\n".join(texts[1:43])), (44, 1, "d"), (45, 41, texts[44])],
     )
+
+
+# Made up for the tests: a quote that is never closed, and lines after it that look well-formed.
+UNCLOSED = ["ann,2000-01-01", '"never closed', "bob,2000-01-01", "", '"cy",2000-01-01']
+
+
+def test_uploads_keep_every_line_of_an_oversized_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "UNCLOSED_RECORD_BYTES", 20)
+    rows = [(90 - n, 1, "peers.csv", ",", n, t) for n, t in enumerate(["header", *UNCLOSED], 1)]
+    staged = uploads.stage_uploads(store_of(spark, tmp_path), frame(spark, rows, "upload_lines"))
+    assert_rows(
+        staged.table(uploads.MALFORMED_RECORDS).select("line_id", "line_no", "line_text", "reason"),
+        [(87, n, text, "bad_quoting") for n, text in enumerate(UNCLOSED[1:], 3)],
+    )
+    log = staged.table(uploads.RECORD_LOG).select("line_id", "line_count", "outcome")
+    assert_rows(log, [(88, 1, "ok"), (87, 4, "bad_quoting")])
+    assert_rows(staged.table(uploads.staged_name("peers")).select("nickname"), [("ann",)])
+
+
+def test_the_quarantine_keeps_every_line_of_an_oversized_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "UNCLOSED_RECORD_BYTES", 20)
+    store = store_of(spark, tmp_path)
+    log = salvage_folder(store, deliver(tmp_path / "delivery", peers="\r\n".join(UNCLOSED)))
+    assert_rows(log.select("outcome"), [("loaded",), ("malformed",)])
+    kept = store.table(QUARANTINE).orderBy("line_no").collect()
+    assert "\n".join(row.line_text for row in kept) == "\r\n".join(UNCLOSED[1:])
+    assert {row.line_id for row in kept} == {log.where("outcome = 'malformed'").first().line_id}
+    assert_rows(store.table("peers").select("nickname"), [("ann",)])
