@@ -13,8 +13,6 @@ from peerlake.llm.arrays import bounds_of, scramble, sorted_with_order, starts_r
 
 # A rule takes the room of about three symbols, so rarer pairs aren't worth one.
 MIN_PAIR_COUNT = 4
-# Passes end once one shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 
 
 class Grammar(NamedTuple):
@@ -71,13 +69,20 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
     symbols = ids.astype(np.int64)
     terminals = int(symbols.max(initial=0)) + 1
     sizes = np.ones(terminals, np.int64)
-    lefts, rights = [], []
+    lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     # A rare pair stays rare when either half grows, so its places are never looked at again.
     places = _all_but(bounds[bounds > 0] - 1, len(symbols))
     while True:
         places, ranks, pairs = _frequent_pairs(symbols, places, len(sizes))
+        if not len(pairs):
+            left, right = np.concatenate(lefts), np.concatenate(rights)
+            return Grammar(terminals, left, right, sizes[terminals:], symbols, bounds)
         winners = _outranking_neighbours(places, ranks)
         worthwhile = np.bincount(ranks[winners], minlength=len(pairs)) >= MIN_PAIR_COUNT
+        if not worthwhile.any():
+            # The top pair is frequent only by overlapping itself, and mustn't hold up the others.
+            places = places[ranks < len(pairs) - 1]
+            continue
         winners = winners.compress(worthwhile.take(ranks[winners]))
         positions = places[winners]
         left, right = np.divmod(pairs[worthwhile], len(sizes))
@@ -85,14 +90,11 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
         rights.append(right)
         symbols[positions] = (len(sizes) - 1 + np.cumsum(worthwhile)).take(ranks[winners])
         sizes = np.concatenate([sizes, sizes[left] + sizes[right]])
-        symbols = symbols[_all_but(positions + 1, len(symbols))]
+        symbols = np.delete(symbols, positions + 1)
         bounds = bounds - np.searchsorted(positions, bounds)
         # Each remaining place moves up by the number of winners before it.
         others = _all_but(winners, len(places))
         places = places[others] - others + np.arange(len(others))
-        if len(positions) <= MIN_GAIN * len(symbols):
-            left, right = np.concatenate(lefts), np.concatenate(rights)
-            return Grammar(terminals, left, right, sizes[terminals:], symbols, bounds)
 
 
 def _frequent_pairs(

@@ -104,6 +104,18 @@ def test_any_stretch_of_any_document_decodes(documents, copies, part):
         assert grammar.document(number, part.start, part.stop).tolist() == document[part]
 
 
+def test_copies_that_are_a_small_share_of_a_shard_fold_completely():
+    documents = [list(range(1000, 101_000)), *[list(range(200))] * 4]
+    grammar = grammar_of(documents)
+    assert np.diff(grammar.bounds).tolist() == [100_000, 1, 1, 1, 1]
+    assert grammar.document(4).tolist() == documents[4]
+
+
+def test_a_pair_that_only_overlaps_itself_does_not_end_the_passes():
+    grammar = grammar_of([[1, 2, 2, 2, 2, 2, 2], *[[1, 2]] * 3])
+    assert (grammar.left.tolist(), grammar.right.tolist()) == ([1], [2])
+
+
 def test_repeats_become_nested_rules():
     for documents in ([[7] * 4096], [list(range(200))] * 50):
         grammar = grammar_of(documents)
