@@ -92,8 +92,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of copies and near copies."""
-    return near_duplicates.find_near_duplicates(corpus_table(spark, data_dir, "documents"))
+    """Each document's class of copies and near copies, and its number of links."""
+    return near_duplicates.count_links(corpus_table(spark, data_dir, "documents"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,5 +146,6 @@ def test_no_rows_give_no_rows(spark, join):
 
 
 def test_the_query_on_the_sample(spark, corpus):
-    expected = all_pairs(sample_rows(corpus, "documents", "doc_id", "text"))
+    rows = sample_rows(corpus, "documents", "doc_id", "text")
+    expected = [(*row, links) for row, links in zip(all_pairs(rows), all_links(rows, Similarity()))]
     assert_rows(queries.duplicate_components(spark, corpus), expected)
