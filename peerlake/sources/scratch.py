@@ -85,3 +85,24 @@ def materialize_with(
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
+
+
+class Generations:
+    """Successive states of an iteration, of which only the newest stays on disk.
+
+    They lie where intermediate tables did when this was made, whichever block they are written in.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = files.Folder(spark, scratch_path(spark, "states"))
+        self._written = 0
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the state that was written before can no longer be read."""
+        path = files.join(self._folder.path, str(self._written))
+        rows.write.parquet(path)
+        if self._written:
+            self._folder.remove(str(self._written - 1))
+        self._written += 1
+        return self._spark.read.schema(rows.schema).parquet(path)
