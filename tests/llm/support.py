@@ -1,10 +1,12 @@
 """Small corpora, and the plain definitions that the operators are compared with."""
 
+import math
 import os
 import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
@@ -41,6 +43,52 @@ def rows_of(spark, rows):
     return frame(spark, rows, "doc_id bigint, text string")
 
 
+def embeddings_of(spark, rows):
+    """A DataFrame of (vec_id, embedding, label) tuples."""
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+    table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    return spark.createDataFrame(table)
+
+
+def random_embeddings(seed, count, width, values=None, labels=3):
+    """Rows with any components below 1, or with many ties if there are few `values`."""
+    chooser = random.Random(seed)
+
+    def component():
+        return chooser.choice(values) if values else chooser.uniform(-1, 1)
+
+    return [
+        (vec_id, [component() for _ in range(width)], chooser.randrange(labels))
+        for vec_id in chooser.sample(range(-count, 2 * count), count)
+    ]
+
+
+def odd_embeddings():
+    """Missing and non-finite values, other lengths, a repeated row, a repeated id and a null id."""
+    return [
+        (1000, None, 1),
+        (1002, [0.5, None, 0.5], 1),
+        (1004, [0.5, math.nan], 1),
+        (1006, [-math.inf, 0.5], 1),
+        (1008, [0.5, 0.5, 0.25], None),
+        (1010, [], 1),
+        (1012, [0.25] * 13, 2),
+        (1014, [-0.001, -0.0, 0.75], 0),
+        (1014, [-0.001, -0.0, 0.75], 0),
+        (1014, [0.5], 1),
+        (None, [0.5, 0.5], 0),
+    ]
+
+
+def integer_vectors(rows, scale):
+    """The rows that have a finite vector, with its components scaled and rounded down."""
+    return [
+        (vec_id, [math.floor(scale * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING])
 
