@@ -1,9 +1,11 @@
 """The corpus operators with production settings, each over the whole tables of one folder.
 
-The folder holds `documents`, `pages` and `benchmark` as Parquet. Files that a query writes go to
-the cluster's shared folder.
+The folder holds `documents`, `pages`, `benchmark` and `embeddings` as Parquet. Files that a query
+writes go to the cluster's shared folder.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,16 @@ from peerlake.llm import (
     near_duplicates,
     packing,
     quality,
+    repeats,
     sharding,
     surrogates,
     token_store,
+    vector_codes,
     warc,
 )
-from peerlake.llm.frames import fingerprint
-from peerlake.sources.scratch import scratch_path
+from peerlake.llm.frames import broadcast_if_few, fingerprint
+from peerlake.operators.joins import lookup
+from peerlake.sources.scratch import materialize_counted, scratch_path
 from peerlake.sources.tables import table_path
 
 SHARDS = 24
@@ -160,3 +165,32 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        "n_words",
+        F.expr("aggregate(repeats.length, 0L, (so_far, words) -> so_far + words) AS n_removed"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code, with its own error and that of all rows of its label."""
+    rows = corpus_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks, coded, _ = vector_codes.compress_vectors(rows)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    # Within a struct, null labels match each other.
+    coded = coded.withColumn("label", F.struct("label"))
+    totals = materialize_counted(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(coded, broadcast_if_few(*totals), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
