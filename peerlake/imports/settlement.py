@@ -3,8 +3,15 @@
 A delivery *needs* an earlier one that brings a parent it points at, and is the *rival* of an
 earlier one that brings a key of its own. It loads if every need is met by a loaded delivery and no
 rival has loaded.
+
+Since deliveries depend only on earlier ones, just one set of verdicts is consistent. The search for
+it starts from the guess that everything loads, so sound deliveries take one pass however they build
+on each other. From there it works outwards from the verdicts that turn out wrong.
 """
 
+from collections.abc import Callable
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +19,8 @@ from peerlake.imports.records import KEY
 from peerlake.operators.hierarchy import products_to_roots
 from peerlake.sources.scratch import materialize, materialize_with
 
-# With more deliveries than this waiting on just one other, following their chains saves passes.
-_FEW_WAITING = 4
+# With more deliveries than this hanging on another, following their chains saves passes.
+_FEW_HANGING = 4
 
 
 def key_faults(contested: DataFrame) -> DataFrame:
@@ -51,51 +58,69 @@ def _distinct_dependencies(contested: DataFrame) -> DataFrame:
 def _verdicts(dependencies: DataFrame) -> DataFrame:
     """(delivery_id, verdict): 1 if it loads and -1 if not.
 
-    Each pass decides what is certain, and at least the first open delivery. One that waits on a
-    single other shares or reverses that one's verdict, so a whole chain is decided at once.
+    Each pass judges every delivery by the guesses for the others, which puts at least the first
+    wrong guess right. A correction runs down the whole chain of deliveries that hang on it at once.
+    One that hangs on several follows the latest and the earliest of them in turn.
     """
-    known = dependencies.withColumn("verdict", F.lit(None).cast("int"))
+    guessed = dependencies.selectExpr("*", "1 AS verdict", "false AS is_final")
+    choices = cycle([F.max, F.min])
     while True:
-        counts = F.array(F.count_if(F.isnull("factor")), F.count("parent"))
-        links, (tangled, chained) = materialize_with(_next_links(known), counts)
-        if chained > _FEW_WAITING:
-            verdicts, chained = products_to_roots(links), 0
-        else:
-            verdicts = links.selectExpr("node", "IF(parent IS NULL, factor, NULL)")
-        verdicts = verdicts.toDF("delivery_id", "verdict")
-        if not tangled + chained:
-            return verdicts
-        known = dependencies.join(verdicts, "delivery_id")
-
-
-def _next_links(known: DataFrame) -> DataFrame:
-    """Each delivery's verdict as a `factor` times that of its `parent`, as far as it is known."""
-    open_holder = F.expr("IF(copies > 0 AND verdict IS NULL, delivery_id, NULL)")
-    loaded_before = _among_earlier(F.bool_or(F.expr("copies > 0 AND verdict = 1")))
-    uses = known.withColumns(
-        {
-            "exists_already": F.col("is_stored") | loaded_before.eqNullSafe(True),
-            "first_open": _among_earlier(F.min(open_holder)),
-            "last_open": _among_earlier(F.max(open_holder)),
-        }
-    ).withColumn("waits", F.expr("NOT exists_already AND first_open IS NOT NULL"))
-    summaries = (
-        "bool_or(copies + int(exists_already) > 1 OR copies = 0 AND NOT (exists_already OR waits))"
-        " AS is_refused",
-        "bool_or(waits AND copies = 0) AS needs",
-        "bool_or(waits AND copies > 0) AS rivals",
-        "min(IF(waits, first_open, NULL)) AS first_open",
-        "max(IF(waits, last_open, NULL)) AS last_open",
+        counts = F.expr("array(count_if(factor = -1), count_if(NOT is_final), count(parent))")
+        links, (wrong, open_, hanging) = materialize_with(_next_links(guessed, next(choices)), counts)
+        if not (wrong and open_):
+            return links.selectExpr("node AS delivery_id", "guess * factor AS verdict")
+        if hanging > _FEW_HANGING:
+            links = links.drop("factor").join(products_to_roots(links), "node")
+        guesses = links.selectExpr("node AS delivery_id", "guess * factor AS verdict", "is_final")
+        guessed = dependencies.join(guesses, "delivery_id")
+
+
+def _next_links(guessed: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """Each delivery's `guess`, the `factor` that corrects it, and a `parent` that would flip it.
+
+    A verdict `is_final` once it rests on no guess, and then nothing hangs on it any more.
+    """
+    per_hinge = (
+        "bool_or(is_fault) AS refuses",
+        "bool_or(NOT is_fault) AS supports",
+        "bool_and(is_certain) AS is_certain",
+        "bool_or(is_certain AND is_fault) AS is_lost",
+    )
+    is_refused = F.bool_or("refuses")
+    can_be_mended = ~F.bool_or(F.expr("refuses AND (supports OR hinge IS NULL)"))
+    parent = F.when(~is_refused, choose(F.col("hinge"))).when(
+        can_be_mended, choose(F.expr("IF(refuses, hinge, NULL)"))
     )
     return (
-        uses.groupBy("delivery_id")
-        .agg(*map(F.expr, summaries))
-        .withColumn("is_lost", F.expr("is_refused OR needs AND rivals AND first_open = last_open"))
-        .selectExpr(
-            "delivery_id AS node",
-            "IF(NOT is_lost AND first_open = last_open, first_open, NULL) AS parent",
-            """CASE WHEN is_lost THEN -1
-                    WHEN first_open IS NULL THEN 1
-                    WHEN first_open = last_open THEN IF(needs, 1, -1) END AS factor""",
+        _judged_uses(guessed, choose)
+        .selectExpr("delivery_id AS node", "verdict AS guess", "hinge", "is_fault", "is_certain")
+        .groupBy("node", "guess", "hinge")
+        .agg(*map(F.expr, per_hinge))
+        .groupBy("node", "guess")
+        .agg(
+            parent.alias("parent"),
+            (F.when(is_refused, -1).otherwise(1) * F.col("guess")).alias("factor"),
+            F.expr("bool_and(is_certain) OR bool_or(is_lost) AS is_final"),
         )
     )
+
+
+def _judged_uses(guessed: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """Whether each use of a key `is_fault`, and the `hinge`: a delivery that alone can turn that."""
+    loaded = F.expr("IF(copies > 0 AND verdict = 1, delivery_id, NULL)")
+    holders = {
+        "first_loaded": F.min(loaded),
+        "last_loaded": F.max(loaded),
+        "surely_loaded": F.max(F.when(F.col("is_final"), loaded)),
+        "undecided": choose(F.expr("IF(copies > 0 AND NOT is_final, delivery_id, NULL)")),
+    }
+    is_certain = "is_stored OR copies > 1 OR surely_loaded IS NOT NULL OR undecided IS NULL"
+    return guessed.withColumns({n: _among_earlier(h) for n, h in holders.items()}).selectExpr(
+        "delivery_id",
+        "verdict",
+        "copies + int(is_stored OR last_loaded IS NOT NULL) != 1 AS is_fault",
+        f"{is_certain} AS is_certain",
+        f"""CASE WHEN {is_certain} THEN NULL
+                 WHEN last_loaded IS NULL THEN undecided
+                 WHEN first_loaded = last_loaded THEN last_loaded END AS hinge""",
+    )
