@@ -31,7 +31,7 @@ def has_odd_quotes(line: str) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def split_line(line: str, sep: str) -> Column:
+def split_line(line: Column | str, sep: str) -> Column:
     """The line's fields with their quotes still on, or null if its quoting is bad."""
     led = F.concat(sep, line)
     return F.when(F.instr(line, '"') == 0, F.split(line, F.concat(F.lit("\\"), sep))).when(

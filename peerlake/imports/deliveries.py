@@ -24,6 +24,7 @@ from peerlake.operators.joins import flag_members
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES
 from peerlake.school import School
+from peerlake.sources.long_records import without_further_lines
 from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Append, Change, Snapshot, Store
 
@@ -72,7 +73,7 @@ def _import(
         lines = lines.join(channel.own(current.table(IMPORT_LOG)), "delivery_id", "left_anti")
     with temporary_tables(store.spark):
         records = materialize(checked_records(lines, tables), partition_by="table_name")
-        alone = _judge_alone(lines, records, tables)
+        alone = _judge_alone(without_further_lines(lines), records, tables)
         contested = _contested_keys(current.school, _of_loaded(records, alone))
         bad_keys = materialize(key_faults(contested))
         deliveries = _judge_by_keys(alone, bad_keys)
@@ -84,7 +85,7 @@ def _import(
             return {**load(current, delivered), IMPORT_LOG: Append(log)}
 
         def refusals() -> dict[str, Change]:
-            faults = explain_refusals(deliveries, records, bad_keys, tables)
+            faults = explain_refusals(deliveries, lines, records, bad_keys, tables)
             return {IMPORT_FAULTS: Append(channel.stamp(faults))}
 
         staged = in_parallel(store.spark, lambda part: current.stage_all(part()), [loads, refusals])

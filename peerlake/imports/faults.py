@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from peerlake.imports.records import KEY, declared_columns, fault_column, foreign_keys
 from peerlake.operators.joins import lookup
 from peerlake.schema import LOAD_ORDER
+from peerlake.sources.long_records import with_further_lines
 from peerlake.sources.scratch import materialize
 
 _FAULT = ["delivery_id", "table_name", "line_no", "reason", "column_name", "line_text"]
 
 
 def explain_refusals(
-    deliveries: DataFrame, records: DataFrame, bad_keys: DataFrame, tables: Sequence[str]
+    deliveries: DataFrame,
+    lines: DataFrame,
+    records: DataFrame,
+    bad_keys: DataFrame,
+    tables: Sequence[str],
 ) -> DataFrame:
     """Every fault of the kind that gave a delivery its status, with the line's raw text.
 
     A missing file has no line, and a malformed line no column. Of a line's columns with that fault,
     the first is named. `is_first` marks where loading the files one by one would have stopped.
+    A very long record has a row for each of its lines, all with the record's reason.
     """
 
     def of_status(rows: DataFrame, status: str) -> DataFrame:
@@ -35,7 +41,8 @@ def explain_refusals(
         {"reason": F.col("fault"), "column_name": fault_column()}
     )
     faults = (
-        bad_lines.select(_FAULT)
+        with_further_lines(bad_lines, lines)
+        .select(_FAULT)
         .union(_duplicates(records, bad_keys.where("copies > 0")).select(_FAULT))
         .union(_orphans(records, of_status(bad_keys, "orphan")).select(_FAULT))
         .unionByName(missing, allowMissingColumns=True)

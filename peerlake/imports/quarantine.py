@@ -19,7 +19,7 @@ from peerlake.operators.hierarchy import root_distances
 from peerlake.operators.joins import flag_members, lookup
 from peerlake.schema import TABLES
 from peerlake.school import School
-from peerlake.sources.csv_lines import is_continuation
+from peerlake.sources.long_records import with_further_lines
 from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Append, Change, Snapshot, Store
 
@@ -46,9 +46,8 @@ def import_with_quarantine(store: Store, lines: DataFrame, source: str = FEED) -
             _mark_orphans(records, _parents_after_load(records, stored)), partition_by="table_name"
         )
         outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
-        judged = records.where(~is_continuation(records))
-        log = Append(channel.stamp(judged.select(*origin, "table_name", outcome)))
-        return current.commit({**_load_or_set_aside(records, TABLES, channel), LINE_LOG: log})
+        log = Append(channel.stamp(records.select(*origin, "table_name", outcome)))
+        return current.commit(_load_or_set_aside(records, lines, TABLES, channel) | {LINE_LOG: log})
 
 
 def load_table_lines(school: School, lines: DataFrame, table: str) -> dict[str, Change]:
@@ -59,7 +58,7 @@ def load_table_lines(school: School, lines: DataFrame, table: str) -> dict[str,
     records = materialize(checked_records(lines, [table]), spark=school.spark)
     stored = _stored_keys_in_use(school, records)
     judged = materialize(_mark_duplicates(_mark_orphans(records, stored), stored))
-    return _load_or_set_aside(judged, [table], Channel(STREAM, GOOD_LINES))
+    return _load_or_set_aside(judged, lines, [table], Channel(STREAM, GOOD_LINES))
 
 
 def _good(records: DataFrame) -> DataFrame:
@@ -120,9 +119,9 @@ def _sound_tasks(tasks: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _load_or_set_aside(
-    records: DataFrame, tables: Iterable[str], channel: Channel
+    records: DataFrame, lines: DataFrame, tables: Iterable[str], channel: Channel
 ) -> dict[str, Change]:
-    set_aside = records.where("fault IS NOT NULL").selectExpr(
+    set_aside = with_further_lines(records.where("fault IS NOT NULL"), lines).selectExpr(
         "line_id",
         "delivery_id",
         "table_name",

@@ -16,11 +16,11 @@ from peerlake.functions.csv_fields import canonical_value, field_text, split_lin
 from peerlake.functions.rules import broken_domain, first_that_holds
 from peerlake.schema import NUMBERED_TABLES, TABLES
 from peerlake.school import School
-from peerlake.sources.csv_lines import is_continuation
+from peerlake.sources.long_records import judged_text, without_further_lines
 
 KEY = ["table_name", "row_key"]
 
-_ORIGIN = ["line_id", "delivery_id", "line_no", "line_count", "line_text", "table_name"]
+_ORIGIN = ["line_id", "delivery_id", "line_no", "line_count", "line_text", "abridged", "table_name"]
 _WIDEST = max(len(table.fields) for table in TABLES.values())
 VALUES = ["row_key", *(f"value_{position}" for position in range(1, _WIDEST))]
 
@@ -85,7 +85,7 @@ def parse_lines(lines: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
         for position, value in enumerate(VALUES)
     )
     faults = {
-        "bad_quoting": F.isnull("field_count") | is_continuation(lines),
+        "bad_quoting": F.isnull("field_count"),
         "field_count": F.expr("field_count != size(declared)"),
         "bad_type": F.isnotnull("unreadable"),
     }
@@ -104,9 +104,11 @@ def _split_data_lines(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
     file_names = [TABLES[name].file_name for name in tables]
     texts = {f"{value}_text": field_text("fields", at) for at, value in enumerate(VALUES)}
     split = (
-        lines.where((F.col("line_no") > 1) & F.col("file_name").isin(file_names))
+        without_further_lines(lines)
+        .where((F.col("line_no") > 1) & F.col("file_name").isin(file_names))
         .withColumn("table_name", F.substring_index("file_name", ".", 1))
-        .withColumn("fields", split_line("line_text", "sep"))
+        .withColumn("judged_text", judged_text(lines))
+        .withColumn("fields", split_line("judged_text", "sep"))
         .withColumns({"field_count": F.array_size("fields"), **texts})
     )
     return _computed_once(split, ["field_count", *texts])

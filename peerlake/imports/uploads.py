@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from peerlake.imports.records import parse_lines, record_text, table_rows
 from peerlake.schema import TABLES
-from peerlake.sources.csv_lines import is_continuation, join_quoted_lines
+from peerlake.sources.csv_lines import join_quoted_lines
+from peerlake.sources.long_records import gather_records, with_further_lines
 from peerlake.sources.scratch import materialize, temporary_tables
 from peerlake.sources.store import Replace, Snapshot, Store
 
@@ -23,18 +24,23 @@ def stage_uploads(store: Store, lines: DataFrame, sep: str = ";") -> Snapshot:
     Only quoting and types are checked, so the ten tables themselves aren't touched. The other
     records go to `malformed_records` with their raw text, origin and reason. `record_log` has every
     record's `outcome`, and the good ones as an export with the delimiter `sep` would write them.
-    An oversized unclosed record is set aside as a row per line, all with its first `line_id`.
+
+    A very long malformed record is set aside as a row per line, all with its first `line_id`. Only
+    one that has proved well-formed is put together, since its values are the result.
     """
     with temporary_tables(store.spark):
-        joined = join_quoted_lines(lines, continuations=True)
+        joined = join_quoted_lines(lines)
         records = materialize(parse_lines(joined), partition_by="table_name")
         is_good = F.isnull("reason")
+        if not (wanted := records.where(is_good & F.isnotnull("abridged"))).isEmpty():
+            joined = gather_records(joined, wanted)
+            records = materialize(parse_lines(joined), partition_by="table_name")
         written = {staged_name(name): table_rows(records.where(is_good), name) for name in TABLES}
-        written[MALFORMED_RECORDS] = records.where(~is_good).select(
+        written[MALFORMED_RECORDS] = with_further_lines(records.where(~is_good), joined).select(
             *("line_id", "delivery_id", "table_name", "line_no", "line_count", "line_text"),
             *("reason", "bad_column"),
         )
-        written[RECORD_LOG] = records.where(~is_continuation(records)).select(
+        written[RECORD_LOG] = records.select(
             "line_id",
             "table_name",
             "line_count",

@@ -7,23 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.csv_fields import check_delimiter, has_odd_quotes
-from peerlake.operators.joins import flag_members, lookup
+from peerlake.operators.joins import flag_members
 from peerlake.operators.timeline import in_hot_group, latest, look_back, total
 from peerlake.schema import TABLES
 from peerlake.sources import files
+from peerlake.sources.long_records import records_of, whole_record
 from peerlake.sources.outputs import common_edition
 from peerlake.sources.scratch import materialize, materialize_counted
 
-# A quote that is never closed draws in the rest of its file. If that is more than this, the record
-# stays a row per line, so that no row has to hold it all. It is malformed either way.
-UNCLOSED_RECORD_BYTES = 16 << 20
-
 _BLOCK = ["file_path", "file_block_start"]
 
 
-def read_delivery(
-    spark: SparkSession, folder: str, sep: str, delivery_id: int, continuations: bool = False
-) -> DataFrame:
+def read_delivery(spark: SparkSession, folder: str, sep: str, delivery_id: int) -> DataFrame:
     """The records of those of the ten `<table>.csv` files that `folder` holds."""
     delivered = files.Folder(spark, folder)
     tables = [table for table in TABLES.values() if delivered.has(table.file_name)]
@@ -31,22 +26,18 @@ def read_delivery(
         raise FileNotFoundError(f"{folder} holds no table's CSV file")
     common_edition(delivered, [table.file_name for table in tables])
     paths = {table.name: files.join(delivered.path, table.file_name) for table in tables}
-    return read_lines(spark, paths, sep, delivery_id, continuations)
+    return read_lines(spark, paths, sep, delivery_id)
 
 
 def read_lines(
-    spark: SparkSession,
-    paths: Mapping[str, str],
-    sep: str,
-    delivery_id: int,
-    continuations: bool = False,
+    spark: SparkSession, paths: Mapping[str, str], sep: str, delivery_id: int
 ) -> DataFrame:
     """The header lines and records of one delivery, given each table's file or folder of files.
 
     `line_no` counts within a file and `line_id` within the delivery. A record with quoted line
     breaks has the numbers of its first line. Records may end in LF or CRLF. Large files are read in
     parallel blocks, and lines get their numbers from the sizes of the blocks before theirs.
-    `continuations` adds those rows of `join_quoted_lines`, and the `line_count` that marks them.
+    Very long records come as `join_quoted_lines` describes.
     """
     check_delimiter(sep)
     scans = [
@@ -75,86 +66,57 @@ def read_lines(
     headers = numbered.where("line_no = 1")
     if run_on := headers.where(F.col("line_text").rlike(r"(?s)\r.")).select("file_path").first():
         raise ValueError(f"the lines of {run_on.file_path} end in neither LF nor CRLF")
-    # Within a record that stays a row per line, a carriage return is quoted text.
-    in_pieces = (F.col("line_count") != 1) & ~F.col("line_text").contains("\n")
-    trimmed = F.regexp_replace("line_text", r"\r\z", "")
-    return join_quoted_lines(numbered, ["file_path"], continuations).select(
-        "line_id",
-        "delivery_id",
-        "file_name",
-        F.lit(sep).alias("sep"),
-        "line_no",
-        F.when(in_pieces, F.col("line_text")).otherwise(trimmed).alias("line_text"),
-        *(["line_count"] if continuations else []),
-    )
-
-
-def is_continuation(rows: DataFrame) -> Column:
-    """Whether a row is only a further line of an oversized record, and no record itself."""
-    return F.col("line_count") == 0 if "line_count" in rows.columns else F.lit(False)
+    lines = numbered.select("*", F.lit(sep).alias("sep"))
+    return join_quoted_lines(lines, ["file_path"], crlf=True).drop("file_path")
 
 
 def join_quoted_lines(
-    lines: DataFrame,
-    file: Sequence[str] = ("delivery_id", "file_name"),
-    continuations: bool = False,
+    lines: DataFrame, file: Sequence[str] = ("delivery_id", "file_name"), crlf: bool = False
 ) -> DataFrame:
     """One row per record: its first line, with the whole `line_text` and its `line_count`.
 
     A record ends with the first line after which it holds an even number of double quotes, or else
-    with its `file`. A header is always a line by itself. Only files with an open quote are sorted.
+    with its `file`. With `crlf`, a carriage return there is part of the line end. A header is always
+    a line by itself. Only files with an open quote are sorted.
 
-    The row of an unclosed record over `UNCLOSED_RECORD_BYTES` holds just its first line. Callers
-    that keep raw text ask for `continuations`: a row for each further line, with the record's
-    `line_id`, its own `line_no` and a `line_count` of 0.
+    The row of a very long record holds just its first line, and an `abridged` text to judge it by.
+    Each other line is a row that `is_further`, with the record's `line_id` and its own `line_no`.
     """
     file = list(file)
     toggles = (F.col("line_no") > 1) & has_odd_quotes("line_text")
-    single = [*lines.columns, F.lit(1).cast("bigint").alias("line_count")]
+
+    def ending(rows: DataFrame, ends_record: Column) -> DataFrame:
+        trimmed = F.when(ends_record, F.regexp_replace("line_text", r"\r\z", ""))
+        return rows.withColumn("line_text", trimmed.otherwise(F.col("line_text"))) if crlf else rows
+
+    def single(rows: DataFrame) -> DataFrame:
+        return ending(rows, F.lit(True)).select(*lines.columns, *whole_record(F.lit(1)))
+
     affected, count = materialize_counted(lines.where(toggles).select(file).distinct())
     if not count:
-        return lines.select(single)
+        return single(lines)
 
     flagged = flag_members(lines, affected, "is_affected")
     of_affected = flagged.where("is_affected")
-    folds = {"toggled": total(toggles), "opened_at": latest(F.when(toggles, F.col("line_no")))}
+    folds = {
+        "toggled": total(toggles),
+        "opened_at": latest(F.when(toggles, F.col("line_no"))),
+        "offset": total(F.length("line_text") + 1),
+    }
     scanned = look_back(of_affected, file, ["line_no"], folds, in_hot_group(of_affected, file))
-    start = F.when(F.col("toggled") % 2 == 1, F.col("opened_at")).when(toggles, F.col("line_no"))
-    placed = materialize(scanned.select(*lines.columns, start.alias("start")))
-    return (
-        flagged.where("NOT is_affected")
-        .select(single)
-        .union(placed.where("start IS NULL").select(single))
-        .unionByName(_joined(placed.where("start IS NOT NULL"), [*file, "start"], continuations))
-    )
-
-
-def _joined(lines: DataFrame, record: list[str], continuations: bool) -> DataFrame:
-    is_closed = F.count_if(has_odd_quotes("line_text")) == 2
-    is_short = F.sum(F.octet_length("line_text") + 1) <= UNCLOSED_RECORD_BYTES
-    extents = lines.groupBy(record).agg(
-        F.count("*").alias("line_count"),
-        (is_closed | is_short).alias("is_whole"),
-        F.min_by("line_id", "line_no").alias("first_id"),
-    )
-    others = [name for name in lines.columns if name not in ("line_text", "start")]
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    measured = lookup(lines, extents, record)
-    records = (
-        measured.where("is_whole OR line_no = start")
-        .groupBy(*record, "line_count")
-        .agg(
-            F.min_by(F.struct(*others), "line_no").alias("first"),
-            F.array_join(texts, "\n").alias("line_text"),
+    in_quotes = F.col("toggled") % 2 == 1
+    start = F.when(in_quotes, F.col("opened_at")).when(toggles, F.col("line_no"))
+    placed = materialize(
+        scanned.select(
+            *lines.columns, start.alias("start"), (in_quotes & toggles).alias("closes"), "offset"
         )
-        .select("first.*", "line_text", "line_count")
     )
-    if not continuations:
-        return records
-    further = measured.where("NOT is_whole AND line_no != start").withColumns(
-        {"line_id": F.col("first_id"), "line_count": F.lit(0)}
+    spanning = ending(placed.where("start IS NOT NULL"), F.col("closes"))
+    return (
+        single(flagged.where("NOT is_affected"))
+        .union(single(placed.where("start IS NULL")))
+        .union(records_of(spanning, [*file, "start"], lines.columns))
     )
-    return records.union(further.select(records.columns))
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:

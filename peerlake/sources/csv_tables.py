@@ -12,6 +12,7 @@ from peerlake.functions.csv_fields import check_delimiter, field_text, has_odd_q
 from peerlake.schema import Table
 from peerlake.sources import files
 from peerlake.sources.csv_lines import read_lines
+from peerlake.sources.long_records import gather_records, without_further_lines
 
 # Other tools read a file that may hold quoted line breaks in one piece, so files stay this small.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -86,4 +87,7 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def _records_over_lines(spark: SparkSession, table: Table, path: str, sep: str) -> DataFrame:
-    return read_lines(spark, {table.name: path}, sep, delivery_id=0).where("line_no > 1")
+    """Very long records are put together only if they have the table's fields."""
+    lines = read_lines(spark, {table.name: path}, sep, delivery_id=0).where("line_no > 1")
+    wanted = lines.where(F.array_size(split_line("abridged", "sep")) == len(table.fields))
+    return without_further_lines(gather_records(lines, wanted))
