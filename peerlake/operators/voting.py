@@ -1,10 +1,13 @@
 """The winners of votes that are passed on over two hops, without multiplying out hubs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.joins import join_many, lookup
 from peerlake.operators.ranking import top_places, top_ties
+from peerlake.operators.thresholds import clear_winners
 from peerlake.sources.scratch import materialize, materialize_counted
 
 # A voter with more ballots than this is a hub. Without hubs, a plain join is linear in the links.
@@ -21,10 +24,22 @@ def most_voted(links: DataFrame, ballots: DataFrame) -> DataFrame:
     `links` are distinct (collector, voter, trust) and `ballots` distinct (voter, candidate,
     weight). A collector receives `trust * weight`, both positive, for every ballot of every linked
     voter, except for ballots that name the collector.
+
+    One hub per collector is only looked up. Of several, just the tops are read if that proves who
+    wins, and those that many collectors share are tallied once. Only a collector with a mix of hubs
+    of its own and no clear winner among them costs the ballots of all but the largest.
     """
-    if ballots.groupBy("voter").count().agg(F.count_if(F.col("count") > HUB_BALLOTS)).first()[0]:
-        return _most_voted_around_hubs(*_with_panels(links, ballots))
-    return top_ties(_tally(lookup(links, ballots, "voter", "inner")), ["collector"], "votes")
+    hubs = ballots.groupBy("voter").count().agg(F.count_if(F.col("count") > HUB_BALLOTS)).first()[0]
+    if not hubs:
+        return top_ties(_tally(lookup(links, ballots, "voter", "inner")), ["collector"], "votes")
+    named = F.concat(F.lit("voter "), F.col("voter").cast("string"))
+    links, ballots = (materialize(rows.withColumn("voter", named)) for rows in (links, ballots))
+    if hubs == 1:
+        return _most_voted_around_hubs(links, ballots)
+    if settled := list(clear_winners(links, ballots, HUB_BALLOTS)):
+        collectors = reduce(DataFrame.union, settled).select("collector").distinct()
+        links = materialize(lookup(links, collectors, "collector", "left_anti"))
+    return reduce(DataFrame.union, settled, _most_voted_around_hubs(*_with_panels(links, ballots)))
 
 
 def _tally(received: DataFrame, *kept: str) -> DataFrame:
@@ -42,8 +57,6 @@ def _with_panels(links: DataFrame, ballots: DataFrame) -> tuple[DataFrame, DataF
     fewer rows than spelling out all but its largest hub for each of its collectors. The tally is a
     hub itself, so further passes take in smaller ones, for as long as that pays.
     """
-    named = F.concat(F.lit("voter "), F.col("voter").cast("string"))
-    links, ballots = (materialize(rows.withColumn("voter", named)) for rows in (links, ballots))
     while True:
         seats, count = materialize_counted(_seats_on_shared_panels(links, ballots))
         if not count:

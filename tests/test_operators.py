@@ -1,18 +1,21 @@
 """The general operators equal brute force, and spread hot keys over tasks."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from peerlake.operators import thresholds, voting
 from peerlake.operators.batches import in_batches
 from peerlake.operators.hierarchy import ancestry, root_distances
 from peerlake.operators.joins import join_many, lookup
 from peerlake.operators.ranking import top_ties
 from peerlake.operators.timeline import highest, in_hot_group, latest, look_back, lowest, total
 from peerlake.operators.voting import most_voted
-from tests.support.tables import assert_rows, executed_plan, frame, settings
+from peerlake.reports.social import recommended_by_mutual_friends, recommended_reviewers
+from tests.support.tables import assert_rows, executed_plan, frame, school_of, settings
 
 
 def skewed_rows(spark, count):
@@ -99,8 +102,14 @@ def test_ancestry_stops_at_roots_cycles_and_gaps(links, chain):
     assert_rows(ancestry(links, start), [(node, steps) for steps, node in enumerate(chain)])
 
 
-@pytest.mark.parametrize("hub_ballots, collectors", [(2, 4), (100, 4), (1, 40)])
-def test_most_voted_equals_counting_every_vote(spark, monkeypatch, hub_ballots, collectors):
+@pytest.mark.parametrize(
+    "hub_ballots, collectors, affordable", [(2, 4, 1), (100, 4, 1), (1, 40, 1), (1, 8, 5)]
+)
+def test_most_voted_equals_counting_every_vote(
+    spark, monkeypatch, hub_ballots, collectors, affordable
+):
+    for name, value in {"FIRST_DEPTH": 1, "DEEPENING": 2, "AFFORDABLE_SHARE": affordable}.items():
+        monkeypatch.setattr(thresholds, name, value)
     monkeypatch.setattr("peerlake.operators.voting.HUB_BALLOTS", hub_ballots)
     monkeypatch.setattr("peerlake.operators.joins.MATCHES_PER_SHARD", 2)
     random = Random(0)
@@ -137,6 +146,30 @@ def test_most_voted_does_not_multiply_out_hubs(spark, hubs, others):
     assert_rows(winners, [(1, 3 * hubs, others - 1), (2, 2 * hubs, 1)])
 
 
+@pytest.mark.parametrize("report, votes", [(recommended_reviewers, 4), (recommended_by_mutual_friends, 2)])
+def test_different_pairs_of_hubs_cost_few_rows_and_keep_every_tie(spark, monkeypatch, report, votes):
+    """Each of 4,950 peers has a pair of 100 hubs, who name two stars twice and 1,000 others once."""
+    joined = []
+
+    def counted(*arguments):
+        rows = join_many(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    for module in (thresholds, voting):
+        monkeypatch.setattr(module, "join_many", counted)
+    pairs = list(combinations(map(str, range(100)), 2))
+    friends = [(0, hub, f"peer {pair}") for pair in pairs for hub in pair]
+    names = "IF(id < 400, concat('star ', id div 200), concat('other ', id)) AS recommended_peer"
+    school = school_of(spark, friends=friends).with_tables(
+        peers=spark.range(100).selectExpr("string(id) AS nickname"),
+        recommendations=spark.range(100_400).selectExpr("string(id % 100) AS peer", names),
+    )
+    expected = [(f"peer {pair}", f"star {n}", votes) for pair in pairs for n in (0, 1)]
+    assert_rows(report(school), expected)
+    assert sum(joined) < 15 * len(friends)
+
+
 def test_the_product_of_one_key_is_spread_over_all_tasks(spark):
     rows, matches = (spark.range(10_000).selectExpr("id < 0 AS key", f"id AS {n}") for n in "ab")
     tasks = join_many(rows, matches, ["key"]).groupBy(F.spark_partition_id()).count()
