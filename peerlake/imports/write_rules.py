@@ -23,7 +23,7 @@ from peerlake.sources.store import Append, Change, Snapshot, Upsert
 from peerlake.sources.tables import empty_table
 from peerlake.writes.awards import guard_awards
 from peerlake.writes.batch import is_accepted
-from peerlake.writes.history import History, stage_events
+from peerlake.writes.history import History, named_checks, stage_events
 from peerlake.writes.ledger import pay_points
 
 REFUSED_AWARDS = "refused_awards"
@@ -32,6 +32,10 @@ POINTS_PAID = "points_paid_on_import"
 _DELIVERY = ["delivery_id", *Channel._fields]
 
 
+class AwardRefusedError(ValueError):
+    """A strict import met an XP line that fails the guard. The store is unchanged."""
+
+
 def load_with_write_rules(current: Snapshot, delivered: dict[str, DataFrame]) -> dict[str, Change]:
     """Load the delivered tables, paying points and setting XP lines that fail the guard aside.
 
@@ -52,7 +56,7 @@ def load_with_write_rules(current: Snapshot, delivered: dict[str, DataFrame]) ->
         }
     )
     rules = {
-        "xp": lambda: _guarded_awards(extended, delivered),
+        "xp": lambda: _guarded_awards(current, extended, delivered),
         "p2p": lambda: _paid_points(current, extended, delivered),
     }
     for effects in in_parallel(stored.spark, lambda name: rules[name](), rules.keys() & changes):
@@ -60,6 +64,14 @@ def load_with_write_rules(current: Snapshot, delivered: dict[str, DataFrame]) ->
     return changes
 
 
+def load_strictly(current: Snapshot, delivered: dict[str, DataFrame]) -> dict[str, Change]:
+    """Like `load_with_write_rules`, but the first XP line that fails the guard ends the import."""
+    changes = load_with_write_rules(current, delivered)
+    if "xp" in changes and (first := changes[REFUSED_AWARDS].rows.orderBy(_arrival()).first()):
+        raise AwardRefusedError(f"xp {first.id} of delivery {first.delivery_id}: {first.reason}")
+    return changes
+
+
 def write_rule_summary(current: Snapshot, channel: Channel = Channel()) -> DataFrame:
     """Per full delivery: its status, the rows it added, the points it paid and the XP refused."""
     refused = channel.own(current.table(REFUSED_AWARDS)).groupBy("delivery_id").count()
@@ -89,17 +101,21 @@ def _arrival(is_award: bool = False) -> Column:
     return F.struct("delivery_id", F.lit(is_award).alias("is_award"), "line_id")
 
 
-def _guarded_awards(school: School, delivered: dict[str, DataFrame]) -> dict[str, Change]:
+def _guarded_awards(
+    current: Snapshot, school: School, delivered: dict[str, DataFrame]
+) -> dict[str, Change]:
     awards = delivered["xp"].withColumn("seq", _arrival(is_award=True))
     unknown = F.lit(None).cast("string")
     events = stage_events(delivered["p2p"], delivered["verter"]).withColumns(
         {"seq": _arrival(), "peer": unknown, "task": unknown}
     )
     check_ids = awards.select("check_id")
+    stored = named_checks(current, check_ids.toDF("id"))
+    checks = stored.unionByName(delivered["checks"], allowMissingColumns=True)
     judged = materialize(
         guard_awards(
             awards,
-            History.of(school, check_ids),
+            History.of(current, checks),
             school.tasks,
             events,
             split=in_hot_group(check_ids.union(events.select("check_id")), ["check_id"]),

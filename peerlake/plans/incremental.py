@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.imports.channels import GOOD_LINES, STREAM, Channel
 from peerlake.jobs.badge_loads import DAILY_ATTENDANCE, merge_badge_load
@@ -15,13 +14,15 @@ from peerlake.sources.store import Snapshot
 from peerlake.sources.tables import read_table
 from peerlake.streaming import ingest, views
 from peerlake.streaming.inbox import backfill
-from peerlake.writes.requests import REQUEST_LOG
+from peerlake.streaming.journal import Running
+from peerlake.writes import open_work
+from peerlake.writes.requests import REQUEST_LOG, REQUEST_LOOKUPS, apply_requests
 
 STREAM_BATCHES = 3
 
 
 def _backfilled(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *names: str
+    spark: SparkSession, data_dir: str, job: Callable[..., Running], *names: str
 ) -> Snapshot:
     store = working_copy(spark, data_dir)
     school = store.snapshot().school
@@ -41,6 +42,17 @@ def merge_late_badges(spark: SparkSession, data_dir: str, *, loads: int = 4) ->
     return store.table(DAILY_ATTENDANCE)
 
 
+def track_open_work(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, store: str | None = None
+) -> DataFrame:
+    """Keep the list of reviews, gradings and awards that are due while requests are applied."""
+    tracked = working_copy(spark, data_dir, store)
+    open_work.track_open_work(tracked).laid_out(REQUEST_LOOKUPS)
+    for requests in in_batches(read_table(spark, data_dir, "requests"), "seq", batches):
+        apply_requests(tracked, requests)
+    return open_work.unfinished_work(tracked)
+
+
 def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply review, grading and XP requests as they arrive."""
     log = _backfilled(spark, data_dir, ingest.stream_requests, "requests").table(REQUEST_LOG)

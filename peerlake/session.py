@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings that single jobs prefer."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,16 @@ def build_session(
     """Start a session. Whatever isn't given here comes from the cluster's own configuration."""
     builder = SparkSession.builder.appName("peerlake").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session doesn't have."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,7 +5,8 @@ readers see the state before a job or after it, and an interrupted job leaves no
 are never changed or removed. A store has one writer at a time.
 
 Rows are written in the order by which they are looked up, so that a range filter skips most files.
-A writer folds a table's small folders together as part of its own commit, so they stay few.
+A writer folds a table's small folders together as part of its own commit, so they stay few. Once a
+table is laid out by a key, writers also keep a copy of each large folder partitioned by that key.
 """
 
 from __future__ import annotations
@@ -13,23 +14,26 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property, lru_cache, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.operators.batches import within_range_of
+from peerlake.operators.timeline import fits_one_task
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES
 from peerlake.school import School
 from peerlake.sources import files
+from peerlake.sources.layouts import LAYOUT_COLUMNS, KeySet, Layout, lay_out
 from peerlake.sources.tables import empty_table, table_path
 
 # The newest parts of a table are folded into one once this many are of comparable size.
 PARTS_PER_FOLD = 6
 
 _VERSION = "_version"
+_REMOVED = "_removed"
+_LISTINGS_KEPT = 256
 _SORT_COLUMNS = {"p2p": ["check_id"], "verter": ["check_id"], "xp": ["check_id"]}
 # Tables whose rows are also shuffled, so that each file covers a narrow range.
 _RANGE_COLUMNS = {"time_tracking": ["visit_date", "id"]}
@@ -44,10 +48,15 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows in place of all older rows with the same key. Only these rows are written."""
+    """Add rows in place of all older rows with the same key. Only these rows are written.
+
+    `removes` names a flag among the columns, which the table doesn't get. A flagged row takes the
+    older ones away without being added itself.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    removes: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,23 +68,42 @@ class Replace:
 
 Change = Append | Upsert | Replace
 
+# A table, and the columns by which a job looks up its rows.
+Lookup = tuple[str, Sequence[str]]
+
 
 @dataclass
 class Part:
-    """One folder of a table. `rows` is None while linked files haven't been counted."""
+    """One folder of a table, with its `layouts` by key.
+
+    `rows` is None while linked files haven't been counted.
+    """
 
     path: str
     rows: int | None = None
     highest_id: int | None = None
+    layouts: dict[str, Layout] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.layouts = {key: Layout(*layout) for key, layout in self.layouts.items()}
 
 
 @dataclass
 class TableFiles:
-    """Where a table's rows are, oldest first, and the key by which newer rows supersede them."""
+    """Where a table's rows are, oldest first, and the key by which newer rows supersede them.
+
+    `changed_at` orders the last changes of a store's tables.
+    """
 
     ddl: str
     parts: list[Part] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    laid_out_by: list[str] = field(default_factory=list)
+    changed_at: int = 0
+
+    @property
+    def stored_ddl(self) -> str:
+        return f"{self.ddl}, {_VERSION} int, {_REMOVED} boolean" if self.key else self.ddl
 
 
 class Store:
@@ -86,6 +114,14 @@ class Store:
         self.root = files.Folder(spark, root).path
         self.log = files.CommitLog(spark, self.root)
 
+        @lru_cache(_LISTINGS_KEPT)
+        def read_layout(layout: Layout, ddl: str) -> DataFrame:
+            """Files never change, so a running stream lists a layout's many folders only once."""
+            columns = [ddl, *(f"{name} int" for name in LAYOUT_COLUMNS)]
+            return spark.read.schema(", ".join(columns)).parquet(layout.path)
+
+        self.read_layout = read_layout
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, source: str | None = None) -> Store:
         """Start a store with the ten tables, or open the one that is already at `root`.
@@ -114,7 +150,7 @@ class Store:
             return Snapshot(self, 0, {}, {})
         content = self.log.read(version)
         tables = {
-            name: TableFiles(table["ddl"], [Part(**part) for part in table["parts"]], table["key"])
+            name: TableFiles(**table | {"parts": [Part(**part) for part in table["parts"]]})
             for name, table in content["tables"].items()
         }
         return Snapshot(self, version, tables, content["marks"])
@@ -125,7 +161,11 @@ class Store:
     def compact(self, names: Iterable[str] | None = None) -> None:
         """Rewrite tables as one folder each, so that reading them needs no merging."""
         current = self.snapshot()
-        current.commit({name: Replace(current.table(name)) for name in names or current.tables})
+        rewrites = {name: Replace(current.table(name)) for name in names or current.tables}
+        staged = current.stage_all(rewrites)
+        for name, table in staged.items():
+            table.changed_at = current.tables[name].changed_at
+        current.publish(staged)
 
 
 @dataclass
@@ -154,43 +194,84 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise ValueError(f"no table {name} among {', '.join(self.tables)}")
-        return self._merged(self.tables[name]).drop(_VERSION)
+        return _visible(self._merged(self.tables[name]))
 
     def written_here(self, name: str) -> DataFrame:
         """The rows of a table that this store wrote, without those that it started with."""
         table = self.tables[name]
-        own = replace(table, parts=list(filter(self._owns, table.parts)))
-        return self._merged(own).drop(_VERSION)
+        return _visible(self._merged(replace(table, parts=list(filter(self._owns, table.parts)))))
+
+    def not_shared_with(self, other: Snapshot, name: str) -> DataFrame:
+        """The rows of a table, less those that the `other` state has from the very same files."""
+        own = self.tables[name]
+        theirs = other.tables.get(name, TableFiles(own.ddl))
+        shared = {part.path for part in own.parts} & {part.path for part in theirs.parts}
+        if not shared:
+            return self.table(name)
+        apart = [
+            self._scan([part for part in table.parts if part.path not in shared], table.ddl)
+            for table in (own, theirs)
+        ]
+        if key := own.key or theirs.key:
+            rewritten = apart[0].select(key).union(apart[1].select(key))
+            return self.table(name).join(rewritten, key, "left_semi")
+        return apart[0]
 
     def touched_by(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of a table, if it exists, whose `key` is in `batch`, which is read repeatedly.
-
-        The range of the key's first column goes into the scan, and only the rows that match are
-        merged across parts. So a row's `key` must be the same in all its versions.
-        """
+        """The rows of a table, if it exists, whose `key` is in `batch`, which is read repeatedly."""
         if name not in self.tables:
             return batch.limit(0)
-        in_range, keys = within_range_of(batch, key[0]), batch.select(*key)
-        touched = self._merged(
-            self.tables[name], lambda rows: rows.where(in_range).join(keys, list(key), "left_semi")
-        )
-        return touched.drop(_VERSION)
+        return self.matching(name, KeySet(batch.select(*key)))
+
+    def matching(self, name: str, keys: KeySet) -> DataFrame:
+        """The rows of a table that equal one of `keys` in the columns of those names.
+
+        Only files and pages that may hold the keys are read, and only the rows that match are
+        merged across parts. So those columns must be the same in a row and in what supersedes it.
+        """
+
+        def scan(parts: Sequence[Part], ddl: str) -> DataFrame:
+            if not parts:
+                return self._scan(parts, ddl)
+            plain, pruned = [], []
+            for part in parts:
+                layout = part.layouts.get(",".join(keys.rows.columns))
+                if layout and (wanted := keys.in_layout(layout)) is not None:
+                    rows = self.store.read_layout(layout, ddl)
+                    pruned.append(rows.where(wanted).drop(*LAYOUT_COLUMNS))
+                else:
+                    plain.append(part)
+            near = reduce(DataFrame.union, pruned, self._scan(plain, ddl)).where(keys.in_ranges())
+            return near.join(keys.rows, keys.rows.columns, "left_semi").select(near.columns)
+
+        return _visible(self._merged(self.tables[name], scan))
+
+    def laid_out(self, lookups: Iterable[Lookup]) -> Snapshot:
+        """This state, with the tables that exist laid out for `lookups` from now on.
+
+        The first time, that copies their large parts and commits. No row changes.
+        """
+        missing: dict[str, list[str]] = {}
+        for name, columns in lookups:
+            if name in self.tables and ",".join(columns) not in self.tables[name].laid_out_by:
+                missing.setdefault(name, []).append(",".join(columns))
+        if not missing:
+            return self
+        self._count_linked(missing)
+
+        def extended(name: str) -> TableFiles:
+            keys = self.tables[name].laid_out_by + missing[name]
+            return self._with_layouts(name, replace(self.tables[name], laid_out_by=keys))
+
+        return self.publish(dict(zip(missing, in_parallel(self.store.spark, extended, missing))))
 
     def highest_ids(self, names: Sequence[str]) -> dict[str, int | None]:
         """The highest id of each table, or None if it is empty.
 
         Ids are noted as rows are written. Only linked files have to be read, and the next commit
-        remembers what they held.
+        remembers what they held. The id of a row that an upsert removed may still count.
         """
-        parts = [part for name in names for part in self.tables[name].parts]
-        if uncounted := [part for part in parts if part.rows is None]:
-            scans = [
-                self._scan([part], "id bigint").withColumn("part", F.lit(index))
-                for index, part in enumerate(uncounted)
-            ]
-            totals = reduce(DataFrame.union, scans).groupBy("part").agg(F.count("*"), F.max("id"))
-            for index, rows, highest_id in totals.collect():
-                uncounted[index].rows, uncounted[index].highest_id = rows, highest_id
+        self._count_linked(names)
         return {
             name: max((p.highest_id for p in self.tables[name].parts if p.rows), default=None)
             for name in names
@@ -211,19 +292,30 @@ class Snapshot:
 
     def stage(self, name: str, change: Change) -> TableFiles:
         """Write one change without making it visible, and return the table as it would be."""
-        before = None if isinstance(change, Replace) else self.tables.get(name)
+        before = self.tables.get(name)
+        # A copy of a store goes on counting where the rows that it links to left off.
+        now = 1 + max([self.version, *(table.changed_at for table in self.tables.values())])
         rows = shape = change.rows
         parts, key = [], []
-        if before:
+        if before and not isinstance(change, Replace):
             parts, key = before.parts, before.key
             shape = self._scan([], before.ddl).unionByName(rows, allowMissingColumns=True)
         if isinstance(change, Upsert):
             key = list(change.key)
-            rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
+            if change.removes:
+                rows = rows.withColumnRenamed(change.removes, _REMOVED)
+                shape = shape.drop(change.removes)
+            rows = rows.withColumn(_VERSION, F.lit(now))
         keeps_own_order = isinstance(change, Replace) and name not in TABLES
         part = self._write(name, rows if keeps_own_order else _in_lookup_order(name, rows, key))
-        ddl = ", ".join(f"`{column}` {sql_type}" for column, sql_type in shape.dtypes)
-        return self._folded(name, TableFiles(ddl, [*parts, part] if part.rows else parts, key))
+        table = TableFiles(
+            ddl=", ".join(f"`{column}` {sql_type}" for column, sql_type in shape.dtypes),
+            parts=[*parts, part] if part.rows else parts,
+            key=key,
+            laid_out_by=before.laid_out_by if before else [],
+            changed_at=now,
+        )
+        return self._with_layouts(name, self._folded(name, table))
 
     def publish(
         self, staged: Mapping[str, TableFiles], marks: Mapping[str, Any] | None = None
@@ -237,18 +329,30 @@ class Snapshot:
     def _owns(self, part: Part) -> bool:
         return part.path.startswith(f"{self.store.root}/") and part.rows is not None
 
+    def _count_linked(self, names: Iterable[str]) -> None:
+        parts = [part for name in names for part in self.tables[name].parts if part.rows is None]
+        scans = [
+            self._scan([part], "id bigint").withColumn("part", F.lit(index))
+            for index, part in enumerate(parts)
+        ]
+        if scans:
+            totals = reduce(DataFrame.union, scans).groupBy("part").agg(F.count("*"), F.max("id"))
+            found = {index: counted for index, *counted in totals.collect()}
+            for index, part in enumerate(parts):
+                part.rows, part.highest_id = found.get(index, (0, None))
+
     def _merged(
-        self, table: TableFiles, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, table: TableFiles, scan: Callable[[Sequence[Part], str], DataFrame] | None = None
     ) -> DataFrame:
-        """The rows that no newer one supersedes. `narrow` picks whole keys before merging."""
-        ddl = f"{table.ddl}, {_VERSION} int" if table.key else table.ddl
-        rows = narrow(self._scan(table.parts, ddl))
+        """The rows and removals that no newer one supersedes. `scan` may pick whole keys."""
+        scan = scan or self._scan
+        rows = scan(table.parts, table.stored_ddl)
         if not table.key or len(table.parts) < 2:
             return rows
         # The first and usually largest part supersedes nothing, so its keys aren't gathered.
-        newest = narrow(self._scan(table.parts[1:], ddl)).where(F.isnotnull(_VERSION))
+        newest = scan(table.parts[1:], table.stored_ddl).where(F.isnotnull(_VERSION))
         newest = newest.groupBy(table.key).agg(F.max(_VERSION).alias(_VERSION)).alias("newest")
-        superseded = [f"rows.{column} = newest.{column}" for column in table.key]
+        superseded = [f"rows.{column} <=> newest.{column}" for column in table.key]
         superseded.append(f"zeroifnull(rows.{_VERSION}) < newest.{_VERSION}")
         return rows.alias("rows").join(newest, F.expr(" AND ".join(superseded)), "left_anti")
 
@@ -262,17 +366,35 @@ class Snapshot:
             later = table.parts[first + 1 :]
             if self._owns(part) and part.rows <= sum(each.rows for each in later):
                 rows = self._merged(replace(table, parts=table.parts[first:]))
+                if table.key and not first:
+                    rows = rows.where(f"{_REMOVED} IS NOT TRUE")
                 folded = self._write(name, _in_lookup_order(name, rows, table.key))
                 return replace(table, parts=[*table.parts[:first], folded])
         return table
 
+    def _with_layouts(self, name: str, table: TableFiles) -> TableFiles:
+        """Write the layouts that its parts lack. A part that fits one task needs none."""
+
+        def completed(part: Part) -> Part:
+            layouts = dict(part.layouts)
+            for key in table.laid_out_by:
+                if key not in layouts and not fits_one_task(self.store.spark, part.rows):
+                    rows = self._scan([part], table.stored_ddl)
+                    layouts[key] = lay_out(rows, key.split(","), part.rows, self._new_path(name))
+            return replace(part, layouts=layouts)
+
+        return replace(table, parts=list(map(completed, table.parts)))
+
+    def _new_path(self, name: str) -> str:
+        return files.join(self.store.root, name, files.unique_name(f"v{self.version + 1}"))
+
     def _scan(self, parts: Sequence[Part], ddl: str) -> DataFrame:
         if not parts:
             return empty_table(self.store.spark, ddl)
         return self.store.spark.read.schema(ddl).parquet(*[part.path for part in parts])
 
     def _write(self, name: str, rows: DataFrame) -> Part:
-        path = files.join(self.store.root, name, files.unique_name(f"v{self.version + 1}"))
+        path = self._new_path(name)
         metrics = [F.count("*").alias("rows")]
         if "id" in rows.columns:
             metrics.append(F.max("id").alias("highest_id"))
@@ -281,6 +403,12 @@ class Snapshot:
         return Part(path, **written.get)
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    if _REMOVED in rows.columns:
+        rows = rows.where(f"{_REMOVED} IS NOT TRUE")
+    return rows.drop(_VERSION, _REMOVED)
+
+
 def _in_lookup_order(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if columns := _RANGE_COLUMNS.get(name):
         return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

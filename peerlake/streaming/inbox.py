@@ -3,13 +3,13 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.operators.batches import in_batches
 from peerlake.parallel import in_parallel
 from peerlake.schema import ddl_of
 from peerlake.sources import files
 from peerlake.sources.scratch import scratch_path, temporary_tables
+from peerlake.streaming.journal import Running
 
 
 def read_inbox(
@@ -25,7 +25,7 @@ def read_inbox(
 def backfill(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
-    start: Callable[..., StreamingQuery],
+    start: Callable[..., Running],
     batches: int,
 ) -> None:
     """Feed whole tables, by name, through a streaming job in the order of their first column.

@@ -1,6 +1,7 @@
 """Guarded writes from streams, under the same rules as their batch forms.
 
-Every function starts a query as described in `stream_into_store`.
+Every function starts a query as described in `stream_into_store`. Requests and awards are judged
+by lookups of their own keys, so the cost of a batch follows its size and not the store's.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from peerlake.sources.store import Append, Change, Snapshot, Store
 from peerlake.streaming.sink import stream_into_store
 from peerlake.writes.awards import guard_awards
 from peerlake.writes.batch import AWARD, is_accepted
-from peerlake.writes.history import History
-from peerlake.writes.requests import not_yet_logged, request_changes
+from peerlake.writes.history import HISTORY_LOOKUPS, History, named_checks
+from peerlake.writes.requests import REQUEST_LOG, REQUEST_LOOKUPS, not_yet_logged, request_changes
 
 ACCEPTED_AWARDS = "accepted_awards"
 REJECTED_AWARDS = "rejected_awards"
@@ -27,7 +28,8 @@ def stream_requests(
 
     The request log recognises repeats, however much later they come.
     """
-    return stream_into_store(requests, store, "requests", request_changes, interval)
+    lookups = [*REQUEST_LOOKUPS, (REQUEST_LOG, ["seq"])]
+    return stream_into_store(requests, store, "requests", request_changes, interval, lookups)
 
 
 def stream_xp(store: Store, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -36,11 +38,12 @@ def stream_xp(store: Store, requests: DataFrame, interval: str | None = None) ->
     Repeats are recognised from those two tables, so the stream keeps no state of its own.
     """
     awards = requests.where(F.col("kind") == AWARD).select("seq", "check_id", "xp_amount")
+    outputs = [ACCEPTED_AWARDS, REJECTED_AWARDS]
 
     def changes_of(current: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        batch = not_yet_logged(current, batch, [ACCEPTED_AWARDS, REJECTED_AWARDS])
+        batch = not_yet_logged(current, batch, outputs)
         batch = materialize(batch, spark=store.spark)
-        history = History.of(current.school, batch.select("check_id"))
+        history = History.of(current, named_checks(current, batch.selectExpr("check_id AS id")))
         judged = materialize(
             guard_awards(batch, history, current.school.tasks).selectExpr(
                 *batch.columns, "check_peer AS peer", "outcome"
@@ -51,7 +54,8 @@ def stream_xp(store: Store, requests: DataFrame, interval: str | None = None) ->
             REJECTED_AWARDS: Append(judged.where(~is_accepted())),
         }
 
-    return stream_into_store(awards, store, "awards", changes_of, interval)
+    lookups = [*HISTORY_LOOKUPS, *((name, ["seq"]) for name in outputs)]
+    return stream_into_store(awards, store, "awards", changes_of, interval, lookups)
 
 
 def stream_badge_files(

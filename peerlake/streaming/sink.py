@@ -1,13 +1,13 @@
 """Committing a stream's micro-batches to a store exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.sources import files
 from peerlake.sources.scratch import temporary_tables
-from peerlake.sources.store import Change, Snapshot, Store
+from peerlake.sources.store import Change, Lookup, Snapshot, Store
 
 
 def stream_into_store(
@@ -16,12 +16,14 @@ def stream_into_store(
     name: str,
     changes_of: Callable[[Snapshot, DataFrame], Mapping[str, Change]],
     interval: str | None = None,
+    lookups: Sequence[Lookup] = (),
 ) -> StreamingQuery:
     """Start a query that commits `changes_of(current, batch)` for every micro-batch.
 
     A batch's number is committed with its changes, so a batch that Spark repeats after a stop is
     recognised. The checkpoint lies in the store, under the stream's `name`. With an `interval`
-    such as "1 minute" the query keeps running. Without one it ends when it has caught up.
+    such as "1 minute" the query keeps running. Without one it ends when it has caught up. The
+    store is kept laid out for the `lookups` that `changes_of` makes.
     """
     mark = f"stream/{name}"
 
@@ -31,14 +33,30 @@ def stream_into_store(
             # The rows are already committed, but the query's own state must still take them in.
             batch.write.format("noop").mode("append").save()
             return
+        current = current.laid_out(lookups)
+        current.commit(changes_of(current, batch), {mark: batch_id})
+
+    return for_each_batch(stream, store, name, commit_batch, interval)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    action: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start a query that calls `action` with every micro-batch and its number, at least once."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(store.spark):
-            current.commit(changes_of(current, batch), {mark: batch_id})
+            action(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", files.join(store.root, "_streams", name))
         .trigger(**trigger)
-        .foreachBatch(commit_batch)
+        .foreachBatch(run_batch)
         .start()
     )

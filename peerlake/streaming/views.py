@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.functions.states import is_start
-from peerlake.operators.batches import range_of, within
-from peerlake.operators.totals import updated_totals
 from peerlake.reports.outcomes import outcomes_of_events
 from peerlake.reports.points import review_payments
 from peerlake.reports.presence import campus_presence
 from peerlake.reports.progress import daily_leaders, daily_task_counts
-from peerlake.sources.scratch import materialize, materialize_with
+from peerlake.session import default_settings
+from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Change, Snapshot, Store, Upsert
+from peerlake.streaming.journal import QueryChain, through_journal
 from peerlake.streaming.sink import stream_into_store
+from peerlake.writes.history import named_checks
 from peerlake.writes.ledger import PAIR
 
 CAMPUS_PRESENCE = "campus_presence"
@@ -27,6 +28,16 @@ CHECK_OUTCOMES = "check_outcomes"
 DAILY_LEADERS = "daily_leaders"
 LIVE_LEDGER = "live_ledger"
 
+_PAYMENTS = "checking_peer string, checked_peer string, points_amount bigint, last_check_date date"
+# State on local disk, in bounded memory, of which a batch checkpoints only what it changed.
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _keep_current(
     aggregate: DataFrame, store: Store, table: str, key: Sequence[str], interval: str | None
@@ -70,23 +81,28 @@ def stream_top_task_per_day(
     return stream_into_store(daily_task_counts(checks), store, DAILY_LEADERS, changes_of, interval)
 
 
-def stream_ledger(store: Store, p2p: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_ledger(store: Store, p2p: DataFrame, interval: str | None = None) -> QueryChain:
     """Keep `live_ledger` current: every review Start pays a point, if its check is in the store.
 
-    The written ledger is the only state. That keeps the join with the checks in batch code, where
-    a hot check can be split, and lets each batch see checks that were added since the last.
+    One query looks up the checks of each batch, including those added since the last, and journals
+    the payments. A second one adds them up in Spark's state store, RocksDB unless the session has
+    chosen another. So a batch reads neither all checks nor any row of the written ledger.
     """
-    measures = {"points_amount": F.sum, "last_check_date": F.max}
-
-    def changes_of(current: Snapshot, events: DataFrame) -> dict[str, Change]:
-        starts, ids = materialize_with(events.where(is_start()), range_of("check_id"), store.spark)
-        checks = current.school.checks.where(within("id", ids))
-        payments = materialize(
-            review_payments(current.school.with_tables(p2p=starts, checks=checks))
-            .groupBy(PAIR)
-            .agg(F.count("*").alias("points_amount"), F.max("check_date").alias("last_check_date"))
-        )
-        ledger = current.touched_by(LIVE_LEDGER, payments, PAIR)
-        return {LIVE_LEDGER: Upsert(updated_totals(ledger, payments, PAIR, measures), PAIR)}
-
-    return stream_into_store(p2p, store, LIVE_LEDGER, changes_of, interval)
+
+    def totals(payments: DataFrame) -> DataFrame:
+        measures = {"points_amount": F.sum, "last_check_date": F.max}
+        return payments.groupBy(PAIR).agg(*[add(name).alias(name) for name, add in measures.items()])
+
+    def payments_of(starts: DataFrame) -> DataFrame:
+        current, starts = store.snapshot(), materialize(starts, spark=store.spark)
+        checks = named_checks(current, starts.selectExpr("check_id AS id"))
+        paid = review_payments(current.school.with_tables(p2p=starts, checks=checks))
+        return totals(paid.selectExpr(*PAIR, "1L AS points_amount", "check_date AS last_check_date"))
+
+    def add_up(payments: DataFrame) -> StreamingQuery:
+        with default_settings(store.spark, _ROCKSDB_STATE):
+            return _keep_current(totals(payments), store, LIVE_LEDGER, PAIR, interval)
+
+    store.snapshot().laid_out([("checks", ["id"])])
+    starts = p2p.where(is_start())
+    return through_journal(starts, store, "payments", payments_of, _PAYMENTS, add_up, interval)

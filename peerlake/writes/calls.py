@@ -3,6 +3,9 @@
 Unlike a request, a call brings no number and no date. The store numbers calls itself, from 1 and
 without gaps, and dates new checks today. The rules are those of `apply_requests`. Calls have a log
 of their own, so their numbers never meet those of a feed of requests.
+
+The first single call lays the store out for lookups. After that, a call reads a few pages of each
+table and writes only its own rows.
 """
 
 from datetime import date, time
@@ -18,7 +21,7 @@ from peerlake.sources.store import Append, Store
 from peerlake.sources.tables import empty_table, literal_table
 from peerlake.writes.batch import AWARD, GRADING, REVIEW
 from peerlake.writes.gradings import GradingTarget
-from peerlake.writes.requests import judge_requests, rejections
+from peerlake.writes.requests import REQUEST_LOOKUPS, judge_requests, rejections
 
 CALL_LOG = "call_log"
 REJECTED_CALLS = "rejected_calls"
@@ -50,7 +53,7 @@ def submit_calls(
         log = log.withColumnsRenamed({"seq": "call_no", "request_date": "call_date"})
         changes |= {CALL_LOG: Append(log), REJECTED_CALLS: Append(rejections(log))}
         committed = current.commit(changes, {_CALLS_SO_FAR: before + count})
-    return committed.table(CALL_LOG).where(F.col("call_no") > before)
+    return committed.not_shared_with(current, CALL_LOG).where(F.col("call_no") > before)
 
 
 def record_review(
@@ -81,5 +84,6 @@ def award_xp(store: Store, check_id: int, amount: int, today: date | None = None
 
 
 def _call(store: Store, today: date | None, **arguments: str | int) -> Row:
+    store.snapshot().laid_out(REQUEST_LOOKUPS)
     call = literal_table(store.spark, [arguments], ddl_of("requests"))
     return submit_calls(store, call, "kind", today).first()

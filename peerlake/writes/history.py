@@ -1,6 +1,6 @@
 """The part of the stored tables that a batch of writes is judged against.
 
-The event logs are scanned once per batch, and only over the range of the checks that it concerns.
+The checks are looked up by the batch's keys, and then their events by the checks' ids, each once.
 All rules then work on the few rows that matter.
 """
 
@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.operators.batches import range_of, within, within_range_of
-from peerlake.operators.joins import flag_members
-from peerlake.reports.outcomes import checks_by_id
-from peerlake.school import School
-from peerlake.sources.scratch import materialize, materialize_with
+from peerlake.sources.layouts import KeySet
+from peerlake.sources.scratch import materialize
+from peerlake.sources.store import Lookup, Snapshot
+
+# What the history of checks that are named by their ids reads.
+HISTORY_LOOKUPS: list[Lookup] = [("checks", ["id"]), ("p2p", ["check_id"]), ("verter", ["check_id"])]
+
+# Stored events that pointed at no check until a request was given that very id. They stay ignored,
+# so that outcomes don't depend on where batches are cut.
+STRAY_EVENTS = "stray_events"
 
 # A review or grading event with its check. Events added by the batch also have a `seq`.
 EVENT_DDL = (
@@ -33,32 +37,35 @@ def stage_events(p2p: DataFrame, verter: DataFrame) -> DataFrame:
     )
 
 
+def events_of(current: Snapshot, check_ids: KeySet) -> DataFrame:
+    return stage_events(current.matching("p2p", check_ids), current.matching("verter", check_ids))
+
+
+def without_strays(current: Snapshot, events: DataFrame) -> DataFrame:
+    strays = current.table_or_empty(STRAY_EVENTS, events)
+    return events.join(strays, ["is_review", "id"], "left_anti")
+
+
+def named_checks(current: Snapshot, *subjects: DataFrame) -> DataFrame:
+    """The stored checks that match a row of any of the `subjects` on all that subject's columns."""
+    found = [current.matching("checks", KeySet(subject.distinct())) for subject in subjects]
+    return reduce(DataFrame.union, found).distinct() if len(found) > 1 else found[0]
+
+
 @dataclass(frozen=True)
 class History:
-    """Stored checks, and their events with the check's peer, task and date."""
+    """Some checks, their `ids`, and their stored events with the check's peer, task and date."""
 
     checks: DataFrame
+    ids: KeySet
     events: DataFrame
 
     @classmethod
-    def of(cls, school: School, *subjects: DataFrame, ignored: DataFrame | None = None) -> History:
-        """The checks that match a row of any of the `subjects` on all that subject's columns.
-
-        Events listed in `ignored` by (is_review, id) are left out.
-        """
-        near = [within_range_of(subject, subject.columns[0]) for subject in subjects]
-        checks = matched = checks_by_id(school).where(reduce(or_, near))
-        flags = [f"is_subject_{number}" for number in range(len(subjects))]
-        for subject, flag in zip(subjects, flags):
-            matched = flag_members(matched, subject.distinct(), flag)
-        checks, ids = materialize_with(
-            matched.where(" OR ".join(flags)).select(checks.columns), range_of("check_id")
-        )
-        events = stage_events(school.p2p, school.verter).where(within("check_id", ids))
-        events = events.join(checks, "check_id")
-        if ignored is not None:
-            events = events.join(ignored, ["is_review", "id"], "left_anti")
-        return cls(checks, materialize(events))
+    def of(cls, current: Snapshot, checks: DataFrame) -> History:
+        checks = materialize(checks.selectExpr("id AS check_id", "peer", "task", "check_date"))
+        ids = KeySet(checks.select("check_id"))
+        events = without_strays(current, events_of(current, ids).join(checks, "check_id"))
+        return cls(checks, ids, materialize(events))
 
     @property
     def reviews(self) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start
 from peerlake.schema import TABLES
+from peerlake.sources.layouts import KeySet
 from peerlake.sources.scratch import materialize, temporary_tables
-from peerlake.sources.store import Append, Change, Snapshot, Store
+from peerlake.sources.store import Append, Change, Lookup, Snapshot, Store
 from peerlake.sources.tables import empty_table
 from peerlake.writes.awards import guard_awards
 from peerlake.writes.batch import (
@@ -26,16 +27,28 @@ from peerlake.writes.batch import (
     is_accepted,
 )
 from peerlake.writes.gradings import GradingTarget, judge_gradings
-from peerlake.writes.history import EVENT_DDL, History, stage_events
+from peerlake.writes.history import (
+    EVENT_DDL,
+    HISTORY_LOOKUPS,
+    STRAY_EVENTS,
+    History,
+    events_of,
+    named_checks,
+)
 from peerlake.writes.ledger import PAIR, pay_points
+from peerlake.writes.open_work import OPEN_WORK, open_work_change
 from peerlake.writes.reviews import judge_reviews
 
 REQUEST_LOG = "request_log"
 REJECTED_REQUESTS = "rejected_requests"
 
-# Stored events that pointed at no check until a request was given that very id. They stay ignored,
-# so that outcomes don't depend on where batches are cut.
-STRAY_EVENTS = "stray_events"
+# What judging a batch of requests reads, besides the tasks.
+REQUEST_LOOKUPS: list[Lookup] = [
+    *HISTORY_LOOKUPS,
+    ("checks", ["peer", "task"]),
+    ("peers", ["nickname"]),
+    ("transferred_points", PAIR),
+]
 
 # The tables in which each kind of request needs new ids.
 _GROWING_TABLES = {
@@ -82,17 +95,22 @@ def judge_requests(
 ) -> tuple[dict[str, Change], DataFrame]:
     """What requests of distinct `seq` change in the ten tables, and each one with its outcome."""
     batch = RequestBatch.of(current.store.spark, requests)
+    if not batch.kinds:
+        return {}, _log(batch, {})
     growing = [name for kind in batch.kinds for name in _GROWING_TABLES[kind]]
     highest_ids = {name: top or 0 for name, top in current.highest_ids(growing).items()}
-    judged = _judge(batch, current, highest_ids, target)
-
-    changes: dict[str, Change] = {}
-    for kind, rows in judged.items():
-        table = TABLES[TARGET_TABLES[kind]]
-        changes[table.name] = Append(_added_rows(rows).select(table.columns))
-    if REVIEW in judged:
-        starts = _added_rows(judged[REVIEW]).where(is_start())
+    history = _history(batch, current)
+    judged = _judge(batch, current, history, highest_ids, target)
+
+    added = {TARGET_TABLES[kind]: _added_rows(rows) for kind, rows in judged.items()}
+    changes: dict[str, Change] = {
+        name: Append(rows.select(TABLES[name].columns)) for name, rows in added.items()
+    }
+    if "p2p" in added:
+        starts = added["p2p"].where(is_start())
         changes |= _effects_of_starts(current, starts, highest_ids, batch.is_large)
+    if OPEN_WORK in current.tables:
+        changes[OPEN_WORK] = open_work_change(current, history, changes)
     return changes, _log(batch, judged)
 
 
@@ -103,33 +121,42 @@ def rejections(log: DataFrame) -> DataFrame:
 
 
 def not_yet_logged(current: Snapshot, requests: DataFrame, logs: Sequence[str]) -> DataFrame:
-    """The distinct requests whose `seq` is in none of the logs. Only its range is read."""
+    """The distinct requests whose `seq` is in none of the logs, which are only looked up."""
     requests = requests.distinct()
     if written := [name for name in logs if name in current.tables]:
-        batch = requests = materialize(requests, spark=current.store.spark)
+        requests = materialize(requests, spark=current.store.spark)
+        numbers = KeySet(requests.select("seq"))
         for name in written:
-            requests = requests.join(current.touched_by(name, batch, ["seq"]), "seq", "left_anti")
+            requests = requests.join(current.matching(name, numbers), "seq", "left_anti")
     return requests
 
 
+def _history(batch: RequestBatch, current: Snapshot) -> History:
+    """An event concerns all checks of its peer and task, and an award only the one that it names."""
+    subjects = []
+    if batch.kinds - {AWARD}:
+        subjects.append(batch.rows.where(F.col("kind").isin(REVIEW, GRADING)).select("peer", "task"))
+    if AWARD in batch.kinds:
+        subjects.append(batch.of_kind(AWARD).selectExpr("check_id AS id"))
+    return History.of(current, named_checks(current, *subjects))
+
+
 def _judge(
-    batch: RequestBatch, current: Snapshot, highest_ids: Mapping[str, int], target: GradingTarget
+    batch: RequestBatch,
+    current: Snapshot,
+    history: History,
+    highest_ids: Mapping[str, int],
+    target: GradingTarget,
 ) -> dict[str, DataFrame]:
     """The requests of each kind in the batch, with `outcome`, `row_id` and `applied_check_id`."""
-    if not batch.kinds:
-        return {}
     school = current.school
     added = empty_table(school.spark, f"seq bigint, {EVENT_DDL}")
-    history = History.of(
-        school,
-        batch.rows.where(F.col("kind").isin(REVIEW, GRADING)).select("peer", "task"),
-        batch.of_kind(AWARD).select("check_id"),
-        ignored=current.table_or_empty(STRAY_EVENTS, added),
-    )
 
     judged = {}
     if REVIEW in batch.kinds:
-        judged[REVIEW] = materialize(judge_reviews(batch, school, history, highest_ids))
+        names = batch.of_kind(REVIEW).selectExpr("explode(array(peer, checking_peer)) AS nickname")
+        named = school.with_tables(peers=current.matching("peers", KeySet(names.distinct())))
+        judged[REVIEW] = materialize(judge_reviews(batch, named, history, highest_ids))
         added = _added_rows(judged[REVIEW])
     if GRADING in batch.kinds:
         gradings = judge_gradings(batch, history, added, highest_ids["verter"], target)
@@ -164,11 +191,7 @@ def _effects_of_starts(
     """Each accepted Start makes a check and pays its reviewer a point."""
     payments = starts.withColumnRenamed("peer", "checked_peer")
     ledger = current.touched_by("transferred_points", payments, PAIR)
-    strays = (
-        stage_events(current.school.p2p, current.school.verter)
-        .where(F.col("check_id") > highest_ids["checks"])
-        .join(starts, "check_id", "left_semi")
-    )
+    strays = events_of(current, KeySet(starts.select("check_id")))
     return {
         "checks": Append(starts.selectExpr("check_id AS id", "peer", "task", "check_date")),
         "transferred_points": pay_points(

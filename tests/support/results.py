@@ -170,6 +170,14 @@ COLUMNS = {
         "peer string, check_count bigint, succeeded_count bigint, total_xp bigint, "
         "points_change bigint"
     ),
+    "replicate_changes": (
+        "table_name string, row_key string, change_type string, old_record string, "
+        "new_record string"
+    ),
+    "track_open_work": (
+        "waits_for string, check_id bigint, checking_peer string, peer string, task string, "
+        "check_date date"
+    ),
     "publish_reports": "report string, row_count bigint",
     "merge_late_badges": (
         "peer string, visit_date date, entries bigint, exits bigint, unknown_swipes bigint, "

@@ -9,13 +9,24 @@ import pytest
 from peerlake import Store
 from peerlake.imports import settlement, uploads
 from peerlake.imports.channels import Channel
-from peerlake.imports.deliveries import IMPORT_LOG, import_deliveries, import_table_files
+from peerlake.imports.deliveries import (
+    IMPORT_FAULTS,
+    IMPORT_LOG,
+    import_deliveries,
+    import_table_files,
+)
 from peerlake.imports.folders import import_file, import_folder, salvage_folder
 from peerlake.imports.quarantine import QUARANTINE
-from peerlake.imports.write_rules import REFUSED_AWARDS, load_with_write_rules
+from peerlake.imports.records import checked_records, fault_column
+from peerlake.imports.write_rules import (
+    REFUSED_AWARDS,
+    AwardRefusedError,
+    load_strictly,
+    load_with_write_rules,
+)
 from peerlake.plans import transfers
 from peerlake.schema import TABLES
-from peerlake.sources import csv_lines
+from peerlake.sources import long_records
 from peerlake.sources.csv_lines import join_quoted_lines, read_lines
 from tests.support import line_by_line
 from tests.support.line_by_line import judge_deliveries, loaded_records, with_rows
@@ -189,7 +200,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = read_lines(spark, paths, ",", delivery_id=9)
     expected = [
-        (300 * position + n, 9, f"{name}.csv", ",", n, f"{name} {n}")
+        (300 * position + n, 9, f"{name}.csv", n, f"{name} {n}", ",", 1, None, False)
         for position, name in enumerate(paths)
         for n in range(1, 301)
     ]
@@ -225,6 +236,38 @@ def test_long_chains_of_deliveries_take_few_passes(spark, tmp_path, monkeypatch)
     assert passes.call_count == 2
 
 
+def backfill(name, first_parent=""):
+    """200 deliveries that each point at rows of the two before."""
+    first = [[(f"{name}0", first_parent)], [(f"{name}1", f"{name}0")]]
+    return first + [
+        [(f"{name}{n}", f"{name}{n - 1}"), (f"{name}{n}'", f"{name}{n - 2}")] for n in range(2, 200)
+    ]
+
+
+def beside_a_refused_chain(deliveries):
+    """After each delivery, one that points at it and at the last of a chain that has no start."""
+    chain = [[(f"r{n + 1}", f"r{n}"), (f"r{n}'", rows[0][0])] for n, rows in enumerate(deliveries)]
+    return [delivery for pair in zip(deliveries, chain) for delivery in pair]
+
+
+@pytest.mark.parametrize(
+    "deliveries, most_passes",
+    [
+        (backfill("a"), 1),
+        (backfill("a") + backfill("b", "gone"), 2),
+        ([[("a0", "gone")]] * 2 + backfill("a") * 2, 4),
+        (beside_a_refused_chain(backfill("a")), 3),
+    ],
+    ids=["sound", "refused", "mended and sent again", "interleaved"],
+)
+def test_deliveries_with_two_parents_take_few_passes(
+    spark, tmp_path, monkeypatch, deliveries, most_passes
+):
+    monkeypatch.setattr(settlement, "_next_links", passes := Mock(wraps=settlement._next_links))
+    assert_task_files_load_one_by_one(spark, tmp_path, deliveries)
+    assert passes.call_count <= most_passes
+
+
 def test_tangled_deliveries_equal_one_by_one(spark, tmp_path):
     random = Random(1)
 
@@ -248,6 +291,11 @@ def test_one_tables_file_imports_with_the_write_rules(spark, tmp_path):
     assert_rows(school.xp, [(1, 1, 9)])
     assert_rows(store.table(REFUSED_AWARDS).select("id", "reason"), [(2, "xp_over_cap")])
 
+    (tmp_path / "more").write_text("header\n3,1,9\n4,1,10")
+    with pytest.raises(AwardRefusedError, match="xp 4 of delivery 3: xp_over_cap"):
+        import_file(store, "xp", tmp_path / "more", load=load_strictly)
+    assert_rows(store.snapshot().school.xp, [(1, 1, 9)])
+
 
 @pytest.mark.parametrize("school", ["sample", "empty"])
 def test_uploads_are_read_record_by_record(spark, folders, tmp_path, school):
@@ -269,12 +317,13 @@ def test_uploads_are_read_record_by_record(spark, folders, tmp_path, school):
 
 
 def test_records_span_slices_and_an_unclosed_quote_is_not_gathered(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(csv_lines, "UNCLOSED_RECORD_BYTES", 20)
+    monkeypatch.setattr(long_records, "GATHERED_BYTES", 20)
     texts = ['odd "header', '"a', *["b"] * 40, 'c"', "d", '"never closed', *["e"] * 40]
     lines = frame(spark, [(n, 1, "f", ",", n, t) for n, t in enumerate(texts, 1)], "upload_lines")
     assert_rows(
         join_quoted_lines(lines).select("line_no", "line_count", "line_text"),
-        [(1, 1, texts[0]), (2, 42, "\n".join(texts[1:43])), (44, 1, "d"), (45, 41, texts[44])],
+        [(1, 1, texts[0]), (2, 42, "\n".join(texts[1:43])), (44, 1, "d"), (45, 41, texts[44])]
+        + [(line_no, 0, "e") for line_no in range(46, 86)],
     )
 
 
@@ -283,7 +332,7 @@ UNCLOSED = ["ann,2000-01-01", '"never closed', "bob,2000-01-01", "", '"cy",2000-
 
 
 def test_uploads_keep_every_line_of_an_oversized_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_lines, "UNCLOSED_RECORD_BYTES", 20)
+    monkeypatch.setattr(long_records, "GATHERED_BYTES", 20)
     rows = [(90 - n, 1, "peers.csv", ",", n, t) for n, t in enumerate(["header", *UNCLOSED], 1)]
     staged = uploads.stage_uploads(store_of(spark, tmp_path), frame(spark, rows, "upload_lines"))
     assert_rows(
@@ -296,7 +345,7 @@ def test_uploads_keep_every_line_of_an_oversized_record(spark, tmp_path, monkeyp
 
 
 def test_the_quarantine_keeps_every_line_of_an_oversized_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_lines, "UNCLOSED_RECORD_BYTES", 20)
+    monkeypatch.setattr(long_records, "GATHERED_BYTES", 20)
     store = store_of(spark, tmp_path)
     log = salvage_folder(store, deliver(tmp_path / "delivery", peers="\r\n".join(UNCLOSED)))
     assert_rows(log.select("outcome"), [("loaded",), ("malformed",)])
@@ -304,3 +353,63 @@ def test_the_quarantine_keeps_every_line_of_an_oversized_record(spark, tmp_path,
     assert "\n".join(row.line_text for row in kept) == "\r\n".join(UNCLOSED[1:])
     assert {row.line_id for row in kept} == {log.where("outcome = 'malformed'").first().line_id}
     assert_rows(store.table("peers").select("nickname"), [("ann",)])
+
+
+def test_faults_keep_every_line_between_distant_quotes_in_small_rows(spark, tmp_path):
+    # Made up for the test: stray quotes that make one nickname of 2 MB, and one never closed.
+    peers = ['"ann,2000-01-01', *(f"peer{n},2000-01-01" for n in range(100_000)), 'zed",2000-01-01']
+    tasks = ['"never closed', *["x" * 1000] * 2000]
+    folder = deliver(tmp_path / "delivery", peers="\n".join(peers) + "\r\n", tasks="\n".join(tasks))
+    store = store_of(spark, tmp_path)
+    log = import_folder(store, folder).where("lines_read > 0")
+    first_fault = "peers.csv line 2: bad_domain in nickname"
+    assert_rows(log, [(1, name, "bad_line", 1, 0, first_fault) for name in ("peers", "tasks")])
+    assert_rows(
+        store.table(IMPORT_FAULTS).select("line_no", "line_text", "reason", "is_first"),
+        [(n, text, "bad_domain", n == 2) for n, text in enumerate(peers, 2)]
+        + [(n, text, "malformed", False) for n, text in enumerate(tasks, 2)],
+    )
+
+
+def spanning_lines():
+    """Made-up task files whose quoted text spans few or many lines, some of them corrupted."""
+    random = Random(0)
+
+    def field():
+        parts = random.choices(["", "a,b", 'c""', "d" * 20, "e" * 60], k=random.choice([2, 3, 9]))
+        quoted = '"' + "\n".join(parts) + '"'
+        return random.choice([quoted] * 8 + ["bare", "", quoted + "x", "x" + quoted])
+
+    def record():
+        last = random.choice(["1"] * 6 + ["", "z", field()])
+        return ",".join([*(field() for _ in range(random.choice([1, 2, 2, 2, 2, 4, 6]))), last])
+
+    texts = "\n".join(["header", *(record() for _ in range(400)), '"open' + "\nf" * 80]).split("\n")
+    return [ROW["upload_lines"](n, 1, "tasks.csv", ",", n, t) for n, t in enumerate(texts, 1)]
+
+
+def test_abridged_records_are_judged_like_whole_ones(spark, monkeypatch):
+    monkeypatch.setattr(long_records, "GATHERED_BYTES", 0)
+    lines = spanning_lines()
+    expected = [
+        (r.line.line_id, r.reason, r.bad_column, r.fault, column)
+        for r in line_by_line.read_records(line_by_line.join_lines(lines))
+        for column in [*r.missing, *dict(r.outside_domain), None][:1]
+    ]
+    records = checked_records(join_quoted_lines(frame(spark, lines, "upload_lines")))
+    assert_rows(records.select("line_id", "reason", "bad_column", "fault", fault_column()), expected)
+    abridged = records.where("abridged IS NOT NULL").selectExpr("coalesce(reason, fault)").distinct()
+    assert_rows(abridged, zip("bad_quoting field_count bad_type null_value bad_domain".split()))
+
+
+def test_uploads_put_only_well_formed_long_records_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(long_records, "GATHERED_BYTES", 0)
+    lines = spanning_lines()
+    records = line_by_line.read_records(line_by_line.join_lines(lines))
+    staged = uploads.stage_uploads(store_of(spark, tmp_path), frame(spark, lines, "upload_lines"))
+    tasks = staged.table(uploads.staged_name("tasks")).select(TABLES["tasks"].columns)
+    assert_rows(tasks, [record.row for record in records if record.row])
+    pieces = staged.table(uploads.MALFORMED_RECORDS).orderBy("line_no").collect()
+    malformed = [record.line.line_text for record in records if record.reason]
+    assert "\n".join(piece.line_text for piece in pieces) == "\n".join(malformed)
+    assert len(pieces) > len(malformed) == len({piece.line_id for piece in pieces})

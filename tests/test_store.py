@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlake import Store, open_school
-from peerlake.operators.batches import range_of
 from peerlake.sources.files import CommitLog, ConcurrentWriteError
 from peerlake.sources.scratch import materialize, scratch_path, temporary_tables
 from peerlake.sources.store import PARTS_PER_FOLD, Append, Replace, Upsert
@@ -61,7 +60,8 @@ def test_swipes_are_laid_out_by_date(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         added = Append(frame(spark, swipes, "time_tracking"))
         table = Store.create(spark, tmp_path).snapshot().commit({"time_tracking": added})
-    spans = table.table("time_tracking").groupBy(F.input_file_name()).agg(range_of("visit_date"))
+    dates = F.array(F.min("visit_date"), F.max("visit_date"))
+    spans = table.table("time_tracking").groupBy(F.input_file_name()).agg(dates)
     ends = [end for _, span in sorted(spans.collect()) for end in span]
     assert len(ends) > 4 and ends == sorted(ends)
 

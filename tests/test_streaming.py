@@ -9,7 +9,8 @@ from peerlake import Store
 from peerlake.imports.quarantine import QUARANTINE
 from peerlake.jobs.badge_loads import DAILY_ATTENDANCE, merge_badge_load
 from peerlake.plans import incremental
-from peerlake.sources.store import Snapshot
+from peerlake.sources.files import Folder
+from peerlake.sources.store import Append, Replace, Snapshot
 from peerlake.streaming import ingest, views
 from peerlake.streaming.inbox import read_inbox
 from tests.support.line_by_line import keys_of, read_records
@@ -103,6 +104,35 @@ def test_no_point_is_paid_twice(spark, tmp_path, feed):
     assert_rows(store.table(views.LIVE_LEDGER), expected)
 
 
+def test_the_ledgers_totals_come_from_rocksdb_and_not_from_its_rows(spark, tmp_path, feed):
+    store = store_of(spark, tmp_path, checks=[(1, "ann", "a", MONDAY)])
+    feed(views.stream_ledger, store, p2p=[(1, 1, "bob", "Start", 0)])
+    store.snapshot().commit({views.LIVE_LEDGER: Replace(store.table(views.LIVE_LEDGER).limit(0))})
+    feed(views.stream_ledger, store, p2p=[(2, 1, "bob", "Start", 0)])
+    assert_rows(store.table(views.LIVE_LEDGER), [("bob", "ann", 2, MONDAY)])
+    offsets = tmp_path / "store" / "_streams" / views.LIVE_LEDGER / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+
+
+def test_a_running_ledger_sees_new_checks_and_journals_a_batch_once(spark, tmp_path, monkeypatch):
+    store = store_of(spark, tmp_path, checks=[(1, "ann", "a", MONDAY)])
+    drop_file(tmp_path / "p2p", "p2p", [(1, 1, "bob", "Start", 0)])
+    events, move = read_inbox(spark, tmp_path / "p2p", "p2p"), Folder.move
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="by zero"):
+        stopped.setattr(Folder, "move", lambda *arguments: move(*arguments) or 1 / 0)
+        views.stream_ledger(store, events).awaitTermination()
+    query = views.stream_ledger(store, events, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        store.snapshot().commit({"checks": Append(frame(spark, [(2, "ann", "b", TUESDAY)], "checks"))})
+        drop_file(tmp_path / "p2p", "p2p", [(2, 2, "bob", "Start", 0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(store.table(views.LIVE_LEDGER), [("bob", "ann", 2, TUESDAY)])
+    assert not spark.streams.active
+
+
 def test_a_late_swipe_counts_but_does_not_move_the_peer(spark, tmp_path, feed):
     store = Store.create(spark, tmp_path / "store")
     feed(views.stream_campus_presence, store, time_tracking=[(1, "ann", TUESDAY, 5, 1)])
