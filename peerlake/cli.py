@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from peerlake.imports import deliveries, folders, write_rules
-from peerlake.jobs import badge_loads, exports, ledger_repair, publishing, restore
+from peerlake.jobs import badge_loads, exports, ledger_repair, publishing, replication, restore
 from peerlake.plans.catalog import QUERIES
 from peerlake.plans.defaults import YEAR_END
 from peerlake.reports import sql_api
@@ -23,10 +23,10 @@ from peerlake.sources.scratch import temporary_tables
 from peerlake.sources.store import Store, open_school
 from peerlake.streaming import ingest, views
 from peerlake.streaming.inbox import read_inbox
-from peerlake.writes import calls
+from peerlake.writes import calls, open_work
 from peerlake.writes.batch import ACCEPTED
 from peerlake.writes.gradings import GradingTarget
-from peerlake.writes.requests import REQUEST_LOG, apply_requests
+from peerlake.writes.requests import REQUEST_LOG, REQUEST_LOOKUPS, apply_requests
 
 # Each streaming job, with the tables or feeds that it reads.
 _STREAMS = {
@@ -71,11 +71,10 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import a folder of ten CSV files, or one table's file, whole or not at all."""
     store = Store.open(spark, args.store)
-    load = write_rules.load_with_write_rules if args.write_rules else deliveries.load_as_delivered
     if args.table:
-        log = folders.import_file(store, args.table, args.path, args.sep, load)
+        log = folders.import_file(store, args.table, args.path, args.sep, args.load)
     else:
-        log = folders.import_folder(store, args.path, args.sep, load)
+        log = folders.import_folder(store, args.path, args.sep, args.load)
     log.drop("first_fault").show(truncate=False)
     verdict = log.first()
     if verdict.status != deliveries.LOADED:
@@ -104,6 +103,21 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     print(f"{restored.table(restore.VIOLATIONS).count()} rows in {restore.VIOLATIONS}")
 
 
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Write every row that differs between two stores, versions of a store or folders of tables."""
+    old = replication.open_state(spark, args.old, args.old_version)
+    new = replication.open_state(spark, args.new, args.new_version)
+    replication.write_changes(old, new, args.changes)
+    counts = replication.read_changes(spark, args.changes).groupBy("table_name", "change_type")
+    counts.count().orderBy("table_name", "change_type").show(3 * len(TABLES))
+
+
+def _replicate(spark: SparkSession, args: Namespace) -> None:
+    """Bring a store up to date from the changes that `diff` wrote."""
+    changes = replication.read_changes(spark, args.changes)
+    replication.apply_changes(Store.open(spark, args.store), changes)
+
+
 def _apply(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet log of review, grading and XP requests."""
     requests = spark.read.schema(ddl_of("requests")).parquet(args.requests)
@@ -135,6 +149,16 @@ def _award(spark: SparkSession, args: Namespace) -> None:
     _answer(calls.award_xp(Store.open(spark, args.store), int(args.check_id), int(args.amount)))
 
 
+def _track(spark: SparkSession, args: Namespace) -> None:
+    """Start keeping the list of unfinished work, and lay the store out for single calls."""
+    open_work.track_open_work(Store.open(spark, args.store)).laid_out(REQUEST_LOOKUPS)
+
+
+def _open_work(spark: SparkSession, args: Namespace) -> None:
+    """List the reviews, gradings and awards that are still due, for one peer or for all."""
+    _show(open_work.unfinished_work(Store.open(spark, args.store), args.peer), args)
+
+
 def _repair_ledger(spark: SparkSession, args: Namespace) -> None:
     """Set the ledger to one row per pair and one point per started review."""
     repairs = ledger_repair.repair_ledger(Store.open(spark, args.store))
@@ -212,10 +236,19 @@ def _parser() -> ArgumentParser:
     command(_init, "store", source=None)
     importing = command(_import, "store", "path", sep=",")
     importing.add_argument("--table", choices=TABLES)
-    importing.add_argument("--write-rules", action="store_true", help="pay points and guard XP")
+    for flag, load, effect in (
+        ("--write-rules", write_rules.load_with_write_rules, "pay points and guard XP"),
+        ("--strict-rules", write_rules.load_strictly, "the same, but refused XP ends the import"),
+    ):
+        importing.add_argument(flag, dest="load", action="store_const", const=load, help=effect)
+    importing.set_defaults(load=deliveries.load_as_delivered)
     command(_salvage, "store", "path", sep=",")
     command(_export, "data", "target", sep=",").add_argument("--table", choices=TABLES)
     command(_restore, "folder", "store", sep=",")
+    comparing = command(_diff, "old", "new", "changes")
+    for flag in ("--old-version", "--new-version"):
+        comparing.add_argument(flag, type=int, help="default: the store's current version")
+    command(_replicate, "changes", "store")
     command(_apply, "store", "requests", strict=False).add_argument(
         "--grading-target",
         choices=[target.value for target in GradingTarget],
@@ -225,6 +258,8 @@ def _parser() -> ArgumentParser:
     command(_review, "store", "peer", "reviewer", "task", "state", **now)
     command(_grade, "store", "peer", "task", "state", **now)
     command(_award, "store", "check_id", "amount")
+    command(_track, "store")
+    command(_open_work, "store", peer=None, **output)
     command(_repair_ledger, "store")
     command(_merge_badges, "store", "swipes", "load_id")
     command(_stream, "store", "inbox", interval=None).add_argument("job", choices=_STREAMS)

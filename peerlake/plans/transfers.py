@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.imports import deliveries, quarantine, uploads, write_rules
 from peerlake.imports.channels import GOOD_LINES, Channel
-from peerlake.jobs import exports, publishing, refresh, restore
+from peerlake.jobs import exports, ledger_repair, publishing, refresh, replication, restore
 from peerlake.plans.defaults import YEAR_END, working_copy
 from peerlake.schema import TABLES
 from peerlake.sources.csv_tables import read_raw_records
 from peerlake.sources.scratch import scratch_path
 from peerlake.sources.store import open_school
 from peerlake.sources.tables import read_table
+from peerlake.writes.requests import apply_requests
 
 
 def import_deliveries(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -79,6 +80,22 @@ def load_apply_report(spark: SparkSession, data_dir: str, *, store: str | None =
     )
 
 
+def replicate_changes(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, store: str | None = None
+) -> DataFrame:
+    """List what importing, applying and repairing change, and replay it on a copy of the start."""
+    origin = working_copy(spark, data_dir)
+    old = origin.snapshot()
+    deliveries.import_deliveries(origin, read_table(spark, data_dir, "import_lines"))
+    apply_requests(origin, read_table(spark, data_dir, "requests"))
+    ledger_repair.repair_ledger(origin)
+    folder = target or scratch_path(spark, "changes")
+    replication.write_changes(old, origin.snapshot(), folder)
+    changes = replication.read_changes(spark, folder)
+    replication.apply_changes(working_copy(spark, data_dir, store), changes)
+    return changes
+
+
 def export_checks_csv(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from peerlake.cli import main
-from tests.support.tables import assert_rows, drop_file
+from tests.support.tables import assert_rows, drop_file, write_folder
 
 
 def run(*arguments):
@@ -34,6 +34,18 @@ def test_import_stream_and_read_back(spark, tmp_path, capsys):
     assert "|ann |true     |2024-01-02|" in capsys.readouterr().out
 
 
+def test_changes_reach_a_copy_and_its_open_work(spark, tmp_path, capsys):
+    tables = {"checks": [(7, "ann", "a", date(2024, 1, 2))], "p2p": [(1, 7, "bob", "Start", 0)]}
+    copy, changes = tmp_path / "copy", tmp_path / "changes"
+    run("init", copy)
+    run("diff", copy, write_folder(tmp_path / "origin", tables), changes, "--old-version", 1)
+    run("replicate", changes, copy)
+    run("track", copy)
+    capsys.readouterr()
+    run("open-work", copy, "--peer", "ann")
+    assert "|review   |7       |bob          |ann |" in capsys.readouterr().out
+
+
 def test_a_missing_store_is_a_short_error(spark, tmp_path):
     with pytest.raises(SystemExit, match="is not a store"):
         run("compact", tmp_path)
