@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -38,7 +39,7 @@ class Chunk(NamedTuple):
 
 
 class DamagedArchiveError(ValueError):
-    """A file breaks off, isn't WARC, or holds a payload that doesn't match its digest."""
+    """A file breaks off, isn't WARC, has endless headers or doesn't match a payload's digest."""
 
 
 def base32(digest: bytes) -> str:
@@ -82,7 +83,7 @@ def read_records(file: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     stream = gzip.GzipFile(fileobj=file, mode="rb") if compressed else file
     while version := stream.readline(_MOST_HEADER_BYTES):
         if version.startswith(b"WARC/"):
-            head = version + _read_headers(stream, _MOST_HEADER_BYTES)
+            head = version + _read_headers(stream)
             yield from _chunks_of(stream, head, chunk_bytes)
         elif version.strip():
             raise DamagedArchiveError(f"a record starts with {version[:40]!r}")
@@ -93,15 +94,16 @@ def _header_block(first_line: str, fields: Mapping[str, object]) -> bytes:
     return f"{first_line}\r\n{''.join(lines)}\r\n".encode()
 
 
-def _read_headers(stream: BinaryIO, limit: int) -> bytes:
-    """The lines up to and including the first blank one, within `limit` bytes."""
-    lines = []
-    while limit and (line := stream.readline(limit)):
-        lines.append(line)
-        limit -= len(line)
+def _read_headers(stream: BinaryIO, block_bytes: int = sys.maxsize) -> bytes:
+    """The lines up to and including the first blank one, or else up to the end of their block."""
+    headers = bytearray()
+    while line := stream.readline(min(block_bytes, _MOST_HEADER_BYTES + 1) - len(headers)):
+        headers += line
         if line in (b"\r\n", b"\n"):
             break
-    return b"".join(lines)
+    if len(headers) > _MOST_HEADER_BYTES:
+        raise DamagedArchiveError(f"headers go on for over {_MOST_HEADER_BYTES} bytes")
+    return bytes(headers)
 
 
 def _fields_of(head: bytes) -> dict[str, str]:
@@ -119,7 +121,7 @@ def _chunks_of(stream: BinaryIO, head: bytes, chunk_bytes: int) -> Iterator[Chun
         raise DamagedArchiveError(f"record {record_id} has no length")
     size = int(fields["content-length"])
     if fields.get("content-type", "").startswith("application/http"):
-        http = _read_headers(stream, min(size, _MOST_HEADER_BYTES))
+        http = _read_headers(stream, size)
         head, size = head + http, size - len(http)
     running = hashlib.sha1()
     for number, start in enumerate(range(0, max(size, 1), chunk_bytes)):

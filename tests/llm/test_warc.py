@@ -97,6 +97,13 @@ def test_damage_is_reported(damaged):
         list(read_records(io.BytesIO(damaged), 100))
 
 
+def test_oversized_headers_are_refused_and_not_read_as_payload():
+    http = b"HTTP/1.1 200 OK\r\n" + (b"X-Filler: " + b"x" * 2**20 + b"\r\n") * 17 + b"\r\nbody"
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(http)
+    with pytest.raises(DamagedArchiveError, match="headers go on"):
+        list(read_records(io.BytesIO(head + http), 1 << 20))
+
+
 def test_no_rows_give_an_empty_archive(spark, tmp_path):
     warc.write_archive(pages_of(spark, []), str(tmp_path))
     assert warc.index_records(warc.read_archive(spark, str(tmp_path))).collect() == []
