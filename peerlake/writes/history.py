@@ -54,18 +54,16 @@ def named_checks(current: Snapshot, *subjects: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """Some checks, their `ids`, and their stored events with the check's peer, task and date."""
+    """Some checks, and their stored events with the check's peer, task and date."""
 
     checks: DataFrame
-    ids: KeySet
     events: DataFrame
 
     @classmethod
     def of(cls, current: Snapshot, checks: DataFrame) -> History:
         checks = materialize(checks.selectExpr("id AS check_id", "peer", "task", "check_date"))
-        ids = KeySet(checks.select("check_id"))
-        events = without_strays(current, events_of(current, ids).join(checks, "check_id"))
-        return cls(checks, ids, materialize(events))
+        events = events_of(current, KeySet(checks.select("check_id"))).join(checks, "check_id")
+        return cls(checks, materialize(without_strays(current, events)))
 
     @property
     def reviews(self) -> DataFrame:

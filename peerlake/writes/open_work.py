@@ -106,10 +106,10 @@ def open_work_change(current: Snapshot, history: History, added: Mapping[str, Ch
 
     if not _is_current(current):
         return Replace(open_work(grown(_counted_school(current))))
-    touched = _with_events(current.school, history.events).with_tables(
-        checks=history.checks.withColumnRenamed("check_id", "id"),
-        xp=current.matching("xp", history.ids).select(TABLES["xp"].columns),
-    )
+    checks = history.checks.withColumnRenamed("check_id", "id")
+    touched = _with_events(current.school, history.events).with_tables(checks=checks)
+    awards = current.matching("xp", KeySet(checks_by_id(grown(touched)).select("check_id")))
+    touched = touched.with_tables(xp=awards.select(TABLES["xp"].columns))
     before, after = open_work(touched), open_work(grown(touched))
     differences = (
         before.withColumn("is_done", F.lit(True))
