@@ -1,21 +1,22 @@
 """Finding personal data and secrets in text, with regular expressions that run in the JVM."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerlake.llm.frames import let
+from peerlake.llm.persons import INITIAL, NAME_KINDS, PERSON, name_words
 from peerlake.llm.scripts import (
-    FEMALE_TITLES,
-    MALE_TITLES,
-    NAME_STOCKS,
-    NEUTRAL_TITLES,
+    CLOSES,
+    IBAN_COUNTRIES,
+    OPENS,
     STREET_AFTER_NAME,
     STREET_AFTER_NUMBER,
     STREET_BEFORE_NAME,
     STREET_ENDINGS,
+    one_of,
 )
 
 
@@ -27,15 +28,16 @@ class Detector(NamedTuple):
     lead: str = ""
 
 
-def one_of(word_lists: Iterable[str]) -> str:
-    """A pattern for any word of lists that are separated by spaces."""
-    return "(?:" + "|".join(" ".join(word_lists).split()) + ")"
-
-
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _NUMBER_END = r"(?!\.\d)"
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
+_ASSIGNED = _SECRET_NAME + r"""["']? {0,3}[:=] {0,3}"""
+# A number of another country or length goes on for as long as its groups have a digit.
+_IBAN = r"(?=[A-Z]{2}\d{2}(?:[A-Z ]{0,9}\d){5})(?:%s|%s)" % (
+    "|".join(rf"{one_of([own])}(?: ?[A-Z\d]){{{size - 2}}}" for size, own in IBAN_COUNTRIES.items()),
+    r"\w{4} ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}+){2,7}",
+)
 _HOUSE_NUMBER = r"(?<!\d[.,:-])[1-9]\d{0,4}[A-Za-z]?"
 _PLACE_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
 _OF_THE = r"(?:d(?:e|u|es|el) (?:l(?:a|as|os) )?)?"
@@ -51,15 +53,12 @@ _STREET_ADDRESS = (
 DETECTORS = (
     Detector(
         "email",
-        r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     ),
-    Detector(
-        "secret",
-        r"(?=[\w+/~-]*\d)[\w+/~-]{8,}+",
-        lead=_SECRET_NAME + r"""["']? {0,3}[:=] {0,3}["']?""",
-    ),
-    Detector("secret", r"""[^\s"']{6,}+(?=["'])""", lead=_SECRET_NAME + r"""["']? ?[:=] ?["']"""),
-    Detector("secret", r"\p{Alnum}{16,}+", lead=r"AKIA|gh[pousr]_|sk-|[sp]k_live_"),
+    Detector("secret", r'(?:[^"\\\r\n]|\\.){6,}+(?=")', lead=_ASSIGNED + '"'),
+    Detector("secret", r"(?:[^'\\\r\n]|\\.){6,}+(?=')", lead=_ASSIGNED + "'"),
+    Detector("secret", r"(?=\S{0,200}\d)\S{8,}(?<![.,;\"')])", lead=_ASSIGNED + "[\"']?"),
+    Detector("secret", r"(?=[\w-]{0,16}\p{Alnum}{16})[\w-]++", lead=r"AKIA|gh[pousr]_|sk-|[sp]k_live_"),
     Detector("secret", r"(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)\p{XDigit}{32,}+"),
     Detector("secret", r"[\w-]{8,}+(?:\.[\w-]{8,}+){2}", lead="eyJ"),
     Detector(
@@ -67,7 +66,7 @@ DETECTORS = (
         r"[\p{Alnum}+/\r\n]{32,}+(?=[=\r\n]*+-----END)",
         lead=r"(?<=PRIVATE )KEY-----\r?\n",
     ),
-    Detector("iban", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    Detector("iban", _IBAN),
     Detector(
         "card",
         r"(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _NUMBER_END,
@@ -89,31 +88,15 @@ DETECTORS = (
     Detector("street_address", _STREET_ADDRESS),
 )
 
-NAME_KINDS = ("female_name", "male_name", "surname")
-
-_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # Only addresses and AKIA key ids can start with a word that is all letters, which spares most
 # places trying all the detectors.
 _NOT_PROSE = rf"(?!\s|(?!AKIA|{one_of([STREET_BEFORE_NAME])} )\p{{L}}++[.,]?\s++(?![:=\d]))"
-_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-
-_FEMALE = one_of(stock.female for stock in NAME_STOCKS.values())
-_MALE = one_of(stock.male for stock in NAME_STOCKS.values())
-_TITLE = one_of([FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES]) + r"\.? "
-_NAME_WORD = f"(?!{_TITLE}){_CAPITALISED}"
-# A title and up to three capitalised words, or a known given name and one or two more. The
-# lookahead spares nearly every word the long list of alternatives.
-_PERSON = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-    f"(?:(?:{_TITLE}){{1,3}}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
-    f"|(?:{_FEMALE}|{_MALE})(?: {_NAME_WORD}){{1,2}})"
-)
 
 
 def mentions_anything(text: Column) -> Column:
     """Whether `split_at_mentions` would find a mention. False for null."""
     fixed = "|".join(f"(?:{detector.lead})(?:{detector.body})" for detector in DETECTORS)
-    anything = f"{_OPENS}(?:{_NOT_PROSE}(?:{fixed})|{_PERSON}){_CLOSES}"
+    anything = f"{OPENS}(?:{_NOT_PROSE}(?:{fixed})|{PERSON}){CLOSES}"
     return F.coalesce(text.rlike(anything), F.lit(False))
 
 
@@ -123,18 +106,21 @@ def split_at_mentions(text: Column, marker: str) -> Column:
     There is one gap more than there are mentions. `marker` is a word that no text holds. A word of
     a person's name counts wherever the text has it, also where it later stands alone.
     """
-    kinds = [*(detector.kind for detector in DETECTORS), *NAME_KINDS]
+    kinds = [*(detector.kind for detector in DETECTORS), *NAME_KINDS, INITIAL]
     fixed = "|".join(f"(?<lead{n}>{d.lead})(?<body{n}>{d.body})" for n, d in enumerate(DETECTORS))
     leads = "".join(f"${{lead{n}}}" for n in range(len(DETECTORS)))
     bodies = "\t".join(f"${{body{n}}}" for n in range(len(kinds)))
 
-    def pattern(name_words: Column) -> Column:
+    def pattern(names: Column) -> Column:
+        bodies = {kind: [_any_word(names, [kind])] for kind in NAME_KINDS}
+        before_a_name = F.lit(r"\p{Lu}(?=\.(?: ?\p{Lu}\.){0,2} (?:")
+        bodies[INITIAL] = [before_a_name, _any_word(names, NAME_KINDS), F.lit(f"){CLOSES})")]
         own = [
-            F.concat(F.lit(f"(?<body{kinds.index(kind)}>"), _any_word(name_words, kind), F.lit(")"))
-            for kind in NAME_KINDS
+            F.concat(F.lit(f"(?<body{kinds.index(kind)}>"), *body, F.lit(")"))
+            for kind, body in bodies.items()
         ]
         alternatives = F.concat_ws("|", F.lit(f"{_NOT_PROSE}(?:{fixed})"), *own)
-        return F.concat(F.lit(f"{_OPENS}(?:"), alternatives, F.lit(f"){_CLOSES}"))
+        return F.concat(F.lit(f"{OPENS}(?:"), alternatives, F.lit(f"){CLOSES}"))
 
     def mention(groups: Column) -> Column:
         # Only one group matched, so the tabs before its text tell which.
@@ -148,34 +134,10 @@ def split_at_mentions(text: Column, marker: str) -> Column:
         return F.struct(gaps.alias("gaps"), mentions.alias("mentions"))
 
     replacement = F.lit(f"{leads}{marker}{bodies}{marker}")
-    marked = F.regexp_replace(text, let(_name_words(text), pattern), replacement)
+    marked = F.regexp_replace(text, let(name_words(text), pattern), replacement)
     return let(F.split(marked, marker), sorted_out)
 
 
-def _any_word(name_words: Column, kind: str) -> Column:
-    words = F.filter(name_words, lambda entry: entry["kind"] == kind)["word"]
-    return F.concat_ws("|", words, F.lit("(?!)"))
-
-
-def _name_words(text: Column) -> Column:
-    """The distinct (word, kind) of the persons that a text names, longer words first."""
-
-    def words_of(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " ")
-
-        def classified(word: Column, position: Column) -> Column:
-            kind = (
-                F.when(position == F.size(words) - 1, "surname")
-                .when(word.rlike(f"^{_FEMALE}$"), "female_name")
-                .when(word.rlike(f"^{_MALE}$"), "male_name")
-                .when(person.rlike(rf"^{one_of([FEMALE_TITLES])}\.? "), "female_name")
-                .when(person.rlike(rf"^{one_of([MALE_TITLES])}\.? "), "male_name")
-                .otherwise("surname")
-            )
-            return F.struct(word.alias("word"), kind.alias("kind"))
-
-        return F.transform(words, classified)
-
-    persons = F.regexp_extract_all(text, F.lit(f"{_OPENS}{_PERSON}{_CLOSES}"), 0)
-    entries = F.flatten(F.transform(F.array_distinct(persons), words_of))
-    return F.sort_array(entries, asc=False)
+def _any_word(names: Column, kinds: Sequence[str]) -> Column:
+    words = F.filter(names, lambda entry: entry["kind"].isin(*kinds))["word"]
+    return F.concat_ws("|", F.array_distinct(words), F.lit("(?!)"))

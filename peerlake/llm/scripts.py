@@ -1,7 +1,16 @@
 """The words and letters by which names and addresses are recognised and surrogates are spelled."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
+# Where a word may begin, and where it may end.
+OPENS, CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+
+
+def one_of(word_lists: Iterable[str]) -> str:
+    """A pattern for any word of lists that are separated by spaces."""
+    return "(?:" + "|".join(" ".join(word_lists).split()) + ")"
+
 
 class NameStock(NamedTuple):
     """Common given names of one script, and the letters and endings from which more are coined."""
@@ -18,12 +27,17 @@ class NameStock(NamedTuple):
 
 NAME_STOCKS = {
     "Latin": NameStock(
-        female="Alice Anna Barbara Camille Carmen Catherine Charlotte Claire Elena Elizabeth Emily "
-        "Emma Hannah Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía "
-        "Maria Marie Mary Monika Nathalie Olivia Patricia Sabine Sarah Sophie Susan Ursula",
-        male="Andreas Antonio Carlos Charles Daniel David François George Hans Jacques James "
-        "Javier John José Joseph Juan Klaus Louis Luis Manuel Matthew Michael Miguel Nicolas "
-        "Paul Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang",
+        female="Aisha Alice Amanda Amy Angela Anna Ashley Barbara Camille Carmen Catherine "
+        "Charlotte Claire Deborah Elena Elizabeth Emily Emma Fatima Giulia Hannah Helen Isabel Jane "
+        "Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie Mary "
+        "Melissa Michelle Monika Nancy Nathalie Nicole Olga Olivia Patricia Priya Rachel Rebecca "
+        "Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula",
+        male="Ahmed Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles "
+        "Christopher Daniel David Edward Eric François George Hans Hassan Henry Hiroshi Ibrahim "
+        "Jacques James Jason Javier John José Joseph Joshua Juan Kenneth Kevin Klaus Louis Luis "
+        "Manuel Marco Matthew Michael Miguel Mohammed Muhammad Nicolas Omar Patrick Paul Pedro "
+        "Peter Philippe Pierre Rahul Richard Robert Ryan Samuel Stefan Stephen Steven Thomas "
+        "Timothy William Wolfgang",
         consonants="bdfghklmnprstv",
         vowels="aeiou",
         female_ending="na",
@@ -73,6 +87,63 @@ FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Doña"
 MALE_TITLES = "Mr Sir Herr Monsieur Sr Señor"
 NEUTRAL_TITLES = "Dr Prof Mx"
 
+# Some of the world's most common surnames.
+SURNAMES = (
+    "Adams Ali Anderson Brown Campbell Chen Clark Cohen Davies Davis Dubois Evans Fernández Ferrari "
+    "Fischer Garcia García González Gonzalez Gupta Harris Hernandez Hernández Huang Hussain Ivanov "
+    "Ivanova Jackson Johnson Jones Kaur Khan Kim Kowalski Kumar Lee Lewis Li Liu Lopez López Martin "
+    "Martinez Martínez Meyer Miller Mitchell Moore Müller Murphy Nelson Nguyen Novak Nowak Oliveira "
+    "Patel Pereira Perez Pérez Rahman Roberts Robinson Rodriguez Rodríguez Rossi Sanchez Sánchez "
+    "Santos Sato Schmidt Schneider Shah Sharma Silva Singh Smith Suzuki Takahashi Tanaka Taylor "
+    "Thompson Wagner Walker Wang Weber Williams Wilson Wong Wright Wu Yang Yilmaz Zhang Zhao Zhou"
+)
+PARTICLES = "al bin da de del der di du ibn la van von"
+# Words that are capitalised because they start a sentence or a greeting, and are no part of a name.
+FUNCTION_WORDS = (
+    "About After Also An And Are As Ask At Because Before But By Call Contact Dear Did For From Had "
+    "Has Hello Her Here Hi His However If In Is It Later Meet My Not Now Of On Or Our Please She "
+    "Since Thanks That The Their Then There These They This To Today Was We What When Where While "
+    "Who Why With Yesterday You Your"
+)
+# Words that make a name that of a place, a body or a part of a document.
+NOT_PERSONS = (
+    "Act Agency Airlines Airport Annex Appendix Association Avenue Bank Center Centre Chapter City "
+    "Club College Commission Committee Company Corp Corporation Council County Court Department "
+    "Figure Foundation Group Hospital Hotel House Inc Institute Kingdom Library License Ltd Ministry "
+    "Museum Nations News Office Party Plan Police Press Republic River Road School Section Service "
+    "Services Society States Street Support Table Team Times Union University Vitamin"
+)
+# Patterns for what introduces a person, and for what is said of one.
+BEFORE_A_NAME = (
+    "according to|attn:|author:|colleague|contact|customer|dear|edited by|employee|from:|friend|"
+    "hello|hi|i am|i'm|ich heiße|je m'appelle|me llamo|name is|name:|named|patient|photo by|"
+    "posted by|regards,|signed|signed by|sincerely,|thanks,|written by|меня зовут"
+)
+AFTER_A_NAME = (
+    r" (?:added|asked|died|explained|lives|replied|said|says|told|was born|works|writes|wrote)\b"
+    r"|,? \(?(?:aged|born|née) |, (?:who |\d{1,2},|Jr\b|PhD\b)|[,:]? [<(]?[\w.+-]{1,64}@"
+)
+
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
 # The words for kinds of street, by where an address has them.
 STREET_AFTER_NAME = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Terrace"
 STREET_AFTER_NUMBER = "rue avenue boulevard chemin allée impasse quai"

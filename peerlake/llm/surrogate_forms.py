@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlake.llm.entities import NAME_KINDS, one_of
 from peerlake.llm.frames import let
+from peerlake.llm.persons import NAME_KINDS
 from peerlake.llm.scripts import (
     LETTERS,
     NAME_STOCKS,
@@ -18,6 +18,7 @@ from peerlake.llm.scripts import (
     STREET_BEFORE_NAME,
     STREET_ENDINGS,
     NameStock,
+    one_of,
 )
 
 # After so many collisions a given name is coined instead of taken from the list.
@@ -36,6 +37,7 @@ def canonical(kind: Column, spelling: Column) -> Column:
     return (
         F.when(kind.isin(*_GROUPED_KINDS), F.regexp_replace(spelling, _SEPARATOR, ""))
         .when(kind.isin(*_CASELESS_KINDS), F.lower(spelling))
+        .when(kind.isin(*NAME_KINDS), F.initcap(spelling))
         .otherwise(spelling)
     )
 
@@ -58,6 +60,7 @@ def spelled_like(kind: Column, spelling: Column, value: Column) -> Column:
     return (
         F.when(kind.isin(*_GROUPED_KINDS), F.concat(_map_characters(spelling, regrouped), overflow))
         .when(kind.isin(*_CASELESS_KINDS), _map_characters(value, recased))
+        .when(kind.isin(*NAME_KINDS) & (spelling == F.upper(spelling)), F.upper(value))
         .otherwise(value)
     )
 
@@ -75,6 +78,14 @@ def draw(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     )
 
 
+def other_initial(initial: Column, shift: int) -> Column:
+    """An alphabet has no letters to spare, so it is rotated: distinct initials stay distinct."""
+    alphabets = [LETTERS[script].upper() for script in NAME_STOCKS]
+    cuts = [1 + shift % (len(letters) - 1) for letters in alphabets]
+    rotated = [letters[cut:] + letters[:cut] for letters, cut in zip(alphabets, cuts)]
+    return F.translate(initial, "".join(alphabets), "".join(rotated))
+
+
 def _below(limit: Column | int, seed: Column, place: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(limit)).cast("int")
 

@@ -1,7 +1,8 @@
 """Replacing personal data by keyed surrogates that read like the real thing.
 
 One entity gets one surrogate throughout the corpus, however it is spelled. No two entities get the
-same one, and no surrogate is a real value of the corpus. Only built-in functions are used.
+same one, and no surrogate but an initial is a real value of the corpus. If a format runs out of free
+values, surrogates grow beyond it. Only built-in functions are used.
 """
 
 import hmac
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from peerlake.llm.entities import mentions_anything, split_at_mentions
 from peerlake.llm.frames import column, let, unwrap, with_fields
-from peerlake.llm.surrogate_forms import canonical, draw, spelled_like
+from peerlake.llm.persons import INITIAL, NAME_KINDS
+from peerlake.llm.surrogate_forms import canonical, draw, other_initial, spelled_like
 from peerlake.operators.joins import lookup
 from peerlake.sources.scratch import materialize, materialize_counted
 
@@ -27,7 +29,8 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text") -
 
     A text without mentions, also a null or empty one, is returned as it is and never shuffled.
     Repeated rows stay and are rewritten alike. No rows give no rows. An input column named
-    `replaced_kinds` is replaced.
+    `replaced_kinds` is replaced. A very long text is handled whole, in a few times its size of
+    heap, and in time that grows with its length times the number of persons that it names.
     """
     row = F.struct("*").alias("row")
     untouched = docs.where(~mentions_anything(column(text))).select(
@@ -43,10 +46,11 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text") -
         affected.select("row_no", F.posexplode("mentions").alias("position", "mention"))
         .select("row_no", "position", "mention.*")
         .withColumn("value", canonical(F.col("kind"), F.col("spelling")))
+        .withColumn("family", _family())
     )
     written = spelled_like(F.col("kind"), F.col("spelling"), F.col("surrogate")).alias("written")
     replacements = (
-        lookup(mentions, assign_surrogates(mentions, secret), _ENTITY, "inner")
+        lookup(mentions, _surrogates_of(mentions, secret), ["family", "value"], "inner")
         .groupBy("row_no")
         .agg(F.sort_array(F.collect_list(F.struct("position", written))).alias("replacements"))
     )
@@ -59,6 +63,31 @@ def replace_personal_data(docs: DataFrame, secret: str, *, text: str = "text") -
     return unwrap(untouched.union(rewritten), "row", **changed)
 
 
+def _surrogates_of(mentions: DataFrame, secret: str) -> DataFrame:
+    """(family, value, surrogate). A word of a name is one entity, wherever in a name it stands.
+
+    If it is ever a given name, it has the gender that most of those mentions show.
+    """
+    lead = F.expr("sum(CASE kind WHEN 'female_name' THEN 1 WHEN 'male_name' THEN -1 END)")
+    kind = (
+        F.when(F.col("family") != "name", F.col("family"))
+        .when(lead >= 0, "female_name")
+        .when(lead < 0, "male_name")
+        .otherwise("surname")
+    )
+    entities = mentions.groupBy("family", "value").agg(kind.alias("kind"))
+    is_initial = F.col("family") == INITIAL
+    drawn = assign_surrogates(entities.where(~is_initial), secret)
+    rotated = other_initial(F.col("value"), int(_derived(secret, "initials"), 16))
+    return drawn.select(_family(), "value", "surrogate").union(
+        entities.where(is_initial).select("family", "value", rotated)
+    )
+
+
+def _family() -> Column:
+    return F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("family")
+
+
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """(kind, value, surrogate) for the distinct entities, whose values are canonical.
 
