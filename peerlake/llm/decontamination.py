@@ -1,26 +1,41 @@
 """Finding the passages of evaluation benchmarks that have leaked into training documents."""
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.llm import task_files
 from peerlake.llm.arrays import as_lists, bounds_of, ranges
-from peerlake.llm.frames import column, let, limit_arrow_batches, parts_for, unwrap, with_fields
-from peerlake.llm.words import AT_PUNCTUATION, map_texts, split_words
+from peerlake.llm.frames import (
+    broadcast_if_few,
+    column,
+    fingerprint,
+    let,
+    limit_arrow_batches,
+    parts_for,
+    unwrap,
+    with_fields,
+)
+from peerlake.llm.words import AT_PUNCTUATION, Words, map_texts, split_words
 from peerlake.llm.wu_manber import WuManber
+from peerlake.operators.joins import lookup
 from peerlake.operators.timeline import look_back, total
-from peerlake.sources.scratch import materialize
+from peerlake.sources.scratch import materialize, materialize_with, scratch_path
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-# The most benchmark text, plus one item, that is compiled and sent to the tasks at once.
+# The most benchmark text, plus one item, that is compiled at once. That makes it 16 times larger.
 PART_BYTES = 4 << 20
+PARTS_PER_SCAN = 4
 
 _FOUND = "struct<n_words bigint, new_hits array<bigint>, new_items array<string>>"
 
@@ -47,24 +62,21 @@ def find_contamination(
 
     Null and empty texts have no words. An item with a null id marks words but isn't listed.
     Repeated items count once, repeated documents stay, and an empty benchmark marks nothing.
+    A very long text is searched whole, in about ten times its size of memory.
 
-    Documents are never shuffled. A benchmark of more than `part_bytes` is searched for part by
-    part, with one pass over the documents for each.
+    A benchmark of more than `part_bytes` is compiled in parts by the executors, into the shared
+    folder, and a scan of the documents searches for several parts. All scans but the last write only
+    their hits. Documents are shuffled only if those are too many to broadcast.
     """
     limit_arrow_batches(docs.sparkSession)
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.array().cast("array<bigint>").alias("hits"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    for number, part in enumerate(_parts(benchmark, part_bytes)):
-        search = map_texts(_Search(part, window), _FOUND, F.col("row")[text])
-        rows = with_fields(materialize(rows) if number else rows, search).select(
-            "row",
-            "n_words",
-            F.array_union("hits", "new_hits").alias("hits"),
-            F.array_union("items", "new_items").alias("items"),
-        )
+    *earlier, last = _scans(benchmark, window, part_bytes)
+    rows, own_text = docs.select(F.struct("*").alias("row")), F.col("row")[text]
+    found = {name: F.col(f"new_{name}") for name in ("hits", "items")}
+    if earlier:
+        hits = _hits_by_text(docs.select(column(text).alias("text")), earlier)
+        rows = lookup(rows.withColumn("fingerprint", fingerprint(own_text)), hits, "fingerprint")
+        found = {name: F.array_union(new, F.coalesce(name, new)) for name, new in found.items()}
+    rows = with_fields(rows, map_texts(last, _FOUND, own_text)).withColumns(found)
     n_hit = F.size("hits").cast("bigint")
     return unwrap(
         rows,
@@ -72,7 +84,7 @@ def find_contamination(
         n_words=F.col("n_words"),
         n_hit=n_hit,
         hit_spans=let(F.sort_array("hits"), _runs),
-        item_ids=F.sort_array("items"),
+        item_ids=F.sort_array(F.array_distinct("items")),
         contaminated=(n_hit > 0) & (100 * n_hit >= percent * F.col("n_words")),
     )
 
@@ -83,17 +95,44 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "tex
     return find_contamination(wrapped, benchmark).where("NOT contaminated").select("doc.*")
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark in measured parts, of which only one is fetched at a time."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
+def _scans(benchmark: DataFrame, window: int, part_bytes: int) -> list["_Scan"]:
+    """A benchmark of one measured part travels with the job. Of others, only file names do."""
+    spark, items = benchmark.sparkSession, benchmark.select(F.col("item_id").cast("string"), "text")
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    count = parts_for(items.agg(F.sum(size)).first()[0], part_bytes)
-    if count == 1:
-        yield items.toArrow()
-        return
-    laid_out = materialize(look_back(items, [], ["item_id", "text"], {"offset": total(size)}))
-    for start in range(0, count * part_bytes, part_bytes):
-        yield laid_out.where(F.col("offset").between(start, start + part_bytes - 1)).toArrow()
+    if parts_for(items.agg(F.sum(size)).first()[0], part_bytes) == 1:
+        whole = _Search(items.toArrow(), window)
+        return [_Scan(lambda: [whole])]
+    folder = task_files.folder_uri(spark, scratch_path(spark, "matchers"))
+
+    def compile_part(part: pa.Table) -> pa.Table:
+        name = task_files.new_file_name(".pickle")
+        with task_files.create_file(folder, name) as file:
+            file.write(cloudpickle.dumps(_Search(part, window)))
+        return pa.table({"uri": [f"{folder}/{name}"]})
+
+    placed = look_back(items, [], ["item_id", "text"], {"offset": total(size)})
+    parts = placed.withColumn("part", F.expr(f"offset div {part_bytes}")).groupBy("part")
+    uris = [row.uri for row in parts.applyInArrow(compile_part, "uri string").collect()]
+    starts = range(0, len(uris), PARTS_PER_SCAN)
+    return [_Scan(partial(_load, uris[start : start + PARTS_PER_SCAN])) for start in starts]
+
+
+def _load(uris: Sequence[str]) -> list["_Search"]:
+    return [pickle.loads(task_files.open_file(uri).read()) for uri in uris]
+
+
+def _hits_by_text(texts: DataFrame, scans: Sequence["_Scan"]) -> DataFrame:
+    """(fingerprint, hits, items) for each distinct text in which the scans find anything."""
+
+    def hits_of(scan: _Scan) -> DataFrame:
+        found = with_fields(texts, map_texts(scan, _FOUND, F.col("text"))).where("size(new_hits) > 0")
+        narrow = found.select(fingerprint(F.col("text")).alias("fingerprint"), "new_hits", "new_items")
+        return materialize(narrow.distinct())
+
+    merged = [F.flatten(F.collect_list(f"new_{name}")).alias(name) for name in ("hits", "items")]
+    by_text = reduce(DataFrame.union, map(hits_of, scans)).groupBy("fingerprint").agg(*merged)
+    size = F.zeroifnull(F.sum(F.size("hits") + F.size("items")))
+    return broadcast_if_few(*materialize_with(by_text, size))
 
 
 def _runs(positions: Column) -> Column:
@@ -131,12 +170,11 @@ class _Search:
             item_bounds = bounds_of(np.bincount(numbers))
             self._windows.append(_Windows(WuManber(patterns), by_pattern, item_bounds))
 
-    def __call__(self, texts: pa.Array) -> pa.StructArray:
-        words = split_words(texts, AT_PUNCTUATION)
+    def find(self, words: Words, is_hit: np.ndarray) -> pa.Table:
+        """Mark the words that are hit, and return each `doc` with each named `item` in it."""
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
         stream = known[words.codes]
         item_count = max(len(self._item_ids), 1)
-        is_hit = np.zeros(len(stream), bool)
         doc_items = [np.empty(0, np.int64)]
         for matcher, items, item_bounds in self._windows:
             starts, patterns = matcher.find(stream)
@@ -149,14 +187,27 @@ class _Search:
             found = items[ranges(item_bounds[patterns], counts)]
             doc_items.append(np.repeat(docs, counts) * item_count + found)
 
+        docs, items = np.divmod(np.unique(np.concatenate(doc_items)), item_count)
+        return pa.table({"doc": docs, "item": self._item_ids.take(items)}).drop_null()
+
+
+class _Scan:
+    """A search for some parts, which a task loads once. Each text is split only once for all."""
+
+    def __init__(self, load: Callable[[], list[_Search]]):
+        self._load, self._parts = load, []
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        self._parts = self._parts or self._load()
+        words = split_words(texts, AT_PUNCTUATION)
+        is_hit = np.zeros(len(words.codes), bool)
+        found = pa.concat_tables(part.find(words, is_hit) for part in self._parts).sort_by("doc")
+        docs, items = found["doc"].to_numpy(), found["item"].combine_chunks()
         hits = np.flatnonzero(is_hit)
         hit_docs = np.searchsorted(words.bounds, hits, "right") - 1
-        item_docs, items = np.divmod(np.unique(np.concatenate(doc_items)), item_count)
-        ids = self._item_ids.take(items)
-        named = ids.is_valid().to_numpy(zero_copy_only=False)
         fields = {
             "n_words": pa.array(np.diff(words.bounds)),
             "new_hits": as_lists(hits - words.bounds[hit_docs], hit_docs, len(texts)),
-            "new_items": as_lists(ids.drop_null(), item_docs[named], len(texts)),
+            "new_items": as_lists(items, docs, len(texts)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from peerlake.llm import queries
 from peerlake.llm.decontamination import drop_contaminated, find_contamination
 from peerlake.llm.wu_manber import WuManber
+from peerlake.sources.scratch import scratch_path, temporary_tables
 from tests.llm.support import (
     docs_of,
     lower_ascii,
@@ -72,6 +74,18 @@ def test_overlap_equals_a_plain_search(spark, part_bytes):
     assert_rows(found.selectExpr(columns), plain_overlap(docs, items))
 
 
+def test_a_benchmark_of_many_parts_writes_no_document_text(spark, without_broadcasts):
+    items = [(n, prose(n, 20)) for n in range(25)]
+    docs = [(n, f"{prose(-n - 50, 9000)} {items[n % 25][1]} {items[n % 7][1]}") for n in range(100)]
+    columns = ["doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"]
+    with temporary_tables(spark):
+        found = find_contamination(rows_of(spark, docs), benchmark_of(spark, items), part_bytes=100)
+        assert_rows(found.selectExpr(columns), plain_overlap(docs, items))
+        written = list(Path(scratch_path(spark, "any").removeprefix("file:")).parent.rglob("*.*"))
+        assert len([file for file in written if file.suffix == ".pickle"]) == 25
+        assert sum(file.stat().st_size for file in written) < sum(len(t) for _, t in docs) / 5
+
+
 def test_spans_and_the_threshold(spark):
     texts = ["a b x a b a b", "a b" + " x" * 38, "a b" + " x" * 39]
     found = find_contamination(docs_of(spark, texts), benchmark_of(spark, [(1, "a b")]))
