@@ -2,8 +2,8 @@
 
 A seen n-gram gets its Good-Turing discounted count over the count of its context. An unseen one
 gets the probability of its suffix, times the weight with which the context's probabilities sum to
-one (Katz, "Estimation of probabilities from sparse data", 1987). What the words give up goes to a
-single unknown word.
+one (Katz, "Estimation of probabilities from sparse data", 1987). What the words give up is
+shared among all unknown words by their `spelling`, so that gibberish scores low.
 
 Every n-gram of the training texts is kept, in tables of bounded parts. Nothing is pruned or
 broadcast, and only a few totals per order leave the executors.
@@ -43,6 +43,7 @@ from peerlake.llm.ngram_blocks import (
     weigh_part,
 )
 from peerlake.llm.parcels import PARCELS, relay
+from peerlake.llm.spelling import KINDS, Spelling
 from peerlake.sources import files
 from peerlake.sources.scratch import materialize, materialize_with
 
@@ -61,6 +62,7 @@ class _Blocks(NamedTuple):
     tokens: int
     words: int
     learned: int
+    spelling: Spelling
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,7 @@ class KatzModel:
     train_tokens: int
     vocabulary_size: int
     unknown_probability: float
+    spelling: Spelling
 
     def score(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """The scores of other texts, with the columns that `train_and_score` returns."""
@@ -91,18 +94,20 @@ class KatzModel:
             for order, table in enumerate(tables, start=1):
                 table.write.parquet(files.join(folder, f"{name}-{order}"))
         summary = [self.layouts, self.train_tokens, self.vocabulary_size, self.unknown_probability]
+        summary.append(self.spelling)
         files.Folder(self.counts[0].sparkSession, folder).create_text(_SUMMARY, json.dumps(summary))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        layouts, *totals = json.loads(files.Folder(spark, folder).read_text(_SUMMARY))
+        layouts, *totals, spelling = json.loads(files.Folder(spark, folder).read_text(_SUMMARY))
 
         def tables(name: str, orders: int) -> list[DataFrame]:
             paths = [files.join(folder, f"{name}-{order + 1}") for order in range(orders)]
             return [spark.read.parquet(path) for path in paths]
 
         counts, weights = tables("counts", len(layouts)), tables("weights", len(layouts) - 1)
-        return cls(counts, weights, [Layout(*layout) for layout in layouts], *totals)
+        layouts = [Layout(*layout) for layout in layouts]
+        return cls(counts, weights, layouts, *totals, Spelling(*spelling))
 
     def _evaluate(self, blocks: _Blocks, answers: Sequence[DataFrame]) -> DataFrame:
         weigh = partial(add_weights, blocks=blocks.count)
@@ -111,7 +116,7 @@ class KatzModel:
             for of_order, weights, layout in zip(answers, self.weights, self.layouts)
         ]
         layouts, total = self.layouts, self.train_tokens
-        constants = self.vocabulary_size, self.unknown_probability
+        constants = self.vocabulary_size, self.unknown_probability, self.spelling
         return _per_block(
             blocks,
             [*weighted, answers[-1]],
@@ -139,7 +144,8 @@ def train_and_score(
 
     A null or empty text is just the end token, and a null `learn_from` is false. Null and repeated
     ids are scored like any others, and repeated rows count twice in training. Without training rows
-    every token is unknown and scores 0. No rows give no rows. Other columns are ignored.
+    every token is unknown and scores 0. No rows give no rows. Other columns are ignored. A very long
+    text is a block of its own, which takes about twenty-five times its size of memory.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -153,14 +159,18 @@ def train_and_score(
             else:
                 layout = Layout(parts_for(blocks.words, part_size))
             questions = _questions(blocks, answers, [*layouts, layout], blocks.learned)
-            counted, summary = _count(questions, layout, blocks.count, with_ids=n < order)
+            spelling = blocks.spelling if n == 1 else None
+            counted, summary = _count(questions, layout, blocks.count, n < order, spelling)
             layouts.append(layout._replace(discounts=good_turing(summary.count_of_counts)))
             counts.append(counted.where("target IS NULL").select("source", "data"))
             answers.append(counted.where("target IS NOT NULL").select("source", "target", "data"))
             summaries.append(summary)
         weights = [_weights(counts[n], layouts[n], layouts[n - 1]) for n in range(1, order)]
-    unknown = _given_up(summaries[0], layouts[0]) / blocks.learned if blocks.learned else 1.0
-    model = KatzModel(counts, weights, layouts, blocks.learned, summaries[0].size, unknown)
+    words, unknown, spelling = summaries[0], 1.0, Spelling()
+    if blocks.learned:
+        unknown = _given_up(words, layouts[0]) / blocks.learned
+        spelling = blocks.spelling.without(words.known_spellings)
+    model = KatzModel(counts, weights, layouts, blocks.learned, words.size, unknown, spelling)
     return model, model._evaluate(blocks, answers)
 
 
@@ -174,8 +184,10 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, learn: Column, block_bytes:
     blocks = texts.mapInArrow(lambda batches: make_blocks(batches, block_bytes), BLOCKS)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     sizes = [F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_words", "n_learned")]
-    rows, totals = materialize_with(numbered, F.array(F.count("*"), *sizes))
-    return _Blocks(rows, *totals)
+    spelled = [F.zeroifnull(F.sum(F.get("learned_spelling", n))) for n in range(1 + KINDS)]
+    rows, totals = materialize_with(numbered, F.array(F.count("*"), *sizes, *spelled))
+    (*totals, words), kind_totals = totals[:-KINDS], totals[-KINDS:]
+    return _Blocks(rows, *totals, Spelling.learned(words, kind_totals))
 
 
 def _questions(
@@ -189,17 +201,19 @@ def _questions(
 
 
 def _count(
-    questions: DataFrame, layout: Layout, blocks: int, with_ids: bool
+    questions: DataFrame, layout: Layout, blocks: int, with_ids: bool, spelling: Spelling | None
 ) -> tuple[DataFrame, Row]:
     """One order's table and answers, with the number of its n-grams and of its rare counts."""
     counted = questions.groupBy("target").applyInArrow(
-        lambda key, asked: count_part(key[0].as_py(), asked, layout, blocks, with_ids), COUNTED
+        lambda key, asked: count_part(key[0].as_py(), asked, layout, blocks, with_ids, spelling),
+        COUNTED,
     )
     rare = [F.zeroifnull(F.sum(F.get("count_of_counts", r))) for r in range(MOST_DISCOUNTED + 1)]
     summary = F.struct(
         F.zeroifnull(F.sum("size")).alias("size"),
         F.zeroifnull(F.max("size")).alias("largest"),
         F.array(*rare).alias("count_of_counts"),
+        F.zeroifnull(F.sum("known_spellings")).alias("known_spellings"),
     )
     return materialize_with(counted, summary)
 

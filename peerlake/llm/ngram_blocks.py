@@ -27,13 +27,17 @@ from peerlake.llm.arrays import (
     take_or,
 )
 from peerlake.llm.parcels import pack, receive, send, unpack
+from peerlake.llm.spelling import Spelling, byte_kinds, shapes_of
 from peerlake.llm.words import split_words, text_slices
 
 BLOCKS = (
-    "doc_ids array<bigint>, texts binary, codes binary, words binary, "
-    "n_tokens bigint, n_words bigint, n_learned bigint"
+    "doc_ids array<bigint>, texts binary, codes binary, words binary, byte_kinds binary, "
+    "n_tokens bigint, n_words bigint, n_learned bigint, learned_spelling array<bigint>"
+)
+COUNTED = (
+    "source bigint, target bigint, data binary, size bigint, count_of_counts array<bigint>, "
+    "known_spellings double"
 )
-COUNTED = "source bigint, target bigint, data binary, size bigint, count_of_counts array<bigint>"
 WEIGHTS = "source bigint, data binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, add_one_score double, score double"
 
@@ -106,14 +110,18 @@ def make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
             by_hash, ranks = distinct(hashes)
             codes = np.insert(ranks[words.codes], words.bounds[1:], 0)
             lengths, learn = np.diff(words.bounds) + 1, docs["learn"].to_numpy(zero_copy_only=False)
+            kinds = np.pad(byte_kinds(words.vocabulary), [(0, 0), (0, 1)])[:, by_hash]
+            learned = np.bincount(codes[np.repeat(learn, lengths)], minlength=len(by_hash))
             block = {
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
                 "texts": [pack(np.stack([lengths, learn]))],
                 "codes": [pack(codes[None])],
                 "words": [pack(hashes[by_hash][None])],
+                "byte_kinds": [pack(kinds)],
                 "n_tokens": [len(codes)],
                 "n_words": [len(by_hash)],
                 "n_learned": [lengths[learn].sum()],
+                "learned_spelling": [[learned[1:].sum(), *(kinds @ learned)]],
             }
             yield pa.record_batch(block)
 
@@ -136,6 +144,7 @@ class Block:
         """Parcels of the distinct n-grams of the last order, with their counts in training texts.
 
         Each also carries the counts that give its suffix's probability, for the backoff weights.
+        A word has no suffix, and carries the shape of its spelling instead.
         """
         self._fill_to(len(self._layouts) - 1)
         parts = self._layouts[-1].parts
@@ -147,25 +156,26 @@ class Block:
         else:
             at, hashes = self._codes, unpack(self._row["words"])[0]
             zeros, targets = np.zeros_like(hashes), scale(hashes, parts)
-            names, lower = (zeros, hashes), (zeros, zeros)
+            names, lower = (zeros, hashes), (zeros, shapes_of(unpack(self._row["byte_kinds"])))
         learned = at[np.repeat(self._learn != 0, self._lengths)]
         counts = np.bincount(learned + 1, minlength=len(targets) + 1)[1:]
         asked = np.stack([*names, counts, *lower])
         return send(self._row["block"][0].as_py(), targets, asked, parts)
 
-    def scores(self, vocabulary_size: int, unknown: float) -> pa.Table:
-        """A row of `SCORES` per text. `unknown` is the probability of an unknown word."""
+    def scores(self, vocabulary_size: int, unknown: float, spelling: Spelling) -> pa.Table:
+        """A row of `SCORES` per text. `unknown` is the probability of all unknown words."""
         self._fill_to(len(self._layouts))
         counts = self._seen[0].counts[self._codes]
         starts = bounds_of(self._lengths)[:-1]
         add_one = (counts + 1) / (self._total + vocabulary_size + 1)
         katz = self._probabilities(len(self._layouts), unknown)
+        spelled = spelling.scores(unpack(self._row["byte_kinds"])) * (self._seen[0].counts == 0)
         columns = {
             "doc_id": self._row["doc_ids"][0].values,
             "n_tokens": self._lengths,
             "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "add_one_score": np.add.reduceat(np.log10(add_one), starts),
-            "score": np.add.reduceat(np.log10(katz), starts),
+            "score": np.add.reduceat(np.log10(katz) + spelled[self._codes], starts),
         }
         return pa.table(columns)
 
@@ -229,7 +239,12 @@ class Block:
 
 
 def count_part(
-    part: int, questions: pa.Table, layout: Layout, blocks: int, with_ids: bool
+    part: int,
+    questions: pa.Table,
+    layout: Layout,
+    blocks: int,
+    with_ids: bool,
+    spelling: Spelling | None,
 ) -> pa.Table:
     """Add up one part of a table. Returns its answers, and the part itself with a null target."""
     askers, _, asked = receive(questions, _NGRAM_FIELDS)
@@ -244,6 +259,7 @@ def count_part(
         "data": [pack(stored)],
         "size": [stored.shape[1]],
         "count_of_counts": [histogram[1:-1]],
+        "known_spellings": [spelling.mass(stored[-1]) if spelling else 0.0],
     }
     answers = _answers(part, np.where(seen, np.cumsum(seen) - 1, -1)[ranks], stored, layout)
     if not with_ids:

@@ -1,15 +1,18 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from peerlake.llm import queries
+from peerlake.llm import quality, queries
 from peerlake.llm.language_model import KatzModel, train_and_score
 from peerlake.llm.ngram_blocks import RESERVE, good_turing
+from peerlake.llm.spelling import Spelling, byte_kinds
 from tests.llm.support import (
     docs_of,
     lower_ascii,
@@ -23,6 +26,15 @@ from tests.llm.support import (
 START, END, UNKNOWN = "<start> ", "<end> ", "<unknown> "
 
 
+def kind_of(byte):
+    if byte < 0x80:
+        return "letter" if chr(byte).isalpha() else "digit" if chr(byte).isdigit() else "sign"
+    return "later" if byte < 0xC0 else "first"
+
+
+BYTES_OF_KIND = Counter(map(kind_of, set(bytes(range(256)).lower()) - set(b" \t\n\v\f\r")))
+
+
 def tokens_of(text):
     return (START, *words_of(lower_ascii(text)), END)
 
@@ -41,6 +53,17 @@ class PlainKatz:
         self.discounts = [good_turing([tally[n, r] for r in range(1, 7)]) for n in range(order)]
         self.total = cache(lambda context: self.followers[context].total())
         self.weight = cache(self._weight)
+        self.kinds = Counter([*BYTES_OF_KIND, END])
+        words = {word: count for word, count in self.followers[()].items() if word != END}
+        for word, count in words.items():
+            for kind in [*map(kind_of, word.encode()), END]:
+                self.kinds[kind] += count
+        self.unknown_mass = 1 - math.fsum(10 ** self.spelling(word) for word in words)
+
+    def spelling(self, word):
+        total, ends = self.kinds.total(), self.kinds[END]
+        chances = [self.kinds[k] / total / BYTES_OF_KIND[k] for k in map(kind_of, word.encode())]
+        return math.fsum(map(math.log10, [*chances, ends / (total - ends)]))
 
     def probability(self, context, token):
         if count := self.followers[context][token]:
@@ -58,11 +81,13 @@ class PlainKatz:
         tokens, words = tokens_of(text), self.followers[()]
         contexts = [tokens[max(at - self.order + 1, 0) : at] for at in range(1, len(tokens))]
         add_one = [(words[token] + 1) / (self.total(()) + len(words) + 1) for token in tokens[1:]]
+        unknown = [token for token in tokens[1:] if token not in words]
         return (
             len(tokens) - 1,
             sum(token in words for token in tokens[1:]),
             sum(map(math.log10, add_one)),
-            sum(map(math.log10, map(self.probability, contexts, tokens[1:]))),
+            sum(map(math.log10, map(self.probability, contexts, tokens[1:])))
+            + sum(self.spelling(word) - math.log10(self.unknown_mass) for word in unknown),
         )
 
 
@@ -119,6 +144,24 @@ def test_every_context_sums_to_one():
         assert sum(plain.probability(context, token) for token in vocabulary) == pytest.approx(1)
 
 
+def test_all_spellings_sum_to_one():
+    spelling = Spelling.learned(100, [400, 20, 30, 8, 7])
+    letters = pa.array([bytes([b]) for b in set(bytes(range(256)).lower()) - set(b" \t\n\v\f\r")])
+    one_byte = (10 ** spelling.scores(byte_kinds(letters))).sum()
+    one_more = one_byte / 10**spelling.per_word
+    assert one_byte / (1 - one_more) == pytest.approx(1)
+
+
+def test_made_up_words_score_below_held_out_prose(spark, corpus):
+    chooser, rows = random.Random(0), sample_rows(corpus, "documents", "doc_id", "text")
+    junk = " ".join("".join(chooser.choices(string.ascii_lowercase, k=7)) for _ in range(300))
+    docs, held_out = rows_of(spark, [*rows, (-7, junk)]), F.col("doc_id") % 7 == 0
+    _, scores = train_and_score(docs, ~held_out)
+    per_token = dict(scores.selectExpr("doc_id", "score / n_tokens").collect())
+    prose = [per_token[row.doc_id] for row in quality.keep_passing(docs.where(held_out)).collect()]
+    assert len(prose) > 100 and per_token[-7] < min(prose)
+
+
 def test_good_turing_frees_the_mass_of_the_singletons():
     count_of_counts = [1000, 300, 140, 80, 52, 36]
     discounts = good_turing(count_of_counts)
