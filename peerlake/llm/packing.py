@@ -19,7 +19,8 @@ from peerlake.llm.frames import column, limit_arrow_batches, parts_for, with_fie
 from peerlake.llm.tokens import shared_encoder
 from peerlake.llm.words import map_texts
 from peerlake.operators.joins import flag_members
-from peerlake.sources.scratch import materialize_counted
+from peerlake.operators.timeline import in_hot_group, number_rows
+from peerlake.sources.scratch import materialize_counted, materialize_with
 
 # The cost of a sequence of each permitted length: its tokens, padding included, and a fixed share.
 DEFAULT_COSTS = {length: length + 16 for length in (512, 1024, 2048, 4096, 8192)}
@@ -74,11 +75,7 @@ def plan_sequences(
         column(doc_id).cast("bigint").alias("doc_id"), column(length).cast("bigint").alias("length")
     )
     pieces, count = materialize_counted(
-        lengths.where("length > 0")
-        .selectExpr("*", f"explode(sequence(0L, length - 1, {longest}L)) AS token_start")
-        .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {longest}))"))
-        .withColumn("place", F.monotonically_increasing_id())
-        .drop("length")
+        _pieces(lengths, longest).withColumn("place", F.monotonically_increasing_id())
     )
 
     def pack_pool(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
@@ -96,6 +93,16 @@ def plan_sequences(
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PLAN)
 
 
+def _pieces(docs: DataFrame, longest: int) -> DataFrame:
+    """A row with its `token_start` and `n_tokens` for each piece of a document's `length`."""
+    return (
+        docs.where("length > 0")
+        .selectExpr("*", f"explode(sequence(0L, length - 1, {longest}L)) AS token_start")
+        .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {longest}))"))
+        .drop("length")
+    )
+
+
 def _deal_into_pools(pieces: DataFrame, pools: int) -> DataFrame:
     """Pieces of a null or repeated id may be alike in all else, so they are dealt by `place`."""
     ids = pieces.where("token_start = 0").groupBy("doc_id").count()
@@ -108,15 +115,26 @@ def _deal_into_pools(pieces: DataFrame, pools: int) -> DataFrame:
 def fill_sequences(plan: DataFrame, docs: DataFrame, ids: Column, pad_id: int) -> DataFrame:
     """(sequence_id, ids, doc_ids, offsets): the padded sequences of a plan.
 
-    `docs` has one row per `doc_id`, whose token ids are the array `ids`.
+    `docs` are those of the plan, and a document's token ids are the array `ids`. Null and repeated
+    ids are allowed: pieces that the plan can't tell apart each take one of its places.
     """
-    piece = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens")).alias("ids")
+
+    def keyed(pieces: DataFrame, *order: str) -> DataFrame:
+        alike = F.struct(F.col("doc_id").cast("bigint").alias("id"), "token_start", "n_tokens")
+        pieces = pieces.withColumn("alike", alike)
+        return number_rows(pieces, ["alike"], order, "turn", in_hot_group(pieces, ["alike"]))
+
+    plan, longest = materialize_with(plan, F.max("n_tokens"))
+    tokens = docs.select(column("doc_id"), ids.alias("ids")).withColumn("length", F.size("ids"))
+    piece = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens"))
+    pieces = keyed(_pieces(tokens, longest or 1).withColumn("ids", piece), "ids")
     padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("used")).cast("int"))
     return (
-        plan.join(docs.select("doc_id", ids.alias("ids")), "doc_id")
+        keyed(plan, "sequence_id", "offset")
+        .join(pieces.select("alike", "turn", "ids"), ["alike", "turn"])
         .groupBy("sequence_id", "capacity")
         .agg(
-            F.sort_array(F.collect_list(F.struct("offset", "doc_id", piece))).alias("pieces"),
+            F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
             F.sum("n_tokens").alias("used"),
         )
         .select(

@@ -76,7 +76,8 @@ def apply_rules(
 
     A null text counts as empty, and all its counts are 0. Rows are judged one by one, so repeated
     rows stay and no rows give no rows. A value that lies exactly on a threshold passes. Input
-    columns with the name of an added one are replaced.
+    columns with the name of an added one are replaced. A very long text is counted whole, and all
+    its words and phrases are on the heap at once.
     """
     named = {name for rule in rules for name in (rule.count, rule.per) if name}
     if unknown := named - COUNTS.keys():

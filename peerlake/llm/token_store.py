@@ -48,7 +48,8 @@ def write_tokens(
     `folder` must not hold a store yet. Each shard holds whole documents, about `shard_bytes` of
     text, and has its own grammar. A null or empty text is just the end id. Null ids come first, and
     rows with the same id are all written, in order of their texts. No rows give an empty store.
-    Other columns are ignored.
+    Other columns are ignored. A very long text is encoded whole, and makes its shard and that
+    task's memory grow with it.
     """
     spark = docs.sparkSession
     limit_arrow_batches(spark)

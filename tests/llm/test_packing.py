@@ -107,9 +107,27 @@ def test_the_query_wastes_little_on_the_sample(spark, corpus):
     assert tokens.total() > 0.995 * room
 
 
+def test_the_query_costs_what_a_plain_best_fit_of_the_sample_does(spark, corpus):
+    texts = [text for (text,) in sample_rows(corpus, "documents", "text")]
+    lengths, longest = [len(ids) + 1 for ids in plain_ids(texts)], max(DEFAULT_COSTS)
+    sizes = [min(length - at, longest) for length in lengths for at in range(0, length, longest)]
+    best = min(plain_cost(sorted(sizes)[::-1], DEFAULT_COSTS, floor) for floor in DEFAULT_COSTS)
+    sequences = queries.packed_sequences(spark, corpus).select("sequence_id", "capacity").distinct()
+    assert sum(DEFAULT_COSTS[capacity] for _, capacity in sequences.collect()) == best
+
+
 @pytest.mark.parametrize("doc_id", [None, 7])
 def test_rows_that_are_all_alike_are_spread_over_the_pools(spark, doc_id):
     docs = frame(spark, [(doc_id, 100)] * 2000, "doc_id bigint, n_tokens bigint")
     plan = plan_sequences(docs, pool_size=100).selectExpr("shiftright(sequence_id, 32) AS pool")
     sizes = [size for _, size in plan.groupBy("pool").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+def test_null_and_repeated_ids_fill_their_places_once(spark):
+    rows = [(None, 3, 1), (None, 3, 2), (1, 11, 3), (1, 11, 3), (1, 8, 4), (1, 2, 5), (2, 0, 6)]
+    docs, costs = frame(spark, rows, "doc_id bigint, n_tokens int, token int"), {4: 5, 8: 9}
+    ids = F.array_repeat("token", F.col("n_tokens"))
+    filled = fill_sequences(plan_sequences(docs, costs), docs, ids, pad_id=0)
+    tokens = filled.selectExpr("explode(ids) AS id").where("id > 0").groupBy("id").count()
+    assert dict(tokens.collect()) == {1: 3, 2: 3, 3: 22, 4: 8, 5: 2}

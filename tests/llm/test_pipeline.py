@@ -1,8 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, plain_ids, prose, with_clashing_columns
-from tests.support.tables import frame
+from tests.llm.support import ODD_TEXTS, odd_rows, plain_ids, prose, with_clashing_columns
+from tests.support.tables import assert_rows, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # An address that is made up for the test.
@@ -14,7 +14,8 @@ def readable(seed, length=120):
 
 
 def documents_of(spark, rows):
-    return frame(spark, [(n, text, None, "web", text and len(text)) for n, text in rows], DOCUMENTS)
+    rows = [(n, text, None, "web", None if text is None else len(text)) for n, text in rows]
+    return frame(spark, rows, DOCUMENTS)
 
 
 @pytest.fixture
@@ -52,6 +53,26 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert dict(plan.groupBy("doc_id").sum("n_tokens").collect()) == dict(zip(final, tokens))
 
 
+@pytest.mark.parametrize(
+    "name, stays",
+    [
+        ("quality_rules", lambda row: False),
+        ("near_duplicates", lambda row: row.text != "One"),
+        ("decontamination", lambda row: True),
+        ("personal_data", lambda row: True),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, folder, name, stays):
+    docs = with_clashing_columns(documents_of(spark, dict.fromkeys(odd_rows())))
+    assert_rows(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), filter(stays, docs.collect()))
+
+
+def test_packing_alone_takes_odd_rows(spark, folder):
+    plan = corpus_pipeline.pack_sequences(spark, documents_of(spark, odd_rows()), folder)
+    tokens = sum(len(ids) + 1 for ids in plain_ids(text for _, text in odd_rows()))
+    assert plan.groupBy().sum("n_tokens").first()[0] == tokens
+
+
 def test_no_documents_give_an_empty_plan(spark, folder):
     documents_of(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
