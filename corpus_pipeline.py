@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but
 the last return the rows that they keep, with the columns that they were given. Any stage accepts
-null and empty texts, repeated rows, further columns and no rows at all.
+null and empty texts, repeated rows, further columns and no rows at all. A very long text is handled
+whole by one task, at the cost in memory that the stage's operator states.
 """
 
 from argparse import ArgumentParser
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peerlake.llm import decontamination, near_duplicates, packing, quality, surrogates
 from peerlake.llm.frames import unwrap
-from peerlake.llm.queries import corpus_table, surrogate_secret
+from peerlake.llm.queries import SECRET_SETTING, TRIAL_SECRET, corpus_table, surrogate_secret
 from peerlake.session import build_session
 from peerlake.sources import files
 from peerlake.sources.scratch import scratch_path, temporary_tables
@@ -76,4 +77,7 @@ if __name__ == "__main__":
     parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the result of every stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus, arguments.output)
+    session = build_session()
+    if surrogate_secret(session) in ("", TRIAL_SECRET):
+        parser.error(f"set {SECRET_SETTING}, or anyone could trace the surrogates back")
+    run(session, arguments.corpus, arguments.output)
