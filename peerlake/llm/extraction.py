@@ -1,19 +1,20 @@
 """Extracting the main text of web pages by removing what their host repeats.
 
 The token streams of a host's pages are laid end to end, and a suffix array finds the long runs that
-distinct pages share. Blocks that such runs cover are the host's template. The rest is kept.
+distinct pages share. What such runs cover is the host's template. The rest is kept.
 
 Repetition alone would keep rotating adverts and cut out quoted passages. So markup has a say too:
 declared furniture never counts, and a declared article loses only what nearly all pages share.
 
-A large host is dealt into shards, each with a suffix array of its own. Their counts are added up
-by the hash of each run, so that every shard judges its blocks by the pages of the whole host.
+A large host is dealt into shards, each with a suffix array of its own. A run can be frequent in the
+host only if it is fairly frequent in enough shards. So they announce just those runs, and the few
+that may be frequent overall are then counted exactly, by their hash, in all shards.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import compress, islice
 from typing import NamedTuple
 
@@ -22,28 +23,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from peerlake.llm.arrays import (
-    bounds_of,
-    distinct,
-    list_sums,
-    scale,
-    scramble,
-    sorted_with_order,
-    sums_by,
-)
-from peerlake.llm.frames import (
-    broadcast_if_few,
-    cogroup,
-    column,
-    limit_arrow_batches,
-    parts_for,
-    short_lived_shuffles,
-)
+from peerlake.llm.arrays import bounds_of, find, list_sums, owners_of, ranges, scramble, starts_run
+from peerlake.llm.frames import broadcast_if_few, column, limit_arrow_batches, short_lived_shuffles
 from peerlake.llm.html_blocks import Block, read_blocks
-from peerlake.llm.parcels import PARCELS, receive, relay, send
-from peerlake.llm.suffix_array import Runs, find_runs, shared_run_support
-from peerlake.llm.words import map_texts, split_words
+from peerlake.llm.suffix_array import find_runs, support_of
+from peerlake.llm.words import Words, map_texts, split_words
 from peerlake.operators.joins import lookup
 from peerlake.sources.scratch import materialize, materialize_counted, materialize_with
 
@@ -54,98 +40,176 @@ SHARD_BYTES = 2 << 20
 class Evidence(NamedTuple):
     """A block is template if `coverage` of its tokens lie in runs that enough pages share.
 
-    Enough is at least `pages` distinct pages, and at least `share` of those that were compared.
+    Enough is at least `pages` distinct pages, and at least `share` of those of the host. From any
+    other block, covered stretches go that are at least `runs` runs long.
     """
 
     pages: int
     share: float
     coverage: float
+    runs: int
 
 
-OUTSIDE_ARTICLE = Evidence(pages=3, share=0.3, coverage=0.6)
-INSIDE_ARTICLE = Evidence(pages=8, share=0.9, coverage=1.0)
+OUTSIDE_ARTICLE = Evidence(pages=3, share=0.3, coverage=0.6, runs=2)
+INSIDE_ARTICLE = Evidence(pages=8, share=0.9, coverage=1.0, runs=1)
+HINTED = Evidence(pages=3, share=0.3, coverage=0.3, runs=1)
 
+_EVIDENCE = [OUTSIDE_ARTICLE, INSIDE_ARTICLE, HINTED]
+_LEAST_PAGES = min(evidence.pages for evidence in _EVIDENCE)
+_LEAST_SHARE = min(evidence.share for evidence in _EVIDENCE)
+# A shard keeps quiet about the runs of at most this share of its pages.
+_QUIET_SHARE = _LEAST_SHARE / 2
 _HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_END = " \0"
-# Runs are added up in parts, each with about the runs of this many full shards.
-_SHARDS_PER_PART = 3
-# The hashes of runs take several times the room of their text, so the parts take turns on disk.
-_TURNS = 4
+_COUNTS = "host bigint, key bigint, pages bigint"
 
 
 class _Shard:
-    """The distinct pages in a row of `_deal_shards`, and their tokens."""
+    """The distinct pages in a row of `_deal_shards`.
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, run_tokens: int):
-        self.host, self.run_tokens = row["host"][0].as_py(), run_tokens
-        self.pages = _unpack(row["blocks"][0].as_py())
-        texts = [block.text + _BLOCK_END for page in self.pages for block in page]
-        self.tokens = split_words(pa.array(texts, pa.large_string()))
-        self.page_bounds = bounds_of(np.array(list(map(len, self.pages))))
-        self.lengths = np.diff(self.tokens.bounds[self.page_bounds])
-
-    def runs(self, uncounted: Sequence[int] = ()) -> Runs:
-        return find_runs(self.tokens.codes, self.lengths, self.run_tokens, uncounted)
-
-    def keys(self, starts: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the host and the run at each start, the same in every shard."""
-        return self._hashes(starts, self.host)
+    A page is a list of blocks, each as the number of its `Evidence` followed by its text.
+    """
 
-    def parts(self, starts: np.ndarray, parts: int) -> np.ndarray:
-        """Where each run is added up. Two runs are confused only if part and key both agree."""
-        return scale(self._hashes(starts, ~self.host), parts)
+    def __init__(self, row: pa.RecordBatch, run_tokens: int):
+        self.row, self.run_tokens = row, run_tokens
+        self.pages = _unpack(self.field("blocks"))
+        self.blocks = [block for page in self.pages for block in page]
+        self.page_bounds = bounds_of(np.array(list(map(len, self.pages))))
 
-    def _hashes(self, starts: np.ndarray, seed: int) -> np.ndarray:
-        words = self.tokens.vocabulary_hashes()[self.tokens.codes]
-        hashes = np.full(len(starts), seed)
+    def field(self, name: str):
+        return self.row[name][0].as_py()
+
+    @cached_property
+    def tokens(self) -> Words:
+        return split_words(pa.array([b[1:] + _BLOCK_END for b in self.blocks], pa.large_string()))
+
+    def announced(self) -> dict[str, np.ndarray]:
+        """The runs that are fairly frequent here, and by how many pages they are."""
+        lengths, copies = np.diff(self.tokens.bounds[self.page_bounds]), self.field("copies") or []
+        runs = find_runs(self.tokens.codes, lengths, self.run_tokens, copies)
+        surplus = runs.texts - math.floor(_QUIET_SHARE * (len(self.pages) - len(copies)))
+        return self._counts(self._keys(runs.starts[surplus > 0]), surplus[surplus > 0])
+
+    def counted(self) -> dict[str, np.ndarray]:
+        """How many of the pages that count here have each of the listed runs."""
+        keys, _, at = self._listed()
+        pages = owners_of(np.diff(self.tokens.bounds[self.page_bounds]))
+        counts = (at >= 0) & ~np.isin(pages, self.field("copies") or [])
+        found = np.unique(at[counts] * len(self.pages) + pages[counts]) // len(self.pages)
+        found, pages = np.unique(found, return_counts=True)
+        return self._counts(keys[found], pages)
+
+    def cleaned(self) -> dict[str, pa.Array | np.ndarray]:
+        """The result for each input row. The listed runs are the host's frequent ones."""
+        texts, removed = [block[1:] for block in self.blocks], np.zeros(len(self.blocks), np.int64)
+        if self.row["runs"][0].is_valid and texts:
+            is_template, bounds = self._template(), self.tokens.bounds
+            removed = list_sums(is_template, bounds)
+            for block in np.flatnonzero(removed):
+                stays = ~is_template[bounds[block] : bounds[block + 1]]
+                texts[block] = " ".join(compress(texts[block].split(" "), stays))
+        is_gone, remaining = np.array([not text for text in texts], bool), iter(texts)
+        per_page = {
+            "text": ["\n\n".join(filter(None, islice(remaining, len(p)))) for p in self.pages],
+            "n_template_blocks": list_sums(is_gone, self.page_bounds),
+            "n_template_words": list_sums(removed, self.page_bounds),
+        }
+        numbers = self.row["numbers"][0].values
+        rows = {"page_id": self.row["page_ids"][0].values, "url": self.row["urls"][0].values}
+        return rows | {name: pa.array(values).take(numbers) for name, values in per_page.items()}
+
+    def _template(self) -> np.ndarray:
+        """Whether each token is template. The tokens that end blocks never are."""
+        _, pages, at = self._listed()
+        bounds, sizes = self.tokens.bounds, np.diff(self.tokens.bounds)
+        support = support_of(at, pages, self.run_tokens)
+        needs = Evidence(*np.array(_EVIDENCE)[[int(block[0]) for block in self.blocks]].T)
+        enough = np.maximum(needs.pages, np.ceil(needs.share * self.field("host_pages")))
+        is_word = np.ones(len(support), bool)
+        is_word[bounds[1:] - 1] = False
+        covered = is_word & (support >= np.repeat(enough, sizes))
+        whole = list_sums(covered, bounds) >= needs.coverage * (sizes - 1)
+        stretches = np.diff(np.flatnonzero(starts_run(covered)), append=len(covered))
+        is_long = np.repeat(stretches, stretches) >= np.repeat(needs.runs, sizes) * self.run_tokens
+        return is_word & np.repeat(whole, sizes) | covered & is_long
+
+    def _listed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys and pages of the row's `runs`, and which of them starts at each token, or -1."""
+        keys, pages = (field.to_numpy() for field in self.row["runs"][0].values.flatten())
+        bounds = self.tokens.bounds[self.page_bounds]
+        starts = ranges(bounds[:-1], (np.diff(bounds) - self.run_tokens + 1).clip(min=0))
+        at = np.full(bounds[-1], -1)
+        at[starts] = find(keys, self._keys(starts))
+        return keys, pages, at
+
+    def _keys(self, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the run at each start, the same in every shard."""
+        words = self.tokens.vocabulary_hashes()[self.tokens.codes] if len(starts) else starts
+        hashes = np.zeros(len(starts), np.int64)
         for offset in range(self.run_tokens):
-            hashes = scramble(hashes ^ words[offset:].take(starts))
+            hashes = scramble(hashes ^ words[starts + offset])
         return hashes
 
+    def _counts(self, keys: np.ndarray, pages: np.ndarray) -> dict[str, np.ndarray]:
+        return {"host": np.full(len(keys), self.field("host")), "key": keys, "pages": pages}
+
 
 def extract_main_text(
     pages: DataFrame, *, run_tokens: int = RUN_TOKENS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """(page_id, url, text, n_template_blocks, n_shared_words) for each (page_id, url, html) row.
+    """(page_id, url, text, n_template_blocks, n_template_words) for each (page_id, url, html) row.
 
-    `text` is the kept blocks in page order, with a blank line between them. The counts say how many
-    blocks were removed as template, and how many words lie in a run that another page has too.
+    `text` is what is left of the blocks, in page order, with a blank line between them. The counts
+    say how many whole blocks, and how many words in all, were removed as template.
 
     A host with more than `shard_bytes` of html is dealt at random into shards of that size, which
-    bounds memory and doesn't change the result. Copies of a page count once, and a page that is all
-    template keeps its blocks. A null or empty html gives an empty text. Pages without a host are
-    compared with each other. Repeated rows stay, no rows give no rows, and other columns are
-    ignored.
+    bounds memory and doesn't change the result. A very long page is handled whole, in about twenty
+    times its text's size. Copies of a page count once. A null or empty html, and a page that is all
+    template, give an empty text. Pages without a host are compared with each other. Repeated rows
+    stay, no rows give no rows, and other columns are ignored.
     """
+
+    def each(shards: DataFrame, step: Callable[[_Shard], dict], schema: StructType | str):
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+                yield pa.record_batch(step(_Shard(row, run_tokens)))
+
+        return shards.mapInArrow(in_task, schema)
+
     limit_arrow_batches(pages.sparkSession)
     with short_lived_shuffles(pages.sparkSession):
-        shards, (split_shards, split_bytes) = materialize_with(
-            _deal_shards(pages, shard_bytes),
-            F.array(F.count_if("is_split"), F.sum(F.when(F.col("is_split"), F.col("bytes")))),
-        )
-        parts = parts_for(split_bytes, _SHARDS_PER_PART * shard_bytes)
-        host_pages, with_copies = _count_pages(shards.where("is_split"))
-        totals = _add_up_runs(with_copies, split_shards, parts, run_tokens)
-
-    def without_template(row: pa.Table, parcels: pa.Table) -> pa.Table:
-        shard = _Shard(row, run_tokens)
-        if row["is_split"][0].as_py():
-            support, compared = _host_support(shard, parcels, parts), row["host_pages"][0].as_py()
-        else:
-            support = shared_run_support(shard.tokens.codes, shard.lengths, run_tokens)
-            compared = len(shard.pages)
-        cleaned = _remove_template(shard, support, compared).take(row["numbers"][0].values)
-        page_ids, urls = row["page_ids"][0].values, row["urls"][0].values
-        return cleaned.add_column(0, "url", urls).add_column(0, "page_id", page_ids)
+        shards = materialize(_deal_shards(pages, shard_bytes))
+        host_pages, counting = _count_pages(shards)
+        announced = each(counting, _Shard.announced, _COUNTS)
+        candidates = _frequent_runs(announced, host_pages, unheard=_QUIET_SHARE)
+        counted = each(lookup(counting, candidates, "host", "inner"), _Shard.counted, _COUNTS)
+        frequent = _frequent_runs(counted, host_pages, unheard=0)
 
     schema = pages.select(*map(column, ("page_id", "url"))).toDF("page_id", "url").schema
-    schema.add("text", "string").add("n_template_blocks", "long").add("n_shared_words", "long")
-    sized = lookup(shards.drop("fingerprints"), broadcast_if_few(host_pages, split_shards), "host")
-    return cogroup(sized, ["shard"], totals, ["target"]).applyInArrow(without_template, schema)
+    schema.add("text", "string").add("n_template_blocks", "long").add("n_template_words", "long")
+    informed = lookup(shards.drop("fingerprints"), frequent, "host")
+    return each(informed, _Shard.cleaned, schema.toNullable())
+
+
+def _frequent_runs(counts: DataFrame, host_pages: DataFrame, unheard: float) -> DataFrame:
+    """Per host, the `runs` that are frequent if up to an `unheard` share of its pages has them too.
+
+    Each is on a fixed share of the pages, so a host's list is no longer than a few average pages.
+    """
+    enough = F.greatest(F.lit(_LEAST_PAGES), F.floor(F.col("host_pages") * _LEAST_SHARE))
+    totals = counts.groupBy("host", "key").agg(F.sum("pages").alias("pages"))
+    lists, runs = materialize_with(
+        lookup(totals, host_pages, "host")
+        .where(F.col("pages") + F.ceil(F.col("host_pages") * unheard) >= enough)
+        .groupBy("host", "host_pages")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "pages"))).alias("runs")),
+        F.zeroifnull(F.sum(F.size("runs"))),
+    )
+    return broadcast_if_few(lists, runs)
 
 
 def _deal_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """A row per `shard`, with the `blocks`, `bytes` and `fingerprints` of its distinct pages.
+    """A row per `shard`, with the `blocks` and `fingerprints` of its distinct pages.
 
     `page_ids` and `urls` list its input rows, and `numbers` says which distinct page each has.
     """
@@ -161,18 +225,15 @@ def _deal_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
         "page_id",
         "url",
         "host",
-        F.isnotnull("shards").alias("is_split"),
         F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard"),
         map_texts(_candidate_blocks, "binary", F.col("html")).alias("blocks"),
     )
     schema = parsed.selectExpr(
         "host",
-        "is_split",
         "array(page_id, NULL) AS page_ids",
         "array(url, NULL) AS urls",
         "array(int(NULL)) AS numbers",
         "array(binary(NULL)) AS fingerprints",
-        "bigint(NULL) AS bytes",
         "blocks",
     ).schema
     packed = parsed.groupBy("host", "shard").applyInArrow(_pack_shard, schema)
@@ -184,13 +245,17 @@ def _candidate_blocks(pages: pa.Array) -> pa.Array:
     compressor, packed = zstandard.ZstdCompressor(1), []
     for html in pages.fill_null("").to_numpy(zero_copy_only=False):
         blocks = read_blocks(html)
-        declared = [block for block in blocks if block.declared]
+        declared = [b for b in blocks if b.declared and not (b.hinted and b.mostly_links)]
         chosen = declared or [block for block in blocks if not block.mostly_links]
-        lines = "".join(f"{block.declared:d}{block.text}\n" for block in chosen)
+        lines = "".join(f"{_EVIDENCE.index(_evidence(block))}{block.text}\n" for block in chosen)
         packed.append(compressor.compress(lines.encode()))
     return pa.array(packed, pa.binary())
 
 
+def _evidence(block: Block) -> Evidence:
+    return HINTED if block.hinted else INSIDE_ARTICLE if block.declared else OUTSIDE_ARTICLE
+
+
 def _pack_shard(rows: pa.Table) -> pa.Table:
     packed = rows["blocks"].combine_chunks().dictionary_encode()
     pages = list(map(zstandard.decompress, packed.dictionary.to_pylist()))
@@ -204,27 +269,25 @@ def _pack_shard(rows: pa.Table) -> pa.Table:
     return pa.table(
         {
             "host": rows["host"][:1],
-            "is_split": rows["is_split"][:1],
             **{name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()},
-            "bytes": [len(lines)],
             "blocks": [zstandard.compress(lines)],
         }
     )
 
 
-def _unpack(packed: bytes) -> list[list[Block]]:
+def _unpack(packed: bytes) -> list[list[str]]:
     """The blocks of each page of a shard. An empty line ends a page."""
     pages = [[]]
     for line in zstandard.decompress(packed).decode().split("\n")[:-1]:
         if line:
-            pages[-1].append(Block(line[1:], line[0] == "1", False))
+            pages[-1].append(line)
         else:
             pages.append([])
     return pages[:-1]
 
 
 def _count_pages(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct `host_pages` of each host, and the shards with their `copies`.
+    """The distinct `host_pages` of each host, and the shards' `blocks` with their `copies`.
 
     A page counts in the first shard that has it. In the others, `copies` lists its number.
     """
@@ -239,59 +302,5 @@ def _count_pages(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.zeroifnull(F.sum(F.size("copies"))),
     )
     host_pages = firsts.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return host_pages, lookup(shards, broadcast_if_few(copies, count), "shard")
-
-
-def _add_up_runs(shards: DataFrame, count: int, parts: int, run_tokens: int) -> DataFrame:
-    """Parcels that tell each of `count` shards how many pages of its host have each of its runs."""
-    turns = min(_TURNS, parts)
-
-    def add_up(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        sources, _, (keys, pages) = receive(parcels, 2)
-        firsts, runs = distinct(keys)
-        return send(key[0].as_py(), sources, sums_by(runs, pages, len(firsts))[runs], count)
-
-    def take_turn(turn: int) -> DataFrame:
-        def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-                shard = _Shard(row, run_tokens)
-                runs = shard.runs(row["copies"][0].as_py() or ())
-                targets = shard.parts(runs.starts, parts)
-                due = np.flatnonzero(targets % turns == turn)
-                records = np.vstack([shard.keys(runs.starts[due]), runs.texts[due]])
-                yield from send(row["shard"][0].as_py(), targets[due], records, parts).to_batches()
-
-        sent = shards.select("shard", "host", "blocks", "copies").mapInArrow(announce, PARCELS)
-        return materialize(relay(sent, parts).groupBy("target").applyInArrow(add_up, PARCELS))
-
-    return relay(reduce(DataFrame.union, map(take_turn, range(turns))), count)
-
-
-def _host_support(shard: _Shard, parcels: pa.Table, parts: int) -> np.ndarray:
-    """Each token's support in the whole host. Totals come back by part, in the order announced."""
-    runs = shard.runs()
-    _, announced = sorted_with_order(shard.parts(runs.starts, parts))
-    _, _, (totals,) = receive(parcels, 1)
-    runs.texts[announced] = totals
-    return runs.support()
-
-
-def _remove_template(shard: _Shard, support: np.ndarray, compared: int) -> pa.Table:
-    pages, page_bounds, tokens = shard.pages, shard.page_bounds, shard.tokens
-    support[tokens.bounds[1:] - 1] = 0
-
-    def is_template(evidence: Evidence) -> np.ndarray:
-        covered = support >= max(evidence.pages, math.ceil(evidence.share * compared))
-        return list_sums(covered, tokens.bounds) >= evidence.coverage * (np.diff(tokens.bounds) - 1)
-
-    declared = np.array([block.declared for page in pages for block in page], bool)
-    is_unique = ~np.where(declared, is_template(INSIDE_ARTICLE), is_template(OUTSIDE_ARTICLE))
-    verdicts = iter(is_unique.tolist())
-    kept = [list(compress(page, list(islice(verdicts, len(page))))) or page for page in pages]
-    return pa.table(
-        {
-            "text": ["\n\n".join(block.text for block in page) for page in kept],
-            "n_template_blocks": np.diff(page_bounds) - list(map(len, kept)),
-            "n_shared_words": list_sums(support > 1, tokens.bounds[page_bounds]),
-        }
-    )
+    with_copies = lookup(shards, broadcast_if_few(copies, count), "shard")
+    return materialize(host_pages), with_copies.select("host", "blocks", "copies")

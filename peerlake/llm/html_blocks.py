@@ -1,4 +1,9 @@
-"""Reading a web page as a list of text blocks, without what its markup declares to be furniture."""
+"""Reading a web page as a list of text blocks, without what its markup declares to be furniture.
+
+Tags and roles are believed. A class or id removes its element only if it says nothing but furniture,
+as "top-ad" does, and it never removes the page's article. A name that merely has such a word in it,
+such as "related-work", is a hint that the pages of the host still have to confirm.
+"""
 
 import re
 from collections import Counter
@@ -29,8 +34,17 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Whole classes or ids that mark the main text.
-_ARTICLE_NAMES = re.compile(r"(article|entry|main|post|story)([-_]*(body|content|text))?|content")
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+# Words that say only where an element is or what shape it has.
+_PLACE_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form global icons inner item "
+    "items left links list main mobile outer page posts primary right secondary section side site "
+    "slot stories text top unit wrap wrapper".split()
+)
+# Whole classes or ids that mark the main text, that may do so, and that mark a frame around it.
+_ARTICLE_NAMES = re.compile(r"(article|entry|main|post|story)[-_]*(body|content|text)")
+_VAGUE_NAMES = frozenset("article content entry main post story".split())
+_WRAPPER_NAMES = frozenset("container layout page site wrap wrapper".split())
 # Classes such as "has-sidebar" describe a layout, not the element.
 _LAYOUT_NAMES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,20 +62,34 @@ _ENDED_BY = {
 
 
 class Block(NamedTuple):
-    """A run of text with single spaces. `declared` blocks lie where the markup puts an article."""
+    """A run of text with single spaces.
+
+    `declared` blocks lie where the markup puts an article. `hinted` ones may be furniture.
+    """
 
     text: str
     declared: bool
+    hinted: bool
     mostly_links: bool
 
 
+class _Article(NamedTuple):
+    """An element that is declared an article, and how many names put it in `doubt`."""
+
+    number: int
+    doubt: int
+
+
 class _Element(NamedTuple):
     """An open element, with what it passes on to everything inside it."""
 
     tag: str = ""
     block: str = ""
     furniture: str = ""
-    declared: bool = False
+    article: _Article | None = None
+    vaguely_main: bool = False
+    hinted: bool = False
+    doubt: int = 0
     in_link: bool = False
 
 
@@ -73,18 +101,39 @@ def read_blocks(html: str) -> list[Block]:
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    return reader.blocks
+    return _with_articles(reader.blocks)
+
+
+def _with_articles(blocks: list[tuple[Block, _Element]]) -> list[Block]:
+    """Articles that lie deeper in furniture than the longest one are teasers, and are dropped.
+
+    Without any, a vague name such as "content" counts if it holds most of the page's text.
+    """
+    sizes, vague_lead = Counter(), 0
+    for block, element in blocks:
+        if element.article:
+            sizes[element.article] += len(block.text)
+        elif not block.mostly_links:
+            vague_lead += len(block.text) if element.vaguely_main else -len(block.text)
+    if not sizes:
+        return [b._replace(declared=e.vaguely_main and vague_lead > 0) for b, e in blocks]
+    doubt = max(sizes, key=sizes.get).doubt
+    return [
+        block._replace(declared=bool(element.article))
+        for block, element in blocks
+        if not element.article or element.article.doubt <= doubt
+    ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[Block, _Element]] = []
         self._open = [_Element()]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._declared = False
+        self._source: _Element | None = None
 
     def updatepos(self, start: int, stop: int) -> int:
         """Line numbers aren't needed, so they aren't counted."""
@@ -98,7 +147,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, dict(attrs), len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -115,31 +164,38 @@ class _BlockReader(HTMLParser):
         if not element.furniture:
             self._parts.append(data)
             self._link_chars += element.in_link and len(data.strip())
-            self._declared |= element.declared
+            if not self._source or element.article and not self._source.article:
+                self._source = element if data.strip() else self._source
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._declared, 2 * self._link_chars > len(text)))
-            self._parts, self._link_chars, self._declared = [], 0, False
-
-
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    furniture, declared = parent.furniture, parent.declared
-    if tag == "main" or attributes.get("role") == "main":
-        furniture, declared = "", True
-    elif tag == "article" or attributes.get("itemprop") == "articleBody":
+                block = Block(text, False, self._source.hinted, 2 * self._link_chars > len(text))
+                self.blocks.append((block, self._source))
+            self._parts, self._link_chars, self._source = [], 0, None
+
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
+    _, block, furniture, article, vaguely_main, hinted, doubt, in_link = parent
+    says = _meanings(f"{attributes.get('class') or ''} {attributes.get('id') or ''}", bool(article))
+    if tag in ("html", "body", "main"):
+        says, attributes = (), {}
+    is_main = tag == "main" or attributes.get("role") == "main"
+    doubt += "hint" in says
+    if is_main or tag == "article" or "article" in says or attributes.get("itemprop") == "articleBody":
         # Some sites wrap the whole page in a form, or never close their header.
-        furniture, declared = "" if furniture in ("form", "header") else furniture, True
-    if tag in _FURNITURE and not (tag == "header" and declared):
-        furniture = furniture or tag
-    elif attributes and tag not in ("html", "body", "main"):
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-        if _is_hidden(attributes) or _named_as_furniture(names, declared):
-            furniture = "marked"
-        declared = declared or any(_ARTICLE_NAMES.fullmatch(name.lower()) for name in names)
-    block = tag if tag in _BLOCKS else parent.block
-    return _Element(tag, block, furniture, declared, parent.in_link or tag == "a")
+        furniture = "" if is_main or furniture in ("form", "header", "named") else furniture
+        article, hinted = _Article(number, doubt), False
+    elif "furniture" in says and "wrapper" not in says:
+        furniture = furniture or "named"
+    else:
+        hinted, vaguely_main = hinted or "hint" in says, vaguely_main or "vague" in says
+    if tag in _FURNITURE and not (tag == "header" and (article or vaguely_main)):
+        furniture = tag if furniture in ("", "named") else furniture
+    if attributes and _is_hidden(attributes) or "comments" in says and "wrapper" not in says:
+        furniture = "marked"
+    block, in_link = tag if tag in _BLOCKS else block, in_link or tag == "a"
+    return _Element(tag, block, furniture, article, vaguely_main, hinted, doubt, in_link)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -151,12 +207,21 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
-def _named_as_furniture(names: list[str], in_article: bool) -> bool:
-    """An article's own header holds its title, so there that word marks nothing."""
-    words = (
-        word.lower()
-        for name in names
-        if not name.startswith(_LAYOUT_NAMES)
-        for word in _NAME_WORD.findall(name)
-    )
-    return any(word in _FURNITURE_WORDS and not (in_article and word == "header") for word in words)
+def _meanings(names: str, in_article: bool) -> set[str]:
+    """What classes and ids say. An article's own header holds its title, and is no furniture."""
+    says = set()
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        telling = words & _FURNITURE_WORDS - ({"header"} if in_article else set())
+        is_hint = bool(telling) and not name.startswith(_LAYOUT_NAMES)
+        is_firm = is_hint and words - telling <= _PLACE_WORDS
+        meanings = {
+            "article": _ARTICLE_NAMES.fullmatch(name.lower()),
+            "vague": name.lower() in _VAGUE_NAMES,
+            "wrapper": name.lower() in _VAGUE_NAMES | _WRAPPER_NAMES,
+            "hint": is_hint,
+            "furniture": is_firm,
+            "comments": is_firm and telling & _COMMENT_WORDS,
+        }
+        says.update(meaning for meaning, holds in meanings.items() if holds)
+    return says

@@ -141,7 +141,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         "bigint(length(text)) AS n_chars",
         "n_template_blocks",
-        "n_shared_words",
+        "n_template_words",
     )
 
 

@@ -10,23 +10,15 @@ from peerlake.llm.arrays import bounds_of, owners_of, sorted_with_order, starts_
 
 
 class Runs(NamedTuple):
-    """Distinct runs of `length` tokens. Run `r` is found at `starts[r]`, and in `texts[r]` texts.
+    """Distinct runs of tokens. Run `r` is found at `starts[r]`, and in `texts[r]` texts.
 
     `at` is the run that starts at each token, or -1 where its text ends too soon for one.
     """
 
-    length: int
     at: np.ndarray
     starts: np.ndarray
     texts: np.ndarray
 
-    def support(self) -> np.ndarray:
-        """For each token, the most texts that share any one run around it."""
-        if not len(self.at):
-            return np.zeros(0, np.int64)
-        texts_with_run = np.pad(take_or(self.texts, self.at, 1), (self.length - 1, 0))
-        return sliding_window_view(texts_with_run, len(self.at)).max(axis=0)
-
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order of their first `depth` tokens, and the interval of each in that order.
@@ -63,12 +55,12 @@ def find_runs(
     at = np.full(len(tokens), -1)
     at[suffixes] = numbers
     counts = (new_run | starts_run(owners)) & ~np.isin(np.arange(len(lengths)), uncounted)[owners]
-    return Runs(run, at, starts, np.bincount(numbers[counts], minlength=len(starts)))
-
+    return Runs(at, starts, np.bincount(numbers[counts], minlength=len(starts)))
 
-def shared_run_support(tokens: np.ndarray, lengths: np.ndarray, run: int) -> np.ndarray:
-    """For each token, the most texts that share any one run of `run` tokens around it.
 
-    The texts have the given `lengths` and lie end to end. Repeats within a text count once.
-    """
-    return find_runs(tokens, lengths, run).support()
+def support_of(at: np.ndarray, texts: np.ndarray, run: int) -> np.ndarray:
+    """For each token, the most texts that share any one run around it. See `Runs` for the rest."""
+    if not len(at):
+        return np.zeros(0, np.int64)
+    texts_with_run = np.pad(take_or(texts, at, 1), (run - 1, 0))
+    return sliding_window_view(texts_with_run, len(at)).max(axis=0)

@@ -1,5 +1,9 @@
 import html
+import math
+import random
 import re
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -9,7 +13,7 @@ from hypothesis import strategies as st
 from peerlake.llm import queries
 from peerlake.llm.extraction import _deal_shards, extract_main_text
 from peerlake.llm.html_blocks import read_blocks
-from peerlake.llm.suffix_array import shared_run_support, sort_suffixes
+from peerlake.llm.suffix_array import find_runs, sort_suffixes, support_of
 from tests.llm.support import prose, sample_rows, with_clashing_columns
 from tests.support.tables import assert_rows, frame
 
@@ -42,7 +46,8 @@ def test_support_counts_the_texts_that_share_a_run(texts, run):
         return max((sum(part in other for other in texts) for part in whole_runs), default=1)
 
     tokens = np.array([ord(c) for c in "".join(texts)], np.int32)
-    found = shared_run_support(tokens, np.array([len(text) for text in texts]), run)
+    runs = find_runs(tokens, np.array([len(text) for text in texts]), run)
+    found = support_of(runs.at, runs.texts, run)
     assert found.tolist() == [support(text, at) for text in texts for at in range(len(text))]
 
 
@@ -95,9 +100,9 @@ def test_an_article_loses_only_what_nearly_every_page_has(spark):
 
 def test_pages_under_one_id_and_url_are_dealt_into_shards(spark):
     texts = [f"{prose(n // 2, 30)} page{n}" for n in range(80)]
-    pages = pages_of(spark, [(None, "http://a.example/", text) for text in texts])
+    pages = pages_of(spark, [(None, "http://a.example/", f"{t}<p>{prose(-99, 7)}") for t in texts])
     found = extract_main_text(pages, shard_bytes=2000)
-    assert_rows(found.select("text", "n_shared_words"), [(text, 30) for text in texts])
+    assert_rows(found.select("text", "n_template_words"), [(text, 7) for text in texts])
     assert max(len(shard.urls) for shard in _deal_shards(pages, 2000).collect()) < len(texts) / 4
 
 
@@ -111,7 +116,7 @@ def test_one_large_page_does_not_hide_the_template_of_the_others(spark, page):
     assert_rows(texts_of(spark, rows, shard_bytes=20_000), list(enumerate(bodies)))
 
 
-def test_shards_do_not_change_the_result(spark, without_broadcasts, with_relays):
+def test_shards_do_not_change_the_result(spark, without_broadcasts):
     def page(n):
         passages = [prose(-every, 9) for every in (1, 2, 3, 4, 11) if n % every == 0]
         return "<p>" + "<p>".join([prose(100 + n, n % 13), *passages])
@@ -124,6 +129,67 @@ def test_shards_do_not_change_the_result(spark, without_broadcasts, with_relays)
     assert_rows(extract_main_text(pages, shard_bytes=300), extract_main_text(pages).collect())
 
 
+def test_names_never_cost_a_page_its_article(spark):
+    story, more = prose(1, 40), prose(2, 20)
+    pages = {
+        f'<div class="wrapper sidebar-right"><article>{story}</article></div>': [story],
+        f'<div class="site sticky-header"><article>{story}</article></div>': [story],
+        f'<article class="post comments-open">{story}</article>': [story],
+        f'<div class="wrapper sidebar-right"><p>{story}<div class="sidebar">x</div></div>': [story],
+        f'<div id="menu-left"><article>{story}</article><div id="related"><article>x': [story],
+        f'<article><h2 id="social-effects">{more}</h2><section id="related-work">{story}': [
+            more,
+            story,
+        ],
+        f'<div class="content">{more}</div><div><p>{story}</div>': [more, story],
+        f'<div class="content">{more}</div><article>{story}</article>': [story],
+        f'<div>{more}</div><div class="content">{story}</div>': [story],
+        f'<article>{more}</article><div class="comment-list"><article>{story}': [more],
+    }
+    rows = [(n, f"http://host{n}.example/", page) for n, page in enumerate(pages)]
+    assert_rows(texts_of(spark, rows), enumerate(map("\n\n".join, pages.values())))
+
+
+def test_repetition_confirms_hints_and_cuts_runs_out_of_blocks(spark):
+    advert, offer = prose(-50, 12), f'<div class="weekly-promo">{prose(-51, 8)}</div>'
+    halves = [(prose(n, 20), prose(n + 20, 20)) for n in range(20)]
+    rows = [
+        (n, "http://a.example/", f"<article><p>{first} {advert} {second}</p>{offer * (n % 2)}")
+        for n, (first, second) in enumerate(halves)
+    ]
+    rows.append((20, "http://a.example/", f"<article>{advert}"))
+    assert_rows(texts_of(spark, rows), enumerate([*map(" ".join, halves), ""]))
+
+
+@pytest.mark.parametrize("shard_bytes", [200, 3000, 1 << 20])
+def test_split_hosts_equal_counting_every_run(spark, shard_bytes):
+    chooser, passages = random.Random(3), [prose(-n, 2 + n % 9) for n in range(1, 30)]
+
+    def page():
+        chosen = [text for n, text in enumerate(passages) if chooser.random() < 0.2 + n / 120]
+        return "".join(text + chooser.choice([" ", "<p>", " x y z "]) for text in chosen) + "end"
+
+    def runs_of(html):
+        tokens = html.replace("<p>", " | ").split() + ["|"]
+        return tokens, list(zip(tokens, tokens[1:], tokens[2:]))
+
+    def cleaned(html):
+        tokens, runs = runs_of(html)
+        frequent = [at for at, run in enumerate(runs) if pages_with[run] >= math.ceil(0.3 * 60)]
+        marked = [(t, any(0 <= at - f < 3 for f in frequent)) for at, t in enumerate(tokens)]
+        for is_end, block in groupby(marked, lambda token: token[0] == "|"):
+            block = list(block)
+            if not is_end and sum(covered for _, covered in block) < 0.6 * len(block):
+                stretches = [list(own) for _, own in groupby(block, lambda token: token[1])]
+                yield " ".join(t for own in stretches for t, c in own if not c or len(own) < 6)
+
+    htmls = [page() for _ in range(60)]
+    pages_with = Counter(run for html in htmls for run in set(runs_of(html)[1]))
+    rows = [(n, "http://a.example/", html) for n, html in enumerate(htmls + htmls[:1] * 30)]
+    expected = [(n, "\n\n".join(cleaned(html))) for n, _, html in rows]
+    assert_rows(texts_of(spark, rows, run_tokens=3, shard_bytes=shard_bytes), expected)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = [(1, None, None), (2, "", ""), (None, "no host", "a"), (3, "//h", "b"), (3, "//h", "b")]
