@@ -19,8 +19,10 @@ from peerlake.imports.records import KEY
 from peerlake.operators.hierarchy import products_to_roots
 from peerlake.sources.scratch import materialize, materialize_with
 
-# With more deliveries than this hanging on another, following their chains saves passes.
-_FEW_HANGING = 4
+# Following chains costs about as much as a few passes. So it starts only after these, unless
+# many deliveries hang on another.
+_PLAIN_PASSES = 3
+_MANY_HANGING = 50
 
 
 def key_faults(contested: DataFrame) -> DataFrame:
@@ -63,13 +65,12 @@ def _verdicts(dependencies: DataFrame) -> DataFrame:
     One that hangs on several follows the latest and the earliest of them in turn.
     """
     guessed = dependencies.selectExpr("*", "1 AS verdict", "false AS is_final")
-    choices = cycle([F.max, F.min])
-    while True:
+    for passes, choose in enumerate(cycle([F.max, F.min])):
         counts = F.expr("array(count_if(factor = -1), count_if(NOT is_final), count(parent))")
-        links, (wrong, open_, hanging) = materialize_with(_next_links(guessed, next(choices)), counts)
+        links, (wrong, open_, hanging) = materialize_with(_next_links(guessed, choose), counts)
         if not (wrong and open_):
             return links.selectExpr("node AS delivery_id", "guess * factor AS verdict")
-        if hanging > _FEW_HANGING:
+        if hanging >= _MANY_HANGING or passes >= _PLAIN_PASSES:
             links = links.drop("factor").join(products_to_roots(links), "node")
         guesses = links.selectExpr("node AS delivery_id", "guess * factor AS verdict", "is_final")
         guessed = dependencies.join(guesses, "delivery_id")
@@ -106,7 +107,7 @@ def _next_links(guessed: DataFrame, choose: Callable[[Column], Column]) -> DataF
 
 
 def _judged_uses(guessed: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-    """Whether each use of a key `is_fault`, and the `hinge`: a delivery that alone can turn that."""
+    """Whether each use of a key `is_fault`, and a delivery, its `hinge`, that can turn that."""
     loaded = F.expr("IF(copies > 0 AND verdict = 1, delivery_id, NULL)")
     holders = {
         "first_loaded": F.min(loaded),
