@@ -65,8 +65,8 @@ def find_contamination(
     A very long text is searched whole, in about ten times its size of memory.
 
     A benchmark of more than `part_bytes` is compiled in parts by the executors, into the shared
-    folder, and a scan of the documents searches for several parts. All scans but the last write only
-    their hits. Documents are shuffled only if those are too many to broadcast.
+    folder, and a scan of the documents searches for several parts. All scans but the last write
+    only their hits. Documents are shuffled only if those are too many to broadcast.
     """
     limit_arrow_batches(docs.sparkSession)
     *earlier, last = _scans(benchmark, window, part_bytes)
@@ -125,9 +125,9 @@ def _hits_by_text(texts: DataFrame, scans: Sequence["_Scan"]) -> DataFrame:
     """(fingerprint, hits, items) for each distinct text in which the scans find anything."""
 
     def hits_of(scan: _Scan) -> DataFrame:
-        found = with_fields(texts, map_texts(scan, _FOUND, F.col("text"))).where("size(new_hits) > 0")
-        narrow = found.select(fingerprint(F.col("text")).alias("fingerprint"), "new_hits", "new_items")
-        return materialize(narrow.distinct())
+        found = with_fields(texts, map_texts(scan, _FOUND, F.col("text")))
+        found = found.withColumn("fingerprint", fingerprint(F.col("text"))).drop("text", "n_words")
+        return materialize(found.where("size(new_hits) > 0").distinct())
 
     merged = [F.flatten(F.collect_list(f"new_{name}")).alias(name) for name in ("hits", "items")]
     by_text = reduce(DataFrame.union, map(hits_of, scans)).groupBy("fingerprint").agg(*merged)

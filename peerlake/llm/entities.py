@@ -33,11 +33,14 @@ _HEXTET = r"\p{XDigit}{1,4}"
 _NUMBER_END = r"(?!\.\d)"
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
 _ASSIGNED = _SECRET_NAME + r"""["']? {0,3}[:=] {0,3}"""
-# A number of another country or length goes on for as long as its groups have a digit.
-_IBAN = r"(?=[A-Z]{2}\d{2}(?:[A-Z ]{0,9}\d){5})(?:%s|%s)" % (
-    "|".join(rf"{one_of([own])}(?: ?[A-Z\d]){{{size - 2}}}" for size, own in IBAN_COUNTRIES.items()),
-    r"\w{4} ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}+){2,7}",
+_IBAN_OF_ITS_LENGTH = "|".join(
+    rf"{one_of([countries])}(?: ?[A-Z\d]){{{length - 2}}}"
+    for length, countries in IBAN_COUNTRIES.items()
 )
+# A number of another country or length goes on for as long as its groups have a digit.
+_OTHER_IBAN = r"\w{4} ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}+){2,7}"
+_IBAN = r"(?=[A-Z]{2}\d{2}(?:[A-Z ]{0,9}\d){5})" + f"(?:{_IBAN_OF_ITS_LENGTH}|{_OTHER_IBAN})"
+_KEY_PREFIX = r"AKIA|gh[pousr]_|sk-|[sp]k_live_"
 _HOUSE_NUMBER = r"(?<!\d[.,:-])[1-9]\d{0,4}[A-Za-z]?"
 _PLACE_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
 _OF_THE = r"(?:d(?:e|u|es|el) (?:l(?:a|as|os) )?)?"
@@ -58,7 +61,7 @@ DETECTORS = (
     Detector("secret", r'(?:[^"\\\r\n]|\\.){6,}+(?=")', lead=_ASSIGNED + '"'),
     Detector("secret", r"(?:[^'\\\r\n]|\\.){6,}+(?=')", lead=_ASSIGNED + "'"),
     Detector("secret", r"(?=\S{0,200}\d)\S{8,}(?<![.,;\"')])", lead=_ASSIGNED + "[\"']?"),
-    Detector("secret", r"(?=[\w-]{0,16}\p{Alnum}{16})[\w-]++", lead=r"AKIA|gh[pousr]_|sk-|[sp]k_live_"),
+    Detector("secret", r"(?=[\w-]{0,16}\p{Alnum}{16})[\w-]++", lead=_KEY_PREFIX),
     Detector("secret", r"(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)\p{XDigit}{32,}+"),
     Detector("secret", r"[\w-]{8,}+(?:\.[\w-]{8,}+){2}", lead="eyJ"),
     Detector(

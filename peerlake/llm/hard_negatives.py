@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.frames import cogroup, column, limit_arrow_batches, parts_for, short_lived_shuffles
+from peerlake.llm.frames import (
+    cogroup,
+    column,
+    limit_arrow_batches,
+    parts_for,
+    short_lived_shuffles,
+)
 from peerlake.llm.heaps import NO_SCORE, Heaps
 from peerlake.llm.parcels import pack, unpack
 from peerlake.llm.strassen import inner_products
@@ -179,7 +185,9 @@ class _Grid(NamedTuple):
         return top_places(entries, ["anchor", "heap"], [F.desc("score"), "id"], size)
 
 
-def _tile_pairs(anchors: _Rows, tiles: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, _Rows, _Rows]]:
+def _tile_pairs(
+    anchors: _Rows, tiles: pa.ChunkedArray
+) -> Iterator[tuple[np.ndarray, _Rows, _Rows]]:
     """Each tile of anchors, with their row numbers, beside each tile of candidates."""
     numbers = np.arange(len(anchors.ids))
     for index in range(len(tiles)):

@@ -1,8 +1,8 @@
 """Reading a web page as a list of text blocks, without what its markup declares to be furniture.
 
-Tags and roles are believed. A class or id removes its element only if it says nothing but furniture,
-as "top-ad" does, and it never removes the page's article. A name that merely has such a word in it,
-such as "related-work", is a hint that the pages of the host still have to confirm.
+Tags and roles are believed. A class or id removes its element only if it says nothing but
+furniture, as "top-ad" does, and it never removes the page's article. A name that merely has such a
+word in it, such as "related-work", is a hint that the pages of the host still have to confirm.
 """
 
 import re
@@ -37,9 +37,9 @@ _FURNITURE_WORDS = frozenset(
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 # Words that say only where an element is or what shape it has.
 _PLACE_WORDS = frozenset(
-    "area articles bar block body bottom box buttons container content form global icons inner item "
-    "items left links list main mobile outer page posts primary right secondary section side site "
-    "slot stories text top unit wrap wrapper".split()
+    "area articles bar block body bottom box buttons container content form global icons inner "
+    "item items left links list main mobile outer page posts primary right secondary section side "
+    "site slot stories text top unit wrap wrapper".split()
 )
 # Whole classes or ids that mark the main text, that may do so, and that mark a frame around it.
 _ARTICLE_NAMES = re.compile(r"(article|entry|main|post|story)[-_]*(body|content|text)")
@@ -181,8 +181,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number
     if tag in ("html", "body", "main"):
         says, attributes = (), {}
     is_main = tag == "main" or attributes.get("role") == "main"
+    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     doubt += "hint" in says
-    if is_main or tag == "article" or "article" in says or attributes.get("itemprop") == "articleBody":
+    if is_main or is_article or "article" in says:
         # Some sites wrap the whole page in a form, or never close their header.
         furniture = "" if is_main or furniture in ("form", "header", "named") else furniture
         article, hinted = _Article(number, doubt), False

@@ -144,8 +144,8 @@ def train_and_score(
 
     A null or empty text is just the end token, and a null `learn_from` is false. Null and repeated
     ids are scored like any others, and repeated rows count twice in training. Without training rows
-    every token is unknown and scores 0. No rows give no rows. Other columns are ignored. A very long
-    text is a block of its own, which takes about twenty-five times its size of memory.
+    every token is unknown and scores 0. No rows give no rows. Other columns are ignored. A very
+    long text is a block of its own, which takes about twenty-five times its size of memory.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")

@@ -69,7 +69,8 @@ def search_near(
             doubtful = entries[rows, : count + 1]
             distances = squared_lengths(points[rows, None] - codebook[doubtful])
             entries[rows, : count + 1], distances = _in_order(doubtful, distances, len(codebook))
-            lower[rows, :count] = np.minimum(_floor_root(distances[:, 1:]), lower[rows, count, None])
+            measured = _floor_root(distances[:, 1:])
+            lower[rows, :count] = np.minimum(measured, lower[rows, count, None])
     return Bounds(entries, lower), failed
 
 

@@ -76,7 +76,7 @@ def name_words(text: Column) -> Column:
                 .otherwise("surname")
             )
             spellings = F.array(word, F.initcap(word), F.upper(word))
-            return F.transform(spellings, lambda own: F.struct(own.alias("word"), kind.alias("kind")))
+            return F.transform(spellings, lambda w: F.struct(w.alias("word"), kind.alias("kind")))
 
         return F.flatten(F.transform(words, classified))
 

@@ -64,12 +64,12 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame:
 
     Words are what lies between ASCII white space, and case matters. Every occurrence goes, also
     within one text, and windows are judged on the input. A word goes with the white space after it,
-    and all else stays as it was. `n_words` counts the input's words, and `repeats` lists the maximal
-    removed runs as (start, length) in words, from 0.
+    and all else stays as it was. `n_words` counts the input's words, and `repeats` lists the
+    maximal removed runs as (start, length) in words, from 0.
 
     Null and empty texts have no words and stay as they are. Ids may be null or repeated, and
-    repeated rows repeat each other. Other columns stay unless they have those two names, and no rows
-    give no rows. A very long text is handled whole, in about twenty times its size of memory.
+    repeated rows repeat each other. Other columns stay unless they have those two names, and no
+    rows give no rows. A very long text is handled whole, in about twenty times its size of memory.
     """
     if window < 1:
         raise ValueError("a window needs a word")
@@ -133,7 +133,7 @@ def _lone_seeds(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
 
 def _contexts(sources: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """The distinct contexts of the seeds outside any `stretches`, with their `copies` and one place.
+    """The distinct contexts of the seeds outside any `stretches`, with `copies` and one place.
 
     A source is a text, or a piece of one from its word `start` on.
     """
@@ -144,7 +144,8 @@ def _contexts(sources: DataFrame, window: int, anchor_words: int) -> DataFrame:
         if "stretches" in rows.schema.names:
             is_lone = _marked(rows["stretches"], words.bounds)
             seeds = seeds.take(~is_lone[words.bounds[seeds.text] + seeds.first])
-        place = {name: rows[name].to_numpy()[seeds.text] for name in (*_DOCUMENT, "start", "copies")}
+        inherited = (*_DOCUMENT, "start", "copies")
+        place = {name: rows[name].to_numpy()[seeds.text] for name in inherited}
         place["start"] += seeds.first
         texts = _context_texts(words, seeds, window)
         return place | {"anchor": seeds.anchor, "lead": seeds.lead, "text": texts}

@@ -28,10 +28,10 @@ class NameStock(NamedTuple):
 NAME_STOCKS = {
     "Latin": NameStock(
         female="Aisha Alice Amanda Amy Angela Anna Ashley Barbara Camille Carmen Catherine "
-        "Charlotte Claire Deborah Elena Elizabeth Emily Emma Fatima Giulia Hannah Helen Isabel Jane "
-        "Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie Mary "
-        "Melissa Michelle Monika Nancy Nathalie Nicole Olga Olivia Patricia Priya Rachel Rebecca "
-        "Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula",
+        "Charlotte Claire Deborah Elena Elizabeth Emily Emma Fatima Giulia Hannah Helen Isabel "
+        "Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie "
+        "Mary Melissa Michelle Monika Nancy Nathalie Nicole Olga Olivia Patricia Priya Rachel "
+        "Rebecca Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula",
         male="Ahmed Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles "
         "Christopher Daniel David Edward Eric François George Hans Hassan Henry Hiroshi Ibrahim "
         "Jacques James Jason Javier John José Joseph Joshua Juan Kenneth Kevin Klaus Louis Luis "
@@ -89,29 +89,31 @@ NEUTRAL_TITLES = "Dr Prof Mx"
 
 # Some of the world's most common surnames.
 SURNAMES = (
-    "Adams Ali Anderson Brown Campbell Chen Clark Cohen Davies Davis Dubois Evans Fernández Ferrari "
-    "Fischer Garcia García González Gonzalez Gupta Harris Hernandez Hernández Huang Hussain Ivanov "
-    "Ivanova Jackson Johnson Jones Kaur Khan Kim Kowalski Kumar Lee Lewis Li Liu Lopez López Martin "
-    "Martinez Martínez Meyer Miller Mitchell Moore Müller Murphy Nelson Nguyen Novak Nowak Oliveira "
-    "Patel Pereira Perez Pérez Rahman Roberts Robinson Rodriguez Rodríguez Rossi Sanchez Sánchez "
-    "Santos Sato Schmidt Schneider Shah Sharma Silva Singh Smith Suzuki Takahashi Tanaka Taylor "
-    "Thompson Wagner Walker Wang Weber Williams Wilson Wong Wright Wu Yang Yilmaz Zhang Zhao Zhou"
+    "Adams Ali Anderson Brown Campbell Chen Clark Cohen Davies Davis Dubois Evans Fernández "
+    "Ferrari Fischer Garcia García González Gonzalez Gupta Harris Hernandez Hernández Huang "
+    "Hussain Ivanov Ivanova Jackson Johnson Jones Kaur Khan Kim Kowalski Kumar Lee Lewis Li Liu "
+    "Lopez López Martin Martinez Martínez Meyer Miller Mitchell Moore Müller Murphy Nelson Nguyen "
+    "Novak Nowak Oliveira Patel Pereira Perez Pérez Rahman Roberts Robinson Rodriguez Rodríguez "
+    "Rossi Sanchez Sánchez Santos Sato Schmidt Schneider Shah Sharma Silva Singh Smith Suzuki "
+    "Takahashi Tanaka Taylor Thompson Wagner Walker Wang Weber Williams Wilson Wong Wright Wu Yang "
+    "Yilmaz Zhang Zhao Zhou"
 )
 PARTICLES = "al bin da de del der di du ibn la van von"
 # Words that are capitalised because they start a sentence or a greeting, and are no part of a name.
 FUNCTION_WORDS = (
-    "About After Also An And Are As Ask At Because Before But By Call Contact Dear Did For From Had "
-    "Has Hello Her Here Hi His However If In Is It Later Meet My Not Now Of On Or Our Please She "
-    "Since Thanks That The Their Then There These They This To Today Was We What When Where While "
-    "Who Why With Yesterday You Your"
+    "About After Also An And Are As Ask At Because Before But By Call Contact Dear Did For From "
+    "Had Has Hello Her Here Hi His However If In Is It Later Meet My Not Now Of On Or Our Please "
+    "She Since Thanks That The Their Then There These They This To Today Was We What When Where "
+    "While Who Why With Yesterday You Your"
 )
 # Words that make a name that of a place, a body or a part of a document.
 NOT_PERSONS = (
     "Act Agency Airlines Airport Annex Appendix Association Avenue Bank Center Centre Chapter City "
     "Club College Commission Committee Company Corp Corporation Council County Court Department "
-    "Figure Foundation Group Hospital Hotel House Inc Institute Kingdom Library License Ltd Ministry "
-    "Museum Nations News Office Party Plan Police Press Republic River Road School Section Service "
-    "Services Society States Street Support Table Team Times Union University Vitamin"
+    "Figure Foundation Group Hospital Hotel House Inc Institute Kingdom Library License Ltd "
+    "Ministry Museum Nations News Office Party Plan Police Press Republic River Road School "
+    "Section Service Services Society States Street Support Table Team Times Union University "
+    "Vitamin"
 )
 # Patterns for what introduces a person, and for what is said of one.
 BEFORE_A_NAME = (

@@ -1,10 +1,10 @@
 """Winnowed seeds of texts, and extending the seeds of an anchor against each other.
 
-A *window* is a run of words as long as the shortest repeat. Its *anchor* is the first of its shorter
-runs with the lowest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). So equal windows have
-the same anchor at the same place. Consecutive windows mostly share their anchor, and together they
-are one *seed*. A seed's *context* is the words of its windows, which is all that a match has to be
-extended over: the seeds next to it carry a longer match on.
+A *window* is a run of words as long as the shortest repeat. Its *anchor* is the first of its
+shorter runs with the lowest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). So equal
+windows have the same anchor at the same place. Consecutive windows mostly share their anchor, and
+together they are one *seed*. A seed's *context* is the words of its windows, which is all that a
+match has to be extended over: the seeds next to it carry a longer match on.
 """
 
 from typing import NamedTuple

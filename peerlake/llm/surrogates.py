@@ -1,8 +1,8 @@
 """Replacing personal data by keyed surrogates that read like the real thing.
 
 One entity gets one surrogate throughout the corpus, however it is spelled. No two entities get the
-same one, and no surrogate but an initial is a real value of the corpus. If a format runs out of free
-values, surrogates grow beyond it. Only built-in functions are used.
+same one, and no surrogate but an initial is a real value of the corpus. If a format runs out of
+free values, surrogates grow beyond it. Only built-in functions are used.
 """
 
 import hmac

@@ -199,9 +199,9 @@ class _Pass(NamedTuple):
         vectors = integer_matrix(rows["vector"], self.scale, parts * width)
         # Components are stored above the lowest one, so that their high bytes take no room.
         lowest = np.full(len(vectors), vectors.min())
-        points = _cut(vectors, parts)
+        packed, points = pack(np.vstack([lowest, vectors.T - lowest])), _cut(vectors, parts)
         bounds = tuple(search_all(*own, self.closest) for own in zip(points, self.codebooks))
-        return _Block(rows["row"], pack(np.vstack([lowest, vectors.T - lowest])), points, bounds, ())
+        return _Block(rows["row"], packed, points, bounds, ())
 
     def _continued(self, state: pa.RecordBatch) -> _Block:
         parts, stored = len(self.codebooks), unpack(state["points"])

@@ -64,7 +64,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
 )
 def test_each_stage_alone_takes_odd_rows(spark, folder, name, stays):
     docs = with_clashing_columns(documents_of(spark, dict.fromkeys(odd_rows())))
-    assert_rows(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), filter(stays, docs.collect()))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert_rows(stage(spark, docs, folder), filter(stays, docs.collect()))
 
 
 def test_packing_alone_takes_odd_rows(spark, folder):
