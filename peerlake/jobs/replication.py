@@ -5,7 +5,7 @@ would write it. So the changes of all tables are one table, which people can rea
 copy needs nothing else to catch up.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +49,10 @@ def find_changes(old: State, new: State) -> DataFrame:
     """
 
     def records(state: State, other: State, name: str) -> DataFrame:
-        both_stored = isinstance(state, Snapshot) and isinstance(other, Snapshot)
-        tables = [
-            _records(state.not_shared_with(other, t.name) if both_stored else state.table(t.name), t)
-            for t in TABLES.values()
-        ]
+        rows_of = state.table
+        if isinstance(state, Snapshot) and isinstance(other, Snapshot):
+            rows_of = partial(state.not_shared_with, other)
+        tables = [_records(rows_of(table.name), table) for table in TABLES.values()]
         return reduce(DataFrame.union, tables).withColumnRenamed("record", name)
 
     kinds = {"inserted": F.isnull("old_record"), "deleted": F.isnull("new_record")}

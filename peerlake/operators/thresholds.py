@@ -104,7 +104,8 @@ def _thresholds(unfinished: DataFrame) -> DataFrame:
     """The most votes that a candidate whom a collector hasn't seen yet can have.
 
     It has at most the heaviest unread ballot of every hub. It also has at most its ballot with one
-    hub and its weight elsewhere, which still tells candidates apart when all ballots weigh the same.
+    hub and its weight elsewhere, which still tells candidates apart when all ballots weigh the
+    same.
     """
     in_every_hub = "sum(trust * most)"
     in_one_and_elsewhere = "max(trust * most) + max(trust) * max(most_elsewhere)"

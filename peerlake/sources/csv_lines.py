@@ -76,8 +76,8 @@ def join_quoted_lines(
     """One row per record: its first line, with the whole `line_text` and its `line_count`.
 
     A record ends with the first line after which it holds an even number of double quotes, or else
-    with its `file`. With `crlf`, a carriage return there is part of the line end. A header is always
-    a line by itself. Only files with an open quote are sorted.
+    with its `file`. With `crlf`, a carriage return there is part of the line end. A header is
+    always a line by itself. Only files with an open quote are sorted.
 
     The row of a very long record holds just its first line, and an `abridged` text to judge it by.
     Each other line is a row that `is_further`, with the record's `line_id` and its own `line_no`.

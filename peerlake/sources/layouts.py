@@ -84,7 +84,8 @@ class KeySet:
         if self._few is None:
             return in_buckets if 2 * len(buckets) <= 1 << layout.bits else None
         starts = range(0, len(hashes), _PUSHED_VALUES)
-        return in_buckets & _any(_one_of("_hash", hashes[at : at + _PUSHED_VALUES]) for at in starts)
+        lists = [_one_of("_hash", hashes[start : start + _PUSHED_VALUES]) for start in starts]
+        return in_buckets & _any(lists)
 
     @cached_property
     def _few(self) -> list[tuple[int, Any, Any]] | None:
@@ -119,8 +120,8 @@ def _covering(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     reached = list(accumulate((high for _, high in spans), max))
     gaps = {at: spans[at][0] - reached[at - 1] for at in range(1, len(spans))}
     widest = sorted(gaps, key=gaps.get, reverse=True)[: MAX_RANGES - 1]
-    cuts = sorted(at for at in widest if gaps[at] > 1 << _NEIGHBOUR_BITS)
-    return [(spans[start][0], reached[stop - 1]) for start, stop in pairwise([0, *cuts, len(spans)])]
+    cuts = [0, *sorted(at for at in widest if gaps[at] > 1 << _NEIGHBOUR_BITS), len(spans)]
+    return [(spans[start][0], reached[stop - 1]) for start, stop in pairwise(cuts)]
 
 
 def _one_of(column: str, values: Iterable[int]) -> str:

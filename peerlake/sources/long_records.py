@@ -20,7 +20,7 @@ GATHERED_BYTES = 1 << 20
 
 _RECORD = ["delivery_id", "line_id"]
 _MOST_FIELDS = max(len(table.fields) for table in TABLES.values())
-# Only names and titles may hold line breaks, and those of one row have at most this many characters.
+# Only names and titles may hold line breaks, and those of one row are at most this long.
 _MOST_TEXT = max(
     sum(field.domain.max_length or 0 for field in table.fields if field.domain)
     for table in TABLES.values()

@@ -218,7 +218,7 @@ class Snapshot:
         return apart[0]
 
     def touched_by(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of a table, if it exists, whose `key` is in `batch`, which is read repeatedly."""
+        """The rows of a table, if it exists, whose `key` is in `batch`. See `matching`."""
         if name not in self.tables:
             return batch.limit(0)
         return self.matching(name, KeySet(batch.select(*key)))

@@ -90,14 +90,17 @@ def stream_ledger(store: Store, p2p: DataFrame, interval: str | None = None) ->
     """
 
     def totals(payments: DataFrame) -> DataFrame:
-        measures = {"points_amount": F.sum, "last_check_date": F.max}
-        return payments.groupBy(PAIR).agg(*[add(name).alias(name) for name, add in measures.items()])
+        return payments.groupBy(PAIR).agg(
+            F.sum("points_amount").alias("points_amount"),
+            F.max("last_check_date").alias("last_check_date"),
+        )
 
     def payments_of(starts: DataFrame) -> DataFrame:
         current, starts = store.snapshot(), materialize(starts, spark=store.spark)
         checks = named_checks(current, starts.selectExpr("check_id AS id"))
         paid = review_payments(current.school.with_tables(p2p=starts, checks=checks))
-        return totals(paid.selectExpr(*PAIR, "1L AS points_amount", "check_date AS last_check_date"))
+        paid = paid.selectExpr(*PAIR, "1L AS points_amount", "check_date AS last_check_date")
+        return totals(paid)
 
     def add_up(payments: DataFrame) -> StreamingQuery:
         with default_settings(store.spark, _ROCKSDB_STATE):

@@ -17,7 +17,11 @@ from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Lookup, Snapshot
 
 # What the history of checks that are named by their ids reads.
-HISTORY_LOOKUPS: list[Lookup] = [("checks", ["id"]), ("p2p", ["check_id"]), ("verter", ["check_id"])]
+HISTORY_LOOKUPS: list[Lookup] = [
+    ("checks", ["id"]),
+    ("p2p", ["check_id"]),
+    ("verter", ["check_id"]),
+]
 
 # Stored events that pointed at no check until a request was given that very id. They stay ignored,
 # so that outcomes don't depend on where batches are cut.

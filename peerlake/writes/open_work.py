@@ -1,13 +1,13 @@
 """The list of work that is still due. A row `waits_for` one of three things:
 
-- `review`: a reviewer's newest event for a peer and task is a Start. The row names the reviewer, and
-  the check that the verdict would go to.
+- `review`: a reviewer's newest event for a peer and task is a Start. The row names the reviewer,
+  and the check that the verdict would go to.
 - `grading`: the grader has started on a check and given no verdict.
 - `xp`: a check has no award, although its newest review event is a Success, and so is its newest
   grading event if it has any.
 
-Once a store tracks the list, every batch of requests and every call changes it in the same commit as
-the tables. The change is worked out from the checks that the batch touches, without reading the
+Once a store tracks the list, every batch of requests and every call changes it in the same commit
+as the tables. The change is worked out from the checks that the batch touches, without reading the
 list. After another job, such as an import, has changed the tables, the next batch builds it anew.
 """
 

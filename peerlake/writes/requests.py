@@ -132,10 +132,11 @@ def not_yet_logged(current: Snapshot, requests: DataFrame, logs: Sequence[str])
 
 
 def _history(batch: RequestBatch, current: Snapshot) -> History:
-    """An event concerns all checks of its peer and task, and an award only the one that it names."""
+    """An event concerns all checks of its peer and task, and an award only the one it names."""
     subjects = []
     if batch.kinds - {AWARD}:
-        subjects.append(batch.rows.where(F.col("kind").isin(REVIEW, GRADING)).select("peer", "task"))
+        events = batch.rows.where(F.col("kind").isin(REVIEW, GRADING))
+        subjects.append(events.select("peer", "task"))
     if AWARD in batch.kinds:
         subjects.append(batch.of_kind(AWARD).selectExpr("check_id AS id"))
     return History.of(current, named_checks(current, *subjects))

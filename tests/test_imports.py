@@ -397,9 +397,11 @@ def test_abridged_records_are_judged_like_whole_ones(spark, monkeypatch):
         for column in [*r.missing, *dict(r.outside_domain), None][:1]
     ]
     records = checked_records(join_quoted_lines(frame(spark, lines, "upload_lines")))
-    assert_rows(records.select("line_id", "reason", "bad_column", "fault", fault_column()), expected)
-    abridged = records.where("abridged IS NOT NULL").selectExpr("coalesce(reason, fault)").distinct()
-    assert_rows(abridged, zip("bad_quoting field_count bad_type null_value bad_domain".split()))
+    verdicts = records.select("line_id", "reason", "bad_column", "fault", fault_column())
+    assert_rows(verdicts, expected)
+    abridged = records.where("abridged IS NOT NULL").selectExpr("coalesce(reason, fault)")
+    faults = ["bad_quoting", "field_count", "bad_type", "null_value", "bad_domain"]
+    assert_rows(abridged.distinct(), zip(faults))
 
 
 def test_uploads_put_only_well_formed_long_records_together(spark, tmp_path, monkeypatch):

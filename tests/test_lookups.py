@@ -70,7 +70,6 @@ def touching_at_most(share, store, *tables):
     read, stored = bytes_read(), size_of(store.root)
     with settings(store.spark, counted):
         yield
-    print(f"read {bytes_read() - read} and wrote {size_of(store.root) - stored} of {whole} bytes")
     assert 0 < bytes_read() - read < share * whole
     assert size_of(store.root) - stored < share * whole / 10
 
@@ -80,7 +79,8 @@ def rows_scanned(result):
         result = result.select("*")
         result.collect()
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    leaves = map(leaves.apply, range(leaves.size()))
+    scans = [leaf for leaf in leaves if "parquet" in leaf.nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
@@ -94,8 +94,9 @@ def test_scattered_requests_read_a_small_share(spark, large, tmp_path):
         (1, "review", DAY, "p10", "p11", "a", "Start", 0, None, None),
         (2, "grading", DAY, "p99999", None, "a", "Start", 0, None, None),
     ]
-    with touching_at_most(0.2, large, *READ_BY_REQUESTS):
-        ingest.stream_requests(large, arrive(spark, tmp_path, "requests", requests)).awaitTermination()
+    stream = arrive(spark, tmp_path, "requests", requests)
+    with touching_at_most(0.15, large, *READ_BY_REQUESTS):
+        ingest.stream_requests(large, stream).awaitTermination()
     log = large.table(REQUEST_LOG).select("seq", "outcome")
     assert_rows(log, [(1, "accepted"), (2, "grading_already_started")])
     assert_rows(large.table("transferred_points").where("id = 10"), [(10, "p11", "p10", 3)])
@@ -146,12 +147,14 @@ def test_lookups_equal_a_filter_through_upserts_and_removals(
     expected = {id_: (id_, f"p{id_ % 7}", "old") for id_ in ids}
     current = store_of(spark, tmp_path, friends=expected.values()).snapshot()
     with settings(spark, {TASK_ROWS_SETTING: "5"}):
-        current = current.laid_out([("friends", ["id"]), ("friends", ["peer1"]), ("absent", ["id"])])
+        lookups = [("friends", ["id"]), ("friends", ["peer1"]), ("absent", ["id"])]
+        current = current.laid_out(lookups)
         for turn in range(7):
             changed = {id_: (id_, f"p{id_ % 7}", str(turn)) for id_ in ids[turn : turn + 2]}
             rows = frame(spark, changed.values(), "friends").selectExpr("*", "id % 3 = 0 AS gone")
             current = current.commit({"friends": Upsert(rows, ["id"], removes="gone")})
-            expected = {n: row for n, row in (expected | changed).items() if n % 3 or n not in changed}
+            expected |= changed
+            expected = {n: row for n, row in expected.items() if n % 3 or n not in changed}
     assert [len(part.layouts) for part in current.tables["friends"].parts] == [2, 2, 0]
     assert_rows(current.table("friends"), expected.values())
     for wanted in (ids[:2], ids[::2], ids[-1:], []):

@@ -27,7 +27,8 @@ def plain_open_work(desk):
             reviews[event.checking_peer, check.peer, check.task].append(event)
         if {event.state for event in verter} & {"Start", "Success", "Failure"} == {"Start"}:
             yield "grading", check.id, None, *check[1:]
-        if p2p and check.id not in awarded and {e.state for e in p2p[-1:] + verter[-1:]} == {"Success"}:
+        newest = {event.state for event in p2p[-1:] + verter[-1:]}
+        if p2p and check.id not in awarded and newest == {"Success"}:
             yield "xp", check.id, None, *check[1:]
     for (reviewer, *_), events in reviews.items():
         if max(events).state == "Start":
@@ -58,7 +59,8 @@ def test_a_store_that_is_laid_out_gives_the_same_list_and_tables(
     assert_rows(result, plain_open_work(desk))
     store = Store(spark, tmp_path)
     assert_school(store.snapshot().school, desk.tables)
-    assert_rows(unfinished_work(store, "ann "), [r for r in plain_open_work(desk) if r[3] == "ann "])
+    own = [row for row in plain_open_work(desk) if row[3] == "ann "]
+    assert_rows(unfinished_work(store, "ann "), own)
 
 
 def test_each_call_moves_its_check_along_the_list(spark, tmp_path):

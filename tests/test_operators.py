@@ -146,9 +146,11 @@ def test_most_voted_does_not_multiply_out_hubs(spark, hubs, others):
     assert_rows(winners, [(1, 3 * hubs, others - 1), (2, 2 * hubs, 1)])
 
 
-@pytest.mark.parametrize("report, votes", [(recommended_reviewers, 4), (recommended_by_mutual_friends, 2)])
-def test_different_pairs_of_hubs_cost_few_rows_and_keep_every_tie(spark, monkeypatch, report, votes):
-    """Each of 4,950 peers has a pair of 100 hubs, who name two stars twice and 1,000 others once."""
+@pytest.mark.parametrize(
+    "report, votes", [(recommended_reviewers, 4), (recommended_by_mutual_friends, 2)]
+)
+def test_mixed_hubs_cost_few_rows_and_keep_every_tie(spark, monkeypatch, report, votes):
+    """Each of 4,950 peers has a pair of 100 hubs, who name two stars twice and 1,000 others."""
     joined = []
 
     def counted(*arguments):

@@ -64,7 +64,10 @@ def test_any_two_states_replicate_and_a_repeat_changes_nothing(spark, tmp_path):
     old, new = ({name: messy_tables(seed)[name] for name in TABLES} for seed in (1, 2))
     old["tasks"] += [("x", None, 1), ("y", "", 1), ("z", None, 1)]
     new["tasks"] += [("x", "", 1), ("y", None, 1), ("z", None, 1), ("Z", None, 1)]
-    new["time_tracking"] += [(2**62, 'a;"\r\n', date.min, -1, None), (-(2**62), "", date.max, 360_000, 1)]
+    new["time_tracking"] += [
+        (2**62, 'a;"\r\n', date.min, -1, None),
+        (-(2**62), "", date.max, 360_000, 1),
+    ]
     copy = store_of(spark, tmp_path, **old)
     changes = materialize(find_changes(school_of(spark, **old), school_of(spark, **new)))
     assert_rows(
@@ -97,7 +100,10 @@ def test_shared_files_are_not_compared_and_only_the_two_states_count(spark, tmp_
     new = [befriend(*row) for row in [(1, "c"), (1, "b"), (2, "c")]][-1]
     new = new.commit({"xp": Append(frame(spark, [(2, 1, 6)], "xp"))})
     changes = find_changes(old, new)
-    expected = [("friends", "2", "updated", "2;a;z", "2;a;c"), ("xp", "2", "inserted", None, "2;1;6")]
+    expected = [
+        ("friends", "2", "updated", "2;a;z", "2;a;c"),
+        ("xp", "2", "inserted", None, "2;1;6"),
+    ]
     assert_rows(changes, expected)
     assert not [path for path in changes.inputFiles() if "source" in path and "friends" not in path]
     assert_rows(apply_changes(copy, changes).school.friends, [(1, "a", "b"), (2, "a", "c")])

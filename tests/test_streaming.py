@@ -124,7 +124,8 @@ def test_a_running_ledger_sees_new_checks_and_journals_a_batch_once(spark, tmp_p
     query = views.stream_ledger(store, events, interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        store.snapshot().commit({"checks": Append(frame(spark, [(2, "ann", "b", TUESDAY)], "checks"))})
+        added = frame(spark, [(2, "ann", "b", TUESDAY)], "checks")
+        store.snapshot().commit({"checks": Append(added)})
         drop_file(tmp_path / "p2p", "p2p", [(2, 2, "bob", "Start", 0)])
         query.processAllAvailable()
     finally:
