@@ -10,14 +10,15 @@
    collapses each group of near copies, however large, without listing its pairs.
 4. A text then *visits* the other tiles where its lists still hold a text of another class.
 
-Candidates are found by 64-bit hashes and verified on the words themselves. `count_links` also
-verifies those that are already in one class, and adds them up tile by tile.
+Candidates are found by 64-bit hashes and verified on the words themselves. `count_links` takes most
+links within a group of near copies from a histogram of how close each is to the group's head. It
+verifies only the pairs which that doesn't prove, and adds them up tile by tile.
 """
 
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -35,6 +36,7 @@ from peerlake.llm.segment_index import (
     INDEXED,
     LINKS,
     PARTNERS,
+    SEATED,
     SHARED,
     announce_segments,
     choose_probes,
@@ -55,6 +57,8 @@ from peerlake.sources.scratch import materialize, materialize_counted, materiali
 TILE_BYTES = 1 << 20
 
 _SCREENED_TILES = 12
+# Links are counted in tiles that are so many times larger, since each costs its visitors a copy.
+_COUNTED_TILES = 4
 _WITHIN_REACH = "least_size <= least(size, reach) AND size <= most_reach"
 
 
@@ -80,6 +84,8 @@ class _Corpus(NamedTuple):
     # The texts that may have a partner, and their (node, head, bytes, tile).
     indexed: DataFrame
     homes: DataFrame
+    # What joining each tile on its own found: rows of `SEATED`.
+    seated: DataFrame
     similarity: Similarity
     tiling: _Tiling
 
@@ -97,7 +103,8 @@ def find_near_duplicates(
     Words lie between ASCII white space and are compared with A-Z in lower case. A text of fewer
     words than a shingle is one shingle. A text without words, also a null one, has none and is
     linked with nothing. A pair exactly on the threshold is linked. Repeated rows stay, and a null
-    id never names a component that has another. No rows give no rows. Other columns are ignored.
+    id never names a component that has another. No rows give no rows. Other columns are ignored. A
+    very long text is handled whole. If it has a near copy, that takes 45 times its size of memory.
     """
     with short_lived_shuffles(docs.sparkSession):
         members = _classify(_prepare(docs, doc_id, text, similarity, tile_bytes))
@@ -115,8 +122,8 @@ def count_links(
     """The result of `find_near_duplicates` with `n_links`: how many other rows are similar.
 
     Copies and repeated rows count once each, whatever their ids. A row without words has no links.
-    No pair is ever listed, and exact copies are only counted. But every two distinct near copies
-    are compared, so the time for such a group grows with the square of its size.
+    No pair is ever listed. Exact copies, and near copies well within the threshold, are only
+    counted. Near copies around the threshold have to be compared pair by pair, in bounded tiles.
     """
     with short_lived_shuffles(docs.sparkSession):
         corpus = _prepare(docs, doc_id, text, similarity, tile_bytes)
@@ -186,12 +193,13 @@ def _prepare(
     tiling = _Tiling(parts_for(suspect_bytes, tile_bytes), tile_bytes)
     indexed = _index(suspects, similarity, tiling.tiles)
     homes = _homes(indexed, tiling)
-    return _Corpus(members, suspects.drop("text"), indexed, homes, similarity, tiling)
+    seated = _join_within_tiles(indexed, homes, similarity)
+    return _Corpus(members, suspects.drop("text"), indexed, homes, seated, similarity, tiling)
 
 
 def _classify(corpus: _Corpus) -> DataFrame:
     """The members, with a `class` in place of their fingerprint and bytes."""
-    labelled = _join_within_tiles(corpus)
+    labelled = _label(corpus)
     labelled = _merge_labels(labelled, _join_across_tiles(corpus, labelled))
     by_text = corpus.nodes.join(labelled, "node").select("fingerprint", "label")
     its_class = F.coalesce(F.col("label").cast("string").cast("binary"), "fingerprint")
@@ -206,21 +214,29 @@ def _name_components(members: DataFrame) -> DataFrame:
 
 
 def _with_link_counts(corpus: _Corpus) -> DataFrame:
-    """The members with `n_links`. Each text visits all tiles that hold a list that it probes."""
-    members, nodes, indexed, homes, similarity, tiling = corpus
+    """The members with `n_links`.
+
+    The followers of a head that all prove each other are tiled apart from the rest, so they visit
+    only tiles with texts further out, or with those of another head.
+    """
+    members, nodes, indexed, homes, seated, similarity, tiling = corpus
+    tiling = _Tiling(parts_for(tiling.tiles, _COUNTED_TILES), tiling.tile_bytes * _COUNTED_TILES)
     copies = members.where("n_shingles > 0").groupBy("fingerprint").count()
     copies = materialize(copies.withColumnRenamed("count", "copies"))
-    texts = materialize(nodes.join(copies, "fingerprint").join(homes, "node").join(indexed, "node"))
-    places = (
-        texts.withColumn("list", F.explode("lists"))
-        .groupBy("list", "tile")
-        .agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    followers = materialize(
+        nodes.join(copies, "fingerprint")
+        .join(homes, "node")
+        .join(seated.where("slack IS NOT NULL"), "node")
+        .select("node", "copies", "bytes", "head", "slack")
+        .withColumn("family", F.xxhash64("head", F.col("slack") < 0))
     )
-    probes = texts.selectExpr("node", "size", "reach", "bytes", "explode(probes) AS list")
-    visits = lookup(probes, places, "list", "inner").where(_WITHIN_REACH)
+    texts = materialize(indexed.drop("weights").join(tiling.place(followers, "family"), "node"))
+    unproven = "lowest_head != head OR highest_head != head OR lowest_slack + slack < 0"
+    visits = _visits(texts, ["head", "slack"], unproven)
     partners = (
-        _seat_visitors(texts, visits, "copies", tiling)
+        _seat_visitors(texts, visits, ["copies", "head", "slack"], tiling)
         .applyInArrow(lambda own, guests: count_partners(own, guests, similarity), PARTNERS)
+        .union(_proven_partners(followers))
         .groupBy("node")
         .agg(F.sum("partners").alias("partners"))
     )
@@ -230,6 +246,24 @@ def _with_link_counts(corpus: _Corpus) -> DataFrame:
     return lookup(members, materialize(by_text), "fingerprint").fillna({"n_links": 0})
 
 
+def _proven_partners(followers: DataFrame) -> DataFrame:
+    """(node, partners): the other texts of a head with enough slack, each with its copies.
+
+    The window has a row per slack, and how many of those there are depends only on the head's size.
+    """
+    closest_first = Window.partitionBy("head").orderBy(F.desc("needed"))
+    with_at_least = (
+        followers.selectExpr("head", "stack(2, slack, copies, -slack, 0L) AS (needed, copies)")
+        .groupBy("head", "needed")
+        .agg(F.sum("copies").alias("copies"))
+        .select("head", "needed", F.sum("copies").over(closest_first).alias("texts"))
+    )
+    asking = followers.withColumn("needed", -F.col("slack"))
+    return lookup(asking, with_at_least, ["head", "needed"]).selectExpr(
+        "node", "texts - IF(slack >= 0, copies, 0) AS partners"
+    )
+
+
 def _bytes() -> Column:
     return F.octet_length("text").alias("bytes")
 
@@ -279,11 +313,10 @@ def _index(suspects: DataFrame, similarity: Similarity, parts: int) -> DataFrame
 def _homes(indexed: DataFrame, tiling: _Tiling) -> DataFrame:
     """(node, head, bytes, tile) per text. The followers of one head are tiled together.
 
-    The head of a list is its text with the fewest shingles of its own. Each text follows the head
-    of most of its entries.
+    The head of a list is its least odd text. Each text follows the head of most of its entries.
     """
     postings = indexed.selectExpr(
-        "node", "size / reach AS oddity", "inline(arrays_zip(lists, weights)) AS (list, weight)"
+        "node", "oddity", "inline(arrays_zip(lists, weights)) AS (list, weight)"
     )
     head = F.min(F.struct("oddity", "node"))["node"].alias("head")
     followers = (
@@ -297,22 +330,23 @@ def _homes(indexed: DataFrame, tiling: _Tiling) -> DataFrame:
     return tiling.place(materialize(followers), "head")
 
 
-def _join_within_tiles(corpus: _Corpus) -> DataFrame:
-    """(node, bytes, head, home, label) per text. Texts with one label are linked.
-
-    A head is copied into every tile of its followers, which joins these up.
-    """
-    indexed, homes, similarity = corpus.indexed, corpus.homes, corpus.similarity
+def _join_within_tiles(indexed: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A head is copied into every tile of its followers, which joins these up."""
     seats = (
-        homes.selectExpr("tile", "stack(2, node, false, head, true) AS (node, is_head)")
+        homes.selectExpr("tile", "stack(2, node, head, head, NULL) AS (node, head)")
         .groupBy("tile", "node")
-        .agg(F.max("is_head").alias("is_head"))
+        .agg(F.bool_or(F.isnull("head")).alias("is_head"), F.max("head").alias("head"))
     )
-    seated = materialize(
+    return materialize(
         lookup(seats, indexed.drop("weights"), "node", "inner")
         .groupBy("tile")
-        .applyInArrow(lambda texts: join_residents(texts, similarity), "node bigint, dst bigint")
+        .applyInArrow(lambda texts: join_residents(texts, similarity), SEATED)
     )
+
+
+def _label(corpus: _Corpus) -> DataFrame:
+    """(node, bytes, head, home, label) per text. Texts with one label are linked."""
+    homes, seated = corpus.homes, corpus.seated
     labels = seated.groupBy("node").agg(F.min("dst").alias("label"))
     links = lookup(seated, labels, "node").where("label != dst").selectExpr("label AS src", "dst")
     labelled = homes.withColumnRenamed("tile", "home").join(labels, "node")
@@ -330,17 +364,21 @@ def _join_across_tiles(corpus: _Corpus, labelled: DataFrame) -> DataFrame:
     family = F.xxhash64("head", F.col("label") == F.col("head_label"))
     placed = tiling.place(families.withColumn("family", family), "family")
     texts = materialize(indexed.join(placed, "node"))
-    together = _seat_visitors(texts, _visits(texts), "label", tiling)
+    unmet = (
+        "(lowest_label != label OR highest_label != label) "
+        "AND (lowest_home != home OR highest_home != home)"
+    )
+    together = _seat_visitors(texts, _visits(texts, ["label", "home"], unmet), ["label"], tiling)
     return together.applyInArrow(lambda own, guests: join_visitors(own, guests, similarity), LINKS)
 
 
 def _seat_visitors(
-    texts: DataFrame, visits: DataFrame, detail: str, tiling: _Tiling
+    texts: DataFrame, visits: DataFrame, details: list[str], tiling: _Tiling
 ) -> PandasCogroupedOps:
-    """Each tile beside a bounded lane of its visitors at a time. Both keep the column `detail`."""
+    """Each tile beside a bounded lane of its visitors at a time. Both keep their `details`."""
     visits = materialize(visits.select("node", "tile", "bytes").distinct())
     lanes = visits.groupBy("tile").agg(F.ceil(F.sum("bytes") / tiling.tile_bytes).alias("lanes"))
-    shown = ["node", "text", "size", "reach", detail]
+    shown = ["node", "text", "size", "reach", *details]
     residents = lookup(texts, lanes, "tile", "inner").selectExpr(
         "tile", "explode(sequence(0L, lanes - 1)) AS lane", *shown, "lists"
     )
@@ -351,25 +389,17 @@ def _seat_visitors(
     return cogroup(residents, ["tile", "lane"], visitors, ["tile", "lane"])
 
 
-def _visits(texts: DataFrame) -> DataFrame:
-    """The probes, each with every `tile` where it may find a partner that isn't linked yet."""
-    extremes = {
-        "lowest_label": F.min("label"),
-        "highest_label": F.max("label"),
-        "lowest_home": F.min("home"),
-        "highest_home": F.max("home"),
-        "least_size": F.min("size"),
-        "most_reach": F.max("reach"),
-    }
-    may_hold_partner = (
-        "(lowest_label != label OR highest_label != label) "
-        "AND (lowest_home != home OR highest_home != home) "
-        f"AND {_WITHIN_REACH}"
-    )
+def _visits(texts: DataFrame, details: list[str], is_news: str) -> DataFrame:
+    """The probes, each with every `tile` where it may find a partner that it doesn't know of yet.
+
+    `is_news` compares its `details` with the lowest and the highest among a list's texts there.
+    """
+    extremes = {"least_size": F.min("size"), "most_reach": F.max("reach")}
+    for detail in details:
+        extremes |= {f"lowest_{detail}": F.min(detail), f"highest_{detail}": F.max(detail)}
+    may_hold_partner = f"({is_news}) AND {_WITHIN_REACH}"
     postings = texts.withColumn("list", F.explode("lists"))
-    probes = texts.selectExpr(
-        "node", "label", "home", "size", "reach", "bytes", "explode(probes) AS list"
-    )
+    probes = texts.selectExpr("node", *details, "size", "reach", "bytes", "explode(probes) AS list")
     for known, sought in ((["list"], "family"), (["list", "family"], "tile")):
         places = postings.groupBy(*known, sought).agg(*[v.alias(k) for k, v in extremes.items()])
         probes = lookup(probes, places, known, "inner").where(may_hold_partner).drop(*extremes)

@@ -37,9 +37,10 @@ from peerlake.llm.words import text_slices
 
 SHARED = "key bigint, spare bigint, shared bigint"
 INDEXED = (
-    "node bigint, text string, size bigint, reach bigint, "
+    "node bigint, text string, size bigint, shared bigint, reach bigint, oddity double, "
     "lists array<bigint>, weights array<bigint>, probes array<bigint>"
 )
+SEATED = "node bigint, dst bigint, slack bigint"
 LINKS = "src bigint, dst bigint"
 PARTNERS = "node bigint, partners bigint"
 
@@ -150,13 +151,16 @@ def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) ->
     """The texts that may have a partner, with the `lists` that they are in and those they probe.
 
     `reach` is the size of their largest possible partner. A text probes only for partners that are
-    no larger than itself. `weights` count how many of its entries each list stands for.
+    no larger than itself. `weights` count how many of its entries each list stands for. `oddity` is
+    the mean over its shingles of one over their number of holders.
     """
     sets, segments, signatures, segment_of = _entries(texts, similarity)
     *_, answers = receive(parcels, 5)
     found = find(answers[0], signatures)
     shared_shingles = list_sums(found[len(segment_of) :] >= 0, sets.bounds)
     reach = similarity.largest_partner(sets.sizes, shared_shingles)
+    rarity = 1 / take_or(answers[1], found[len(segment_of) :], 1)
+    oddity = np.bincount(owners_of(sets.sizes), rarity, len(texts)) / sets.sizes.clip(min=1)
     found = found[: len(segment_of)]
     lengths, names, twin_lengths, twin_names = (take_or(field, found, 0) for field in answers[1:])
 
@@ -176,7 +180,8 @@ def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) ->
     lists, weights = _tally(text_of[posted], names[posted], len(texts))
     probed = np.concatenate([names[equal], twin_names[near]])
     probes, _ = _tally(text_of[np.concatenate([equal, near])], probed, len(texts))
-    indexed = {"node": texts["node"], "text": texts["text"], "size": sets.sizes, "reach": reach}
+    indexed = {"node": texts["node"], "text": texts["text"], "size": sets.sizes}
+    indexed |= {"shared": shared_shingles, "reach": reach, "oddity": oddity}
     indexed |= {"lists": lists, "weights": weights, "probes": probes}
     return pa.table(indexed).filter(reach >= similarity.smallest_partner(sets.sizes))
 
@@ -190,35 +195,57 @@ def _tally(owners: np.ndarray, values: np.ndarray, size: int) -> tuple[pa.ListAr
 
 
 def join_residents(residents: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link each text of one tile to its class's label there: a head if it has one."""
+    """Link each text of one tile to its class's label there: a head if it has one.
+
+    A text that is there with its `head` also gets its `slack` around that.
+    """
     residents = residents.sort_by([("size", "ascending"), ("node", "ascending")])
     nodes = residents["node"].to_numpy()
-    classes = _merge_similar(residents, len(nodes), 0, np.arange(len(nodes)), similarity)
+    sets = numbered_shingles(residents["text"], similarity.words)
+    classes = _merge_similar(residents, sets, len(nodes), 0, np.arange(len(nodes)), similarity)
     preferred = np.lexsort([nodes, ~residents["is_head"].to_numpy(), classes])
     chosen = preferred[starts_run(classes[preferred])]
     labels = nodes[chosen][np.searchsorted(classes[chosen], classes)]
-    return pa.table({"node": nodes, "dst": labels})
+    return pa.table({"node": nodes, "dst": labels, "slack": _slacks(residents, sets, similarity)})
+
+
+def _slacks(residents: pa.Table, sets: Sets, similarity: Similarity) -> pa.Array:
+    """The centre is the part of the head that occurs elsewhere, as no follower has the rest."""
+    heads = pc.index_in(residents["head"], residents["node"]).fill_null(-1).to_numpy()
+    centres, overlaps = residents["shared"].to_numpy()[heads], np.zeros(len(heads), np.int64)
+    overlaps_of = _overlap_counter(sets)
+    in_order, order = sorted_with_order(heads)
+    for followers in np.split(order, np.flatnonzero(starts_run(in_order)))[1:]:
+        overlaps[followers] = overlaps_of(heads[followers[0]] % len(heads), followers)
+    slacks = similarity.slack(np.minimum(overlaps, centres), sets.sizes, centres)
+    return pa.array(slacks, mask=heads < 0)
 
 
 def join_visitors(residents: pa.Table, visitors: pa.Table, similarity: Similarity) -> pa.Table:
     """Links between the labels of visitors and of the residents that they are similar to."""
     texts = pa.concat_tables([residents, visitors], promote_options="default")
     labels, classes = np.unique(texts["label"].to_numpy(), return_inverse=True)
-    merged = _merge_similar(texts, len(residents), len(residents), classes.copy(), similarity)
+    sets = numbered_shingles(texts["text"], similarity.words)
+    merged = _merge_similar(texts, sets, len(residents), len(residents), classes.copy(), similarity)
     src, dst = np.unique([classes[classes != merged], merged[classes != merged]], axis=1)
     return pa.table({"src": labels[src], "dst": labels[dst]})
 
 
 def count_partners(residents: pa.Table, visitors: pa.Table, similarity: Similarity) -> pa.Table:
-    """Each text's number of similar rows on the other side. A text stands for `copies` rows."""
+    """Each text's number of similar rows on the other side. A text stands for `copies` rows.
+
+    Pairs that their `slack` around one `head` proves similar are left out.
+    """
     texts = pa.concat_tables([residents, visitors], promote_options="default")
     nodes, copies = texts["node"].to_numpy(), texts["copies"].to_numpy()
+    heads, slacks = texts["head"].to_numpy(), texts["slack"].to_numpy()
     sets = numbered_shingles(texts["text"], similarity.words)
     unusual = deviations(sets)
     sizes, unusual_sizes, overlaps_of = sets.sizes, unusual.sizes, _overlap_counter(unusual)
     partners = np.zeros(len(texts), np.int64)
     for prober, found in _candidates(texts, len(residents), len(residents)):
-        found = found[nodes[found] != nodes[prober]]
+        is_proven = (heads[found] == heads[prober]) & (slacks[found] + slacks[prober] >= 0)
+        found = found[(nodes[found] != nodes[prober]) & ~is_proven]
         differences = unusual_sizes[prober] + unusual_sizes[found] - 2 * overlaps_of(prober, found)
         overlaps = (sizes[prober] + sizes[found] - differences) // 2
         similar = found[similarity.holds(overlaps, sizes[prober], sizes[found])]
@@ -228,7 +255,12 @@ def count_partners(residents: pa.Table, visitors: pa.Table, similarity: Similari
 
 
 def _merge_similar(
-    texts: pa.Table, indexed: int, probing_from: int, classes: np.ndarray, similarity: Similarity
+    texts: pa.Table,
+    sets: Sets,
+    indexed: int,
+    probing_from: int,
+    classes: np.ndarray,
+    similarity: Similarity,
 ) -> np.ndarray:
     """Merge the classes of the `_candidates` that are similar.
 
@@ -236,7 +268,6 @@ def _merge_similar(
     come into the prober's class are skipped, so a large group of near copies costs a few
     comparisons per text.
     """
-    sets = numbered_shingles(texts["text"], similarity.words)
     sizes, overlaps_of = sets.sizes, _overlap_counter(sets)
     for prober, found in _candidates(texts, indexed, probing_from):
         batch = 1

@@ -53,6 +53,15 @@ class Similarity(NamedTuple):
     def holds(self, overlap: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * (size + other - overlap)
 
+    def slack(self, overlap: np.ndarray, size: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        """How close a set is to a centre. Two whose slacks add up to 0 or more are similar.
+
+        That is because they share at least the sum of their overlaps less the centre's size. All
+        slacks that are too low to be made up for are the same.
+        """
+        slack = (100 + self.percent) * (2 * overlap - centre) - 2 * self.percent * size
+        return np.maximum(slack, -(100 - self.percent) * centre - 1)
+
     def band_tops(self) -> np.ndarray:
         """The largest size of each band. Similar sets are at most one band apart."""
         tops = [0]

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from peerlake.llm import queries
+from peerlake.llm import near_duplicates, queries
 from peerlake.llm.near_duplicates import count_links, drop_near_duplicates, find_near_duplicates
 from peerlake.llm.segments import Similarity, allocate
 from tests.llm.support import (
@@ -110,6 +110,20 @@ def test_links_are_counted_once_in_a_group_that_fills_many_tiles(spark, without_
     assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 500, 501), (501, 0, 1)])
 
 
+def test_a_group_of_close_copies_is_counted_without_visits(spark, monkeypatch):
+    chooser, visits, seat = random.Random(1), [], near_duplicates._seat_visitors
+
+    def counted(texts, planned, *arguments):
+        visits.append(planned.select("node", "tile").distinct().count())
+        return seat(texts, planned, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_seat_visitors", counted)
+    texts = [edited(chooser, prose(1, 330), 2) for _ in range(1000)]
+    found = count_links(docs_of(spark, texts), tile_bytes=30_000)
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 999, 1000)])
+    assert sum(visits) < len(texts)
+
+
 def test_pairs_on_the_threshold_link_in_every_size_band(spark, with_relays):
     texts = []
     for k in range(1, 120):
