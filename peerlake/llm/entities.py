@@ -33,6 +33,8 @@ _HEXTET = r"\p{XDigit}{1,4}"
 _NUMBER_END = r"(?!\.\d)"
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
 _ASSIGNED = _SECRET_NAME + r"""["']? {0,3}[:=] {0,3}"""
+# Text up to the quote Q, unless it reads like the code after a string. No mention may hold a tab.
+_QUOTED = r"(?![ ,;)])(?:[^Q\\\t\r\n]|\\\S){6,}+(?=Q)"
 _IBAN_OF_ITS_LENGTH = "|".join(
     rf"{one_of([countries])}(?: ?[A-Z\d]){{{length - 2}}}"
     for length, countries in IBAN_COUNTRIES.items()
@@ -58,8 +60,7 @@ DETECTORS = (
         "email",
         r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     ),
-    Detector("secret", r'(?:[^"\\\r\n]|\\.){6,}+(?=")', lead=_ASSIGNED + '"'),
-    Detector("secret", r"(?:[^'\\\r\n]|\\.){6,}+(?=')", lead=_ASSIGNED + "'"),
+    *(Detector("secret", _QUOTED.replace("Q", quote), lead=_ASSIGNED + quote) for quote in "\"'"),
     Detector("secret", r"(?=\S{0,200}\d)\S{8,}(?<![.,;\"')])", lead=_ASSIGNED + "[\"']?"),
     Detector("secret", r"(?=[\w-]{0,16}\p{Alnum}{16})[\w-]++", lead=_KEY_PREFIX),
     Detector("secret", r"(?=\d*+[a-fA-F])(?=[a-fA-F]*+\d)\p{XDigit}{32,}+"),
