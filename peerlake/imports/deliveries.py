@@ -21,6 +21,7 @@ from peerlake.imports.faults import explain_refusals
 from peerlake.imports.records import KEY, checked_records, key_uses, stored_keys, table_rows
 from peerlake.imports.settlement import key_faults
 from peerlake.operators.joins import flag_members
+from peerlake.operators.sizing import materialize_sized
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES
 from peerlake.school import School
@@ -75,7 +76,7 @@ def _import(
         records = materialize(checked_records(lines, tables), partition_by="table_name")
         alone = _judge_alone(without_further_lines(lines), records, tables)
         contested = _contested_keys(current.school, _of_loaded(records, alone))
-        bad_keys = materialize(key_faults(contested))
+        bad_keys = materialize_sized(key_faults(contested))
         deliveries = _judge_by_keys(alone, bad_keys)
 
         def loads() -> dict[str, Change]:
@@ -104,7 +105,7 @@ def _judge_alone(lines: DataFrame, records: DataFrame, tables: Sequence[str]) ->
     ]
     faulty = records.where("fault IS NOT NULL").select("delivery_id").distinct()
     faults = {"missing_file": F.exists(F.array(*tables), F.isnull), "bad_line": F.col("is_faulty")}
-    return materialize(
+    return materialize_sized(
         flag_members(lines.groupBy("delivery_id").agg(*sizes), faulty, "is_faulty").select(
             "delivery_id", first_that_holds(faults, LOADED).alias("status"), *tables
         )
@@ -116,10 +117,10 @@ def _contested_keys(school: School, records: DataFrame) -> DataFrame:
 
     That leaves out nearly all: new keys that only one delivery knows, and stored parents.
     """
-    uses = materialize(
+    uses = materialize_sized(
         key_uses(records).groupBy("delivery_id", *KEY).agg(F.count_if("is_own").alias("copies"))
     )
-    return materialize(
+    return materialize_sized(
         flag_members(uses, stored_keys(school, uses), "is_stored")
         .where("copies > 0 OR NOT is_stored")
         .withColumn("deliveries", F.count("*").over(Window.partitionBy(KEY)))
@@ -130,7 +131,8 @@ def _contested_keys(school: School, records: DataFrame) -> DataFrame:
 def _judge_by_keys(deliveries: DataFrame, bad_keys: DataFrame) -> DataFrame:
     verdict = F.expr("IF(max(copies) > 0, 'duplicate_key', 'orphan') AS verdict")
     judged = deliveries.join(bad_keys.groupBy("delivery_id").agg(verdict), "delivery_id", "left")
-    return materialize(judged.withColumn("status", F.coalesce("verdict", "status")).drop("verdict"))
+    status = F.coalesce("verdict", "status")
+    return materialize_sized(judged.withColumn("status", status).drop("verdict"))
 
 
 def _log_rows(deliveries: DataFrame, tables: Sequence[str]) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from peerlake.imports.records import KEY
 from peerlake.operators.hierarchy import products_to_roots
-from peerlake.sources.scratch import materialize, materialize_with
+from peerlake.operators.sizing import materialize_sized, sized
+from peerlake.sources.scratch import materialize_with
 
 # Following chains costs about as much as a few passes. So it starts only after these, unless
 # many deliveries hang on another.
@@ -50,7 +51,7 @@ def _distinct_dependencies(contested: DataFrame) -> DataFrame:
     """Keys that the same deliveries use in the same way become one, named by a 128-bit hash."""
     use = ["delivery_id", "copies", "is_stored"]
     hashes = {name: F.bit_xor(F.xxhash64(F.lit(name), *use)) for name in KEY}
-    return materialize(
+    return materialize_sized(
         contested.withColumn("copies", F.least("copies", F.lit(2)))
         .select(*use, *[h.over(Window.partitionBy(KEY)).alias(n) for n, h in hashes.items()])
         .distinct()
@@ -65,9 +66,11 @@ def _verdicts(dependencies: DataFrame) -> DataFrame:
     One that hangs on several follows the latest and the earliest of them in turn.
     """
     guessed = dependencies.selectExpr("*", "1 AS verdict", "false AS is_final")
+    counts = F.expr("array(count(*), count_if(factor = -1), count_if(NOT is_final), count(parent))")
     for passes, choose in enumerate(cycle([F.max, F.min])):
-        counts = F.expr("array(count_if(factor = -1), count_if(NOT is_final), count(parent))")
-        links, (wrong, open_, hanging) = materialize_with(_next_links(guessed, choose), counts)
+        links = _next_links(guessed, choose)
+        links, (size, wrong, open_, hanging) = materialize_with(links, counts)
+        links = sized(links, size)
         if not (wrong and open_):
             return links.selectExpr("node AS delivery_id", "guess * factor AS verdict")
         if hanging >= _MANY_HANGING or passes >= _PLAIN_PASSES:

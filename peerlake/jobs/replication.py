@@ -14,6 +14,7 @@ from peerlake.functions.clock import parse_any_time
 from peerlake.functions.csv_fields import field_text, split_line, written_field
 from peerlake.functions.rules import first_that_holds
 from peerlake.imports.records import KEY
+from peerlake.operators.sizing import sized
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES, Field, Table
 from peerlake.school import School
@@ -86,16 +87,16 @@ def apply_changes(copy: Store, changes: DataFrame) -> Snapshot:
     in neither state raises `DivergedCopyError`, as when changes are applied out of order.
     """
     current = copy.snapshot()
+    if not (counts := dict(changes.groupBy("table_name").count().collect())):
+        return current
 
     def stored_records(name: str) -> DataFrame:
-        key = TABLES[name].fields[0]
-        keys = _of_table(changes, name).select(F.col("row_key").cast(key.sql_type).alias(key.name))
+        key, changed = TABLES[name].fields[0], sized(_of_table(changes, name), counts[name])
+        keys = changed.select(F.col("row_key").cast(key.sql_type).alias(key.name))
         return _records(current.matching(name, KeySet(keys)), TABLES[name])
 
-    if not (names := changes.agg(F.collect_set("table_name")).first()[0]):
-        return current
     with temporary_tables(copy.spark):
-        stored = reduce(DataFrame.union, in_parallel(copy.spark, stored_records, names))
+        stored = reduce(DataFrame.union, in_parallel(copy.spark, stored_records, counts))
         place = F.when(F.expr("record IS DISTINCT FROM old_record"), F.concat_ws(" row ", *KEY))
         pending, (diverged, *names) = materialize_with(
             changes.join(stored, KEY, "left").where("record IS DISTINCT FROM new_record"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.imports.quarantine import load_table_lines
+from peerlake.operators.sizing import materialize_sized
 from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Append, Change, Snapshot, Store
 from peerlake.streaming.sink import stream_into_store
@@ -42,7 +43,7 @@ def stream_xp(store: Store, requests: DataFrame, interval: str | None = None) ->
 
     def changes_of(current: Snapshot, batch: DataFrame) -> dict[str, Change]:
         batch = not_yet_logged(current, batch, outputs)
-        batch = materialize(batch, spark=store.spark)
+        batch = materialize_sized(batch, spark=store.spark)
         history = History.of(current, named_checks(current, batch.selectExpr("check_id AS id")))
         judged = materialize(
             guard_awards(batch, history, current.school.tasks).selectExpr(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.functions.states import is_start
+from peerlake.operators.sizing import materialize_sized
 from peerlake.reports.outcomes import outcomes_of_events
 from peerlake.reports.points import review_payments
 from peerlake.reports.presence import campus_presence
@@ -96,7 +97,7 @@ def stream_ledger(store: Store, p2p: DataFrame, interval: str | None = None) ->
         )
 
     def payments_of(starts: DataFrame) -> DataFrame:
-        current, starts = store.snapshot(), materialize(starts, spark=store.spark)
+        current, starts = store.snapshot(), materialize_sized(starts, spark=store.spark)
         checks = named_checks(current, starts.selectExpr("check_id AS id"))
         paid = review_payments(current.school.with_tables(p2p=starts, checks=checks))
         paid = paid.selectExpr(*PAIR, "1L AS points_amount", "check_date AS last_check_date")

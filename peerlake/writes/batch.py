@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.clock import is_time_of_day
 from peerlake.functions.states import is_start, is_verdict
+from peerlake.operators.sizing import sized
 from peerlake.operators.timeline import Fold, fits_one_task, in_hot_group, look_back, total
 from peerlake.sources.scratch import materialize_with
 
@@ -50,7 +51,7 @@ class RequestBatch:
         subject = F.expr(f"IF(kind = '{AWARD}', xxhash64(check_id), xxhash64(peer, task))")
         is_large = not fits_one_task(spark, size)
         return cls(
-            rows,
+            sized(rows, size),
             kinds=frozenset(known for known, count in zip(TARGET_TABLES, per_kind) if count),
             is_large=is_large,
             has_hot_subject=is_large and in_hot_group(rows, [subject]) is not False,

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.operators.sizing import materialize_sized
 from peerlake.sources.layouts import KeySet
-from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Lookup, Snapshot
 
 # What the history of checks that are named by their ids reads.
@@ -65,9 +65,10 @@ class History:
 
     @classmethod
     def of(cls, current: Snapshot, checks: DataFrame) -> History:
-        checks = materialize(checks.selectExpr("id AS check_id", "peer", "task", "check_date"))
+        checks = checks.selectExpr("id AS check_id", "peer", "task", "check_date")
+        checks = materialize_sized(checks)
         events = events_of(current, KeySet(checks.select("check_id"))).join(checks, "check_id")
-        return cls(checks, materialize(without_strays(current, events)))
+        return cls(checks, materialize_sized(without_strays(current, events)))
 
     @property
     def reviews(self) -> DataFrame:

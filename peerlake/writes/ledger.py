@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.rules import first_that_holds
 from peerlake.operators.joins import flag_members, lookup
+from peerlake.operators.sizing import materialize_sized
 from peerlake.operators.timeline import number_rows
-from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Upsert
 
 PAIR = ["checking_peer", "checked_peer"]
@@ -20,7 +20,7 @@ def pay_points(ledger: DataFrame, starts: DataFrame, highest_id: int, split: boo
     row can't overflow.
     """
     payments = starts.groupBy(PAIR).agg(F.count("*").alias("points"), F.min("seq").alias("seq"))
-    booked = materialize(lookup(ledger, payments, PAIR, "inner"))
+    booked = materialize_sized(lookup(ledger, payments, PAIR, "inner"))
     updated = booked.selectExpr("id", *PAIR, "points_amount + points AS points_amount")
     flagged = flag_members(payments, booked.select(PAIR).distinct(), "is_booked")
     inserted = (

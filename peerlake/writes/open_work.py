@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start, is_success, is_verdict
 from peerlake.operators.joins import flag_members, lookup
+from peerlake.operators.sizing import materialize_sized
 from peerlake.reports.outcomes import checks_by_id
 from peerlake.schema import TABLES
 from peerlake.school import School
@@ -30,6 +31,7 @@ OPEN_WORK = "open_work"
 
 _COLUMNS = ["waits_for", "check_id", "checking_peer", "peer", "task", "check_date"]
 _KEY = ["peer", "check_id", "waits_for", "checking_peer"]
+_IS_BEFORE = "is_before"
 _SOURCES = ["checks", "p2p", "verter", "xp"]
 _LOOKUPS: list[Lookup] = [(OPEN_WORK, ["peer"]), ("xp", ["check_id"])]
 
@@ -57,10 +59,56 @@ def unfinished_work(store: Store, peer: str | None = None) -> DataFrame:
 
 def open_work(school: School) -> DataFrame:
     """The list, worked out from the tables. Events without a check are ignored."""
-    checks, is_review = checks_by_id(school), F.col("is_review")
-    reviews = (
-        lookup(school.p2p, checks, "check_id", "inner")
-        .groupBy("checking_peer", "peer", "task")
+    checks = checks_by_id(school)
+    reviews = lookup(school.p2p, checks, "check_id", "inner")
+    facts = _with_awards(stage_events(school.p2p, school.verter), school.xp)
+    facts = facts.unionByName(checks, allowMissingColumns=True)
+    return _open_reviews(reviews).union(_due_on_checks(facts))
+
+
+def open_work_change(current: Snapshot, history: History, added: Mapping[str, Change]) -> Change:
+    """What the rows that a batch has `added`, by table, do to the list.
+
+    The lists before and after come from one pass, in which stored rows count for both. The history
+    may hold only some checks of an award's peer and task. But then the batch has added no event to
+    them, so whatever their reviews look like, it is the same before and after.
+    """
+    new = {
+        name: added[name].rows if name in added else current.school.table(name).limit(0)
+        for name in _SOURCES
+    }
+    if not _is_current(current):
+        school = _counted_school(current)
+        grown = {name: school.table(name).union(rows) for name, rows in new.items()}
+        return Replace(open_work(school.with_tables(**grown)))
+
+    checks = history.checks.union(new["checks"])
+    stored = _with_awards(history.events, current.matching("xp", KeySet(checks.select("check_id"))))
+    new_events = lookup(stage_events(new["p2p"], new["verter"]), checks, "check_id", "inner")
+    facts = materialize_sized(
+        stored.withColumn(_IS_BEFORE, F.explode(F.lit([True, False]))).unionByName(
+            _with_awards(new_events, new["xp"]).withColumn(_IS_BEFORE, F.lit(False))
+        )
+    )
+    differences = (
+        _open_reviews(facts.where("is_review"), _IS_BEFORE)
+        .union(_due_on_checks(facts, _IS_BEFORE))
+        .groupBy(_COLUMNS)
+        .agg(F.count("*").alias("states"), F.bool_and(_IS_BEFORE).alias("is_done"))
+        .where("states = 1")
+    )
+    return Upsert(differences.drop("states"), _KEY, removes="is_done")
+
+
+def _with_awards(events: DataFrame, xp: DataFrame) -> DataFrame:
+    awards = xp.selectExpr("check_id", "true AS is_award")
+    return events.unionByName(awards, allowMissingColumns=True)
+
+
+def _open_reviews(reviews: DataFrame, *states: str) -> DataFrame:
+    """The reviews that wait for a verdict, from events with their check's peer, task and date."""
+    return (
+        reviews.groupBy("checking_peer", "peer", "task", *states)
         .agg(
             F.max_by(is_start(), "id").alias("is_open"),
             F.max("check_id").alias("check_id"),
@@ -68,57 +116,35 @@ def open_work(school: School) -> DataFrame:
         )
         .where("is_open")
         .withColumn("waits_for", F.lit("review"))
+        .select(*_COLUMNS, *states)
     )
-    stages = (
-        stage_events(school.p2p, school.verter)
-        .groupBy("check_id")
+
+
+def _due_on_checks(facts: DataFrame, *states: str) -> DataFrame:
+    """The gradings and awards that are due, from one aggregate over each check's events and awards.
+
+    A check counts only if one of its `facts` gives its peer, task and date.
+    """
+    is_review = F.col("is_review")
+    due = F.array(
+        F.when(F.expr("grading_started AND NOT grading_ended"), "grading"),
+        F.when(F.expr("review_passed AND grading_passed IS NOT FALSE AND awards = 0"), "xp"),
+    )
+    return (
+        facts.groupBy("check_id", *states)
         .agg(
+            *[F.max(name).alias(name) for name in ("peer", "task", "check_date")],
             F.max_by(is_success(), F.when(is_review, F.col("id"))).alias("review_passed"),
             F.max_by(is_success(), F.when(~is_review, F.col("id"))).alias("grading_passed"),
             F.bool_or(~is_review & is_start()).alias("grading_started"),
             F.bool_or(~is_review & is_verdict()).alias("grading_ended"),
+            F.count("is_award").alias("awards"),
         )
-    )
-    due = F.array(
-        F.when(F.expr("grading_started AND NOT grading_ended"), "grading"),
-        F.when(F.expr("review_passed AND grading_passed IS NOT FALSE AND NOT is_awarded"), "xp"),
-    )
-    others = (
-        flag_members(stages, school.xp.select("check_id").distinct(), "is_awarded")
-        .select("check_id", F.explode(F.array_compact(due)).alias("waits_for"))
-        .join(checks, "check_id")
+        .where("peer IS NOT NULL")
+        .withColumn("waits_for", F.explode(F.array_compact(due)))
         .withColumn("checking_peer", F.lit(None))
+        .select(*_COLUMNS, *states)
     )
-    return reviews.select(_COLUMNS).union(others.select(_COLUMNS))
-
-
-def open_work_change(current: Snapshot, history: History, added: Mapping[str, Change]) -> Change:
-    """What the rows that a batch has `added`, by table, do to the list.
-
-    The history may hold only some checks of an award's peer and task. But then the batch has added
-    no event to them, so whatever their reviews look like, it is the same before and after.
-    """
-
-    def grown(school: School) -> School:
-        return school.with_tables(
-            **{name: school.table(name).union(added[name].rows) for name in added.keys() & _SOURCES}
-        )
-
-    if not _is_current(current):
-        return Replace(open_work(grown(_counted_school(current))))
-    checks = history.checks.withColumnRenamed("check_id", "id")
-    touched = _with_events(current.school, history.events).with_tables(checks=checks)
-    awards = current.matching("xp", KeySet(checks_by_id(grown(touched)).select("check_id")))
-    touched = touched.with_tables(xp=awards.select(TABLES["xp"].columns))
-    before, after = open_work(touched), open_work(grown(touched))
-    differences = (
-        before.withColumn("is_done", F.lit(True))
-        .union(after.withColumn("is_done", F.lit(False)))
-        .groupBy(_COLUMNS)
-        .agg(F.count("*").alias("states"), F.bool_and("is_done").alias("is_done"))
-        .where("states = 1")
-    )
-    return Upsert(differences.drop("states"), _KEY, removes="is_done")
 
 
 def _is_current(current: Snapshot) -> bool:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start
+from peerlake.operators.sizing import materialize_sized
 from peerlake.schema import TABLES
 from peerlake.sources.layouts import KeySet
-from peerlake.sources.scratch import materialize, temporary_tables
+from peerlake.sources.scratch import temporary_tables
 from peerlake.sources.store import Append, Change, Lookup, Snapshot, Store
 from peerlake.sources.tables import empty_table
 from peerlake.writes.awards import guard_awards
@@ -124,7 +125,7 @@ def not_yet_logged(current: Snapshot, requests: DataFrame, logs: Sequence[str])
     """The distinct requests whose `seq` is in none of the logs, which are only looked up."""
     requests = requests.distinct()
     if written := [name for name in logs if name in current.tables]:
-        requests = materialize(requests, spark=current.store.spark)
+        requests = materialize_sized(requests, spark=current.store.spark)
         numbers = KeySet(requests.select("seq"))
         for name in written:
             requests = requests.join(current.matching(name, numbers), "seq", "left_anti")
@@ -156,12 +157,13 @@ def _judge(
     judged = {}
     if REVIEW in batch.kinds:
         names = batch.of_kind(REVIEW).selectExpr("explode(array(peer, checking_peer)) AS nickname")
-        named = school.with_tables(peers=current.matching("peers", KeySet(names.distinct())))
-        judged[REVIEW] = materialize(judge_reviews(batch, named, history, highest_ids))
+        peers = materialize_sized(current.matching("peers", KeySet(names.distinct())))
+        named = school.with_tables(peers=peers)
+        judged[REVIEW] = materialize_sized(judge_reviews(batch, named, history, highest_ids))
         added = _added_rows(judged[REVIEW])
     if GRADING in batch.kinds:
         gradings = judge_gradings(batch, history, added, highest_ids["verter"], target)
-        judged[GRADING] = materialize(gradings)
+        judged[GRADING] = materialize_sized(gradings)
         added = added.unionByName(_added_rows(judged[GRADING]), allowMissingColumns=True)
     if AWARD in batch.kinds:
         awards = guard_awards(
@@ -171,7 +173,8 @@ def _judge(
             added_events=added if judged else None,
             split=batch.has_hot_subject,
         ).withColumn("applied_check_id", F.when(is_accepted(), F.col("check_id")))
-        judged[AWARD] = materialize(batch.number(awards, row_id=(is_accepted(), highest_ids["xp"])))
+        numbered = batch.number(awards, row_id=(is_accepted(), highest_ids["xp"]))
+        judged[AWARD] = materialize_sized(numbered)
     return judged
 
 
