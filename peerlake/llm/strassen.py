@@ -6,16 +6,16 @@ accuracy. With int64 they cost nothing: even if a sum wraps around, a result tha
 
 import numpy as np
 
-# A product with a side of at most this length is computed directly.
+# A product of halves with a side of at most this length is computed directly.
 LEAF_SIDE = 32
 
 
 def inner_products(left: np.ndarray, right: np.ndarray, leaf_side: int = LEAF_SIDE) -> np.ndarray:
-    """`left @ right.T` for int64 matrices with rows of one length."""
-    if min(*left.shape, len(right)) <= leaf_side:
-        return np.einsum("ik,jk->ij", left, right)
+    """`left @ right.T` for int64 matrices with rows of one length, in at least one step."""
 
     def product(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if min(*first.shape, len(second)) <= leaf_side:
+            return np.einsum("ik,jk->ij", first, second)
         return inner_products(first, second, leaf_side)
 
     a11, a12, a21, a22 = _quarters(left)

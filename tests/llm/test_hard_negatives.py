@@ -49,12 +49,13 @@ def test_strassen_equals_the_plain_product_for_any_shape(shape, leaf_side, seed)
     assert strassen.inner_products(left, right, leaf_side).tolist() == expected.tolist()
 
 
-def test_a_production_tile_takes_seven_products_of_halves(monkeypatch):
+@pytest.mark.parametrize("anchors", [1, 5, hard_negatives.TILE_ANCHORS])
+def test_a_tile_of_any_height_takes_seven_products_of_halves(monkeypatch, anchors):
     shapes, einsum = [], np.einsum
     monkeypatch.setattr(np, "einsum", lambda *args: shapes.append(args[1].shape) or einsum(*args))
-    sides = hard_negatives.TILE_ANCHORS, hard_negatives.TILE_CANDIDATES
+    sides = anchors, hard_negatives.TILE_CANDIDATES
     strassen.inner_products(*(np.ones((side, 64), np.int64) for side in sides))
-    assert shapes == [(sides[0] // 2, 32)] * 7
+    assert shapes == [((anchors + 1) // 2, 32)] * 7
 
 
 @given(st.integers(0, 99), st.integers(1, 29), st.integers(1, 6))
