@@ -104,7 +104,8 @@ def find_near_duplicates(
     words than a shingle is one shingle. A text without words, also a null one, has none and is
     linked with nothing. A pair exactly on the threshold is linked. Repeated rows stay, and a null
     id never names a component that has another. No rows give no rows. Other columns are ignored. A
-    very long text is handled whole. If it has a near copy, that takes 45 times its size of memory.
+    very long text is handled whole. If it has a near copy, a task needs about 27 times its size
+    of memory on top of its input.
     """
     with short_lived_shuffles(docs.sparkSession):
         members = _classify(_prepare(docs, doc_id, text, similarity, tile_bytes))

@@ -1,6 +1,7 @@
 """The steps of the similarity join that run inside tasks, each on a bounded share of the data."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ from peerlake.llm.segments import (
     numbered_shingles,
     segments_of,
 )
-from peerlake.llm.words import text_slices
+from peerlake.llm.words import encode_rows, text_slices
 
 SHARED = "key bigint, spare bigint, shared bigint"
 INDEXED = (
@@ -44,6 +45,9 @@ SEATED = "node bigint, dst bigint, slack bigint"
 LINKS = "src bigint, dst bigint"
 PARTNERS = "node bigint, partners bigint"
 
+# A block's index entries are made for about this many shingles at a time.
+PIECE_SHINGLES = 1 << 19
+
 _SUBSET, _DELETION, _SHINGLE = range(3)
 _KNOWN_SHARED = 0
 _NEVER = np.iinfo(np.int64).max
@@ -91,40 +95,50 @@ def count_shared(parcels: pa.Table) -> pa.Table:
 
 
 class _Entries(NamedTuple):
-    """The index entries of a block: all subsets, then all deletions, then all shingles."""
+    """Index entries: the subsets of a run of segments, then their deletions, then some shingles."""
 
-    sets: Sets
-    segments: Segments
     signatures: np.ndarray
-    # The segment of each subset and deletion.
+    run: slice
+    # The segment, within the run, of each subset and deletion, and the text of each shingle.
     segment_of: np.ndarray
-
-
-def _entries(texts: pa.Table, similarity: Similarity) -> _Entries:
-    sets = hashed_shingles(texts["text"], similarity.words)
-    segments = segments_of(sets, similarity)
-    homes = owners_of(segments.sizes)
-    # Deleting a lone shingle gives the empty subset, which is everywhere. So segments of fewer
-    # than two have no deletions, and never get a second unit.
-    deletable = segments.sizes[homes] > 1
-    homes = homes[deletable]
-    signatures = [
-        scramble(segments.sums) & ~3 | _SUBSET,
-        scramble(segments.sums[homes] - segments.shingles[deletable]) & ~3 | _DELETION,
-        sets.members & ~3 | _SHINGLE,
-    ]
-    segment_of = np.concatenate([np.arange(len(segments.sums)), homes])
-    return _Entries(sets, segments, np.concatenate(signatures), segment_of)
+    text_of: np.ndarray
+
+
+def _entries(sets: Sets, segments: Segments) -> Iterator[_Entries]:
+    """All index entries of a block, in pieces that stay small however long a text is."""
+    pieces = len(segments.shingles) // PIECE_SHINGLES + 1
+    cuts = np.outer(np.arange(pieces + 1), [len(segments.sums), len(sets.members)]) // pieces
+    bounds = bounds_of(segments.sizes)
+    for (first, start), (last, stop) in pairwise(cuts):
+        sums, sizes = segments.sums[first:last], segments.sizes[first:last]
+        homes = owners_of(sizes)
+        # Deleting a lone shingle gives the empty subset, which is everywhere. So segments of fewer
+        # than two have no deletions, and never get a second unit.
+        deletable = sizes[homes] > 1
+        homes = homes[deletable]
+        deleted = segments.shingles[bounds[first] : bounds[last]][deletable]
+        signatures = [
+            scramble(sums) & ~3 | _SUBSET,
+            scramble(sums[homes] - deleted) & ~3 | _DELETION,
+            sets.members[start:stop] & ~3 | _SHINGLE,
+        ]
+        segment_of = np.concatenate([np.arange(len(sums)), homes])
+        text_of = owners_of(np.diff(sets.bounds.clip(start, stop)))
+        yield _Entries(np.concatenate(signatures), slice(first, last), segment_of, text_of)
 
 
 def post_entries(block: int, texts: pa.Table, similarity: Similarity, parts: int) -> pa.Table:
     """Parcels of (signature, number of holders, sum of their hashes) for one block of texts."""
-    _, segments, signatures, segment_of = _entries(texts, similarity)
-    first, ranks = distinct(signatures)
+    sets = hashed_shingles(texts["text"], similarity.words)
+    segments = segments_of(sets, similarity)
     holders = np.repeat(scramble(texts["node"].to_numpy() + 1)[segments.sets], segments.counts)
-    hash_sums = sums_by(ranks[: len(segment_of)], holders[segment_of], len(first))
-    records = np.stack([signatures[first], np.bincount(ranks), hash_sums])
-    return send(block, scale(records[0], parts), records, parts)
+    parcels = []
+    for signatures, run, segment_of, _ in _entries(sets, segments):
+        first, ranks = distinct(signatures)
+        hash_sums = sums_by(ranks[: len(segment_of)], holders[run][segment_of], len(first))
+        records = np.stack([signatures[first], np.bincount(ranks), hash_sums])
+        parcels.append(send(block, scale(records[0], parts), records, parts))
+    return pa.concat_tables(parcels)
 
 
 def measure_lists(part: int, parcels: pa.Table, blocks: int) -> pa.Table:
@@ -141,7 +155,8 @@ def measure_lists(part: int, parcels: pa.Table, blocks: int) -> pa.Table:
     paired = np.flatnonzero(keys[1:] == keys[:-1] ^ (_SUBSET ^ _DELETION))
     twins[paired], twins[paired + 1] = paired + 1, paired
     telling = np.flatnonzero(((lengths > 1) | (twins >= 0))[ranks])
-    own, twin = ranks[telling], twins[ranks[telling]]
+    own, order = sorted_with_order(ranks[telling])
+    telling, twin = telling[order], twins[own]
     answers = [keys[own], lengths[own], names[own]]
     answers += [take_or(lengths, twin, 0), take_or(names, twin, 0)]
     return send(part, senders[telling], np.stack(answers), blocks)
@@ -154,44 +169,84 @@ def choose_probes(texts: pa.Table, parcels: pa.Table, similarity: Similarity) ->
     no larger than itself. `weights` count how many of its entries each list stands for. `oddity` is
     the mean over its shingles of one over their number of holders.
     """
-    sets, segments, signatures, segment_of = _entries(texts, similarity)
-    *_, answers = receive(parcels, 5)
-    found = find(answers[0], signatures)
-    shared_shingles = list_sums(found[len(segment_of) :] >= 0, sets.bounds)
-    reach = similarity.largest_partner(sets.sizes, shared_shingles)
-    rarity = 1 / take_or(answers[1], found[len(segment_of) :], 1)
-    oddity = np.bincount(owners_of(sets.sizes), rarity, len(texts)) / sets.sizes.clip(min=1)
-    found = found[: len(segment_of)]
-    lengths, names, twin_lengths, twin_names = (take_or(field, found, 0) for field in answers[1:])
+    sets = hashed_shingles(texts["text"], similarity.words)
+    segments = segments_of(sets, similarity)
+    found, (lengths, names, twin_lengths, twin_names) = _look_up(_entries(sets, segments), parcels)
+
+    shared_shingles, rarity = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    rivals, neighbours = np.empty((2, len(segments.sums)), np.int64)
+    for (_, run, segment_of, text_of), rows in zip(_entries(sets, segments), found):
+        subsets, (rows, shingle_rows) = run.stop - run.start, np.split(rows, [len(segment_of)])
+        holders = lengths[shingle_rows]
+        shared_shingles += np.bincount(text_of[holders > 0], minlength=len(texts))
+        rarity += np.bincount(text_of, 1 / holders.clip(min=1), len(texts))
+        rivals[run] = (lengths[rows[:subsets]] - 1).clip(min=0)
+        neighbours[run] = sums_by(segment_of, twin_lengths[rows], subsets)
+    neighbours[segments.sizes < 2] = _NEVER
 
+    reach = similarity.largest_partner(sets.sizes, shared_shingles)
     sizes = sets.sizes[segments.sets]
     largest = np.minimum.reduce([sizes, reach[segments.sets], segments.tops])
     has_partners = largest >= np.maximum(similarity.smallest_partner(sizes), segments.floors)
     units = np.where(has_partners, similarity.most_differences(sizes, largest) + 1, 0)
-    subsets = len(segments.sums)
-    neighbours = np.where(segments.sizes > 1, sums_by(segment_of, twin_lengths, subsets), _NEVER)
-    spent = allocate((lengths[:subsets] - 1).clip(min=0), neighbours, segments.counts, units)
-
-    text_of = np.repeat(segments.sets, segments.counts)[segment_of]
-    equal = np.flatnonzero((spent > 0) & (lengths[:subsets] > 1))
-    near = np.flatnonzero((spent[segment_of] == 2) & (twin_lengths > 0))
-    is_subset = np.arange(len(segment_of)) < subsets
-    posted = np.flatnonzero((twin_lengths > 0) | is_subset & (lengths > 1))
-    lists, weights = _tally(text_of[posted], names[posted], len(texts))
-    probed = np.concatenate([names[equal], twin_names[near]])
-    probes, _ = _tally(text_of[np.concatenate([equal, near])], probed, len(texts))
-    indexed = {"node": texts["node"], "text": texts["text"], "size": sets.sizes}
-    indexed |= {"shared": shared_shingles, "reach": reach, "oddity": oddity}
-    indexed |= {"lists": lists, "weights": weights, "probes": probes}
+    spent = allocate(rivals, neighbours, segments.counts, units)
+
+    owners, posted, probed = np.repeat(segments.sets, segments.counts), [], []
+    for (_, run, segment_of, _), rows in zip(_entries(sets, segments), found):
+        rows = rows[: len(segment_of)]
+        text_of, paid = owners[run][segment_of], spent[run][segment_of]
+        has_equal = (np.arange(len(rows)) < run.stop - run.start) & (lengths[rows] > 1)
+        has_twin = twin_lengths[rows] > 0
+        for tallies, chosen, named in (
+            (posted, has_equal | has_twin, names),
+            (probed, has_equal & (paid > 0), names),
+            (probed, has_twin & (paid == 2), twin_names),
+        ):
+            once = np.ones(chosen.sum(), np.int64)
+            tallies.append(_tally(text_of[chosen], named[rows[chosen]], once))
+    members, lists, weights = _tally(*np.hstack(posted))
+    probers, probes, _ = _tally(*np.hstack(probed))
+    indexed = {
+        "node": texts["node"],
+        "text": texts["text"],
+        "size": sets.sizes,
+        "shared": shared_shingles,
+        "reach": reach,
+        "oddity": rarity / sets.sizes.clip(min=1),
+        "lists": as_lists(lists, members, len(texts)),
+        "weights": as_lists(weights, members, len(texts)),
+        "probes": as_lists(probes, probers, len(texts)),
+    }
     return pa.table(indexed).filter(reach >= similarity.smallest_partner(sets.sizes))
 
 
-def _tally(owners: np.ndarray, values: np.ndarray, size: int) -> tuple[pa.ListArray, pa.ListArray]:
-    """Each owner's distinct values, and how often it has them."""
+def _look_up(pieces: Iterator[_Entries], parcels: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each piece the answers to its entries, as numbers of the distinct answers, and those.
+
+    Answer 0 is all zeros, and goes to the entries that are alone in their list.
+    """
+    parcels = parcels.sort_by("source")
+    keys, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    answers = [np.zeros((1, 4), np.int64)]
+    for some in text_slices(parcels["data"]):
+        *_, received = receive(parcels[some], 5)
+        codes, kinds = encode_rows(received[1:].T)
+        keys.append(received[0].copy())
+        numbers.append(codes + sum(map(len, answers)))
+        answers.append(kinds)
+    keys, numbers = np.concatenate(keys), np.concatenate([*numbers, np.zeros(1, np.int32)])
+    # Parcels that came through relays hold the ranges of several parts.
+    if (keys[1:] < keys[:-1]).any():
+        keys, order = sorted_with_order(keys)
+        numbers[:-1] = numbers[order]
+    return [numbers[find(keys, piece.signatures)] for piece in pieces], np.vstack(answers).T
+
+
+def _tally(owners: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The distinct (owner, value) pairs in order, each with the sum of its weights."""
     first, ranks = distinct(values)
-    pairs, counts = np.unique(owners * len(first) + ranks, return_counts=True)
-    owners, ranks = np.divmod(pairs, max(len(first), 1))
-    return as_lists(values[first][ranks], owners, size), as_lists(counts, owners, size)
+    pairs, ranks = distinct(owners * len(first) + ranks)
+    return np.stack([owners[pairs], values[pairs], sums_by(ranks, weights, len(pairs))])
 
 
 def join_residents(residents: pa.Table, similarity: Similarity) -> pa.Table:

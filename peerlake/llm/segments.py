@@ -26,7 +26,7 @@ from peerlake.llm.arrays import (
     scramble,
     starts_run,
 )
-from peerlake.llm.words import Words, encode_pieces, split_words
+from peerlake.llm.words import Words, encode_rows, split_words
 
 # There are this many segments per unit at least, so that common ones needn't be probed.
 _SEGMENTS_PER_UNIT = 1.25
@@ -111,8 +111,7 @@ def hashed_shingles(texts: pa.Array, words: int) -> Sets:
 def numbered_shingles(texts: pa.Array, words: int) -> Sets:
     """Each text's distinct shingles as small numbers, equal only if all their words are."""
     stream, starts, counts = _shingle_starts(split_words(texts), words)
-    spelled = sliding_window_view(stream, words)[starts]
-    numbers, _ = encode_pieces(spelled.tobytes(), np.arange(len(starts)) * words * stream.itemsize)
+    numbers, _ = encode_rows(sliding_window_view(stream, words)[starts])
     return _as_sets(numbers.copy(), counts)
 
 

@@ -67,6 +67,17 @@ def encode_pieces(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, pa.Array
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def encode_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's code, and the distinct rows."""
+    matrix, width = np.ascontiguousarray(matrix), matrix.shape[1]
+    buffers = [None, pa.py_buffer(matrix.ravel())]
+    rows = pa.Array.from_buffers(pa.binary(width * matrix.itemsize), len(matrix), buffers)
+    encoded = rows.dictionary_encode()
+    data, count = encoded.dictionary.buffers()[1] or b"", len(encoded.dictionary) * width
+    distinct = np.frombuffer(data, matrix.dtype, count).reshape(-1, width)
+    return encoded.indices.to_numpy(), distinct
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes = AT_WHITE_SPACE) -> Words:
     """The words of whole texts, with A-Z in lower case. Null has no words."""
     data, text_bounds = utf8_of(texts)
