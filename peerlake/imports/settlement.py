@@ -7,6 +7,10 @@ rival has loaded.
 Since deliveries depend only on earlier ones, just one set of verdicts is consistent. The search for
 it starts from the guess that everything loads, so sound deliveries take one pass however they build
 on each other. From there it works outwards from the verdicts that turn out wrong.
+
+Some feeds have no such shortcut, like rolling exports that each repeat rows of several before. So
+a bounded run of the earliest open deliveries is also settled in order after each pass. That bounds
+the passes for any feed, and one with few dependencies needs none.
 """
 
 from collections.abc import Callable
@@ -18,7 +22,10 @@ from pyspark.sql import functions as F
 from peerlake.imports.records import KEY
 from peerlake.operators.hierarchy import products_to_roots
 from peerlake.operators.sizing import materialize_sized, sized
-from peerlake.sources.scratch import materialize_with
+from peerlake.sources.scratch import materialize_counted, materialize_with
+
+# The most uses of keys, over all their deliveries, that one task settles in order at a time.
+IN_ORDER_USES = 4_000
 
 # Following chains costs about as much as a few passes. So it starts only after these, unless
 # many deliveries hang on another.
@@ -51,7 +58,7 @@ def _distinct_dependencies(contested: DataFrame) -> DataFrame:
     """Keys that the same deliveries use in the same way become one, named by a 128-bit hash."""
     use = ["delivery_id", "copies", "is_stored"]
     hashes = {name: F.bit_xor(F.xxhash64(F.lit(name), *use)) for name in KEY}
-    return materialize_sized(
+    return (
         contested.withColumn("copies", F.least("copies", F.lit(2)))
         .select(*use, *[h.over(Window.partitionBy(KEY)).alias(n) for n, h in hashes.items()])
         .distinct()
@@ -65,7 +72,11 @@ def _verdicts(dependencies: DataFrame) -> DataFrame:
     wrong guess right. A correction runs down the whole chain of deliveries that hang on it at once.
     One that hangs on several follows the latest and the earliest of them in turn.
     """
+    dependencies, uses = materialize_counted(dependencies)
+    dependencies = sized(dependencies, uses)
     guessed = dependencies.selectExpr("*", "1 AS verdict", "false AS is_final")
+    if uses <= IN_ORDER_USES:
+        return _earliest_in_order(guessed)
     counts = F.expr("array(count(*), count_if(factor = -1), count_if(NOT is_final), count(parent))")
     for passes, choose in enumerate(cycle([F.max, F.min])):
         links = _next_links(guessed, choose)
@@ -76,9 +87,47 @@ def _verdicts(dependencies: DataFrame) -> DataFrame:
         if hanging >= _MANY_HANGING or passes >= _PLAIN_PASSES:
             links = links.drop("factor").join(products_to_roots(links), "node")
         guesses = links.selectExpr("node AS delivery_id", "guess * factor AS verdict", "is_final")
+        settled = materialize_sized(_earliest_in_order(dependencies.join(guesses, "delivery_id")))
+        others = guesses.join(settled, "delivery_id", "left_anti")
+        guesses = others.union(settled.withColumn("is_final", F.lit(True)))
         guessed = dependencies.join(guesses, "delivery_id")
 
 
+def _earliest_in_order(guessed: DataFrame) -> DataFrame:
+    """(delivery_id, verdict) for as many of the first open deliveries as fit `IN_ORDER_USES`.
+
+    All others before them are final, so these verdicts are exact. Once a delivery has loaded, every
+    key that it uses exists, whether it brought the key or pointed at it.
+    """
+    surely_loaded = _among_earlier(F.bool_or(F.expr("copies > 0 AND verdict = 1 AND is_final")))
+    use = F.struct(F.concat_ws(" ", *KEY).alias("key"), "copies", "existed")
+    in_order = F.sort_array(F.collect_list(F.struct("delivery_id", "uses")))
+    # The limit may cut into the last delivery, which then has to wait.
+    whole = F.count("*") - (F.sum(F.size("uses")) > IN_ORDER_USES).cast("int")
+    is_sound = "use.copies + int(use.existed OR array_contains(loaded.keys, use.key)) = 1"
+    verdicts = f"""aggregate(
+        queue,
+        named_struct('keys', CAST(array() AS array<string>), 'ids', CAST(array() AS array<bigint>)),
+        (loaded, next) -> IF(
+            forall(next.uses, use -> {is_sound}),
+            named_struct(
+                'keys', concat(loaded.keys, next.uses.key),
+                'ids', array_append(loaded.ids, next.delivery_id)),
+            loaded),
+        loaded -> transform(
+            queue.delivery_id, id -> struct(id, IF(array_contains(loaded.ids, id), 1, -1))))"""
+    return (
+        guessed.withColumn("existed", F.col("is_stored") | surely_loaded.eqNullSafe(True))
+        .where("NOT is_final")
+        .orderBy("delivery_id")
+        .limit(IN_ORDER_USES + 1)
+        .groupBy("delivery_id")
+        .agg(F.collect_list(use).alias("uses"))
+        .agg(F.slice(in_order, 1, whole.cast("int")).alias("queue"))
+        .selectExpr(f"inline({verdicts}) AS (delivery_id, verdict)")
+    )
+
+
 def _next_links(guessed: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
     """Each delivery's `guess`, the `factor` that corrects it, and a `parent` that would flip it.
 

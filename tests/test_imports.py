@@ -227,8 +227,15 @@ def assert_task_files_load_one_by_one(spark, tmp_path, deliveries):
     assert_rows(statuses, [(number, status) for number, status, _ in judged])
 
 
-def test_long_chains_of_deliveries_take_few_passes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(settlement, "_next_links", passes := Mock(wraps=settlement._next_links))
+@pytest.fixture
+def passes(monkeypatch):
+    """Counts the passes, and leaves all the work to them, as in a very large feed."""
+    monkeypatch.setattr(settlement, "IN_ORDER_USES", 0)
+    monkeypatch.setattr(settlement, "_next_links", Mock(wraps=settlement._next_links))
+    return settlement._next_links
+
+
+def test_long_chains_of_deliveries_take_few_passes(spark, tmp_path, passes):
     refused = [[(f"a{n + 1}", f"a{n}")] for n in range(200)]
     mended = [[("b0", "gone")], [("b0", "")], *([(f"b{n + 1}", f"b{n}")] for n in range(200))]
     rivals = [[(f"c{n}", ""), (f"c{n + 1}", "")] for n in range(200)]
@@ -261,14 +268,25 @@ def beside_a_refused_chain(deliveries):
     ids=["sound", "refused", "mended and sent again", "interleaved"],
 )
 def test_deliveries_with_two_parents_take_few_passes(
-    spark, tmp_path, monkeypatch, deliveries, most_passes
+    spark, tmp_path, passes, deliveries, most_passes
 ):
-    monkeypatch.setattr(settlement, "_next_links", passes := Mock(wraps=settlement._next_links))
     assert_task_files_load_one_by_one(spark, tmp_path, deliveries)
     assert passes.call_count <= most_passes
 
 
-def test_tangled_deliveries_equal_one_by_one(spark, tmp_path):
+@pytest.mark.parametrize("in_order, most_passes", [(settlement.IN_ORDER_USES, 0), (401, 3)])
+def test_rolling_exports_take_few_passes(
+    spark, tmp_path, monkeypatch, passes, in_order, most_passes
+):
+    monkeypatch.setattr(settlement, "IN_ORDER_USES", in_order)
+    last_four_days = [[(f"day{n + day}", "") for day in range(4)] for n in range(200)]
+    assert_task_files_load_one_by_one(spark, tmp_path, last_four_days)
+    assert passes.call_count <= most_passes
+
+
+@pytest.mark.parametrize("in_order", [0, 333, settlement.IN_ORDER_USES])
+def test_tangled_deliveries_equal_one_by_one(spark, tmp_path, monkeypatch, in_order):
+    monkeypatch.setattr(settlement, "IN_ORDER_USES", in_order)
     random = Random(1)
 
     def task(tangle):
