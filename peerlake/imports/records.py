@@ -16,6 +16,7 @@ from peerlake.functions.csv_fields import canonical_value, field_text, split_lin
 from peerlake.functions.rules import broken_domain, first_that_holds
 from peerlake.schema import NUMBERED_TABLES, TABLES
 from peerlake.school import School
+from peerlake.sources.layouts import id_cell, in_spans
 from peerlake.sources.long_records import judged_text, without_further_lines
 
 KEY = ["table_name", "row_key"]
@@ -180,16 +181,19 @@ def key_uses(records: DataFrame) -> DataFrame:
 def stored_keys(school: School, wanted: DataFrame) -> DataFrame:
     """The (table_name, row_key) of `wanted` that are stored. `wanted` is read twice.
 
-    Only the tables asked for are scanned, and only over the range of ids asked for, so checking
-    new ids skips nearly all stored data.
+    Only the tables asked for are scanned, and only over a few ranges around the ids asked for. So
+    checking new ids skips nearly all stored data, even if some rows point at very old ones.
     """
     number = F.when(F.col("table_name").isin(NUMBERED_TABLES), F.col("row_key").cast("bigint"))
-    ranges = wanted.groupBy("table_name").agg(F.min(number), F.max(number))
+    cells = wanted.where("row_key IS NOT NULL").groupBy("table_name", id_cell(number))
+    spans = defaultdict(list)
+    for name, _, lowest, highest in cells.agg(F.min(number), F.max(number)).collect():
+        spans[name].append((lowest, highest))
     found = [wanted.select(KEY).limit(0)]
-    for name, lowest, highest in ranges.collect():
+    for name in spans:
         rows, key = school.table(name), F.col("row_key")
         if name in NUMBERED_TABLES:
-            rows, key = rows.where(F.col("id").between(lowest, highest)), number
+            rows, key = rows.where(in_spans("id", spans[name])), number
         column = TABLES[name].key
         keys = wanted.where(F.col("table_name") == name).select(key.alias(column))
         matches = rows.join(keys, column, "left_semi")

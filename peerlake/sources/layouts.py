@@ -25,6 +25,8 @@ _HASH_BITS = 31
 _MAX_BUCKET_BITS = 16
 # So many low bits of an id are left out of its hash.
 _NEIGHBOUR_BITS = 8
+# The ids of a cell differ by about this share of their size.
+_CELL_WIDTH = 1 / 256
 _PAGES = {"parquet.page.row.count.limit": 512, "parquet.dictionary.page.size": 16 << 10}
 # Spark hands Parquet the single values of an IN list only up to this length.
 _PUSHED_VALUES = 10
@@ -54,10 +56,22 @@ def lay_out(rows: DataFrame, key: Sequence[str], count: int, path: str) -> Layou
     return Layout(path, bits)
 
 
+def id_cell(ids: Column) -> Column:
+    """One of under 23,000 runs of ids. Grouped by it, ids keep the wide gaps between them."""
+    size = ids.cast("double")
+    return F.floor(F.signum(size) * F.log1p(F.abs(size)) / _CELL_WIDTH)
+
+
+def in_spans(column: str, spans: Sequence[tuple[int, int]]) -> Column:
+    """A filter of at most `MAX_RANGES` ranges that passes every id of the (low, high) spans."""
+    ranges = _covering(sorted(spans)) if spans else []
+    return _any(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in ranges)
+
+
 class KeySet:
     """The keys of a batch, as `rows` that are read repeatedly, and the filters that cover them.
 
-    What reaches the driver is bounded: at most a summary row for each possible partition.
+    What reaches the driver is bounded: at most a summary row for each possible partition or cell.
     """
 
     def __init__(self, rows: DataFrame):
@@ -68,13 +82,10 @@ class KeySet:
         """A filter on the key's first column. Names lie scattered, so it lets all of them pass."""
         if isinstance(self._first.dataType, StringType):
             return F.lit(True)
-        spans = sorted((low, high) for _, low, high in self._summary)
-        if not spans:
-            return F.lit(False)
-        name = self._first.name
-        if not isinstance(self._first.dataType, IntegralType):
-            return F.col(name).between(spans[0][0], max(high for _, high in spans))
-        return _any(f"`{name}` >= {low} AND `{name}` <= {high}" for low, high in _covering(spans))
+        name, spans = self._first.name, self._spans
+        if isinstance(self._first.dataType, IntegralType) or not spans:
+            return in_spans(name, spans)
+        return F.col(name).between(min(spans)[0], max(high for _, high in spans))
 
     def in_layout(self, layout: Layout) -> Column | None:
         """A filter on the `LAYOUT_COLUMNS`, or None if it would leave most of the rows."""
@@ -100,6 +111,15 @@ class KeySet:
         leading_bits = -1 << (_HASH_BITS - _MAX_BUCKET_BITS)
         return self._extremes(_hash_of(self.rows).bitwiseAND(leading_bits)).collect()
 
+    @cached_property
+    def _spans(self) -> list[tuple[Any, Any]]:
+        """Many ids are grouped by cell, since a partition mixes old ones with new ones."""
+        if self._few is None and isinstance(self._first.dataType, IntegralType):
+            groups = self._extremes(id_cell(F.col(self._first.name))).collect()
+        else:
+            groups = self._summary
+        return [(low, high) for _, low, high in groups]
+
     def _extremes(self, group: Column) -> DataFrame:
         first = self._first.name
         return self.rows.dropna().groupBy(group).agg(F.min(first), F.max(first))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from peerlake import Store
+from peerlake.imports.records import stored_keys
 from peerlake.operators.timeline import TASK_ROWS_SETTING
 from peerlake.sources import layouts
 from peerlake.sources.layouts import KeySet
@@ -138,6 +139,22 @@ def test_several_ranges_prune_files_that_are_not_laid_out(spark, large):
     assert found.count() == 6 and rows_scanned(found) < 2 * CHECKS / 10
 
 
+def test_a_delivery_that_points_at_an_old_row_does_not_read_those_in_between(spark, large):
+    ids = [1, *range(2 * CHECKS - 100, 2 * CHECKS + 100)]
+    keys = [("p2p", str(id_)) for id_ in ids] + [("xp", None)]
+    wanted = frame(spark, keys, "table_name string, row_key string")
+    found = stored_keys(large.snapshot(version=2).school, wanted)
+    assert_rows(found, keys[:101])
+    assert rows_scanned(found) < 2 * CHECKS / 10
+
+
+def test_a_large_batch_of_new_ids_keeps_the_gap_to_its_old_ones(spark):
+    new, old = spark.range(10**9, 10**9 + 10**8, 500), spark.range(0, 10**6, 10**4)
+    in_ranges = KeySet(new.union(old)).in_ranges()
+    assert new.union(old).where(~in_ranges).isEmpty()
+    assert spark.range(10**6, 10**9, 10**4).where(in_ranges).isEmpty()
+
+
 @pytest.mark.parametrize("max_hashes", [1_000, 1])
 def test_lookups_equal_a_filter_through_upserts_and_removals(
     spark, tmp_path, monkeypatch, max_hashes
