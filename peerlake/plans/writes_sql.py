@@ -26,3 +26,26 @@ SELECT DISTINCT seq, table_name,
        coalesce(highest, 0) + dense_rank() OVER (PARTITION BY kind ORDER BY seq) AS new_id
 FROM requests JOIN targets USING (kind)
 """
+
+REPAIR_LEDGER = """
+WITH due AS (
+    SELECT e.checking_peer, c.peer AS checked_peer, count(*) AS points, min(e.id) AS first_start
+    FROM p2p e JOIN checks c ON c.id = e.check_id WHERE e.state = 'Start' GROUP BY ALL
+),
+repaired AS (
+    SELECT id, checking_peer, checked_peer, points_amount::BIGINT AS old_amount,
+           CASE WHEN id = min(id) OVER (PARTITION BY checking_peer, checked_peer)
+                THEN points END AS new_amount
+    FROM transferred_points LEFT JOIN due USING (checking_peer, checked_peer)
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM transferred_points)
+               + row_number() OVER (ORDER BY first_start),
+           checking_peer, checked_peer, NULL, points
+    FROM due ANTI JOIN transferred_points USING (checking_peer, checked_peer)
+)
+SELECT *, CASE WHEN old_amount IS NULL THEN 'inserted'
+               WHEN new_amount IS NULL THEN 'deleted'
+               WHEN old_amount != new_amount THEN 'updated'
+               ELSE 'unchanged' END AS action
+FROM repaired
+"""
