@@ -44,12 +44,17 @@ def lay_out(rows: DataFrame, key: Sequence[str], count: int, path: str) -> Layou
 
     The number of folders and the size of each both grow with the square root of the rows.
     """
-    bits = min(max(math.ceil(math.log2(count) / 2) - 4, 2), _MAX_BUCKET_BITS)
+    bits = min(max(math.ceil(math.log2(count) / 2) - 6, 2), _MAX_BUCKET_BITS)
+    # Spark sorts by one number far faster than by two, and finds the second order already there.
+    # The generator of one row keeps it from dropping the first sort.
+    bucket = F.explode(F.array(F.shiftright("_hash", _HASH_BITS - bits)))
     (
         rows.withColumn("_hash", _hash_of(rows.select(*key)))
-        .withColumn("_bucket", F.shiftright("_hash", _HASH_BITS - bits))
-        .repartitionByRange("_hash", F.xxhash64(*rows.columns))
-        .sortWithinPartitions("_bucket", "_hash", *key)
+        .withColumn("_bucket", bucket)
+        .hint("rebalance", "_bucket")
+        .sortWithinPartitions("_hash")
+        .withColumn("_bucket", bucket)
+        .sortWithinPartitions("_bucket", "_hash")
         .write.options(**_PAGES)
         .parquet(path, partitionBy="_bucket")
     )
@@ -72,10 +77,12 @@ class KeySet:
     """The keys of a batch, as `rows` that are read repeatedly, and the filters that cover them.
 
     What reaches the driver is bounded: at most a summary row for each possible partition or cell.
+    A batch that `is_large` has more rows than a layout has folders, so only its ranges are taken.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, is_large: bool = False):
         self.rows = rows
+        self._is_large = is_large
         self._first = rows.schema[0]
 
     def in_ranges(self) -> Column:
@@ -89,6 +96,8 @@ class KeySet:
 
     def in_layout(self, layout: Layout) -> Column | None:
         """A filter on the `LAYOUT_COLUMNS`, or None if it would leave most of the rows."""
+        if self._is_large:
+            return None
         hashes = sorted(hash_ for hash_, _, _ in self._summary)
         buckets = sorted({hash_ >> (_HASH_BITS - layout.bits) for hash_ in hashes})
         in_buckets = _any([_one_of("_bucket", buckets)] if buckets else [])
@@ -100,6 +109,8 @@ class KeySet:
 
     @cached_property
     def _few(self) -> list[tuple[int, Any, Any]] | None:
+        if self._is_large:
+            return None
         found = self._extremes(_hash_of(self.rows)).take(MAX_HASHES + 1)
         return found if len(found) <= MAX_HASHES else None
 
