@@ -42,7 +42,7 @@ def stream_xp(store: Store, requests: DataFrame, interval: str | None = None) ->
     outputs = [ACCEPTED_AWARDS, REJECTED_AWARDS]
 
     def changes_of(current: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        batch = not_yet_logged(current, batch, outputs)
+        batch = not_yet_logged(current, batch, outputs).distinct()
         batch = materialize_sized(batch, spark=store.spark)
         history = History.of(current, named_checks(current, batch.selectExpr("check_id AS id")))
         judged = materialize(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.clock import is_time_of_day
 from peerlake.functions.states import is_start, is_verdict
+from peerlake.operators.places import PLACE, count_earlier, with_places
 from peerlake.operators.sizing import sized
 from peerlake.operators.timeline import Fold, fits_one_task, in_hot_group, look_back, total
-from peerlake.sources.scratch import materialize_with
+from peerlake.sources.scratch import materialize, materialize_with
 
 REVIEW = "review"
 GRADING = "grading"
@@ -36,7 +37,10 @@ def is_valid_event() -> Column:
 
 @dataclass(frozen=True)
 class RequestBatch:
-    """Distinct requests, measured once so that each ordered scan knows whether to split groups."""
+    """Distinct requests, measured once so that each ordered scan knows whether to split groups.
+
+    The `rows` also have their place in `seq` order.
+    """
 
     rows: DataFrame
     kinds: frozenset[str]
@@ -44,10 +48,15 @@ class RequestBatch:
     has_hot_subject: bool
 
     @classmethod
-    def of(cls, spark: SparkSession, distinct_requests: DataFrame) -> RequestBatch:
+    def of(cls, spark: SparkSession, requests: DataFrame, is_gapless: bool = False) -> RequestBatch:
+        """With `is_gapless`, `seq` neither skips nor repeats, so it serves as the place."""
         kind = F.col("kind")
         counts = F.array(F.count("*"), *[F.count_if(kind == known) for known in TARGET_TABLES])
-        rows, (size, *per_kind) = materialize_with(distinct_requests, counts, spark)
+        if is_gapless:
+            placed = requests.withColumn(PLACE, F.col("seq"))
+        else:
+            placed = with_places(requests, "seq", distinct=True)
+        rows, (size, *per_kind) = materialize_with(placed, counts, spark)
         subject = F.expr(f"IF(kind = '{AWARD}', xxhash64(check_id), xxhash64(peer, task))")
         is_large = not fits_one_task(spark, size)
         return cls(
@@ -69,8 +78,13 @@ class RequestBatch:
 
         Each keyword names a new column and gives its (condition, base). Other rows get null.
         """
-        folds = {name: total(condition) for name, (condition, _) in series.items()}
-        return look_back(rows, ["kind"], ["seq"], folds, self.is_large).withColumns(
+        conditions = {name: condition for name, (condition, _) in series.items()}
+        if self.is_large:
+            counted = count_earlier(materialize(rows), conditions)
+        else:
+            folds = {name: total(condition) for name, condition in conditions.items()}
+            counted = look_back(rows, ["kind"], ["seq"], folds, split=False)
+        return counted.withColumns(
             {
                 name: F.when(condition, F.col(name) + base + 1)
                 for name, (condition, base) in series.items()

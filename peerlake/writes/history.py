@@ -50,9 +50,9 @@ def without_strays(current: Snapshot, events: DataFrame) -> DataFrame:
     return events.join(strays, ["is_review", "id"], "left_anti")
 
 
-def named_checks(current: Snapshot, *subjects: DataFrame) -> DataFrame:
+def named_checks(current: Snapshot, *subjects: DataFrame, is_large: bool = False) -> DataFrame:
     """The stored checks that match a row of any of the `subjects` on all that subject's columns."""
-    found = [current.matching("checks", KeySet(subject.distinct())) for subject in subjects]
+    found = [current.matching("checks", KeySet(keys.distinct(), is_large)) for keys in subjects]
     return reduce(DataFrame.union, found).distinct() if len(found) > 1 else found[0]
 
 
@@ -64,10 +64,11 @@ class History:
     events: DataFrame
 
     @classmethod
-    def of(cls, current: Snapshot, checks: DataFrame) -> History:
+    def of(cls, current: Snapshot, checks: DataFrame, is_large: bool = False) -> History:
         checks = checks.selectExpr("id AS check_id", "peer", "task", "check_date")
         checks = materialize_sized(checks)
-        events = events_of(current, KeySet(checks.select("check_id"))).join(checks, "check_id")
+        check_ids = KeySet(checks.select("check_id"), is_large)
+        events = events_of(current, check_ids).join(checks, "check_id")
         return cls(checks, materialize_sized(without_strays(current, events)))
 
     @property

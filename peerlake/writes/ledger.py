@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.rules import first_that_holds
-from peerlake.operators.joins import flag_members, lookup
+from peerlake.operators.joins import lookup
+from peerlake.operators.places import number_in_order
 from peerlake.operators.sizing import materialize_sized
-from peerlake.operators.timeline import number_rows
+from peerlake.sources.scratch import materialize
 from peerlake.sources.store import Upsert
 
 PAIR = ["checking_peer", "checked_peer"]
@@ -20,13 +21,13 @@ def pay_points(ledger: DataFrame, starts: DataFrame, highest_id: int, split: boo
     row can't overflow.
     """
     payments = starts.groupBy(PAIR).agg(F.count("*").alias("points"), F.min("seq").alias("seq"))
+    if split:
+        payments = materialize(payments)
     booked = materialize_sized(lookup(ledger, payments, PAIR, "inner"))
     updated = booked.selectExpr("id", *PAIR, "points_amount + points AS points_amount")
-    flagged = flag_members(payments, booked.select(PAIR).distinct(), "is_booked")
-    inserted = (
-        number_rows(flagged, ["is_booked"], ["seq"], "position", split)
-        .where("NOT is_booked")
-        .select(F.col("position") + highest_id, *PAIR, "points")
+    unseen = payments.join(booked.select(PAIR).distinct(), PAIR, "left_anti")
+    inserted = number_in_order(unseen, "seq", "position", split).select(
+        F.col("position") + highest_id, *PAIR, "points"
     )
     return Upsert(updated.union(inserted), ["id"])
 

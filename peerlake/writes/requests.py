@@ -6,15 +6,20 @@ it as of its own `seq`.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.states import is_start
-from peerlake.operators.sizing import materialize_sized
+from peerlake.operators.places import PLACE
+from peerlake.operators.sizing import materialize_sized, sized
+from peerlake.operators.timeline import fits_one_task
+from peerlake.parallel import together
 from peerlake.schema import TABLES
+from peerlake.school import School
 from peerlake.sources.layouts import KeySet
-from peerlake.sources.scratch import temporary_tables
+from peerlake.sources.scratch import materialize_with, temporary_tables
 from peerlake.sources.store import Append, Change, Lookup, Snapshot, Store
 from peerlake.sources.tables import empty_table
 from peerlake.writes.awards import guard_awards
@@ -92,26 +97,41 @@ def request_changes(
 
 
 def judge_requests(
-    current: Snapshot, requests: DataFrame, target: GradingTarget
+    current: Snapshot, requests: DataFrame, target: GradingTarget, is_gapless: bool = False
 ) -> tuple[dict[str, Change], DataFrame]:
-    """What requests of distinct `seq` change in the ten tables, and each one with its outcome."""
-    batch = RequestBatch.of(current.store.spark, requests)
+    """What requests change in the ten tables, and each one with its outcome. Copies count once."""
+    spark = current.store.spark
+    batch = RequestBatch.of(spark, requests, is_gapless)
     if not batch.kinds:
         return {}, _log(batch, {})
     growing = [name for kind in batch.kinds for name in _GROWING_TABLES[kind]]
-    highest_ids = {name: top or 0 for name, top in current.highest_ids(growing).items()}
-    history = _history(batch, current)
-    judged = _judge(batch, current, history, highest_ids, target)
+    tops, history, school = together(
+        spark,
+        lambda: current.highest_ids(growing),
+        lambda: _history(batch, current),
+        lambda: _with_named_peers(batch, current),
+    )
+    highest_ids = {name: top or 0 for name, top in tops.items()}
+
+    judged, effects = {}, {}
+    judge_others = partial(_judge_after_reviews, batch, school, history, highest_ids, target)
+    if REVIEW in batch.kinds:
+        judged[REVIEW] = materialize_sized(judge_reviews(batch, school, history, highest_ids))
+        reviews = _added_rows(judged[REVIEW])
+        others, effects = together(
+            spark,
+            lambda: judge_others(reviews),
+            lambda: _effects_of_starts(current, reviews, highest_ids, batch.is_large),
+        )
+    else:
+        others = judge_others(empty_table(spark, f"seq bigint, {EVENT_DDL}"))
+    judged |= others
 
     added = {TARGET_TABLES[kind]: _added_rows(rows) for kind, rows in judged.items()}
-    changes: dict[str, Change] = {
-        name: Append(rows.select(TABLES[name].columns)) for name, rows in added.items()
-    }
-    if "p2p" in added:
-        starts = added["p2p"].where(is_start())
-        changes |= _effects_of_starts(current, starts, highest_ids, batch.is_large)
+    changes = {name: Append(rows.select(TABLES[name].columns)) for name, rows in added.items()}
+    changes |= effects
     if OPEN_WORK in current.tables:
-        changes[OPEN_WORK] = open_work_change(current, history, changes)
+        changes[OPEN_WORK] = open_work_change(current, history, changes, batch.is_large)
     return changes, _log(batch, judged)
 
 
@@ -122,11 +142,12 @@ def rejections(log: DataFrame) -> DataFrame:
 
 
 def not_yet_logged(current: Snapshot, requests: DataFrame, logs: Sequence[str]) -> DataFrame:
-    """The distinct requests whose `seq` is in none of the logs, which are only looked up."""
-    requests = requests.distinct()
+    """The requests whose `seq` is in none of the logs, which are only looked up."""
+    spark = current.store.spark
     if written := [name for name in logs if name in current.tables]:
-        requests = materialize_sized(requests, spark=current.store.spark)
-        numbers = KeySet(requests.select("seq"))
+        requests, count = materialize_with(requests, F.count("*"), spark)
+        requests = sized(requests, count)
+        numbers = KeySet(requests.select("seq"), not fits_one_task(spark, count))
         for name in written:
             requests = requests.join(current.matching(name, numbers), "seq", "left_anti")
     return requests
@@ -140,27 +161,29 @@ def _history(batch: RequestBatch, current: Snapshot) -> History:
         subjects.append(events.select("peer", "task"))
     if AWARD in batch.kinds:
         subjects.append(batch.of_kind(AWARD).selectExpr("check_id AS id"))
-    return History.of(current, named_checks(current, *subjects))
+    checks = named_checks(current, *subjects, is_large=batch.is_large)
+    return History.of(current, checks, batch.is_large)
 
 
-def _judge(
+def _with_named_peers(batch: RequestBatch, current: Snapshot) -> School:
+    """The school with only those peers whom the batch's reviews, if any, name."""
+    if REVIEW not in batch.kinds:
+        return current.school
+    names = batch.of_kind(REVIEW).selectExpr("explode(array(peer, checking_peer)) AS nickname")
+    peers = current.matching("peers", KeySet(names.distinct(), batch.is_large))
+    return current.school.with_tables(peers=materialize_sized(peers))
+
+
+def _judge_after_reviews(
     batch: RequestBatch,
-    current: Snapshot,
+    school: School,
     history: History,
     highest_ids: Mapping[str, int],
     target: GradingTarget,
+    added: DataFrame,
 ) -> dict[str, DataFrame]:
-    """The requests of each kind in the batch, with `outcome`, `row_id` and `applied_check_id`."""
-    school = current.school
-    added = empty_table(school.spark, f"seq bigint, {EVENT_DDL}")
-
+    """The batch's gradings and awards by kind, with `outcome`, `row_id` and `applied_check_id`."""
     judged = {}
-    if REVIEW in batch.kinds:
-        names = batch.of_kind(REVIEW).selectExpr("explode(array(peer, checking_peer)) AS nickname")
-        peers = materialize_sized(current.matching("peers", KeySet(names.distinct())))
-        named = school.with_tables(peers=peers)
-        judged[REVIEW] = materialize_sized(judge_reviews(batch, named, history, highest_ids))
-        added = _added_rows(judged[REVIEW])
     if GRADING in batch.kinds:
         gradings = judge_gradings(batch, history, added, highest_ids["verter"], target)
         judged[GRADING] = materialize_sized(gradings)
@@ -170,7 +193,7 @@ def _judge(
             batch.of_kind(AWARD),
             history,
             school.tasks,
-            added_events=added if judged else None,
+            added_events=added if batch.kinds - {AWARD} else None,
             split=batch.has_hot_subject,
         ).withColumn("applied_check_id", F.when(is_accepted(), F.col("check_id")))
         numbered = batch.number(awards, row_id=(is_accepted(), highest_ids["xp"]))
@@ -190,16 +213,17 @@ def _added_rows(judged: DataFrame) -> DataFrame:
 
 
 def _effects_of_starts(
-    current: Snapshot, starts: DataFrame, highest_ids: Mapping[str, int], split: bool
+    current: Snapshot, reviews: DataFrame, highest_ids: Mapping[str, int], is_large: bool
 ) -> dict[str, Change]:
-    """Each accepted Start makes a check and pays its reviewer a point."""
+    """Each Start among the accepted `reviews` makes a check and pays its reviewer a point."""
+    starts = reviews.where(is_start())
     payments = starts.withColumnRenamed("peer", "checked_peer")
-    ledger = current.touched_by("transferred_points", payments, PAIR)
-    strays = events_of(current, KeySet(starts.select("check_id")))
+    ledger = current.matching("transferred_points", KeySet(payments.select(PAIR), is_large))
+    strays = events_of(current, KeySet(starts.select("check_id"), is_large))
     return {
         "checks": Append(starts.selectExpr("check_id AS id", "peer", "task", "check_date")),
         "transferred_points": pay_points(
-            ledger, payments, highest_ids["transferred_points"], split
+            ledger, payments, highest_ids["transferred_points"], is_large
         ),
         STRAY_EVENTS: Append(strays.select("is_review", "id")),
     }
@@ -207,7 +231,8 @@ def _effects_of_starts(
 
 def _log(batch: RequestBatch, judged: Mapping[str, DataFrame]) -> DataFrame:
     is_known = F.col("kind").isin(*TARGET_TABLES).eqNullSafe(True)
-    log = batch.rows.where(~is_known).selectExpr(
+    unknown = batch.rows.where(~is_known).drop(PLACE)
+    log = unknown.selectExpr(
         "*", f"'{INVALID}' AS outcome", "bigint(NULL) AS applied_check_id", "bigint(NULL) AS row_id"
     )
     for rows in judged.values():

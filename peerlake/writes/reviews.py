@@ -39,7 +39,10 @@ def judge_reviews(
     """
     stored = history.reviews.groupBy(_REVIEW_KEY).agg(
         F.max_by(is_start(), "id").alias("stored_open"),
-        F.max(F.struct("check_id", "check_date")).alias("stored_check"),
+        F.struct(
+            F.max("check_id").alias("check_id"),
+            F.max_by("check_date", "check_id").alias("check_date"),
+        ).alias("stored_check"),
     )
     requests = lookup(_validated(batch.of_kind(REVIEW), school), stored, _REVIEW_KEY)
     requests = batch.look_back(
