@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import day_or_today, seconds_since_midnight
-from peerlake.operators.timeline import fits_one_task, number_rows
+from peerlake.operators.places import number_in_order
+from peerlake.operators.timeline import fits_one_task
 from peerlake.schema import ddl_of
 from peerlake.sources.scratch import materialize_counted, temporary_tables
 from peerlake.sources.store import Append, Store
@@ -46,10 +47,10 @@ def submit_calls(
     blank = empty_table(spark, ddl_of("requests"))
     with temporary_tables(spark):
         calls, count = materialize_counted(calls)
-        numbered = number_rows(calls, [], [order], "_place", not fits_one_task(spark, count))
-        stamps = {"seq": F.col("_place") + before, "request_date": day_or_today(today)}
+        numbered = number_in_order(calls, order, "_number", not fits_one_task(spark, count))
+        stamps = {"seq": F.col("_number") + before, "request_date": day_or_today(today)}
         requests = blank.unionByName(numbered.withColumns(stamps), allowMissingColumns=True)
-        changes, log = judge_requests(current, requests.to(blank.schema), target)
+        changes, log = judge_requests(current, requests.to(blank.schema), target, is_gapless=True)
         log = log.withColumnsRenamed({"seq": "call_no", "request_date": "call_date"})
         changes |= {CALL_LOG: Append(log), REJECTED_CALLS: Append(rejections(log))}
         committed = current.commit(changes, {_CALLS_SO_FAR: before + count})
