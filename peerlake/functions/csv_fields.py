@@ -4,6 +4,9 @@ Spark's `from_csv` needs one fixed delimiter and repairs bad quoting silently, s
 read a mix of deliveries nor say what is wrong with a line.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ _NEXT_FIELD = rf"(?s)\G(.)({_FIELD})"
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# All characters that a written number, date or time can hold.
+_IN_TYPED_VALUES = set("0123456789+-:")
 
 
 def check_delimiter(sep: str) -> str:
@@ -70,6 +75,8 @@ def written_field(kind: str, value: str, sep: str) -> Column:
     field = F.col(value)
     if kind == "time":
         field = format_time(field.cast("int"))
+    if kind != "string" and not set(sep) <= _IN_TYPED_VALUES:
+        return F.coalesce(field, F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = field.rlike(r'\A\z|["\r\n]') | field.contains(sep)
+    needs_quotes = reduce(or_, map(field.contains, ['"', "\r", "\n", sep]), field == "")
     return F.when(needs_quotes, quoted).otherwise(F.coalesce(field, F.lit("")))

@@ -40,11 +40,13 @@ def explain_refusals(
     bad_lines = of_status(records.where("fault IS NOT NULL"), "bad_line").withColumns(
         {"reason": F.col("fault"), "column_name": fault_column()}
     )
+    duplicates = _duplicates(of_status(records, "duplicate_key"), bad_keys.where("copies > 0"))
+    orphans = _orphans(of_status(records, "orphan"), of_status(bad_keys, "orphan"))
     faults = (
         with_further_lines(bad_lines, lines)
         .select(_FAULT)
-        .union(_duplicates(records, bad_keys.where("copies > 0")).select(_FAULT))
-        .union(_orphans(records, of_status(bad_keys, "orphan")).select(_FAULT))
+        .union(duplicates.select(_FAULT))
+        .union(orphans.select(_FAULT))
         .unionByName(missing, allowMissingColumns=True)
     )
     file_no = F.array_position(F.lit(LOAD_ORDER), F.col("table_name")).alias("file_no")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.rules import first_that_holds
-from peerlake.operators.timeline import fits_one_task, number_rows
+from peerlake.operators.places import number_in_order
+from peerlake.operators.timeline import fits_one_task
 from peerlake.reports.points import review_payments
 from peerlake.school import School
 from peerlake.sources.scratch import materialize_with
@@ -42,24 +43,35 @@ def planned_repairs(school: School, highest_id: int) -> DataFrame:
     A pair with points due keeps its row of lowest id, and all other rows are deleted. Pairs without
     a row get ids above `highest_id`, in the order of their first review.
     """
-    started = review_payments(school).selectExpr(*PAIR, "id AS start_id", "bigint(NULL) AS row_id")
-    is_missing = F.isnull("id")
-    owed, missing = materialize_with(
-        started.union(school.transferred_points.selectExpr(*PAIR, "NULL", "id"))
+    ledger = school.transferred_points.selectExpr(
+        "id", *PAIR, "bigint(points_amount) AS old_amount"
+    )
+    started = review_payments(school).selectExpr(*PAIR, "id AS start_id")
+    is_missing = F.expr("id IS NULL AND new_amount IS NOT NULL")
+    pairs, missing = materialize_with(
+        started.unionByName(ledger.withColumn("is_row", F.lit(True)), allowMissingColumns=True)
         .groupBy(PAIR)
         .agg(
-            F.count("start_id").alias("new_amount"),
+            F.nullifzero(F.count("start_id")).alias("new_amount"),
             F.min("start_id").alias("first_start"),
-            F.min("row_id").alias("id"),
-        )
-        .where("new_amount > 0"),
+            F.min("id").alias("id"),
+            F.max("old_amount").alias("old_amount"),
+            F.count("is_row").alias("ledger_rows"),
+        ),
         F.count_if(is_missing),
     )
-    stored = school.transferred_points.selectExpr(
-        "id", *PAIR, "bigint(points_amount) AS old_amount"
-    ).join(owed.select("id", "new_amount"), "id", "left")
+    # A pair's only row is known from its totals. Just the rows of the others are looked up again.
+    single = pairs.where("ledger_rows = 1").selectExpr(
+        *ledger.columns, "IF(id IS NOT NULL, new_amount, NULL) AS new_amount"
+    )
+    is_same_pair = F.expr(" AND ".join(f"ledger.{name} <=> kept.{name}" for name in PAIR))
+    repeated = (
+        ledger.alias("ledger")
+        .join(pairs.where("ledger_rows > 1").alias("kept"), is_same_pair)
+        .selectExpr("ledger.*", "IF(ledger.id = kept.id, new_amount, NULL)")
+    )
     split = not fits_one_task(school.spark, missing)
-    added = number_rows(owed.where(is_missing), [], ["first_start"], "place", split).select(
+    added = number_in_order(pairs.where(is_missing), "first_start", "place", split).select(
         F.col("place") + highest_id, *PAIR, F.lit(None), "new_amount"
     )
     actions = {
@@ -67,4 +79,5 @@ def planned_repairs(school: School, highest_id: int) -> DataFrame:
         "inserted": F.col("id") > highest_id,
         "updated": ~F.col("old_amount").eqNullSafe(F.col("new_amount")),
     }
-    return stored.union(added).withColumn("action", first_that_holds(actions, UNCHANGED))
+    repairs = single.union(repeated).union(added)
+    return repairs.withColumn("action", first_that_holds(actions, UNCHANGED))

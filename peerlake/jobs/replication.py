@@ -15,6 +15,7 @@ from peerlake.functions.csv_fields import field_text, split_line, written_field
 from peerlake.functions.rules import first_that_holds
 from peerlake.imports.records import KEY
 from peerlake.operators.sizing import sized
+from peerlake.operators.timeline import fits_one_task
 from peerlake.parallel import in_parallel
 from peerlake.schema import TABLES, Field, Table
 from peerlake.school import School
@@ -49,20 +50,38 @@ def find_changes(old: State, new: State) -> DataFrame:
     costs just its new rows, and a table that wasn't written isn't read.
     """
 
-    def records(state: State, other: State, name: str) -> DataFrame:
+    def side(state: State, other: State, table: Table, name: str) -> DataFrame:
         rows_of = state.table
         if isinstance(state, Snapshot) and isinstance(other, Snapshot):
             rows_of = partial(state.not_shared_with, other)
-        tables = [_records(rows_of(table.name), table) for table in TABLES.values()]
-        return reduce(DataFrame.union, tables).withColumnRenamed("record", name)
-
-    kinds = {"inserted": F.isnull("old_record"), "deleted": F.isnull("new_record")}
+        columns = [f"{column} AS {name}_{column}" for column in table.columns]
+        return rows_of(table.name).selectExpr(*columns, f"true AS is_{name}")
+
+    changes = [
+        _differing(side(old, new, table, "old"), side(new, old, table, "new"), table)
+        for table in TABLES.values()
+    ]
+    return reduce(DataFrame.union, changes)
+
+
+def _differing(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
+    """One table's changes. Values are compared first, so only changed rows become text."""
+    keys = [f"{side}_{table.key}" for side in ("old", "new")]
+    same = ["is_old <=> is_new", *(f"old_{name} <=> new_{name}" for name in table.columns)]
+    texts = [f"{side}_{name}" for side in ("old", "new") for name in table.columns]
+    kinds = {"inserted": F.isnull("is_old"), "deleted": F.isnull("is_new")}
     return (
-        records(old, new, "old_record")
-        .join(records(new, old, "new_record"), KEY, "full")
-        .where("old_record IS DISTINCT FROM new_record")
-        .withColumn("change_type", first_that_holds(kinds, "updated"))
-        .select(_COLUMNS)
+        old.join(new, F.col(keys[0]) == F.col(keys[1]), "full")
+        .where(f"NOT ({' AND '.join(same)})")
+        .selectExpr("is_old", "is_new", *[f"string({name}) AS {name}" for name in texts])
+        .select(
+            F.lit(table.name),
+            F.coalesce(*keys),
+            first_that_holds(kinds, "updated"),
+            F.when(F.col("is_old"), _record(table, "old_")),
+            F.when(F.col("is_new"), _record(table, "new_")),
+        )
+        .toDF(*_COLUMNS)
     )
 
 
@@ -93,13 +112,21 @@ def apply_changes(copy: Store, changes: DataFrame) -> Snapshot:
     def stored_records(name: str) -> DataFrame:
         key, changed = TABLES[name].fields[0], sized(_of_table(changes, name), counts[name])
         keys = changed.select(F.col("row_key").cast(key.sql_type).alias(key.name))
-        return _records(current.matching(name, KeySet(keys)), TABLES[name])
+        is_large = not fits_one_task(copy.spark, counts[name])
+        return _records(current.matching(name, KeySet(keys, is_large)), TABLES[name])
 
     with temporary_tables(copy.spark):
-        stored = reduce(DataFrame.union, in_parallel(copy.spark, stored_records, counts))
+        stored, found = materialize_with(
+            reduce(DataFrame.union, in_parallel(copy.spark, stored_records, counts)),
+            F.collect_set("table_name"),
+        )
+        # Tables that hold none of their changed keys, as after mere inserts, need no join.
+        is_found = F.col("table_name").isin(found)
+        compared = changes.where(is_found).join(stored, KEY[::-1], "left")
+        compared = compared.unionByName(changes.where(~is_found), allowMissingColumns=True)
         place = F.when(F.expr("record IS DISTINCT FROM old_record"), F.concat_ws(" row ", *KEY))
         pending, (diverged, *names) = materialize_with(
-            changes.join(stored, KEY, "left").where("record IS DISTINCT FROM new_record"),
+            compared.where("record IS DISTINCT FROM new_record"),
             F.concat(F.array(F.min(place)), F.collect_set("table_name")),
         )
         if diverged is not None:
@@ -112,12 +139,16 @@ def _of_table(changes: DataFrame, name: str) -> DataFrame:
     return changes.where(F.col("table_name") == name)
 
 
+def _record(table: Table, prefix: str = "") -> Column:
+    fields = [written_field(field.kind, prefix + field.name, SEP) for field in table.fields]
+    return F.concat_ws(SEP, *fields)
+
+
 def _records(rows: DataFrame, table: Table) -> DataFrame:
-    fields = [written_field(field.kind, field.name, SEP) for field in table.fields]
     return rows.selectExpr(*[f"string({name}) AS {name}" for name in table.columns]).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("row_key"),
-        F.concat_ws(SEP, *fields).alias("record"),
+        _record(table).alias("record"),
     )
 
 
