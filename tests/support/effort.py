@@ -18,7 +18,8 @@ def effort_of(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in ids]
+    # A long session forgets its skipped stages first. They did no work.
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     effort.jobs = len(jobs)
     effort.read = sum(stage.inputRecords() for stage in stages)
     effort.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
