@@ -3,9 +3,9 @@
 from datetime import date
 
 from peerlake.sources.layouts import lay_out
-from peerlake.writes.open_work import OPEN_WORK, track_open_work
+from peerlake.writes.open_work import OPEN_WORK, open_work, track_open_work
 from tests.support.effort import effort_of
-from tests.support.tables import assert_rows, settings, store_of
+from tests.support.tables import assert_rows, school_of, settings, store_of
 
 DAY = date(2024, 1, 1)
 
@@ -31,3 +31,39 @@ def test_an_unanswered_start_is_judged_with_the_other_checks_of_its_task(spark,
     p2p = [(n, check_id, "bob", state, 0) for n, (check_id, state) in enumerate(events)]
     store = store_of(spark, tmp_path, checks=checks, p2p=p2p, xp=[(1, 2, 5)])
     assert_rows(track_open_work(store).table(OPEN_WORK), [("review", 4, "bob", "cy", "a", DAY)])
+
+
+def test_the_first_list_reads_each_table_once(spark, tmp_path, as_if_large):
+    ids = range(300)
+    tables = {
+        "checks": [(n, f"p{n}", "a", DAY) for n in ids],
+        "p2p": [(n, n, "bob", "Start", 0) for n in ids]
+        + [(300 + n, n, "bob", "Success", 0) for n in ids[1:]],
+        "verter": [(1, 1, "Start", 0)],
+        "xp": [(n, n, 5) for n in ids[3:]],
+    }
+    school = store_of(spark, tmp_path, **tables).snapshot().school
+    due = [("review", 0, "bob", "p0"), ("grading", 1, None, "p1"), ("xp", 2, None, "p2")]
+    with effort_of(spark) as effort:
+        assert_rows(open_work(school), [(*work, "a", DAY) for work in due])
+    assert effort.read == sum(map(len, tables.values()))
+
+
+def test_null_values_unknown_states_and_repeated_ids_are_listed_by_the_same_rules(spark):
+    peers = ["ann", "bob", "cy", "di", None, "ed"]
+    checks = [(n, peer, "a", DAY) for n, peer in enumerate(peers, 1)] + [(6, "flo", "a", DAY)]
+    p2p = [
+        *[(1, 1, None, "Start")] * 2,
+        *[(2, 2, "ann", "Start"), (3, 2, "ann", None)],
+        *[(4, 3, "ann", "Success"), (5, 3, "bob", "success")],
+        *[(6, 4, "ann", "Start"), (7, 4, "bob", "Success"), (None, 4, "bob", "Start")],
+        *[(8, 5, "ann", "Success"), (9, 6, "ann", "Success"), (10, None, "ann", "Start")],
+    ]
+    school = school_of(spark, checks=checks, p2p=[(*event, 0) for event in p2p])
+    due = [
+        ("review", 1, None, "ann"),
+        ("review", 4, "ann", "di"),
+        ("xp", 4, None, "di"),
+        ("xp", 6, None, "flo"),
+    ]
+    assert_rows(open_work(school), [(*work, "a", DAY) for work in due])
