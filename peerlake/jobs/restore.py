Give each task of backup_and_restore fewer rows to hold

Symptom: Restoring a large export spilled to disk.
Evidence: Spark's event log puts the spill in the sort of time_tracking and in the count of its keys. Both hold all rows of a task, and narrow rows put millions into a partition of the default size.
Fix: A restore and its audit use smaller input splits and shuffle partitions, unless the session sets those sizes itself.
Effect: at 1 GB of input CPU 1706 -> 1746 s, shuffle 1.76 -> 1.77 GB, spill 0.71 -> 0.00 GB, read 16.59 -> 16.28 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 151 MB; at 6 GB of input CPU 8861 -> 8920 s, shuffle 12.37 -> 12.94 GB, spill 4.64 -> 0.00 GB, read 100.10 -> 100.27 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1040 -> 168 MB; with hot keys, at 1 GB of input CPU 1829 -> 1897 s, shuffle 1.72 -> 1.73 GB, spill 0.71 -> 0.00 GB, read 16.44 -> 16.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 151 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from peerlake.parallel import in_parallel
 from peerlake.quality.constraints import audit_constraints
 from peerlake.schema import NUMBERED_TABLES, TABLES, Table
+from peerlake.session import default_settings
 from peerlake.sources import files
 from peerlake.sources.csv_tables import read_csv
 from peerlake.sources.outputs import common_edition
@@ -18,6 +19,13 @@ VIOLATIONS = "constraint_violations"
 
 _RESTORED_FROM = "restored_from"
 
+# A task holds all its rows to sort them or to count their keys. These rows are narrow and compress
+# well, so Spark's default sizes would give it many millions.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def restore(spark: SparkSession, folder: str, root: str, sep: str = ",") -> Snapshot:
     """Fill an empty store at `root` with every row of the export in `folder`.
@@ -38,9 +46,10 @@ def restore(spark: SparkSession, folder: str, root: str, sep: str = ",") -> Snap
         rows = read_csv(spark, table, files.join(folder, table.file_name), sep)
         return current.stage(table.name, Replace(rows))
 
-    staged = dict(zip(TABLES, in_parallel(spark, stage, TABLES.values())))
-    violations = audit_constraints(replace(current, tables=staged).school)
-    report = current.stage(VIOLATIONS, Replace(violations))
+    with default_settings(spark, _TASK_SIZES):
+        staged = dict(zip(TABLES, in_parallel(spark, stage, TABLES.values())))
+        violations = audit_constraints(replace(current, tables=staged).school)
+        report = current.stage(VIOLATIONS, Replace(violations))
     return current.publish({**staged, VIOLATIONS: report}, {_RESTORED_FROM: edition})
 
 
