@@ -106,7 +106,9 @@ def apply_changes(copy: Store, changes: DataFrame) -> Snapshot:
     in neither state raises `DivergedCopyError`, as when changes are applied out of order.
     """
     current = copy.snapshot()
-    if not (counts := dict(changes.groupBy("table_name").count().collect())):
+    is_insert = F.expr("old_record IS NULL AND new_record IS NOT NULL")
+    totals = changes.groupBy("table_name").agg(F.count("*"), F.bool_and(is_insert)).collect()
+    if not (counts := {name: count for name, count, _ in totals}):
         return current
 
     def stored_records(name: str) -> DataFrame:
@@ -120,10 +122,9 @@ def apply_changes(copy: Store, changes: DataFrame) -> Snapshot:
             reduce(DataFrame.union, in_parallel(copy.spark, stored_records, counts)),
             F.collect_set("table_name"),
         )
-        # Tables that hold none of their changed keys, as after mere inserts, need no join.
-        is_found = F.col("table_name").isin(found)
-        compared = changes.where(is_found).join(stored, KEY[::-1], "left")
-        compared = compared.unionByName(changes.where(~is_found), allowMissingColumns=True)
+        # A table that only gains keys which the copy lacks takes its changes as they are.
+        growing = [name for name, _, only_inserts in totals if only_inserts and name not in found]
+        compared = changes.where(~F.col("table_name").isin(growing)).join(stored, KEY[::-1], "left")
         place = F.when(F.expr("record IS DISTINCT FROM old_record"), F.concat_ws(" row ", *KEY))
         pending, (diverged, *names) = materialize_with(
             compared.where("record IS DISTINCT FROM new_record"),
@@ -131,7 +132,8 @@ def apply_changes(copy: Store, changes: DataFrame) -> Snapshot:
         )
         if diverged is not None:
             raise DivergedCopyError(f"{diverged} is neither as before nor as after the changes")
-        upserts = {name: _upsert(_of_table(pending, name), TABLES[name]) for name in names}
+        due = dict.fromkeys(growing, changes) | dict.fromkeys(names, pending)
+        upserts = {name: _upsert(_of_table(rows, name), TABLES[name]) for name, rows in due.items()}
         return current.commit(upserts) if upserts else current
 
 

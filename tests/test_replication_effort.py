@@ -1,7 +1,9 @@
 """Rows that were only added are replicated without being shuffled."""
 
+import pytest
+
 from peerlake import Store
-from peerlake.jobs.replication import apply_changes, read_changes, write_changes
+from peerlake.jobs.replication import DivergedCopyError, apply_changes, read_changes, write_changes
 from peerlake.sources.store import Append, Replace
 from tests.support.effort import effort_of
 from tests.support.tables import assert_rows, frame, store_of
@@ -22,3 +24,31 @@ def test_an_update_of_one_table_does_not_shuffle_the_inserts_of_another(spark, t
     assert effort.shuffled < ADDED / 10
     assert_rows(copy.table("friends"), friends.collect())
     assert_rows(copy.table("xp"), xp)
+
+
+def test_inserts_go_from_the_changes_straight_into_their_tables(spark, tmp_path):
+    origin = store_of(spark, tmp_path)
+    copy = Store.create(spark, tmp_path / "copy", origin.root)
+    friends = spark.range(ADDED).selectExpr("id", "'ann' AS peer1", "string(NULL) AS peer2")
+    old = origin.snapshot()
+    write_changes(old, old.commit({"friends": Append(friends)}), tmp_path / "changes")
+    with effort_of(spark) as effort:
+        apply_changes(copy, read_changes(spark, tmp_path / "changes"))
+    # Once each to count them, to find the range of their keys, to look those up and to write them.
+    assert effort.read <= 4 * ADDED
+    assert_rows(copy.table("friends"), friends.collect())
+
+
+def test_null_keys_repeats_and_absent_rows_are_replayed_by_the_same_rules(spark, tmp_path):
+    def changes(*rows):
+        ddl = "table_name string, row_key string, old_record string, new_record string"
+        return spark.createDataFrame(rows, ddl)
+
+    copy = store_of(spark, tmp_path)
+    inserts = [("xp", None, None, ";1;5"), *[("xp", "2", None, "2;2;")] * 2]
+    idle = [("friends", "1", "1;ann;bob", None), ("peers", "ann", None, None)]
+    applied = apply_changes(copy, changes(*inserts, *idle))
+    assert_rows(copy.table("xp"), [(None, 1, 5), (2, 2, None), (2, 2, None)])
+    assert apply_changes(copy, changes(*inserts[1:], *idle)).version == applied.version
+    with pytest.raises(DivergedCopyError, match="friends row 1"):
+        apply_changes(copy, changes(("friends", "1", "1;ann;bob", "1;ann;cy")))
